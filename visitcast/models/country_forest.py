@@ -1,69 +1,73 @@
 """A random forest that learns a session's country from its city and region.
 
 The forest is fitted on vote counts, not on sessions, so its cost follows the number of places. Spark limits trees to
-30 levels, which could single out no more than 30 one-hot cities. Each city and region is therefore given as the code
-of the country that it mostly occurs with, and a few threshold splits separate all countries.
+30 levels, which could single out no more than 30 one-hot cities. The features are therefore the binary digits of the
+city's and the region's code, with which a tree reaches any place in a few splits.
 """
 
+import logging
+
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.columns import COUNTRY, UNKNOWN_PLACE
+from visitcast.columns import UNKNOWN_PLACE
 from visitcast.models.boosting import partitions_for
-from visitcast.operators.geography import PLACE, has_place
-from visitcast.operators.lookup import attach_by_column
+from visitcast.operators.encoding import fit_with_unknown_level
+from visitcast.operators.geography import PLACE, country_votes, has_place, majority_verdicts
 from visitcast.scratch import checkpoint
 
-# A node's histogram grows with the square of the number of countries.
-MAX_COUNTRIES = 1_000
+logger = logging.getLogger(__name__)
+
+# A grown tree has a leaf per place, and Spark keeps a count per country in every node. This bounds those counts.
+MAX_LEAF_COUNTS = 20_000_000
 
 # A vote is dealt into up to this many rows, so that a bootstrap sample hardly ever loses a well-visited place.
 _SHARES_PER_VOTE = 8
 _MAX_DEPTH = 30
+_MIN_PARTITIONS = 4
 
 
 def forest_verdicts(sessions: DataFrame, trees: int = 10, seed: int = 42) -> DataFrame:
-    """The ``expected_country`` of every place, with its probability as ``confidence``."""
-    country = F.coalesce(COUNTRY, F.lit(UNKNOWN_PLACE)).alias("country")
-    votes = checkpoint(sessions.groupBy(*PLACE, country).agg(F.count("*").alias("sessions")))
-    ((vote_count, countries),) = votes.agg(F.count("*"), F.count_distinct("country")).collect()
-    if countries > MAX_COUNTRIES:
-        raise ValueError(f"{countries} countries are too many for a forest; repair by majority instead")
-    if countries < 2:
-        return votes.where(has_place()).selectExpr(*PLACE, "country AS expected_country", "1D AS confidence")
+    """The ``expected_country`` of every place, with its probability as ``confidence``.
+
+    A grown forest tends to the majority vote, which stands in where there is nothing to learn or too much to hold.
+    """
+    votes = checkpoint(country_votes(sessions))
+    ((vote_count, countries, *names),) = votes.agg(F.count("*"), *map(F.count_distinct, ["country", *PLACE])).collect()
+    if countries < 2 or trees * vote_count * countries > MAX_LEAF_COUNTS:
+        logger.warning("Voting instead of fitting a forest on %d votes for %d countries", vote_count, countries)
+        return majority_verdicts(votes).select(*PLACE, "expected_country", "confidence")
 
     indexer = StringIndexer(inputCol="country", outputCol="label", stringOrderType="alphabetAsc").fit(votes)
-    examples = _with_features(indexer.transform(votes))
+    examples = _with_features(indexer.transform(votes), digits=[count.bit_length() or 1 for count in names])
     shares = f"least(sessions, {_SHARES_PER_VOTE})"
     dealt = examples.selectExpr("*", f"explode(sequence(1, {shares})) AS share", f"sessions / {shares} AS weight")
     identity = [*PLACE, "country", "share"]
-    dealt = checkpoint(dealt.repartition(partitions_for(vote_count), *identity).sortWithinPartitions(*identity))
+    partitions = max(_MIN_PARTITIONS, partitions_for(vote_count))
+    dealt = checkpoint(dealt.repartition(partitions, *identity).sortWithinPartitions(*identity))
 
     forest = RandomForestClassifier(
         weightCol="weight",
         numTrees=trees,
         maxDepth=_MAX_DEPTH,
-        maxBins=countries + 2,
+        maxBins=2,
         impurity="entropy",
         featureSubsetStrategy="all",
         seed=seed,
     ).fit(dealt)
-    predicted = forest.transform(dealt.where(has_place()).select(*PLACE, "features").distinct())
-    named = IndexToString(inputCol="prediction", outputCol="expected_country", labels=indexer.labels).transform(predicted)
-    confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
-    return named.select(*PLACE, "expected_country", confidence.alias("confidence"))
+    places = dealt.where(has_place()).select(*PLACE, "features").distinct()
+    naming = IndexToString(inputCol="prediction", outputCol="expected_country", labels=indexer.labels)
+    confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0)).alias("confidence")
+    return naming.transform(forest.transform(places)).select(*PLACE, "expected_country", confidence)
 
 
-def _with_features(votes: DataFrame) -> DataFrame:
-    """Add the leading country of the city and of the region as ``features``; -1 stands for an unknown one."""
-    names = votes.unpivot(["label", "sessions"], list(PLACE), "column_name", "name")
-    tallies = names.where(F.col("name") != UNKNOWN_PLACE).groupBy("column_name", "name", "label").sum("sessions")
-    leader = F.min(F.struct(-F.col("sum(sessions)"), "label"))["label"].alias("leader")
-    leaders = checkpoint(tallies.groupBy("column_name", "name").agg(leader))
-    hints = {column: f"{column}_leader" for column in PLACE}
-    hinted = attach_by_column(votes, leaders, "name", {column: {hint: "leader"} for column, hint in hints.items()})
-    assembler = VectorAssembler(inputCols=list(hints.values()), outputCol="features")
-    return assembler.transform(hinted.fillna(-1.0, list(hints.values())))
+def _with_features(votes: DataFrame, digits: list[int]) -> DataFrame:
+    """Add ``features``: so many binary ``digits`` of the city's code and of the region's."""
+    codes = {f"{name}_code": F.col(name) for name in PLACE}
+    named = votes.withColumns(codes)
+    coded = fit_with_unknown_level(named, list(codes), UNKNOWN_PLACE).encode(named)
+    bits = ", ".join(f"double(getbit({code}, {digit}))" for code, count in zip(codes, digits) for digit in range(count))
+    return coded.withColumn("features", array_to_vector(F.expr(f"array({bits})")))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.columns import FLAG_DEFAULTS, JSON_CELLS, REVENUE
+from visitcast.columns import FLAG_DEFAULTS, HITS_PAYLOAD, JSON_CELLS, REVENUE
 from visitcast.functions.numbers import parse_number
 from visitcast.functions.sql import quoted, text_literal
 from visitcast.operators.schema import columns_except
@@ -66,8 +66,10 @@ def declared_leaves(names: Iterable[str]) -> list[Leaf]:
 def flatten(raw: DataFrame, leaves: Sequence[Leaf], *, strict: bool = False) -> Screened:
     """Replace the JSON cells with one column per leaf, and reject rows where a cell is not one JSON object.
 
-    With ``strict``, the first such row fails the job instead.
+    With ``strict``, the first such row fails the job instead. The hits payload, which is most of an export's bytes, is
+    dropped unread.
     """
+    raw = raw.drop(HITS_PAYLOAD)
     opened = with_leaves(raw, leaves, checked=JSON_CELLS, strict=strict)
     original = ", ".join(map(quoted, [*raw.columns, INVALID_CELL]))
     return Screened(

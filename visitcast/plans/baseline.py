@@ -35,6 +35,7 @@ from visitcast.operators.profiling import constant_column_names
 from visitcast.operators.schema import append_tables
 from visitcast.operators.scoring import visitor_error, visitor_predictions
 from visitcast.plans.preparation import quarantine_tables
+from visitcast.sources.folders import require_outside
 from visitcast.sources.prediction_files import HEADERS, write_predictions
 from visitcast.sources.tables import load_table, save_table, save_tables
 
@@ -56,8 +57,9 @@ class HoldoutModel(NamedTuple):
 def split_export(raw: DataFrame, output: str, cutoff: dt.date = HOLDOUT_CUTOFF) -> DataFrame:
     """Store the rows with a valid date as ``development`` and ``validation``, and describe both tables."""
     dated = raw.where(compact_date(F.col(DATE)).isNotNull())
-    sides = save_tables(raw.sparkSession, {side: dated.where(holdout_split(cutoff) == side) for side in (DEVELOPMENT, VALIDATION)}, output)
-    return describe_splits(with_revenue(append_tables(sides, origin=SPLIT)))
+    sides = {side: dated.where(holdout_split(cutoff) == side) for side in (DEVELOPMENT, VALIDATION)}
+    stored = save_tables(raw.sparkSession, sides, output)
+    return describe_splits(with_revenue(append_tables(stored, origin=SPLIT)))
 
 
 def store_baseline_matrix(
@@ -69,6 +71,7 @@ def store_baseline_matrix(
     missing numbers stay null. The session id, the campaign code and all other leaves are left behind. Test rows have
     no label, so their export needs no revenue.
     """
+    require_outside(spark, output, *paths.values())
     kept = dict.fromkeys([VISITOR, VISIT, DATE, *BASELINE_FEATURES, REVENUE])
 
     def load(path: str) -> Screened:

@@ -19,6 +19,7 @@ from visitcast.operators.revenue import (
 )
 from visitcast.operators.schema import append_tables, columns_except, constant_rows
 from visitcast.plans.preparation import load_flat, quarantine_tables
+from visitcast.sources.folders import require_outside
 from visitcast.sources.tables import save_table, save_tables
 
 _COUNTS = (
@@ -39,6 +40,7 @@ def explore(spark: SparkSession, train_path: str, test_path: str, output: str) -
 
     Nothing is cleaned: placeholders count as values, and revenue is missing rather than 0 where none was recorded.
     """
+    require_outside(spark, output, train_path, test_path)
     exports = load_flat(spark, {"train": train_path, "test": test_path})
     flat = {name: export.accepted for name, export in exports.items()}
     sessions = {name: _with_numeric_revenue(table) for name, table in flat.items()}

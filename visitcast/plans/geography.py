@@ -18,12 +18,12 @@ class Repair(NamedTuple):
     judged: DataFrame | None
 
 
-def repair_countries(sessions: DataFrame, path: str, method: RepairMethod = "majority") -> Repair:
-    """Store ``sessions`` at ``path`` with repaired countries and every other column unchanged."""
+def repair_countries(sessions: DataFrame, output: str, method: RepairMethod = "majority") -> Repair:
+    """Store ``sessions`` as ``train_repaired``, with repaired countries and every other column unchanged."""
     if method not in ("majority", "forest"):
         raise ValueError(f"Unknown repair method {method!r}")
     judged = with_repaired_country(sessions, forest_verdicts(sessions) if method == "forest" else None)
-    return Repair(save_table(apply_repair(judged, sessions.columns), path), judged)
+    return Repair(save_table(apply_repair(judged, sessions.columns), f"{output}/train_repaired"), judged)
 
 
 def store_sessions(
@@ -36,4 +36,4 @@ def store_sessions(
     stored = save_table(sessions, f"{output}/{dataset}")
     if repair is None or dataset != "train":
         return Repair(stored, None)
-    return repair_countries(stored, f"{output}/train_repaired", repair)
+    return repair_countries(stored, output, repair)

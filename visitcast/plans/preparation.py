@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitcast.columns import DATASET, FLAG_DEFAULTS, HITS_PAYLOAD
+from visitcast.columns import DATASET, FLAG_DEFAULTS
 from visitcast.concurrency import map_together, run_together
 from visitcast.operators.cleaning import clean
 from visitcast.operators.discovery import discover_leaves
@@ -14,6 +14,7 @@ from visitcast.operators.flatten import Screened, declared_leaves, flatten
 from visitcast.operators.profiling import constant_values, filled_counts
 from visitcast.operators.schema import align_columns, append_tables, columns_except, select_columns
 from visitcast.scratch import checkpoint
+from visitcast.sources.folders import require_outside
 from visitcast.sources.tables import load_table, save_table, save_tables
 
 PREPARED_TABLES = ("train", "test", "constant_columns")
@@ -27,14 +28,17 @@ class TablePair(NamedTuple):
 
 
 def flatten_all(raw: DataFrame, *, strict: bool = False) -> Screened:
-    """Flatten every leaf that the export holds, without cleaning. Only quarantined rows keep the hits payload."""
-    return Screened(flatten(raw, discover_leaves(raw), strict=strict).rows.drop(HITS_PAYLOAD))
+    """Flatten every leaf that the export holds, without cleaning."""
+    return flatten(raw, discover_leaves(raw), strict=strict)
 
 
 def load_flat(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, Screened]:
     """Flatten several exports side by side and stage each, under the names of ``paths``."""
-    staged = map_together(spark, lambda path: flatten_all(load_table(spark, path, spread=True)).staged(), paths.values())
-    return dict(zip(paths, staged))
+
+    def load(path: str) -> Screened:
+        return flatten_all(load_table(spark, path, spread=True)).staged()
+
+    return dict(zip(paths, map_together(spark, load, paths.values())))
 
 
 def quarantine_tables(exports: Mapping[str, Screened]) -> dict[str, DataFrame]:
@@ -51,6 +55,7 @@ def prepare_exports(
     With ``strict``, invalid JSON fails the job before anything is replaced. The columns in ``keep`` are stored even
     if they are constant or never occur.
     """
+    require_outside(spark, output, train_path, test_path)
 
     def load_clean(path: str) -> Screened:
         raw = load_table(spark, path, spread=True)
@@ -76,7 +81,8 @@ def prepare_exports(
 
 
 def append_editions(spark: SparkSession, paths: Mapping[str, str], output: str) -> DataFrame:
-    """Store exports of differing layout as one flat table, ``sessions``, in which ``edition`` names each row's export."""
+    """Store exports of differing layout as one flat table, ``sessions``, with each row's export in ``edition``."""
+    require_outside(spark, output, *paths.values())
     exports = load_flat(spark, paths)
     sessions = append_tables({name: export.accepted for name, export in exports.items()}, origin="edition")
     return save_tables(spark, {"sessions": sessions} | quarantine_tables(exports), output)["sessions"]
@@ -84,6 +90,7 @@ def append_editions(spark: SparkSession, paths: Mapping[str, str], output: str)
 
 def align_exports(spark: SparkSession, train_path: str, test_path: str, output: str) -> DataFrame:
     """Store ``train`` and ``test`` with only their shared flat columns, and report on the columns of either."""
+    require_outside(spark, output, train_path, test_path)
     exports = load_flat(spark, {"train": train_path, "test": test_path})
     flat = {name: export.accepted for name, export in exports.items()}
     save_tables(spark, dict(zip(flat, align_columns(*flat.values()))) | quarantine_tables(exports), output)

@@ -6,9 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast.sources.folders import locate
 from visitcast.sources.tables import save_table, spread_if_small
 
 _FOLDER_LOCK = threading.Lock()
+_THIS_RUN = f"visitcast-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,11 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _FOLDER_LOCK:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context.master))
+            context.setCheckpointDir(checkpoint_root(spark.conf.get("spark.checkpoint.dir", None), context.master))
         return context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
+def checkpoint_root(configured: str | None, master: str) -> str:
+    """The configured folder or, where there is none and ``master`` is one machine, a new temporary one."""
+    if configured:
+        return configured
     if master != "local" and not master.startswith("local["):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
     return tempfile.mkdtemp(prefix="visitcast-")
@@ -31,7 +36,13 @@ def _local_folder(master: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A location in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_THIS_RUN}/{purpose}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove what this process wrote to its scratch paths. DataFrames that read from there stop working."""
+    file_system, folder = locate(spark, f"{shared_folder(spark)}/{_THIS_RUN}")
+    file_system.delete(folder, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

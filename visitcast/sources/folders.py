@@ -1,16 +1,18 @@
 """The few folder operations that jobs need, on whichever file system a path names."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -21,7 +23,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -29,19 +31,31 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}")
 
 
+def require_outside(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Fail if an input lies in the output folder, where a job might replace it."""
+
+    def absolute(path: str) -> str:
+        file_system, location = locate(spark, path)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    for path in inputs:
+        if absolute(path).startswith(absolute(output)):
+            raise ValueError(f"The input {path} lies in the output folder {output}")
+
+
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     """The total size of the files at or below everything that ``pattern`` matches."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     matches = file_system.globStatus(location) or []
     return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitcast.columns import START, VISITOR
+from visitcast.columns import HITS_PAYLOAD, START, VISITOR
 from visitcast.sources.folders import child_names, make_folder, move
 from visitcast.streaming.jobs import Inbox, TableStream
 
@@ -21,7 +21,7 @@ def backfill(history: DataFrame, open_stream: OpenStream, location: str, waves:
     spark = history.sparkSession
     waiting, inbox = f"{location}/backfill", Inbox(f"{location}/inbox")
     wave = F.pmod(F.xxhash64(VISITOR, START), F.lit(waves))
-    history.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting)
+    history.drop(HITS_PAYLOAD).withColumn("wave", wave).write.partitionBy("wave").parquet(waiting)
 
     make_folder(spark, inbox.path)
     stream = open_stream(spark, inbox, location)

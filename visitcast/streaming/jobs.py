@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from visitcast.columns import EXPORT_TYPES, MONTH, REVENUE, SESSION_TYPES, START, VISITOR
+from visitcast.columns import EXPORT_TYPES, HITS_PAYLOAD, MONTH, REVENUE, SESSION_TYPES, START, VISITOR
 from visitcast.functions.dates import utc_month
 from visitcast.functions.numbers import to_log, total
 from visitcast.functions.sql import schema_text
@@ -24,6 +24,8 @@ from visitcast.operators.scoring import log_total_revenue
 from visitcast.sources.prediction_files import HEADERS
 from visitcast.sources.stores import AppendStore, KeyedStore
 
+_EXPORT_COLUMNS = {name: data_type for name, data_type in EXPORT_TYPES.items() if name != HITS_PAYLOAD}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -61,7 +63,7 @@ class TableStream:
 
 def session_stream(spark: SparkSession, inbox: Inbox, location: str) -> TableStream:
     """Append flattened and cleaned export rows. Rows with invalid JSON go to ``quarantine`` and do not stop it."""
-    flat = flatten(inbox.read(spark, EXPORT_TYPES), declared_leaves(SESSION_TYPES)).rows
+    flat = flatten(inbox.read(spark, _EXPORT_COLUMNS), declared_leaves(SESSION_TYPES)).rows
     arriving = Screened(clean(flat).withColumn(MONTH, utc_month(F.col(START))))
     table = AppendStore(spark, f"{location}/table", arriving.accepted.schema)
     quarantine = AppendStore(spark, f"{location}/quarantine", arriving.rejected.schema)
@@ -79,12 +81,12 @@ def session_stream(spark: SparkSession, inbox: Inbox, location: str) -> TableStr
 
 def daily_activity_stream(spark: SparkSession, inbox: Inbox, location: str) -> TableStream:
     """Count export rows, and those with revenue, per shop day."""
-    return _upserting(daily_counts(with_revenue(inbox.read(spark, EXPORT_TYPES))), ["visit_date"], location)
+    return _upserting(daily_counts(with_revenue(inbox.read(spark, _EXPORT_COLUMNS))), ["visit_date"], location)
 
 
 def visitor_revenue_stream(spark: SparkSession, inbox: Inbox, location: str) -> TableStream:
     """Total each visitor's sessions and revenue over export rows."""
-    visitors = with_revenue(inbox.read(spark, EXPORT_TYPES)).groupBy(VISITOR)
+    visitors = with_revenue(inbox.read(spark, _EXPORT_COLUMNS)).groupBy(VISITOR)
     totals = visitors.agg(
         F.count("*").alias("sessions"), F.max(START).alias("last_start"), total(REVENUE).alias("revenue")
     )
