@@ -28,7 +28,8 @@ def export(spark, *changes):
     """A raw export with one row per dict of ``changes``; a dict given for a JSON cell is serialised."""
     plain = {"fullVisitorId": "1", "visitId": 1, "visitNumber": 1, "visitStartTime": NEW_YEAR_2017, "date": 20170101}
     rows = [plain | dict.fromkeys(JSON_CELLS, {}) | change for change in changes]
-    rows = [{name: json.dumps(value) if isinstance(value, dict) else value for name, value in row.items()} for row in rows]
+    for row in rows:
+        row |= {cell: json.dumps(row[cell]) for cell in JSON_CELLS if isinstance(row[cell], dict)}
     return table(spark, schema_text(EXPORT_TYPES), rows)
 
 

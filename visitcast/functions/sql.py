@@ -8,9 +8,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def text_literal(value: str) -> str:
+def text_literal(value: str | None) -> str:
     """``value`` as a string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if value is None:
+        return "CAST(NULL AS string)"
+    # Spark substitutes settings for "${name}" even inside a literal, unless the brace is escaped.
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def text_array(values: Iterable[str]) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from visitcast.columns import UNKNOWN_PLACE
 from visitcast.models.boosting import partitions_for
 from visitcast.operators.encoding import fit_with_unknown_level
-from visitcast.operators.geography import PLACE, country_votes, has_place, majority_verdicts
+from visitcast.operators.geography import PLACE, has_place, majority_verdicts
 from visitcast.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -30,12 +30,12 @@ _MAX_DEPTH = 30
 _MIN_PARTITIONS = 4
 
 
-def forest_verdicts(sessions: DataFrame, trees: int = 10, seed: int = 42) -> DataFrame:
+def forest_verdicts(votes: DataFrame, trees: int = 10, seed: int = 42) -> DataFrame:
     """The ``expected_country`` of every place, with its probability as ``confidence``.
 
     A grown forest tends to the majority vote, which stands in where there is nothing to learn or too much to hold.
     """
-    votes = checkpoint(country_votes(sessions))
+    votes = checkpoint(votes)
     ((vote_count, countries, *names),) = votes.agg(F.count("*"), *map(F.count_distinct, ["country", *PLACE])).collect()
     if countries < 2 or trees * vote_count * countries > MAX_LEAF_COUNTS:
         logger.warning("Voting instead of fitting a forest on %d votes for %d countries", vote_count, countries)
@@ -56,6 +56,7 @@ def forest_verdicts(sessions: DataFrame, trees: int = 10, seed: int = 42) -> Dat
         maxBins=2,
         impurity="entropy",
         featureSubsetStrategy="all",
+        cacheNodeIds=True,
         seed=seed,
     ).fit(dealt)
     places = dealt.where(has_place()).select(*PLACE, "features").distinct()

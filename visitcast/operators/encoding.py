@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from visitcast.columns import ROW_ID
 from visitcast.functions.numbers import total
 from visitcast.functions.sql import quoted, text_array, text_literal
-from visitcast.operators.lookup import attach_by_column
+from visitcast.operators.lookup import Lookup
 from visitcast.operators.ordering import number_rows
 from visitcast.operators.profiling import value_counts
 from visitcast.operators.schema import constant_rows, replace_columns
+from visitcast.operators.translation import Translation
 from visitcast.sources.tables import save_tables
 
 # The code of a value that a dictionary lacks, and the label under which sorted dictionaries file null.
@@ -32,19 +34,19 @@ class Dictionary:
     columns: tuple[str, ...]
     null_label: str | None = None
 
-    def encode(self, frame: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+    def encode(self, frame: DataFrame, *lookups: Lookup) -> DataFrame:
         """Replace the values of the dictionary's columns with their codes, or with -1 where there is no entry.
 
-        For ``key_source``, see :mod:`visitcast.operators.lookup`.
+        Any ``lookups`` are attached first, by the uncoded values, and share the shuffles of large dictionaries.
         """
-        outputs = {name: {name: "code"} for name in self.columns}
-        labelled_source = key_source and self._labelled(key_source)
-        coded = attach_by_column(self._labelled(frame), self._codes(), "label", outputs, labelled_source)
+        coded = self._to_codes.apply(replace_columns(frame, label_sql(frame, self.columns)), *lookups)
         return replace_columns(coded, {name: f"coalesce({quoted(name)}, {UNKNOWN_CODE})" for name in self.columns})
 
     def decode(self, frame: DataFrame) -> DataFrame:
         """Replace codes with their labels, or with null where there is no entry."""
-        return attach_by_column(frame, self._codes(), "code", {name: {name: "label"} for name in self.columns})
+        pairs = self.entries.selectExpr("column_name", "code AS key", "label AS value")
+        codes = replace_columns(frame, {name: f"bigint({quoted(name)})" for name in self.columns})
+        return Translation(pairs, self.columns).apply(codes)
 
     def verify(self, frame: DataFrame) -> None:
         """Fail unless encoding ``frame`` and decoding it again gives every label back."""
@@ -68,11 +70,12 @@ class Dictionary:
         (layout,) = spark.read.schema("columns array<string>, null_label string").parquet(f"{path}/columns").collect()
         return cls(spark.read.parquet(f"{path}/entries"), tuple(layout.columns), layout.null_label)
 
-    def _labelled(self, frame: DataFrame) -> DataFrame:
-        return replace_columns(frame, label_sql(frame, self.columns, self.null_label))
-
-    def _codes(self) -> DataFrame:
-        return self.entries.select("column_name", "label", "code")
+    @cached_property
+    def _to_codes(self) -> Translation:
+        pairs = self.entries.selectExpr("column_name", "label AS key", "code AS value")
+        if self.null_label is not None:
+            pairs = pairs.union(pairs.where(F.col("key") == self.null_label).withColumn("key", F.lit(None)))
+        return Translation(pairs, self.columns)
 
 
 def label_sql(frame: DataFrame, columns: Sequence[str], null_label: str | None = None) -> Mapping[str, str]:

@@ -5,8 +5,9 @@ id through one task, so the statistics are aggregated first and then looked up.
 slice before deriving them if later rows must stay unseen. The input is read several times, so pass a stored table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,10 @@ from visitcast.columns import (
 )
 from visitcast.concurrency import run_together
 from visitcast.functions.dates import CALENDAR_PARTS, RECURRING_PARTS, utc_date, utc_time
-from visitcast.functions.numbers import to_log
-from visitcast.functions.sql import integer_array
+from visitcast.functions.numbers import to_log, total
+from visitcast.functions.sql import integer_array, quoted
 from visitcast.functions.text import cross
-from visitcast.operators.lookup import attach, attach_by_column
+from visitcast.operators.lookup import Lookup, attach, keyed_by, sizes_by_column
 from visitcast.operators.ordering import number_within_groups
 from visitcast.operators.profiling import as_text, value_counts
 from visitcast.scratch import checkpoint
@@ -51,6 +52,8 @@ FEATURE_INPUTS = (
     COUNTRY,
 )
 
+_AGGREGATES = {"sum": total, "count": F.count, "mean": F.avg}
+
 # The largest value of any recurring calendar part: ISO week 53.
 _LAST_CALENDAR_VALUE = 53
 
@@ -83,22 +86,41 @@ VISITOR_FEATURES = tuple(
 )
 
 
+class Statistics(NamedTuple):
+    """What was measured on a table: ``lookups`` to attach to its sessions, and columns ``derived`` after that."""
+
+    lookups: list[Lookup]
+    derived: dict[str, Column]
+
+    def add_to(self, sessions: DataFrame) -> DataFrame:
+        """The sessions with these statistics as features."""
+        return attach(sessions, *self.lookups).withColumns(self.derived)
+
+
 def with_all_features(sessions: DataFrame, calendar_parts: Sequence[str] = tuple(CALENDAR_PARTS)) -> DataFrame:
     """Add all 36 features, turn ``date`` into the start time and put the activity counters on the log scale."""
+    rows = with_row_features(sessions, calendar_parts)
+    return all_statistics(rows).add_to(rows)
+
+
+def with_row_features(sessions: DataFrame, calendar_parts: Sequence[str] = tuple(CALENDAR_PARTS)) -> DataFrame:
+    """Derive everything that needs no other session: start time, calendar parts, device crosses and logarithms."""
     rows = with_device_crosses(with_calendar(with_logged_activity(sessions), calendar_parts))
-    rows = rows.withColumn(DATE, utc_time(F.col(START)))
+    return rows.withColumn(DATE, utc_time(F.col(START)))
+
+
+def all_statistics(rows: DataFrame) -> Statistics:
+    """Measure the calendar, network, place and visitor statistics of sessions that have their row features."""
 
-    def by_visitor() -> tuple[DataFrame, dict[str, Column]]:
+    def by_visitor() -> Statistics:
         # One shuffle by visitor serves both the visitor totals and the distinct counts per calendar value.
         visitors = checkpoint(rows.groupBy(VISITOR).agg(*_visitor_totals(), *_calendar_masks()))
-        return visitors, _calendar_visitor_columns(visitors)
+        totals, calendar = run_together(
+            rows.sparkSession, lambda: _visitor_statistics(visitors), lambda: _calendar_visitor_columns(visitors)
+        )
+        return Statistics(totals.lookups, totals.derived | calendar)
 
-    (visitors, calendar_visitors), grouped = run_together(
-        sessions.sparkSession,
-        by_visitor,
-        lambda: with_group_statistics(rows, [BY_DAY, BY_NETWORK_DOMAIN, BY_REGION, BY_COUNTRY]),
-    )
-    return _with_visitor_ratios(grouped, visitors, key_source=sessions).withColumns(calendar_visitors)
+    return _beside_groups(rows, [BY_DAY, BY_NETWORK_DOMAIN, BY_REGION, BY_COUNTRY], by_visitor)
 
 
 def with_logged_activity(sessions: DataFrame) -> DataFrame:
@@ -117,30 +139,27 @@ def with_device_crosses(sessions: DataFrame) -> DataFrame:
     return sessions.withColumns({name: cross(BROWSER, other) for name, other in DEVICE_FEATURES.items()})
 
 
-def with_calendar_visitors(sessions: DataFrame) -> DataFrame:
-    """Add the exact number of visitors that share each calendar value. Needs :func:`with_calendar`."""
-    return sessions.withColumns(_calendar_visitor_columns(sessions.groupBy(VISITOR).agg(*_calendar_masks())))
+def with_calendar_statistics(rows: DataFrame) -> DataFrame:
+    """Add the exact number of visitors that share each calendar value, and the hits of the day of the month."""
+
+    def by_calendar() -> Statistics:
+        return Statistics([], _calendar_visitor_columns(rows.groupBy(VISITOR).agg(*_calendar_masks())))
 
+    return _beside_groups(rows, [BY_DAY], by_calendar).add_to(rows)
 
-def with_group_statistics(sessions: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
+
+def with_group_statistics(rows: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
     """Add the features of all ``groupings`` from one aggregation. A null key forms no group and gets nulls."""
-    templates = {"sum": "coalesce(sum({}), 0)", "count": "count({})", "mean": "avg({})"}
-    aggregates = {
-        f"{statistic}_{measure}": templates[statistic].format(MEASURES[measure])
-        for grouping in groupings
-        for measure in grouping.measures
-        for statistic in grouping.statistics
-    }
-    outputs = {grouping.key: grouping.features for grouping in groupings}
-    statistics = value_counts(
-        sessions, as_text(list(outputs)), *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
-    )
-    return attach_by_column(sessions, checkpoint(statistics.dropna(subset="label")), "label", outputs)
+    return attach(rows, *_group_lookups(rows, groupings))
+
 
+def with_visitor_statistics(rows: DataFrame) -> DataFrame:
+    """Add the region statistics, and the visitor's total activity alone and against table and region."""
 
-def with_visitor_statistics(sessions: DataFrame) -> DataFrame:
-    """Add the visitor's total activity, alone and against table and region. Needs the ``BY_REGION`` statistics."""
-    return _with_visitor_ratios(sessions, checkpoint(sessions.groupBy(VISITOR).agg(*_visitor_totals())))
+    def by_visitor() -> Statistics:
+        return _visitor_statistics(checkpoint(rows.groupBy(VISITOR).agg(*_visitor_totals())))
+
+    return _beside_groups(rows, [BY_REGION], by_visitor).add_to(rows)
 
 
 def with_daily_sequence(sessions: DataFrame, order: Sequence[str] = (START, ROW_ID)) -> DataFrame:
@@ -151,6 +170,34 @@ def with_daily_sequence(sessions: DataFrame, order: Sequence[str] = (START, ROW_
     return numbered.withColumn("user_cumcnt_sum_ratio_per_day", F.col(number) / F.col(size))
 
 
+def _beside_groups(rows: DataFrame, groupings: Sequence[Grouping], measure: Callable[[], Statistics]) -> Statistics:
+    """The statistics of ``groupings`` and those from ``measure``, taken side by side."""
+    groups, others = run_together(rows.sparkSession, lambda: _group_lookups(rows, groupings), measure)
+    return Statistics([*groups, *others.lookups], others.derived)
+
+
+def _group_lookups(rows: DataFrame, groupings: Sequence[Grouping]) -> list[Lookup]:
+    aggregates = {
+        f"{statistic}_{measure}": _AGGREGATES[statistic](MEASURES[measure])
+        for grouping in groupings
+        for measure in grouping.measures
+        for statistic in grouping.statistics
+    }
+    keys = as_text([grouping.key for grouping in groupings])
+    groups = value_counts(rows, keys, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    groups = checkpoint(groups.dropna(subset="label"))
+    sizes, types = sizes_by_column(groups), dict(rows.dtypes)
+
+    def lookup(grouping: Grouping) -> Lookup:
+        table = groups.where(F.col("column_name") == grouping.key).selectExpr(
+            f"try_cast(label AS {types[grouping.key]}) AS {quoted(grouping.key)}",
+            *(f"{aggregate} AS {feature}" for feature, aggregate in grouping.features.items()),
+        )
+        return Lookup(table, (grouping.key,), sizes.get(grouping.key, 0))
+
+    return [lookup(grouping) for grouping in groupings]
+
+
 def _calendar_masks() -> list[Column]:
     """Aggregates that hold the set of a visitor's values of each calendar part as the bits of one integer."""
     return [F.expr(f"bit_or(shiftleft(1L, {part})) AS {part}_mask") for part in RECURRING_PARTS]
@@ -173,19 +220,19 @@ def _calendar_visitor_columns(visitors: DataFrame) -> dict[str, Column]:
 
 
 def _visitor_totals() -> list[Column]:
-    sums = [f"coalesce(sum({column}), 0) AS user_{measure}_sum" for measure, column in MEASURES.items()]
-    counts = [f"count({column}) AS user_{measure}_count" for measure, column in MEASURES.items()]
-    return [F.expr(sql) for sql in [*sums, *counts, "count(*) AS sessions"]]
+    sums = [total(column).alias(f"user_{measure}_sum") for measure, column in MEASURES.items()]
+    counts = [F.count(column).alias(f"user_{measure}_count") for measure, column in MEASURES.items()]
+    return [*sums, *counts, F.count("*").alias("sessions")]
 
 
-def _with_visitor_ratios(sessions: DataFrame, visitors: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+def _visitor_statistics(visitors: DataFrame) -> Statistics:
     # The mean runs over session rows, so each visitor weighs as much as they have sessions.
     (means,) = visitors.selectExpr(
         *(f"try_divide(sum(user_{measure}_sum * sessions), sum(sessions)) AS {measure}" for measure in MEASURES)
     ).collect()
-    totals = visitors.select(VISITOR, *(name for name in VISITOR_FEATURES if name in visitors.columns))
     to_mean = {f"user_{name}_sum_to_mean": F.try_divide(f"user_{name}_sum", F.lit(means[name])) for name in MEASURES}
     to_region = {
         f"user_{name}_to_region": F.try_divide(f"user_{name}_sum", f"mean_{name}_per_region") for name in MEASURES
     }
-    return attach(sessions, totals, [VISITOR], key_source).withColumns(to_mean | to_region)
+    totals = visitors.select(VISITOR, *(name for name in VISITOR_FEATURES if name in visitors.columns))
+    return Statistics([keyed_by(totals, VISITOR)], to_mean | to_region)

@@ -1,7 +1,7 @@
 """Turning JSON cells into flat columns, and setting aside rows whose cells are broken."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -48,6 +48,10 @@ class Screened:
         """The failing rows as they arrived, with the cause."""
         return self.rows.where(F.col(REJECTED).isNotNull()).select(f"{REJECTED}.*")
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Screened":
+        """Apply a row-by-row ``step`` to the flat columns. What is to be quarantined stays as it arrived."""
+        return Screened(step(self.rows))
+
     def staged(self) -> "Screened":
         """Store the rows, so that parsing happens once however often the two sides are read."""
         return Screened(stage(self.rows, "screened"))
@@ -110,9 +114,9 @@ def with_revenue(raw: DataFrame) -> DataFrame:
     """
     (leaf,) = declared_leaves([REVENUE])
     cell, key = leaf.path
-    candidate = F.when(F.col(cell).contains(key) | F.col(cell).contains("\\"), F.col(cell))
-    opened = with_leaves(raw.withColumn("_candidate", candidate), [Leaf(("_candidate", key))])
-    return opened.select(*raw.columns, parse_number(F.col(f"_candidate_{key}")).alias(REVENUE))
+    content = F.expr(_content_sql(_pair_sql(cell, f"struct<{key}:string>")))
+    text = F.when(F.col(cell).contains(key) | F.col(cell).contains("\\"), content[key])
+    return raw.withColumn(REVENUE, text).withColumn(REVENUE, parse_number(F.col(REVENUE)))
 
 
 def parsed_name(cell: str) -> str:
@@ -122,19 +126,25 @@ def parsed_name(cell: str) -> str:
 
 def parse_cells(raw: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
     """Add each cell's content as the given struct or map type; null unless the cell is exactly one JSON object."""
-    # from_json ignores whatever follows the first value. As the first of two array items, a cell with such a tail
-    # is a syntax error or makes the array longer.
-    pairs = ", ".join(
-        f"from_json(concat('[', {quoted(cell)}, ',null]'), {text_literal(f'array<{schema}>')}, {_STANDARD_JSON})"
-        f" AS {parsed_name(cell)}"
-        for cell, schema in schemas.items()
-    )
+    pairs = ", ".join(f"{_pair_sql(cell, schema)} AS {parsed_name(cell)}" for cell, schema in schemas.items())
     # Catalyst copies a projected expression into every filter on it. Behind a generator, a cell is parsed once.
     parsed = raw.selectExpr("*", f"inline(array(struct({pairs})))")
-    contents = [f"IF(size({name}) = 2, get({name}, 0), NULL) AS {name}" for name in map(parsed_name, schemas)]
+    contents = [f"{_content_sql(name)} AS {name}" for name in map(parsed_name, schemas)]
     return parsed.selectExpr(*map(quoted, raw.columns), *contents)
 
 
+def _pair_sql(cell: str, schema: str) -> str:
+    """Parse a cell as the first of two array items.
+
+    ``from_json`` ignores whatever follows the first value. Here such a tail is a syntax error or adds an item.
+    """
+    return f"from_json(concat('[', {quoted(cell)}, ',null]'), {text_literal(f'array<{schema}>')}, {_STANDARD_JSON})"
+
+
+def _content_sql(pair: str) -> str:
+    return f"IF(size({pair}) = 2, get({pair}, 0), NULL)"
+
+
 def _struct_type(types: Mapping[tuple[str, ...], str]) -> str:
     """The nested struct type, in DDL form, that has the given type at each key path."""
     fields = []

@@ -1,18 +1,18 @@
 """Joining per-key tables back onto sessions when one key may hold a large share of the rows.
 
 A lookup is measured first. Within ``spark.visitcast.broadcastBytes`` it is broadcast, and the sessions do not move.
-Beyond that both sides are shuffled, and the rows of each heavy key are split over many tasks. Lookups are read more
-than once, so pass stored or checkpointed ones. If the rows come out of earlier joins, pass the table they started as
-in ``key_source``; heavy keys are then counted there.
+Beyond that both sides are shuffled, and the rows of each heavy key are split over many tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitcast.functions.sql import quoted, text_array
-from visitcast.operators.schema import columns_except
+from visitcast.columns import ROW_ID, START
+from visitcast.functions.numbers import total
+from visitcast.functions.sql import quoted
 from visitcast.scratch import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.visitcast.broadcastBytes"
@@ -25,6 +25,15 @@ _BYTES_PER_ROW = 16
 _BYTES_PER_FIELD = 8
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table with at most one row per value of its ``keys``, and the bytes that it would take in a broadcast."""
+
+    table: DataFrame
+    keys: tuple[str, ...]
+    size: int
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest lookup, in bytes, that is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 << 20)))
@@ -35,58 +44,40 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "20000"))
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], key_source: DataFrame | None = None) -> DataFrame:
-    """Left-join ``lookup``, which has at most one row per key, onto ``rows``. A null key matches a null key."""
-    size = lookup.agg(F.sum(_row_bytes(lookup))).collect()[0][0] or 0
-    keys = {f"_key_{number}": quoted(name) for number, name in enumerate(on)}
-    lookup = lookup.withColumnsRenamed(dict(zip(on, keys)))
-    if size <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), _matching(keys), "left").drop(*keys)
-    return _split_join(rows, lookup, keys, _heavy_keys(key_source or rows, keys)).drop(*keys)
+def keyed_by(table: DataFrame, *keys: str) -> Lookup:
+    """Measure ``table`` as a lookup. It is read more than once, so pass a stored or checkpointed one."""
+    ((size,),) = table.agg(total(_row_bytes(table))).collect()
+    return Lookup(table, keys, size)
 
 
-def mark_members(rows: DataFrame, members: DataFrame, on: Sequence[str], name: str) -> DataFrame:
-    """Add the flag ``name``: whether the row's key occurs in ``members``. Filter on it for a semi or anti join."""
-    keys = checkpoint(members.select(*on).distinct()).withColumn(name, F.lit(True))
-    return attach(rows, keys, on).fillna({name: False})
+def sizes_by_column(entries: DataFrame) -> dict[str, int]:
+    """Measure a long table that holds one lookup for each value of ``column_name``."""
+    return dict(entries.groupBy("column_name").agg(F.sum(_row_bytes(entries.drop("column_name")))).collect())
 
 
-def attach_by_column(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    outputs: Mapping[str, Mapping[str, str]],
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """Look several columns of ``rows`` up in one long table that is keyed by ``column_name`` and ``key``.
+def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Left-join every lookup onto ``rows``. Keys have the same name and type on both sides, and null matches null.
 
-    ``outputs[column]`` maps each column to set, new or existing, to the lookup column that fills it. Null matches
-    nothing. The columns with the smallest lookups share a single broadcast; each of the others costs a shuffle.
+    Pass all lookups in one call: large ones are then joined first, while the rows are still narrow, and those with
+    the same keys share one shuffle of the rows.
     """
-    small = _columns_that_fit(lookup, list(outputs))
-    values = columns_except(lookup, ["column_name", key])
-    shared = lookup.where(F.col("column_name").isin(small)).selectExpr(
-        f"concat(array_position({text_array(small)}, column_name), ':', {quoted(key)})", *map(quoted, values)
-    )
-    shared = F.broadcast(shared)
+    limit = broadcast_limit(rows.sparkSession)
+    small = [lookup for lookup in lookups if lookup.size <= limit]
+    large = [lookup for lookup in lookups if lookup.size > limit]
 
     joined = rows
-    selected = {name: quoted(name) for name in rows.columns}
-    large = [column for column in outputs if column not in small]
-    # Shuffles come first, while the rows are still narrow.
-    for number, column in enumerate(large + small):
-        found = {name: f"_{number}_{name}" for name in [key, *values]}
-        if column in small:
-            wanted = f"concat('{small.index(column) + 1}:', {quoted(column)})"
-            joined = joined.join(shared.toDF(*found.values()), F.expr(f"{quoted(found[key])} = {wanted}"), "left")
-        else:
-            entries = lookup.where((F.col("column_name") == column) & F.col(key).isNotNull()).select(*found)
-            keys = {found[key]: f"CAST({quoted(column)} AS {dict(lookup.dtypes)[key]})"}
-            joined = _split_join(joined, entries.toDF(*found.values()), keys, _heavy_keys(key_source or rows, keys))
-        selected |= {name: quoted(found[value]) for name, value in outputs[column].items()}
-
-    names = dict.fromkeys([*rows.columns, *(name for filled in outputs.values() for name in filled)])
-    return joined.selectExpr(*(f"{selected[name]} AS {quoted(name)}" for name in names))
+    for keys in dict.fromkeys(lookup.keys for lookup in large):
+        tables = [lookup.table for lookup in large if lookup.keys == keys]
+        joined = _split_join(joined, tables, keys, _heavy_keys(rows, keys))
+    for lookup in small:
+        joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys)
+    return joined
+
+
+def mark_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the flag ``name``: whether the row's key occurs in ``members``. Filter on it for a semi or anti join."""
+    known = checkpoint(members.select(*keys).distinct()).withColumn(name, F.lit(True))
+    return attach(rows, keyed_by(known, *keys)).fillna({name: False})
 
 
 def _row_bytes(frame: DataFrame) -> Column:
@@ -98,41 +89,37 @@ def _row_bytes(frame: DataFrame) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def _columns_that_fit(lookup: DataFrame, columns: Sequence[str]) -> list[str]:
-    """As many of ``columns`` as fit into one broadcast together, smallest first."""
-    measured = lookup.where(F.col("column_name").isin(columns)).groupBy("column_name")
-    sizes = dict(measured.agg(F.sum(_row_bytes(lookup.drop("column_name")))).collect())
-    room = broadcast_limit(lookup.sparkSession)
-    fitting = []
-    for column in sorted(columns, key=lambda name: sizes.get(name, 0)):
-        room -= sizes.get(column, 0)
-        if room >= 0:
-            fitting.append(column)
-    return fitting
+def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    aliases = {key: f"_key_{number}" for number, key in enumerate(keys)}
+    matching = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(matching), "left").drop(*aliases.values())
 
 
-def _matching(keys: Mapping[str, str]) -> Column:
-    """The join condition for ``keys``, which maps each key column of a lookup to SQL over the rows."""
-    return F.expr(" AND ".join(f"{quoted(name)} <=> {wanted}" for name, wanted in keys.items()))
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, keys))
 
 
-def _heavy_keys(rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the heaviest keys, null included, each with the number of pieces to split its rows into."""
     limit = hot_key_rows(rows.sparkSession)
-    counts = rows.groupBy(F.expr(f"xxhash64({', '.join(keys.values())}) AS _heavy")).count()
+    counts = rows.groupBy(_key_hash(keys).alias("_heavy")).count()
     heaviest = counts.where(F.col("count") > limit).orderBy(F.desc("count"), "_heavy").limit(_MAX_SPLIT_KEYS)
-    return heaviest.selectExpr("_heavy", f"int(least(ceil(count / {limit}), {_MAX_PIECES_PER_KEY})) AS _pieces")
+    pieces = f"int(least(ceil(count / {limit}), {_MAX_PIECES_PER_KEY})) AS _pieces"
+    return checkpoint(heaviest.selectExpr("_heavy", pieces))
 
 
-def _split_join(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, str], heavy: DataFrame) -> DataFrame:
-    """Shuffle join in which a heavy key's lookup row is repeated once for every piece of that key's rows."""
+def _split_join(rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], heavy: DataFrame) -> DataFrame:
+    """Shuffle joins in which a heavy key's lookup row is repeated once for every piece of that key's rows."""
 
-    def salted(side: DataFrame, key_sql: Sequence[str], salt_sql: str) -> DataFrame:
-        marked = side.join(F.broadcast(heavy), F.expr(f"_heavy = xxhash64({', '.join(key_sql)})"), "left")
-        return marked.selectExpr("*", f"{salt_sql} AS _salt").drop("_heavy", "_pieces")
+    def with_piece(side: DataFrame, piece: Column) -> DataFrame:
+        marked = side.join(F.broadcast(heavy), F.col("_heavy") == _key_hash(keys), "left")
+        return marked.withColumn("_piece", piece).drop("_heavy", "_pieces")
 
-    # The partition number spreads even identical rows and, unlike a random salt, is the same when a task reruns.
-    left = salted(rows, list(keys.values()), "spark_partition_id() % coalesce(_pieces, 1)")
-    right = salted(lookup, list(map(quoted, keys)), "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    right = right.withColumnRenamed("_salt", "_piece").hint("merge")
-    return left.join(right, _matching({**keys, "_piece": "_salt"}), "left").drop("_salt", "_piece")
+    pieces = F.coalesce("_pieces", F.lit(1))
+    # The partition number spreads even identical rows. Unlike a random salt, this one is the same when a task reruns.
+    salt = F.hash(F.spark_partition_id(), *(name for name in (ROW_ID, START) if name in rows.columns))
+    joined = with_piece(rows, F.pmod(salt, pieces))
+    for table in tables:
+        repeated = with_piece(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        joined = _left_join(joined, repeated.hint("merge"), [*keys, "_piece"])
+    return joined.drop("_piece")

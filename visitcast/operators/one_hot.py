@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from visitcast.functions.sql import quoted, text_array, text_literal
 from visitcast.operators.encoding import NULL_LABEL, fit_sorted, label_sql
-from visitcast.operators.lookup import attach
+from visitcast.operators.lookup import attach, keyed_by
 from visitcast.operators.ordering import number_rows
 from visitcast.operators.profiling import cardinalities, value_counts
 from visitcast.operators.schema import columns_except
@@ -32,8 +32,8 @@ class OneHot:
         cells = cells.withColumn("column_name", F.expr(f"{text_array(self.columns)}[_column_no]"))
         if not self.missing_as_level:
             cells = cells.dropna(subset="label")
-        lit = attach(cells, self.indicators, ["column_name", "label"]).dropna(subset="indicator_no")
-        return lit.selectExpr(
+        ones = attach(cells, keyed_by(self.indicators, "column_name", "label")).dropna(subset="indicator_no")
+        return ones.selectExpr(
             *map(quoted, keys), "column_name", "indicator_name", "indicator_no", f"{self.width}L AS width"
         )
 
@@ -43,8 +43,7 @@ class OneHot:
             raise ValueError(f"{self.width} indicators are too many for columns of their own; use the sparse form")
         labels = label_sql(frame, self.columns)
         indicators = [
-            f"int({labels[row.column_name]} <=> {'NULL' if row.label is None else text_literal(row.label)})"
-            f" AS {quoted(row.indicator_name)}"
+            f"int({labels[row.column_name]} <=> {text_literal(row.label)}) AS {quoted(row.indicator_name)}"
             for row in self.indicators.orderBy("indicator_no").collect()
         ]
         return frame.selectExpr(*map(quoted, columns_except(frame, self.columns)), *indicators)

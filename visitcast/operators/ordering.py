@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitcast.functions.sql import integer_array, quoted, text_array
-from visitcast.operators.lookup import attach, hot_key_rows
+from visitcast.operators.lookup import attach, hot_key_rows, keyed_by
 from visitcast.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -67,15 +67,15 @@ def number_within_groups(frame: DataFrame, groups: Sequence[str], order: Order,
     if large.isEmpty():
         return frame.withColumns(by_window)
 
-    marked = attach(frame, large, groups)
+    marked = attach(frame, keyed_by(large, *groups))
     ordinary = marked.where(F.col(size).isNull()).drop(size).withColumns(by_window)
     spread = number_rows(marked.where(F.col(size).isNotNull()), [*groups, *order], name).rows
     firsts = checkpoint(spread.groupBy(*groups).agg(F.min(name).alias("_first")))
-    renumbered = attach(spread, firsts, groups).withColumn(name, F.col(name) - F.col("_first") + 1)
+    renumbered = attach(spread, keyed_by(firsts, *groups)).withColumn(name, F.col(name) - F.col("_first") + 1)
     return ordinary.unionByName(renumbered.drop("_first"))
 
 
-def top_per_group(frame: DataFrame, groups: Sequence[str], order: Order, limit: int) -> DataFrame:
+def top_per_group(frame: DataFrame, groups: Sequence[Column | str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with ``rank_no`` from 1. Spark trims each group before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn("rank_no", rank).where(F.col("rank_no") <= limit)

@@ -13,6 +13,8 @@ from visitcast.operators.discovery import leaf_types
 from visitcast.operators.ordering import top_per_group
 from visitcast.operators.schema import append_tables, constant_rows
 
+_GLIMPSE_ROWS = 100
+
 
 def value_counts(frame: DataFrame, values: Mapping[str, str], *aggregates: Column) -> DataFrame:
     """Group by several columns at once: one row per ``column_name`` and ``label``, null included.
@@ -68,15 +70,18 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
 def constant_values(frame: DataFrame) -> DataFrame:
     """The columns with exactly one value, counting null as a value, and that ``constant_value`` as text.
 
-    Comparing minimum and maximum answers this without the shuffle of a distinct count.
+    A few rows rule out most columns. The others are compared with their value in every row, which needs no shuffle.
     """
-
-    def fields(value: str) -> str:
-        one_value = f"count({value}) = 0 OR (count({value}) = count(*) AND min({value}) = max({value}))"
-        return f"CAST(min({value}) AS string) AS constant_value, count(*) > 0 AND ({one_value}) AS is_constant"
-
-    report = _per_column(frame, {name: fields(quoted(name)) for name in frame.columns})
-    return report.where("is_constant").drop("is_constant")
+    texts = as_text(frame.columns)
+    glimpse = zip(*frame.selectExpr(*texts.values()).take(_GLIMPSE_ROWS))
+    candidates = {name: text_literal(values[0]) for name, values in zip(texts, glimpse) if len(set(values)) == 1}
+    if not candidates:
+        return constant_rows(frame.sparkSession, "'' AS column_name", "'' AS constant_value").where("false")
+    fields = {
+        name: f"{value} AS constant_value, every({texts[name]} <=> {value}) AS is_constant"
+        for name, value in candidates.items()
+    }
+    return _per_column(frame, fields).where("is_constant").drop("is_constant")
 
 
 def constant_column_names(frame: DataFrame) -> list[str]:

@@ -12,7 +12,7 @@ from visitcast.columns import EXPORT_TYPES, HITS_PAYLOAD, JSON_CELLS, SESSION_ID
 from visitcast.functions.sql import quoted, text_literal
 from visitcast.functions.text import csv_fields_sql, quotes_close_sql, unquoted_sql
 from visitcast.operators.flatten import INVALID_CELL, REJECTED, Leaf, Screened, with_leaves
-from visitcast.operators.lookup import attach
+from visitcast.operators.lookup import Lookup, attach, keyed_by
 from visitcast.operators.ordering import number_rows
 from visitcast.operators.schema import columns_except
 from visitcast.scratch import checkpoint
@@ -36,7 +36,7 @@ def header_inventory(lines: DataFrame) -> DataFrame:
     usage = files.selectExpr("explode(array_distinct(names)) AS column_name").groupBy("column_name")
     usage = checkpoint(usage.agg(F.count("*").alias("files_with_column")))
     fields = files.selectExpr("file_name", "posexplode(names) AS (position, column_name)")
-    return attach(fields, usage, ["column_name"]).select(
+    return attach(fields, keyed_by(usage, "column_name")).select(
         "file_name",
         (F.col("position") + 1).alias("field_no"),
         "column_name",
@@ -82,16 +82,15 @@ def first_records(lines: DataFrame, leaves: Sequence[Leaf], limit: int) -> DataF
     return records.withColumn("record_no", F.col("record_no") + 1)
 
 
-def _layouts(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
+def _layouts(lines: DataFrame, wanted: Sequence[str]) -> Lookup:
     """Per file, its number of fields and the index of each wanted field, which is -1 where the file lacks it."""
     indexes = ", ".join(f"int(array_position(names, {text_literal(name)})) - 1" for name in wanted)
-    return checkpoint(headers(lines).selectExpr("file_name", "size(names) AS _width", f"array({indexes}) AS _indexes"))
+    layouts = headers(lines).selectExpr("file_name", "size(names) AS _width", f"array({indexes}) AS _indexes")
+    return keyed_by(checkpoint(layouts), "file_name")
 
 
-def _screen(
-    body: DataFrame, layouts: DataFrame, wanted: Sequence[str], leaves: Sequence[Leaf], strict: bool
-) -> Screened:
-    split = attach(body, layouts, ["file_name"]).selectExpr("*", f"{csv_fields_sql('line_text')} AS _fields")
+def _screen(body: DataFrame, layouts: Lookup, wanted: Sequence[str], leaves: Sequence[Leaf], strict: bool) -> Screened:
+    split = attach(body, layouts).selectExpr("*", f"{csv_fields_sql('line_text')} AS _fields")
     kept = [quoted(name) for name in body.columns]
     fields = split.selectExpr(
         *kept,

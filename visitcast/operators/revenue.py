@@ -2,16 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.columns import DATE, REVENUE, VISITOR
+from visitcast.concurrency import run_together
 from visitcast.functions.dates import compact_date
 from visitcast.functions.numbers import to_log, total
-from visitcast.operators.ordering import number_rows
+from visitcast.operators.ordering import Numbered, number_rows, top_per_group
 from visitcast.operators.profiling import as_text, sessions_per_dataset, value_counts
 from visitcast.operators.schema import append_tables
-from visitcast.scratch import checkpoint
 
 # The dimensions of the standard breakdown, with the number of values to keep; None keeps all.
 BREAKDOWN_DIMENSIONS = {
@@ -51,22 +51,22 @@ def paying_shares(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _sortable_totals(sessions: DataFrame) -> DataFrame:
-    """Visitor totals. Nearly all are 0, so a sort needs the tie-break to spread them over its partitions."""
-    return visitor_revenue(sessions).select("revenue", F.hash(VISITOR).alias("tie_break"))
-
-
 def rank_curve(sessions: DataFrame) -> DataFrame:
-    """Every visitor's log revenue in ascending order, with ``rank_no`` from 0."""
-    ranked = number_rows(_sortable_totals(sessions), ["revenue", "tie_break"], "rank_no").rows
-    return ranked.select("rank_no", to_log(F.col("revenue")).alias("log_revenue"))
+    """Every visitor's log revenue in ascending order, with ``rank_no`` from 0.
+
+    Nearly all totals are 0. They form one run of ranks, so they are only counted and the others alone are sorted.
+    """
+    (ranked, others), visitors = _rank_totals(sessions, F.col("revenue") != 0, F.asc("revenue"))
+    below_zero, at_zero = ranked.where("revenue < 0").count(), visitors - others
+    zeros = sessions.sparkSession.range(below_zero, below_zero + at_zero).withColumn("revenue", F.lit(0.0))
+    curve = ranked.selectExpr(f"rank_no + IF(revenue < 0, 0, {at_zero}L) AS rank_no", "revenue").union(zeros)
+    return curve.select("rank_no", to_log(F.col("revenue")).alias("log_revenue"))
 
 
 def concentration(sessions: DataFrame) -> DataFrame:
     """For each ``top_percent`` from 1 to 100, the revenue that this share of the paying visitors brings."""
-    totals = checkpoint(_sortable_totals(sessions))
-    ranked, paying = number_rows(totals.where("revenue > 0"), [F.desc("revenue"), "tie_break"], "position")
-    band = F.expr(f"position * 100 div {max(paying, 1)} + 1 AS band")
+    (ranked, paying), visitors = _rank_totals(sessions, F.col("revenue") > 0, F.desc("revenue"))
+    band = F.expr(f"rank_no * 100 div {max(paying, 1)} + 1 AS band")
     bands = ranked.groupBy(band).agg(F.sum("revenue").alias("sum"))
     # At most 100 bands are left. Adding them up in one fixed order keeps the shares from ever falling.
     percents = bands.selectExpr("sort_array(collect_list(struct(band, sum))) AS bands").selectExpr(
@@ -83,7 +83,7 @@ def concentration(sessions: DataFrame) -> DataFrame:
         "visitors",
         "revenue",
         F.try_divide("revenue", "all_revenue").alias("revenue_share"),
-        F.try_divide("visitors", totals.agg(F.count("*")).scalar()).alias("visitor_share"),
+        F.try_divide("visitors", F.lit(visitors)).alias("visitor_share"),
     )
 
 
@@ -115,8 +115,12 @@ def breakdown(sessions: DataFrame, dimensions: Mapping[str, int | None] = BREAKD
         F.avg(REVENUE).alias("mean_revenue"),
     )
     groups = groups.dropna(subset="label").withColumnsRenamed({"column_name": "dimension", "label": "category"})
-    ranked = number_rows(groups, [F.desc("sessions"), "category"], "position", restart_at="dimension").rows
+    order = [F.desc("sessions"), "category"]
     limit = F.create_map(*(F.lit(item) for entry in dimensions.items() for item in entry))[F.col("dimension")]
+    # Long tails are trimmed before the sort. In a dimension without a limit, each value competes only with itself.
+    rivals = ["dimension", F.when(limit.isNull(), F.col("category"))]
+    leaders = top_per_group(groups, rivals, order, max(filter(None, dimensions.values()), default=1))
+    ranked = number_rows(leaders, order, "position", restart_at="dimension").rows
     return ranked.where(limit.isNull() | (F.col("position") < limit)).selectExpr(
         "dimension", "category", "int(position + 1) AS rank_no", "sessions", "revenue_sessions", "mean_revenue"
     )
@@ -129,3 +133,14 @@ def daily_counts(sessions: DataFrame) -> DataFrame:
         counts.append(F.count(REVENUE).alias("revenue_sessions"))
     days = sessions.groupBy(DATE).agg(*counts)
     return days.select(compact_date(F.col(DATE)).alias("visit_date"), *days.columns[1:]).dropna(subset="visit_date")
+
+
+def _rank_totals(sessions: DataFrame, wanted: Column, order: Column) -> tuple[Numbered, int]:
+    """The ``wanted`` visitor totals with their ``rank_no`` in ``order``, and the number of all visitors."""
+    totals = visitor_revenue(sessions.dropna(subset=REVENUE)).where(wanted).select(VISITOR, "revenue")
+    ranked, visitors = run_together(
+        sessions.sparkSession,
+        lambda: number_rows(totals, [order, VISITOR], "rank_no"),
+        sessions.select(VISITOR).distinct().count,
+    )
+    return ranked, visitors

@@ -1,6 +1,7 @@
 """From the log-scale predictions of several models to session scores, visitor predictions and error figures."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,6 +13,22 @@ MODEL = "model_no"
 PREDICTION = "prediction"
 
 
+class ErrorSummary(NamedTuple):
+    """The mean and the population deviation of several models' RMSEs; None if no model could be judged."""
+
+    rmse_mean: float | None = None
+    rmse_std: float | None = None
+
+    @classmethod
+    def of(cls, errors: Sequence[Row]) -> "ErrorSummary":
+        """The summary that the rows of :func:`model_errors` carry."""
+        return cls(errors[0].rmse_mean, errors[0].rmse_std) if errors else cls()
+
+    def as_columns(self) -> dict[str, Column]:
+        """Both figures as constant columns."""
+        return {name: F.lit(value).cast("double") for name, value in self._asdict().items()}
+
+
 def usable_scores(score_log: DataFrame) -> DataFrame:
     """One finite, floored prediction per session and model, out of a log with gaps and retries."""
     usable = score_log.where(finite(F.col(PREDICTION)).isNotNull())
@@ -46,11 +63,6 @@ def model_errors(scores: DataFrame, model: str = MODEL) -> DataFrame:
     return summary.select(F.inline("models"), "rmse_mean", "rmse_std")
 
 
-def error_summary(errors: Sequence[Row]) -> dict[str, float | None]:
-    """``rmse_mean`` and ``rmse_std`` from the rows of :func:`model_errors`; None if no model could be judged."""
-    return {name: errors[0][name] if errors else None for name in ("rmse_mean", "rmse_std")}
-
-
 def log_total_revenue() -> Column:
     """Aggregate: session predictions added up in revenue units, back on the log scale."""
     return F.log1p(F.sum(from_log(F.col(PREDICTION))))

@@ -1 +1,5 @@
-"""Batch jobs that read input locations and write output locations."""
+"""Batch jobs.
+
+A function that takes an ``output`` is a whole job and writes a new run below it; see :mod:`visitcast.sources.runs`.
+One that takes a ``folder`` is a step, and writes into the run of the job that calls it.
+"""

@@ -32,11 +32,11 @@ from visitcast.operators.encoding import fit_sorted
 from visitcast.operators.flatten import REJECTED, Screened, declared_leaves, flatten, with_revenue
 from visitcast.operators.periods import DEVELOPMENT, HOLDOUT_CUTOFF, SPLIT, VALIDATION, describe_splits, holdout_split
 from visitcast.operators.profiling import constant_column_names
-from visitcast.operators.schema import append_tables
+from visitcast.operators.schema import append_tables, constant_rows
 from visitcast.operators.scoring import visitor_error, visitor_predictions
 from visitcast.plans.preparation import quarantine_tables
-from visitcast.sources.folders import require_outside
 from visitcast.sources.prediction_files import HEADERS, write_predictions
+from visitcast.sources.runs import new_run
 from visitcast.sources.tables import load_table, save_table, save_tables
 
 BASELINE_BOOSTING = Boosting(
@@ -58,12 +58,13 @@ def split_export(raw: DataFrame, output: str, cutoff: dt.date = HOLDOUT_CUTOFF)
     """Store the rows with a valid date as ``development`` and ``validation``, and describe both tables."""
     dated = raw.where(compact_date(F.col(DATE)).isNotNull())
     sides = {side: dated.where(holdout_split(cutoff) == side) for side in (DEVELOPMENT, VALIDATION)}
-    stored = save_tables(raw.sparkSession, sides, output)
+    with new_run(raw.sparkSession, output) as folder:
+        stored = save_tables(raw.sparkSession, sides, folder)
     return describe_splits(with_revenue(append_tables(stored, origin=SPLIT)))
 
 
 def store_baseline_matrix(
-    spark: SparkSession, paths: Mapping[str, str], output: str, cutoff: dt.date = HOLDOUT_CUTOFF
+    spark: SparkSession, paths: Mapping[str, str], folder: str, cutoff: dt.date = HOLDOUT_CUTOFF
 ) -> DataFrame:
     """Store the 29 features of the ``train`` export and, if given, the ``test`` export as one table, ``matrix``.
 
@@ -71,7 +72,6 @@ def store_baseline_matrix(
     missing numbers stay null. The session id, the campaign code and all other leaves are left behind. Test rows have
     no label, so their export needs no revenue.
     """
-    require_outside(spark, output, *paths.values())
     kept = dict.fromkeys([VISITOR, VISIT, DATE, *BASELINE_FEATURES, REVENUE])
 
     def load(path: str) -> Screened:
@@ -90,7 +90,7 @@ def store_baseline_matrix(
         }
     ).drop(DATASET, DATE)
     tables = {"matrix": lambda: fit_sorted(sessions, CATEGORIES).encode(labelled), **quarantine_tables(exports)}
-    return save_tables(spark, tables, output)["matrix"]
+    return save_tables(spark, tables, folder)["matrix"]
 
 
 def rows_of(matrix: DataFrame, split: str) -> DataFrame:
@@ -99,12 +99,15 @@ def rows_of(matrix: DataFrame, split: str) -> DataFrame:
 
 
 def fit_holdout_model(
-    matrix: DataFrame, output: str, settings: Boosting = BASELINE_BOOSTING, features: Sequence[str] = BASELINE_FEATURES
+    matrix: DataFrame, folder: str, settings: Boosting = BASELINE_BOOSTING, features: Sequence[str] = BASELINE_FEATURES
 ) -> HoldoutModel:
-    """Fit on the development rows, stop early on the validation rows, and store the ``model``."""
+    """Fit on the development rows, stop early on the validation rows, and store ``model`` and ``stopping``."""
     is_validation = (F.col(SPLIT) == VALIDATION).cast("int")
-    fitted = fit_models(matrix.where(F.col(SPLIT) != TEST), features, is_validation, [1], settings, f"{output}/model")
-    return HoldoutModel(TreeEnsemble(fitted.nodes), *fitted.fits)
+    fitted = fit_models(matrix.where(F.col(SPLIT) != TEST), features, is_validation, [1], settings, f"{folder}/model")
+    (fit,) = fitted.fits
+    stopping = constant_rows(matrix.sparkSession, f"{fit.best_round} AS best_round")
+    save_table(stopping.withColumn("validation_rmse", F.lit(fit.best_rmse).cast("double")), f"{folder}/stopping")
+    return HoldoutModel(TreeEnsemble(fitted.nodes), fit)
 
 
 def learning_curve(matrix: DataFrame, model: HoldoutModel) -> DataFrame:
@@ -130,25 +133,16 @@ def predict_baseline(
 ) -> DataFrame:
     """From two raw exports to ``baseline.csv``. Returns the test visitors with the model's visitor-level holdout RMSE.
 
-    Features that are constant in train are left out. Also writes ``model``, ``split_importance`` and ``validation``.
+    Features that are constant in train are left out. Also writes ``matrix``, ``model``, ``stopping``, ``visitors``,
+    ``validation``, ``split_importance`` and ``quarantine``.
     """
-    matrix = store_baseline_matrix(spark, {"train": train_path, TEST: test_path}, output, cutoff)
-    constant = constant_column_names(matrix.where(F.col(SPLIT) != TEST).select(*BASELINE_FEATURES))
-    features = [name for name in BASELINE_FEATURES if name not in constant]
-    ensemble, fit = fit_holdout_model(matrix, output, settings, features or BASELINE_FEATURES)
-
-    validation = visitor_error(ensemble.with_mean_prediction(rows_of(matrix, VALIDATION)), REVENUE)
-    max_pageviews = F.max(F.coalesce(F.col(PAGEVIEWS).try_cast("bigint"), F.lit(0))).alias("max_pageviews")
-    stored = save_tables(
-        spark,
-        {
-            "visitors": visitor_predictions(ensemble.with_mean_prediction(rows_of(matrix, TEST)), max_pageviews),
-            "validation": validation.withColumn("best_round", F.lit(fit.best_round)),
-            "split_importance": top_by_splits(ensemble.nodes),
-        },
-        output,
-    )
-    write_predictions(stored["visitors"], "log_total_revenue", f"{output}/baseline.csv")
+    with new_run(spark, output) as folder:
+        matrix = store_baseline_matrix(spark, {"train": train_path, TEST: test_path}, folder, cutoff)
+        constant = constant_column_names(matrix.where(F.col(SPLIT) != TEST).select(*BASELINE_FEATURES))
+        features = [name for name in BASELINE_FEATURES if name not in constant]
+        model = fit_holdout_model(matrix, folder, settings, features or BASELINE_FEATURES)
+        stored = save_tables(spark, _reports(matrix, model), folder)
+        write_predictions(stored["visitors"], "log_total_revenue", f"{folder}/baseline.csv")
     return stored["visitors"].select(
         VISITOR,
         "sessions",
@@ -156,3 +150,13 @@ def predict_baseline(
         F.col("log_total_revenue").alias(HEADERS["log_total_revenue"]),
         stored["validation"].select("rmse").scalar().alias("validation_rmse"),
     )
+
+
+def _reports(matrix: DataFrame, model: HoldoutModel) -> dict[str, DataFrame]:
+    validation, test = (model.ensemble.with_mean_prediction(rows_of(matrix, split)) for split in (VALIDATION, TEST))
+    max_pageviews = F.max(F.coalesce(F.col(PAGEVIEWS).try_cast("bigint"), F.lit(0))).alias("max_pageviews")
+    return {
+        "visitors": visitor_predictions(test, max_pageviews),
+        "validation": visitor_error(validation, REVENUE),
+        "split_importance": top_by_splits(model.ensemble.nodes),
+    }

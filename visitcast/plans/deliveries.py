@@ -9,9 +9,10 @@ from visitcast.columns import CAMPAIGN_CODE, MONTH, SESSION_TYPES, START
 from visitcast.concurrency import run_together
 from visitcast.functions.dates import utc_month
 from visitcast.operators.cleaning import fill_flags, fill_measures, placeholders_to_null
-from visitcast.operators.flatten import Screened, declared_leaves
+from visitcast.operators.flatten import declared_leaves
 from visitcast.operators.ordering import top_per_group
 from visitcast.operators.records import LINE_ORDER, SESSION_KEY, parse_records
+from visitcast.sources.runs import new_run
 from visitcast.sources.stores import KeyedStore, PartitionStore
 from visitcast.sources.tables import save_table, save_tables
 
@@ -23,7 +24,8 @@ _NO_MONTH = "unknown"
 
 def validate_lines(lines: DataFrame, output: str) -> DataFrame:
     """Store every line that would not load in ``quarantine``, unchanged and with its reason."""
-    return save_table(parse_records(lines, leaves=[], plain_fields=[]).rejected, f"{output}/quarantine")
+    with new_run(lines.sparkSession, output) as folder:
+        return save_table(parse_records(lines, leaves=[], plain_fields=[]).rejected, f"{folder}/quarantine")
 
 
 def ingest_lines(
@@ -32,7 +34,8 @@ def ingest_lines(
     """Store the records that load as the flat, uncleaned table ``sessions``, and the rest in ``quarantine``."""
     records = parse_records(lines, declared_leaves(leaves), strict=strict).staged()
     tables = {"sessions": records.accepted, "quarantine": records.rejected}
-    return save_tables(lines.sparkSession, tables, output)["sessions"]
+    with new_run(lines.sparkSession, output) as folder:
+        return save_tables(lines.sparkSession, tables, folder)["sessions"]
 
 
 def merge_deliveries(lines: DataFrame, store_path: str) -> DataFrame:
@@ -42,9 +45,7 @@ def merge_deliveries(lines: DataFrame, store_path: str) -> DataFrame:
     order or again after a stop therefore changes nothing. Only the months in ``lines`` are read and rewritten.
     """
     spark = lines.sparkSession
-    rows = parse_records(lines, declared_leaves(SESSION_TYPES)).rows.transform(fill_measures).transform(fill_flags)
-    rows = placeholders_to_null(rows, excluding=[*SESSION_KEY, *LINE_ORDER])
-    records = Screened(rows.withColumn(MONTH, F.coalesce(utc_month(F.col(START)), F.lit(_NO_MONTH)))).staged()
+    records = parse_records(lines, declared_leaves(SESSION_TYPES)).transform(_clean_with_month).staged()
     sessions = PartitionStore(spark, f"{store_path}/sessions", records.accepted.schema, MONTH)
     quarantine = KeyedStore(spark, f"{store_path}/quarantine", records.rejected.schema, LINE_ORDER)
 
@@ -54,5 +55,10 @@ def merge_deliveries(lines: DataFrame, store_path: str) -> DataFrame:
         winners = top_per_group(candidates, SESSION_KEY, [F.desc(name) for name in LINE_ORDER], 1)
         sessions.replace(winners.drop("rank_no"))
 
-    run_together(spark, merge_months, lambda: quarantine.upsert(records.rejected, quarantine.next_version()))
+    run_together(spark, merge_months, lambda: quarantine.upsert(records.rejected))
     return sessions.read().withColumn(MONTH, F.nullif(MONTH, F.lit(_NO_MONTH)))
+
+
+def _clean_with_month(records: DataFrame) -> DataFrame:
+    cleaned = placeholders_to_null(fill_flags(fill_measures(records)), excluding=[*SESSION_KEY, *LINE_ORDER])
+    return cleaned.withColumn(MONTH, F.coalesce(utc_month(F.col(START)), F.lit(_NO_MONTH)))

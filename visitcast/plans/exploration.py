@@ -19,7 +19,7 @@ from visitcast.operators.revenue import (
 )
 from visitcast.operators.schema import append_tables, columns_except, constant_rows
 from visitcast.plans.preparation import load_flat, quarantine_tables
-from visitcast.sources.folders import require_outside
+from visitcast.sources.runs import new_run
 from visitcast.sources.tables import save_table, save_tables
 
 _COUNTS = (
@@ -36,11 +36,10 @@ _COUNTS = (
 
 
 def explore(spark: SparkSession, train_path: str, test_path: str, output: str) -> DataFrame:
-    """Parse both exports once, write every report as a table below ``output``, and return the ``summary``.
+    """Parse both exports once, write every report as a table, and return the ``summary``.
 
     Nothing is cleaned: placeholders count as values, and revenue is missing rather than 0 where none was recorded.
     """
-    require_outside(spark, output, train_path, test_path)
     exports = load_flat(spark, {"train": train_path, "test": test_path})
     flat = {name: export.accepted for name, export in exports.items()}
     sessions = {name: _with_numeric_revenue(table) for name, table in flat.items()}
@@ -48,24 +47,19 @@ def explore(spark: SparkSession, train_path: str, test_path: str, output: str) -
     dimensions = {name: limit for name, limit in BREAKDOWN_DIMENSIONS.items() if name in train.columns}
     train_only = columns_except(flat["train"], flat["test"].columns)
 
-    reports = save_tables(
-        spark,
-        {
-            "preview": preview(flat["train"], [START, VISITOR, VISIT]),
-            "revenue_curve": lambda: rank_curve(train),
-            "revenue_shares": paying_shares(train),
-            "constant_columns": append_tables({name: constant_values(table) for name, table in flat.items()}),
-            "train_only_columns": constant_rows(spark, f"explode({text_array(train_only)}) AS column_name"),
-            "breakdowns": lambda: breakdown(train, dimensions),
-            "daily_counts": append_tables(
-                {"train": daily_counts(train), "test": daily_counts(flat["test"].select(DATE))}
-            ),
-            "visitors": _visitor_counts(sessions),
-            **quarantine_tables(exports),
-        },
-        output,
-    )
-    return save_table(_summary(spark, exports, reports), f"{output}/summary")
+    reports = {
+        "preview": preview(flat["train"], [START, VISITOR, VISIT]),
+        "revenue_curve": lambda: rank_curve(train),
+        "revenue_shares": paying_shares(train),
+        "constant_columns": lambda: append_tables({name: constant_values(table) for name, table in flat.items()}),
+        "train_only_columns": constant_rows(spark, f"explode({text_array(train_only)}) AS column_name"),
+        "breakdowns": lambda: breakdown(train, dimensions),
+        "daily_counts": append_tables({"train": daily_counts(train), "test": daily_counts(flat["test"].select(DATE))}),
+        "visitors": _visitor_counts(sessions),
+    }
+    with new_run(spark, output) as folder:
+        stored = save_tables(spark, reports | quarantine_tables(exports), folder)
+        return save_table(_summary(spark, exports, stored), f"{folder}/summary")
 
 
 def _with_numeric_revenue(flat: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Storing sessions together with a copy whose conflicting countries are repaired."""
 
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from visitcast.models.country_forest import forest_verdicts
-from visitcast.operators.geography import apply_repair, with_repaired_country
+from visitcast.operators.geography import apply_repair, majority_verdicts, with_repaired_country
+from visitcast.sources.runs import new_run
 from visitcast.sources.tables import save_table
 
-RepairMethod = Literal["majority", "forest"]
+REPAIR_METHODS = {"majority": majority_verdicts, "forest": forest_verdicts}
 
 
 class Repair(NamedTuple):
@@ -18,22 +19,19 @@ class Repair(NamedTuple):
     judged: DataFrame | None
 
 
-def repair_countries(sessions: DataFrame, output: str, method: RepairMethod = "majority") -> Repair:
-    """Store ``sessions`` as ``train_repaired``, with repaired countries and every other column unchanged."""
-    if method not in ("majority", "forest"):
-        raise ValueError(f"Unknown repair method {method!r}")
-    judged = with_repaired_country(sessions, forest_verdicts(sessions) if method == "forest" else None)
-    return Repair(save_table(apply_repair(judged, sessions.columns), f"{output}/train_repaired"), judged)
+def repair_countries(sessions: DataFrame, folder: str, method: str = "majority") -> Repair:
+    """Store ``sessions`` as ``train_repaired``, with countries repaired by one of ``REPAIR_METHODS``."""
+    judged = with_repaired_country(sessions, REPAIR_METHODS[method])
+    return Repair(save_table(apply_repair(judged, sessions.columns), f"{folder}/train_repaired"), judged)
 
 
-def store_sessions(
-    sessions: DataFrame, output: str, dataset: str = "train", repair: RepairMethod | None = None
-) -> Repair:
-    """Store a dataset under its name and, if ``repair`` is set and it is the train table, as ``train_repaired`` too.
+def store_sessions(sessions: DataFrame, output: str, dataset: str = "train", repair: str | None = None) -> Repair:
+    """Store a dataset under its name and, if ``repair`` names a method and it is train, as ``train_repaired`` too.
 
     Other datasets are never repaired, so that they keep showing what a model will meet.
     """
-    stored = save_table(sessions, f"{output}/{dataset}")
-    if repair is None or dataset != "train":
-        return Repair(stored, None)
-    return repair_countries(stored, output, repair)
+    if repair not in (None, *REPAIR_METHODS):
+        raise ValueError(f"Unknown repair method {repair!r}")
+    with new_run(sessions.sparkSession, output) as folder:
+        stored = save_table(sessions, f"{folder}/{dataset}")
+        return repair_countries(stored, folder, repair) if repair and dataset == "train" else Repair(stored, None)

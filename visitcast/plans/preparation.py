@@ -13,12 +13,9 @@ from visitcast.operators.discovery import discover_leaves
 from visitcast.operators.flatten import Screened, declared_leaves, flatten
 from visitcast.operators.profiling import constant_values, filled_counts
 from visitcast.operators.schema import align_columns, append_tables, columns_except, select_columns
-from visitcast.scratch import checkpoint
-from visitcast.sources.folders import require_outside
+from visitcast.sources.runs import new_run
 from visitcast.sources.tables import load_table, save_table, save_tables
 
-PREPARED_TABLES = ("train", "test", "constant_columns")
-
 
 class TablePair(NamedTuple):
     """A train table and its test table."""
@@ -27,73 +24,45 @@ class TablePair(NamedTuple):
     test: DataFrame
 
 
-def flatten_all(raw: DataFrame, *, strict: bool = False) -> Screened:
-    """Flatten every leaf that the export holds, without cleaning."""
-    return flatten(raw, discover_leaves(raw), strict=strict)
-
-
-def load_flat(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, Screened]:
-    """Flatten several exports side by side and stage each, under the names of ``paths``."""
-
-    def load(path: str) -> Screened:
-        return flatten_all(load_table(spark, path, spread=True)).staged()
-
-    return dict(zip(paths, map_together(spark, load, paths.values())))
-
-
-def quarantine_tables(exports: Mapping[str, Screened]) -> dict[str, DataFrame]:
-    """The rejected rows of each export, under the table name ``quarantine/<name>``."""
-    return {f"quarantine/{name}": export.rejected for name, export in exports.items()}
-
-
 def prepare_exports(
     spark: SparkSession, train_path: str, test_path: str, output: str, *, strict: bool = False, keep: Sequence[str] = ()
 ) -> TablePair:
     """Flatten and clean a train and a test export, and store both without the columns that are constant in train.
 
-    Writes ``train``, ``test``, ``constant_columns`` and ``quarantine`` below ``output``, replacing an earlier run's.
-    With ``strict``, invalid JSON fails the job before anything is replaced. The columns in ``keep`` are stored even
-    if they are constant or never occur.
+    Writes ``train``, ``test``, ``constant_columns`` and ``quarantine``. With ``strict``, invalid JSON fails the job.
+    The columns in ``keep`` are stored even if they are constant or never occur.
     """
-    require_outside(spark, output, train_path, test_path)
-
-    def load_clean(path: str) -> Screened:
-        raw = load_table(spark, path, spread=True)
-        found = discover_leaves(raw)
-        declared = declared_leaves([*keep, *(leaf.name for leaf in found if leaf.name in FLAG_DEFAULTS)])
-        leaves = {leaf.path: leaf for leaf in [*found, *declared]}
-        return Screened(clean(flatten(raw, sorted(leaves.values()), strict=strict).rows)).staged()
-
-    def load_train() -> tuple[Screened, DataFrame]:
-        export = load_clean(train_path)
-        return export, checkpoint(constant_values(export.accepted).where(~F.col("column_name").isin(list(keep))))
-
-    (train, constants), test = run_together(spark, load_train, lambda: load_clean(test_path))
-    dropped = [row.column_name for row in constants.collect()]
-    exports = {"train": train, "test": test}
-    reduced = {
-        name: select_columns(export.accepted, columns_except(export.accepted, dropped))
-        for name, export in exports.items()
-    }
-    stored = save_tables(spark, reduced | quarantine_tables(exports), output)
-    save_table(constants, f"{output}/constant_columns")
+    with new_run(spark, output) as folder:
+
+        def load_train() -> tuple[Screened, list[str]]:
+            export = _load_clean(spark, train_path, keep, strict)
+            constants = constant_values(export.accepted).where(~F.col("column_name").isin(list(keep)))
+            return export, [row.column_name for row in save_table(constants, f"{folder}/constant_columns").collect()]
+
+        (train, constant), test = run_together(spark, load_train, lambda: _load_clean(spark, test_path, keep, strict))
+        exports = {"train": train, "test": test}
+        reduced = {
+            name: select_columns(export.accepted, columns_except(export.accepted, constant))
+            for name, export in exports.items()
+        }
+        stored = save_tables(spark, reduced | quarantine_tables(exports), folder)
     return TablePair(stored["train"], stored["test"])
 
 
 def append_editions(spark: SparkSession, paths: Mapping[str, str], output: str) -> DataFrame:
     """Store exports of differing layout as one flat table, ``sessions``, with each row's export in ``edition``."""
-    require_outside(spark, output, *paths.values())
     exports = load_flat(spark, paths)
     sessions = append_tables({name: export.accepted for name, export in exports.items()}, origin="edition")
-    return save_tables(spark, {"sessions": sessions} | quarantine_tables(exports), output)["sessions"]
+    with new_run(spark, output) as folder:
+        return save_tables(spark, {"sessions": sessions} | quarantine_tables(exports), folder)["sessions"]
 
 
 def align_exports(spark: SparkSession, train_path: str, test_path: str, output: str) -> DataFrame:
     """Store ``train`` and ``test`` with only their shared flat columns, and report on the columns of either."""
-    require_outside(spark, output, train_path, test_path)
     exports = load_flat(spark, {"train": train_path, "test": test_path})
     flat = {name: export.accepted for name, export in exports.items()}
-    save_tables(spark, dict(zip(flat, align_columns(*flat.values()))) | quarantine_tables(exports), output)
+    with new_run(spark, output) as folder:
+        save_tables(spark, dict(zip(flat, align_columns(*flat.values()))) | quarantine_tables(exports), folder)
 
     filled = append_tables({name: filled_counts(table) for name, table in flat.items()})
     values = filled.groupBy("column_name").agg(
@@ -108,3 +77,31 @@ def align_exports(spark: SparkSession, train_path: str, test_path: str, output:
         "train_values",
         "test_values",
     )
+
+
+def flatten_all(raw: DataFrame, *, strict: bool = False) -> Screened:
+    """Flatten every leaf that the export holds, without cleaning."""
+    return flatten(raw, discover_leaves(raw), strict=strict)
+
+
+def load_flat(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, Screened]:
+    """Flatten several exports side by side and stage each, under the names of ``paths``."""
+
+    def load(path: str) -> Screened:
+        return flatten_all(load_table(spark, path, spread=True)).staged()
+
+    return dict(zip(paths, map_together(spark, load, paths.values())))
+
+
+def quarantine_tables(exports: Mapping[str, Screened]) -> dict[str, DataFrame]:
+    """The rejected rows of each export, under the table name ``quarantine/<name>``."""
+    return {f"quarantine/{name}": export.rejected for name, export in exports.items()}
+
+
+def _load_clean(spark: SparkSession, path: str, keep: Sequence[str], strict: bool) -> Screened:
+    raw = load_table(spark, path, spread=True)
+    found = discover_leaves(raw)
+    # A flag is boolean whatever stray values it holds, so its declaration takes precedence.
+    declared = declared_leaves([*keep, *(leaf.name for leaf in found if leaf.name in FLAG_DEFAULTS)])
+    leaves = {leaf.path: leaf for leaf in [*found, *declared]}
+    return flatten(raw, sorted(leaves.values()), strict=strict).transform(clean).staged()

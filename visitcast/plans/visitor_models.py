@@ -13,6 +13,7 @@ from visitcast.models.trees import TreeEnsemble
 from visitcast.operators.periods import PERIODS, Period, tag_slices
 from visitcast.operators.rollup import ACTIVITY_FEATURES, roll_up_visitors
 from visitcast.operators.scoring import PREDICTION
+from visitcast.sources.runs import new_run
 from visitcast.sources.tables import save_table
 
 # These models have no holdout to stop on, so they run a fixed, short schedule of small trees.
@@ -26,10 +27,11 @@ def predict_from_activity(
     train: DataFrame, test: DataFrame, output: str, settings: Boosting = VISITOR_BOOSTING
 ) -> DataFrame:
     """Learn log revenue from the 16 activity statistics of train's visitors, and predict it for test's visitors."""
-    examples = save_table(_visitor_activity(train).withColumnRenamed("target", LABEL), f"{output}/examples")
-    ensemble = _fit_on_all(examples, ACTIVITY_FEATURES, settings, output)
-    scored = ensemble.with_mean_prediction(_visitor_activity(test))
-    return scored.drop(*ACTIVITY_FEATURES)
+    with new_run(train.sparkSession, output) as folder:
+        examples = save_table(_visitor_activity(train).withColumnRenamed("target", LABEL), f"{folder}/examples")
+        ensemble = _fit_on_all(examples, ACTIVITY_FEATURES, settings, folder)
+        scored = ensemble.with_mean_prediction(_visitor_activity(test))
+        return save_table(scored.drop(*ACTIVITY_FEATURES), f"{folder}/visitors")
 
 
 def forecast_spending(
@@ -49,19 +51,21 @@ def forecast_spending(
     profile = _observed_profile(observed, ends[F.col("period")])
     label = revenue_label(F.sum(F.when(~observed, F.col(REVENUE)))).alias(LABEL)
     visitors = tag_slices(history, periods).groupBy("period", VISITOR).agg(*_named(profile), label)
-    examples = save_table(visitors.where("sessions > 0"), f"{output}/examples")
-    ensemble = _fit_on_all(examples, list(profile), settings, output)
-
     ((recent_end,),) = recent.agg(F.max(START)).collect()
     candidates = recent.groupBy(VISITOR).agg(*_named(_observed_profile(F.lit(True), F.lit(recent_end))))
-    ((example_count, mean_label),) = examples.agg(F.count("*"), F.avg(LABEL)).collect()
-    return ensemble.with_mean_prediction(candidates).select(
-        VISITOR,
-        "sessions",
-        F.col(PREDICTION).alias("forecast"),
-        F.lit(example_count).cast("bigint").alias("training_examples"),
-        F.lit(mean_label).cast("double").alias("mean_training_label"),
-    )
+
+    with new_run(history.sparkSession, output) as folder:
+        examples = save_table(visitors.where("sessions > 0"), f"{folder}/examples")
+        ensemble = _fit_on_all(examples, list(profile), settings, folder)
+        ((example_count, mean_label),) = examples.agg(F.count("*"), F.avg(LABEL)).collect()
+        forecasts = ensemble.with_mean_prediction(candidates).select(
+            VISITOR,
+            "sessions",
+            F.col(PREDICTION).alias("forecast"),
+            F.lit(example_count).cast("bigint").alias("training_examples"),
+            F.lit(mean_label).cast("double").alias("mean_training_label"),
+        )
+        return save_table(forecasts, f"{folder}/visitors")
 
 
 def _visitor_activity(sessions: DataFrame) -> DataFrame:
@@ -92,5 +96,5 @@ def _named(aggregates: Mapping[str, Column]) -> list[Column]:
     return [aggregate.alias(name) for name, aggregate in aggregates.items()]
 
 
-def _fit_on_all(examples: DataFrame, features: Sequence[str], settings: Boosting, output: str) -> TreeEnsemble:
-    return TreeEnsemble(fit_models(examples, features, F.lit(0), [1], settings, f"{output}/model").nodes)
+def _fit_on_all(examples: DataFrame, features: Sequence[str], settings: Boosting, folder: str) -> TreeEnsemble:
+    return TreeEnsemble(fit_models(examples, features, F.lit(0), [1], settings, f"{folder}/model").nodes)

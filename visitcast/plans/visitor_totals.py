@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from visitcast.columns import HITS, REVENUE, START, VISITOR
-from visitcast.functions.numbers import to_log
-from visitcast.sources.stores import SnapshotStore
-
-# Each stored total: its type, its value for one session, and the aggregate that merges partial totals.
-_TOTALS = {
-    "sessions": ("bigint", "1", "sum"),
-    "first_start": ("bigint", START, "min"),
-    "last_start": ("bigint", START, "max"),
-    "hits_sum": ("bigint", HITS, "sum"),
-    "hits_max": ("bigint", HITS, "max"),
-    "revenue": ("double", REVENUE, "sum"),
+from visitcast.functions.numbers import to_log, total
+from visitcast.sources.runs import finished_runs, new_run
+from visitcast.sources.tables import load_table, save_table
+
+# The stored totals, each with the aggregate that merges two partial values of it.
+_MERGES = {
+    "sessions": total,
+    "first_start": F.min,
+    "last_start": F.max,
+    "hits_sum": total,
+    "hits_max": F.max,
+    "revenue": total,
 }
 
 
@@ -24,25 +24,37 @@ def merge_period(sessions: DataFrame, period: str, store_path: str) -> DataFrame
 
     ``outcome`` tells what the latest merge did to a visitor: ``inserted``, ``updated`` or ``unchanged``.
     """
-    store = _open(sessions.sparkSession, store_path)
-    if period not in store.labels():
-        arriving = sessions.selectExpr(
-            VISITOR, *(f"CAST({value} AS {kind}) AS {name}" for name, (kind, value, _) in _TOTALS.items()), "true is_new"
-        )
-        stored = store.read().selectExpr(VISITOR, *_TOTALS, "false AS is_new")
-        outcome = "CASE WHEN every(is_new) THEN 'inserted' WHEN any(is_new) THEN 'updated' ELSE 'unchanged' END"
-        merges = [f"{merge}({name}) AS {name}" for name, (_, _, merge) in _TOTALS.items()]
-        merged = stored.unionByName(arriving).groupBy(VISITOR).agg(*map(F.expr, [f"{outcome} AS outcome", *merges]))
-        store.replace(merged, period)
-    return read_totals(sessions.sparkSession, store_path)
+    spark = sessions.sparkSession
+    merged_periods = {run.label for run in finished_runs(spark, store_path)}
+    if period not in merged_periods:
+        parts = _as_totals(sessions).withColumn("is_new", F.lit(True))
+        if merged_periods:
+            parts = parts.unionByName(_stored(spark, store_path).drop("outcome").withColumn("is_new", F.lit(False)))
+        outcome = F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated").otherwise("unchanged")
+        merges = [merge(name).alias(name) for name, merge in _MERGES.items()]
+        with new_run(spark, store_path, period) as folder:
+            save_table(parts.groupBy(VISITOR).agg(outcome.alias("outcome"), *merges), f"{folder}/totals")
+    return read_totals(spark, store_path)
 
 
 def read_totals(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored totals, with the figures that follow from them."""
     derived = {"hits_mean": F.col("hits_sum") / F.col("sessions"), "log_revenue": to_log(F.col("revenue"))}
-    return _open(spark, store_path).read().withColumns(derived).drop("revenue")
+    return _stored(spark, store_path).withColumns(derived).drop("revenue")
 
 
-def _open(spark: SparkSession, path: str) -> SnapshotStore:
-    totals = ", ".join(f"{name} {kind}" for name, (kind, _, _) in _TOTALS.items())
-    return SnapshotStore(spark, path, StructType.fromDDL(f"{VISITOR} string, outcome string, {totals}"))
+def _stored(spark: SparkSession, store_path: str) -> DataFrame:
+    return load_table(spark, f"{store_path}/latest/totals")
+
+
+def _as_totals(sessions: DataFrame) -> DataFrame:
+    """Every session as the totals of a visitor who came just that once."""
+    return sessions.select(
+        VISITOR,
+        F.lit(1).alias("sessions"),
+        F.col(START).alias("first_start"),
+        F.col(START).alias("last_start"),
+        F.col(HITS).alias("hits_sum"),
+        F.col(HITS).alias("hits_max"),
+        F.col(REVENUE).alias("revenue"),
+    )

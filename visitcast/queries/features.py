@@ -34,8 +34,8 @@ from visitcast.sources.tables import read_table
 _CALENDAR_FEATURES = (*CALENDAR_PARTS, *features.CALENDAR_VISITOR_FEATURES, *BY_DAY.features)
 
 
-def _logged_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.with_logged_activity(read_table(spark, data_dir, "reduced_train"))
+def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.with_row_features(read_table(spark, data_dir, "reduced_train"))
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,26 +53,25 @@ def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's calendar values, with the visitors and hits that share them."""
-    sessions = features.with_calendar_visitors(features.with_calendar(_logged_sessions(spark, data_dir)))
-    return features.with_group_statistics(sessions, [BY_DAY]).select(ROW_ID, *_CALENDAR_FEATURES)
+    return features.with_calendar_statistics(_train_rows(spark, data_dir)).select(ROW_ID, *_CALENDAR_FEATURES)
 
 
 def network_domain_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit and pageview statistics of each session's network domain."""
-    sessions = features.with_group_statistics(_logged_sessions(spark, data_dir), [BY_NETWORK_DOMAIN])
+    sessions = features.with_group_statistics(_train_rows(spark, data_dir), [BY_NETWORK_DOMAIN])
     return sessions.select(ROW_ID, NETWORK_DOMAIN, *BY_NETWORK_DOMAIN.features)
 
 
 def region_country_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of each session's region and country."""
-    sessions = features.with_group_statistics(_logged_sessions(spark, data_dir), [BY_REGION, BY_COUNTRY])
+    sessions = features.with_group_statistics(_train_rows(spark, data_dir), [BY_REGION, BY_COUNTRY])
     return sessions.select(ROW_ID, *BY_REGION.features, *BY_COUNTRY.features)
 
 
 def visitor_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total activity of each session's visitor, against the whole table and against the session's region."""
-    sessions = features.with_group_statistics(_logged_sessions(spark, data_dir), [BY_REGION])
-    return features.with_visitor_statistics(sessions).select(ROW_ID, VISITOR, *features.VISITOR_FEATURES)
+    sessions = features.with_visitor_statistics(_train_rows(spark, data_dir))
+    return sessions.select(ROW_ID, VISITOR, *features.VISITOR_FEATURES)
 
 
 def daily_visit_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +108,7 @@ def baseline_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's stored train and test matrices."""
-    matrices = store_ensemble_matrices(**read_pair(spark, data_dir, "reduced"), output=scratch_path(spark, "matrices"))
+    matrices = store_ensemble_matrices(**read_pair(spark, data_dir, "reduced"), folder=scratch_path(spark, "matrices"))
     return append_tables(matrices._asdict()).drop(ACTUAL_REVENUE, START)
 
 

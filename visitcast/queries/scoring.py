@@ -67,8 +67,8 @@ def visitor_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_submission_score_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the prediction file that adds log-scale scores, named after the models' errors, and read it back."""
-    errors = scoring.error_summary(model_rmse_scores(spark, data_dir).collect())
-    path = scored_file_path(spark, scratch_path(spark, "submissions"), "ensemble", **errors)
+    errors = scoring.ErrorSummary.of(model_rmse_scores(spark, data_dir).collect())
+    path = scored_file_path(spark, scratch_path(spark, "submissions"), "ensemble", *errors)
     return write_predictions(_visitors(spark, data_dir), "log_score_sum", path)
 
 

@@ -48,7 +48,7 @@ def log1p(amount: str) -> str:
 
 
 def leaf_values(rows: str) -> str:
-    """One row per ``dataset`` and leaf occurrence: ``json_column``, ``key_path``, ``column_name``, ``kind``, ``text``."""
+    """One row per leaf occurrence: ``dataset``, ``json_column``, ``key_path``, ``column_name``, ``kind``, ``text``."""
     return f"""(
         SELECT dataset, json_column, node.fullkey[3:] AS key_path,
             json_column || replace(node.fullkey[2:], '.', '_') AS column_name, node.value ->> '$' AS text,

@@ -16,7 +16,8 @@ def stream_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat, cleaned sessions, appended as export files arrive."""
     export = read_table(spark, data_dir, "export_train", spread=True)
     sessions = backfill(export, jobs.session_stream, scratch_path(spark, "stream"))
-    return sessions.select(*SESSION_KEY, MONTH, BROWSER, CITY, COUNTRY, KEYWORD, HITS, PAGEVIEWS, REVENUE, IS_TRUE_DIRECT)
+    leaves = [BROWSER, CITY, COUNTRY, KEYWORD, HITS, PAGEVIEWS, REVENUE, IS_TRUE_DIRECT]
+    return sessions.select(*SESSION_KEY, MONTH, *leaves)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir`` so they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -26,12 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpoint_root(configured: str | None, master: str) -> str:
-    """The configured folder or, where there is none and ``master`` is one machine, a new temporary one."""
+    """The configured folder or, where there is none and ``master`` is one machine, a temporary one for this process."""
     if configured:
         return configured
     if master != "local" and not master.startswith("local["):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return tempfile.mkdtemp(prefix="visitcast-")
+    temporary = tempfile.mkdtemp(prefix="visitcast-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    return temporary
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

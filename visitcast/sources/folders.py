@@ -16,11 +16,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` ran to its end."""
-    return exists(spark, f"{path}/_SUCCESS")
-
-
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
     file_system, location = locate(spark, path)
@@ -35,6 +30,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and fail if there is one already."""
+    file_system, location = locate(spark, path)
+    if not file_system.createNewFile(location):
+        raise FileExistsError(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, location = locate(spark, source)
@@ -42,18 +44,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def require_outside(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Fail if an input lies in the output folder, where a job might replace it."""
-
-    def absolute(path: str) -> str:
-        file_system, location = locate(spark, path)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
-
-    for path in inputs:
-        if absolute(path).startswith(absolute(output)):
-            raise ValueError(f"The input {path} lies in the output folder {output}")
-
-
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     """The total size of the files at or below everything that ``pattern`` matches."""
     file_system, location = locate(spark, pattern)

@@ -1,142 +1,103 @@
-"""Parquet tables that change over time and survive a stop at any moment.
+"""Parquet tables that change over time. Every change is a run, so readers see all of it or none of it."""
 
-Every change is written to a folder of its own, ``version=<n>``, and counts only once Spark has marked that write as
-complete. Stored files are never modified, so readers see either all of a change or none of it. A store expects one
-writer at a time.
-"""
-
-import re
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitcast.operators.schema import select_columns
-from visitcast.sources.folders import child_names, is_complete
-
-VERSION = "version"
-
-
-class AppendStore:
-    """A table made of all its versions."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
-
-    def versions(self) -> list[int]:
-        """The completed versions, oldest first."""
-        names = [name for name in child_names(self.spark, self.path) if name.startswith(f"{VERSION}=")]
-        numbers = sorted(int(name.partition("=")[2]) for name in names)
-        return [number for number in numbers if self.has_version(number)]
-
-    def has_version(self, version: int) -> bool:
-        """Whether ``version`` was written to its end."""
-        return is_complete(self.spark, self._folder(version))
-
-    def next_version(self) -> int:
-        """The number after the last completed version."""
-        return max(self.versions(), default=-1) + 1
-
-    def commit(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
-        """Write ``version``, over any remains of a broken attempt. A completed version is left as it is."""
-        if not self.has_version(version):
-            rows.write.parquet(self._folder(version), mode="overwrite", partitionBy=list(partition_by) or None)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._scan([self._folder(version) for version in self.versions()])
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
-
-    def _scan(self, folders: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
-        schema = StructType(list(self.schema)).add(VERSION, "long")
-        # With a declared schema, an empty list of folders is an empty table.
-        reader = self.spark.read.schema(schema)
-        rows = reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
-        return select_columns(rows, [*self.schema.names, *also])
+from visitcast.sources.folders import child_names, exists
+from visitcast.sources.runs import finished_runs, new_run
 
 
-class SnapshotStore(AppendStore):
-    """A table that each version replaces whole. A version's label is written with it, as its partition folder."""
+@dataclass(frozen=True)
+class PartitionStore:
+    """A table whose partitions are replaced whole. Each is read from the latest run that wrote it."""
 
-    def labels(self) -> set[str]:
-        """The labels of all completed versions that hold rows."""
-        names = (name for version in self.versions() for name in child_names(self.spark, self._folder(version)))
-        return {name.partition("=")[2] for name in names if name.startswith("label=")}
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition: str
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the table."""
-        if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
-            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', unlike {label!r}")
-        self.commit(rows.withColumn("label", F.lit(label)), self.next_version(), ["label"])
-
-    def read(self) -> DataFrame:
-        """The rows of the newest version."""
-        return self._scan([self._folder(version) for version in self.versions()[-1:]])
-
-
-class PartitionStore(AppendStore):
-    """A table whose partitions are replaced whole. Each is read from the newest version that has it."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str):
-        super().__init__(spark, path, schema)
-        self.partition = partition
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows`` and leave all others untouched."""
+        with new_run(self.spark, self.path) as folder:
+            rows.write.partitionBy(self.partition).parquet(f"{folder}/rows")
 
     def partitions(self) -> dict[str, str]:
         """The folder that currently holds each value of the partition column."""
-        return {
-            name.partition("=")[2]: f"{self._folder(version)}/{name}"
-            for version in self.versions()
-            for name in child_names(self.spark, self._folder(version))
-            if name.startswith(f"{self.partition}=")
-        }
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave all others untouched."""
-        self.commit(rows, self.next_version(), [self.partition])
+        current: dict[str, str] = {}
+        for run in finished_runs(self.spark, self.path):
+            for name in child_names(self.spark, f"{run.folder}/rows"):
+                column, _, value = name.partition("=")
+                if column == self.partition:
+                    current.setdefault(value, f"{run.folder}/rows/{name}")
+        return current
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of ``only`` some partitions."""
-        return self._scan([folder for value, folder in self.partitions().items() if only is None or value in only])
-
-
-class KeyedStore(AppendStore):
+        by_run: dict[str, list[str]] = {}
+        for value, folder in self.partitions().items():
+            if only is None or value in only:
+                by_run.setdefault(folder.rpartition("/")[0], []).append(folder)
+        scans = [
+            self.spark.read.schema(self.schema).option("basePath", base).parquet(*folders)
+            for base, folders in by_run.items()
+        ]
+        return select_columns(_union(self.spark, scans, self.schema), self.schema.names)
+
+
+@dataclass(frozen=True)
+class KeyedStore:
     """A table with one row per key.
 
-    A version normally holds only the rows that changed. Every so often it is a snapshot of the whole table instead,
-    so that a reader never has to merge more than ``snapshot_every`` versions.
+    A run normally holds only the rows that changed. Every so often it is a snapshot of the whole table instead, so
+    that a reader never has to merge more than ``snapshot_every`` runs.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 20
-    ):
-        super().__init__(spark, path, schema)
-        self.keys, self.snapshot_every = keys, snapshot_every
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace ``rows``, which have distinct keys, as ``version``. Repeating a version changes nothing."""
-        live = self._live_folders()
-        is_snapshot = len(live) >= self.snapshot_every
-        if is_snapshot:
-            rows = self._newest(self._scan(live, [VERSION]).unionByName(rows.withColumn(VERSION, F.lit(version))))
-        self.commit(rows.withColumn("snapshot", F.lit(is_snapshot)), version, ["snapshot"])
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    snapshot_every: int = 20
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Insert or replace ``rows``, which have distinct keys."""
+        layers = self._layers()
+        with new_run(self.spark, self.path, label) as folder:
+            if len(layers) < self.snapshot_every:
+                rows.write.parquet(f"{folder}/changes")
+            else:
+                self._merge([rows, *map(self._scan, layers)]).write.parquet(f"{folder}/snapshot")
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        live = self._live_folders()
-        return self._newest(self._scan(live, [VERSION])) if len(live) > 1 else self._scan(live)
-
-    def _live_folders(self) -> list[str]:
-        """The newest snapshot and the changes since."""
-        live = []
-        for version in reversed(self.versions()):
-            live.append(self._folder(version))
-            if "snapshot=true" in child_names(self.spark, live[-1]):
-                break
-        return live
-
-    def _newest(self, history: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
-        return history.withColumn("_age", age).where("_age = 1").drop("_age", VERSION)
+        return self._merge([self._scan(folder) for folder in self._layers()])
+
+    def _layers(self) -> list[str]:
+        """The folders of the changes since the latest snapshot, newest first, and then of that snapshot."""
+        layers = []
+        for run in finished_runs(self.spark, self.path):
+            if exists(self.spark, f"{run.folder}/snapshot"):
+                return [*layers, f"{run.folder}/snapshot"]
+            layers.append(f"{run.folder}/changes")
+        return layers
+
+    def _scan(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _merge(self, newest_first: Sequence[DataFrame]) -> DataFrame:
+        if len(newest_first) < 2:
+            return _union(self.spark, newest_first, self.schema)
+        layers = [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(newest_first)]
+        # Each window holds at most one row per layer.
+        rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
+        return reduce(DataFrame.unionByName, layers).withColumn("_age", rank).where("_age = 1").drop("_age")
+
+
+def _union(spark: SparkSession, tables: Sequence[DataFrame], schema: StructType) -> DataFrame:
+    # With a declared schema, reading no folders gives an empty table.
+    return reduce(DataFrame.unionByName, tables) if tables else spark.read.schema(schema).parquet()

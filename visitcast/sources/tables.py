@@ -8,6 +8,7 @@ from visitcast.columns import EXPORT_TYPES
 from visitcast.concurrency import map_together
 from visitcast.functions.sql import schema_text
 from visitcast.sources.folders import size_in_bytes
+from visitcast.sources.runs import resolve_latest
 
 # Quotes are escaped by doubling, backslashes are ordinary, and outer spaces belong to the value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -29,8 +30,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
 def load_table(spark: SparkSession, path: str, *, spread: bool = False) -> DataFrame:
     """Read Parquet, or a raw export in CSV if ``path`` ends in ``.csv``.
 
-    Set ``spread`` ahead of costly per-row work such as JSON parsing; see :func:`spread_if_small`.
+    A job's current table can be named as ``<output>/latest/<table>``. Set ``spread`` ahead of costly per-row work
+    such as JSON parsing; see :func:`spread_if_small`.
     """
+    path = resolve_latest(spark, path)
     table = read_export_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
     return spread_if_small(table, path) if spread else table
 
@@ -43,8 +46,8 @@ def spread_if_small(table: DataFrame, path: str) -> DataFrame:
 
 
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``frame`` as Parquet in place of an earlier run's table, and return the stored copy."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Store ``frame`` as Parquet at a path that does not exist yet, and return the stored copy."""
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

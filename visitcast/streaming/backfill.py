@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitcast.columns import HITS_PAYLOAD, START, VISITOR
-from visitcast.sources.folders import child_names, make_folder, move
+from visitcast.sources.folders import exists, make_folder, move
 from visitcast.streaming.jobs import Inbox, TableStream
 
 OpenStream = Callable[[SparkSession, Inbox, str], TableStream]
@@ -25,8 +25,8 @@ def backfill(history: DataFrame, open_stream: OpenStream, location: str, waves:
 
     make_folder(spark, inbox.path)
     stream = open_stream(spark, inbox, location)
-    for name in child_names(spark, waiting):
-        if name.startswith("wave="):
-            move(spark, f"{waiting}/{name}", f"{inbox.path}/{name}")
-            stream.start().awaitTermination()
-    return stream.table.read()
+    for number in range(waves):
+        if exists(spark, f"{waiting}/wave={number}"):
+            move(spark, f"{waiting}/wave={number}", f"{inbox.path}/backfill-{number}")
+        stream.catch_up()
+    return stream.read_table()

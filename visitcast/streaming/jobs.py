@@ -1,8 +1,7 @@
 """Streams over a folder of arriving Parquet files, each keeping one stored table current.
 
-A stream's location holds its ``checkpoint`` and its ``table``. Every batch becomes the table version of the same
-number, so a batch that is replayed after a stop is stored once. There are no watermarks: a row counts however late it
-comes, and visitors never expire.
+A stream's location holds its ``checkpoints`` and its ``table``. A batch that is replayed after a stop is stored only
+once. There are no watermarks: a row counts however late it comes, and visitors never expire.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from visitcast.columns import EXPORT_TYPES, HITS_PAYLOAD, MONTH, REVENUE, SESSION_TYPES, START, VISITOR
 from visitcast.functions.dates import utc_month
@@ -18,11 +17,12 @@ from visitcast.functions.numbers import to_log, total
 from visitcast.functions.sql import schema_text
 from visitcast.models.trees import TreeEnsemble
 from visitcast.operators.cleaning import clean
-from visitcast.operators.flatten import Screened, declared_leaves, flatten, with_revenue
+from visitcast.operators.flatten import declared_leaves, flatten, with_revenue
 from visitcast.operators.revenue import daily_counts
 from visitcast.operators.scoring import log_total_revenue
 from visitcast.sources.prediction_files import HEADERS
-from visitcast.sources.stores import AppendStore, KeyedStore
+from visitcast.sources.runs import latest_run
+from visitcast.sources.stores import KeyedStore
 
 _EXPORT_COLUMNS = {name: data_type for name, data_type in EXPORT_TYPES.items() if name != HITS_PAYLOAD}
 
@@ -42,41 +42,34 @@ class Inbox:
 
 @dataclass(frozen=True)
 class TableStream:
-    """A stream and the stored ``table`` that it keeps current."""
+    """The streaming queries that keep a stored table current, and the way to read that table."""
 
-    rows: DataFrame
-    store_batch: Callable[[DataFrame, int], None]
-    table: AppendStore
-    location: str
+    writers: Sequence[DataStreamWriter]
+    read_table: Callable[[], DataFrame]
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
+    def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Go on from the last checkpoint: at every ``interval``, such as ``1 minute``, or until the inbox is empty."""
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(self.store_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.location}/checkpoint").trigger(**trigger).start()
+        return [writer.trigger(**trigger).start() for writer in self.writers]
 
-    def catch_up(self) -> DataFrame:
-        """Take in all files that have arrived, stop, and return the table."""
-        self.start().awaitTermination()
-        return self.table.read()
+    def catch_up(self) -> None:
+        """Take in all files that have arrived, and stop."""
+        for query in self.start():
+            query.awaitTermination()
 
 
 def session_stream(spark: SparkSession, inbox: Inbox, location: str) -> TableStream:
     """Append flattened and cleaned export rows. Rows with invalid JSON go to ``quarantine`` and do not stop it."""
-    flat = flatten(inbox.read(spark, _EXPORT_COLUMNS), declared_leaves(SESSION_TYPES)).rows
-    arriving = Screened(clean(flat).withColumn(MONTH, utc_month(F.col(START))))
-    table = AppendStore(spark, f"{location}/table", arriving.accepted.schema)
-    quarantine = AppendStore(spark, f"{location}/quarantine", arriving.rejected.schema)
-
-    def store_batch(rows: DataFrame, batch_no: int) -> None:
-        batch = Screened(rows.persist())
-        try:
-            table.commit(batch.accepted, batch_no)
-            quarantine.commit(batch.rejected, batch_no)
-        finally:
-            rows.unpersist()
-
-    return TableStream(arriving.rows, store_batch, table, location)
+    raw = inbox.read(spark, _EXPORT_COLUMNS)
+    sessions = clean(flatten(raw, declared_leaves(SESSION_TYPES)).accepted).withColumn(MONTH, utc_month(F.col(START)))
+    outputs = {"table": sessions, "quarantine": flatten(raw, leaves=[]).rejected}
+    writers = [
+        rows.writeStream.format("parquet").options(
+            path=f"{location}/{name}", checkpointLocation=f"{location}/checkpoints/{name}"
+        )
+        for name, rows in outputs.items()
+    ]
+    return TableStream(writers, lambda: spark.read.schema(sessions.schema).parquet(f"{location}/table"))
 
 
 def daily_activity_stream(spark: SparkSession, inbox: Inbox, location: str) -> TableStream:
@@ -94,7 +87,10 @@ def visitor_revenue_stream(spark: SparkSession, inbox: Inbox, location: str) ->
 
 
 def visitor_score_stream(spark: SparkSession, inbox: Inbox, location: str, nodes: DataFrame) -> TableStream:
-    """Score cleaned sessions with the models in ``nodes``, and total the predicted revenue per visitor."""
+    """Score cleaned sessions with the models in ``nodes``, and total the predicted revenue per visitor.
+
+    The models must split on the stored session columns, since features over a whole table do not exist in a stream.
+    """
     scored = TreeEnsemble(nodes).with_mean_prediction(inbox.read(spark, SESSION_TYPES))
     predicted = log_total_revenue().alias(HEADERS["log_total_revenue"])
     return _upserting(scored.groupBy(VISITOR).agg(F.count("*").alias("sessions"), predicted), [VISITOR], location)
@@ -105,10 +101,12 @@ def _upserting(totals: DataFrame, keys: Sequence[str], location: str) -> TableSt
     table = KeyedStore(totals.sparkSession, f"{location}/table", totals.schema, keys)
 
     def store_batch(changed: DataFrame, batch_no: int) -> None:
-        if table.has_version(batch_no):
-            # The state store saves a batch only while its rows are read, even if they are not needed again.
+        label, latest = f"batch-{batch_no}", latest_run(table.spark, table.path)
+        if latest and latest.label == label:
+            # The state store saves a replayed batch only while its rows are read, even if they are stored already.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed, batch_no)
+            table.upsert(changed, label)
 
-    return TableStream(totals, store_batch, table, location)
+    writer = totals.writeStream.outputMode("update").foreachBatch(store_batch)
+    return TableStream([writer.option("checkpointLocation", f"{location}/checkpoints/table")], table.read)
