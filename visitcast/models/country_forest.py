@@ -36,9 +36,10 @@ def forest_verdicts(votes: DataFrame, trees: int = 10, seed: int = 42) -> DataFr
     A grown forest tends to the majority vote, which stands in where there is nothing to learn or too much to hold.
     """
     votes = checkpoint(votes)
-    ((vote_count, countries, *names),) = votes.agg(F.count("*"), *map(F.count_distinct, ["country", *PLACE])).collect()
-    if countries < 2 or trees * vote_count * countries > MAX_LEAF_COUNTS:
-        logger.warning("Voting instead of fitting a forest on %d votes for %d countries", vote_count, countries)
+    counted = [F.struct(*PLACE), "country", *PLACE]
+    ((vote_count, place_count, countries, *names),) = votes.agg(F.count("*"), *map(F.count_distinct, counted)).collect()
+    if countries < 2 or trees * place_count * countries > MAX_LEAF_COUNTS:
+        logger.warning("Voting instead of fitting a forest on %d places in %d countries", place_count, countries)
         return majority_verdicts(votes).select(*PLACE, "expected_country", "confidence")
 
     indexer = StringIndexer(inputCol="country", outputCol="label", stringOrderType="alphabetAsc").fit(votes)

@@ -8,39 +8,38 @@ adds its ``leaf_value``. A missing node or value adds 0. Trees after a model's `
 Thousands of splits are too many for one compiled SQL expression, so trees are walked over Arrow batches instead.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from visitcast.columns import LABEL
 from visitcast.functions.sql import integer_array, quoted
+from visitcast.models.packed_trees import PackedTrees, pack_trees
 from visitcast.operators.lookup import broadcast_limit
+from visitcast.operators.schema import columns_of_type
 from visitcast.operators.scoring import MODEL, PREDICTION, ensemble_mean
 from visitcast.scratch import checkpoint
+from visitcast.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 TREE = "tree_no"
 PREDICTIONS = "predictions"
 
 _BYTES_PER_NODE = 48
 
-Walk = Callable[[Sequence[pa.Array], np.ndarray], Iterator[tuple[int, int, np.ndarray]]]
 
+class _Group(NamedTuple):
+    """Trees that were broadcast together, and the struct of the columns that they test."""
 
-class _Tree(NamedTuple):
-    model_no: int
-    tree_no: int
-    last_node: int
-    size: int
-    best_iteration: int
+    trees: Broadcast
+    inputs: Column
 
 
 class TreeEnsemble:
@@ -52,21 +51,18 @@ class TreeEnsemble:
 
     def __init__(self, nodes: DataFrame):
         self.nodes = nodes
-        size = F.sum(_BYTES_PER_NODE + F.coalesce(F.octet_length("category"), F.lit(0)))
-        trees = nodes.groupBy(MODEL, TREE).agg(F.max("node_no"), size, F.max("best_iteration"))
-        self._trees = sorted(_Tree(*row) for row in trees.collect())
-        self.best_iterations: dict[int, int] = {}
-        for tree in sorted(self._trees, key=lambda tree: tree.best_iteration):
-            self.best_iterations[tree.model_no] = tree.best_iteration
+        size = F.sum(_BYTES_PER_NODE + F.coalesce(F.octet_length("category"), F.lit(0))).alias("size")
+        self._trees = sorted(nodes.groupBy(MODEL, TREE).agg(size, F.max("best_iteration").alias("best")).collect())
+        self.best_iterations = {tree.model_no: tree.best for tree in sorted(self._trees, key=lambda tree: tree.best)}
         self.models = sorted(self.best_iterations)
 
     def with_predictions(self, rows: DataFrame) -> DataFrame:
         """Add ``predictions``, the unfloored prediction of each of ``models``. Needs no shuffle; works on streams."""
         counted = [tree for tree in self._trees if tree.tree_no <= self.best_iterations[tree.model_no]]
         rows = self._with_zero_sums(rows)
-        for number, group in enumerate(self._groups(counted)):
+        for number, group in enumerate(self._broadcast_groups(counted, rows)):
             earlier = checkpoint(rows) if number and not rows.isStreaming else rows
-            rows = _add_to_sums(earlier, *self._prepare_walk(group, rows))
+            rows = _add_to_sums(earlier, group, self.models)
         return rows
 
     def with_mean_prediction(self, rows: DataFrame) -> DataFrame:
@@ -82,12 +78,11 @@ class TreeEnsemble:
         """The ``rmse`` against ``label`` after every tree of every model, and whether that tree still counts."""
         rows = self._with_zero_sums(rows.dropna(subset=LABEL))
         partial = self.nodes.selectExpr(MODEL, TREE, "0D AS squared_error", "0L AS rows")
-        groups = self._groups(self._trees)
+        groups = self._broadcast_groups(self._trees, rows)
         for group in groups:
-            walk, inputs = self._prepare_walk(group, rows)
-            partial = partial.union(_squared_errors(rows, walk, inputs))
+            partial = partial.union(_squared_errors(rows, group, self.models))
             if group is not groups[-1]:
-                rows = checkpoint(_add_to_sums(rows, walk, inputs))
+                rows = checkpoint(_add_to_sums(rows, group, self.models))
 
         errors = partial.groupBy(MODEL, TREE).agg(F.expr("sqrt(try_divide(sum(squared_error), sum(rows))) AS rmse"))
         bests = integer_array(self.best_iterations[model] for model in self.models)
@@ -97,7 +92,7 @@ class TreeEnsemble:
     def _with_zero_sums(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PREDICTIONS, F.array_repeat(F.lit(0.0), len(self.models)))
 
-    def _groups(self, trees: Sequence[_Tree]) -> list[list[_Tree]]:
+    def _broadcast_groups(self, trees: Sequence[Row], rows: DataFrame) -> list[_Group]:
         limit = broadcast_limit(self.nodes.sparkSession)
         groups, room = [], 0
         for tree in trees:
@@ -106,121 +101,52 @@ class TreeEnsemble:
                 room = limit
             groups[-1].append(tree)
             room -= tree.size
-        return groups
+        return [self._broadcast(group, rows) for group in groups]
 
-    def _prepare_walk(self, trees: Sequence[_Tree], rows: DataFrame) -> tuple[Walk, list[str]]:
-        """Broadcast a group of trees, and return their walk with the SQL of the columns that it takes."""
+    def _broadcast(self, trees: Sequence[Row], rows: DataFrame) -> _Group:
         spans: dict[int, list[int]] = {}
         for tree in trees:
             spans.setdefault(tree.model_no, []).append(tree.tree_no)
         wanted = [f"{MODEL} = {model} AND {TREE} BETWEEN {span[0]} AND {span[-1]}" for model, span in spans.items()]
         nodes = self.nodes.where(" OR ".join(wanted)).drop("gain", "best_iteration").toArrow().to_pandas()
 
-        arrays, inputs = _split_tests(nodes, rows)
-        arrays |= _links(nodes, trees)
-        slots = {model: slot for slot, model in enumerate(self.models)}
-        arrays["trees"] = [(slots[tree.model_no], *tree[:2], tree.last_node.bit_length() - 1) for tree in trees]
-        return _walk_over(rows.sparkSession.sparkContext.broadcast(arrays)), inputs
-
-
-def _split_tests(nodes: pd.DataFrame, rows: DataFrame) -> tuple[dict, list[str]]:
-    """State every split as ``low <= input <= high``, with a text replaced by its place among the tested categories."""
-    numeric = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
-    textual = {name for name, data_type in rows.dtypes if data_type == "string"}
-    # Input 0 is always null. Leaves and unknown columns test it, as does the extra last node that stands for all
-    # missing ones.
-    inputs, categories = ["double(NULL)"], [None]
-    tested = np.zeros(len(nodes) + 1, dtype=np.int64)
-    low, high = np.full(len(tested), -np.inf), np.append(nodes["threshold"].to_numpy(float), np.nan)
-    for feature, positions in nodes.groupby("feature").indices.items():
-        if feature in numeric:
-            inputs.append(f"double({quoted(feature)})")
-            categories.append(None)
-        elif feature in textual:
-            codes, distinct = pd.factorize(nodes["category"].iloc[positions])
-            low[positions] = high[positions] = codes
-            inputs.append(quoted(feature))
-            categories.append(list(distinct))
-        else:
-            continue
-        tested[positions] = len(inputs) - 1
-    return {"tested": tested, "low": low, "high": high, "categories": categories}, inputs
-
-
-def _links(nodes: pd.DataFrame, trees: Sequence[_Tree]) -> dict:
-    """Each tree's root, and each node's value and right and left successor. A leaf succeeds itself."""
-    missing = len(nodes)
-    index = pd.MultiIndex.from_frame(nodes[[MODEL, TREE, "node_no"]])
-
-    def locate(*key_parts: Sequence[int]) -> np.ndarray:
-        found = index.get_indexer(pd.MultiIndex.from_arrays(key_parts))
-        return np.where(found < 0, missing, found)
-
-    is_leaf = nodes["feature"].isna().to_numpy()
-    right, left = (
-        np.where(is_leaf, np.arange(missing), locate(nodes[MODEL], nodes[TREE], 2 * nodes["node_no"] + side))
-        for side in (1, 0)
-    )
-    return {
-        "roots": locate([tree.model_no for tree in trees], [tree.tree_no for tree in trees], [1] * len(trees)),
-        "successors": np.append(np.column_stack([right, left]), [missing, missing]),
-        "values": np.append(np.where(is_leaf, nodes["leaf_value"].fillna(0.0), 0.0), 0.0),
-    }
-
-
-def _walk_over(shared: Broadcast) -> Walk:
-    """A function that adds tree after tree to a batch's running sums, and yields the sums after each one.
-
-    Like the task functions below it is a closure over plain arrays, so executors do not need this package installed.
-    """
+        numbers = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+        packed = pack_trees(nodes, numbers, columns_of_type(rows, ["string"]))
+        features = [f"double({quoted(name)})" if name in numbers else quoted(name) for name in packed.features]
+        inputs = ", ".join(f"{sql} AS input_{number}" for number, sql in enumerate(["double(NULL)", *features]))
+        return _Group(rows.sparkSession.sparkContext.broadcast(tuple(packed)), F.expr(f"struct({inputs})"))
+
+
+def _add_to_sums(rows: DataFrame, group: _Group, models: Sequence[int]) -> DataFrame:
+    trees = group.trees
 
-    def walk(columns: Sequence[pa.Array], sums: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        arrays, count = shared.value, len(columns[0])
-        numbers = [
-            column if categories is None else pc.index_in(column, value_set=pa.array(categories, column.type))
-            for column, categories in zip(columns, arrays["categories"])
-        ]
-        cells = np.concatenate([column.to_numpy(zero_copy_only=False) for column in numbers], dtype=float)
-        first_cell, row_numbers = arrays["tested"] * count, np.arange(count)
-        low, high, successors = arrays["low"], arrays["high"], arrays["successors"]
-        for (slot, model_no, tree_no, depth), node in zip(arrays["trees"], arrays["roots"]):
-            for _ in range(depth):
-                value = cells[first_cell[node] + row_numbers]
-                node = successors[2 * node + ((value >= low[node]) & (value <= high[node]))]
-            sums[slot] += arrays["values"][node]
-            yield model_no, tree_no, sums[slot]
-
-    return walk
-
-
-def _add_to_sums(rows: DataFrame, walk: Walk, inputs: Sequence[str]) -> DataFrame:
     @F.arrow_udf("array<double>")
-    def add_trees(earlier: pa.Array, features: pa.Array) -> pa.Array:
-        sums = earlier.flatten().to_numpy().reshape(len(earlier), -1).T.copy()
-        deque(walk(features.flatten(), sums), maxlen=0)
-        return pa.FixedSizeListArray.from_arrays(sums.T.ravel(), len(sums)).cast(pa.list_(pa.float64()))
+    def add_trees(earlier: pa.Array, inputs: pa.Array) -> pa.Array:
+        sums = _sums_by_model(earlier, models)
+        for model_no, _, values in PackedTrees(*trees.value).walk(inputs.flatten()):
+            sums[model_no] += values
+        row_by_row = np.column_stack(list(sums.values())).ravel()
+        return pa.FixedSizeListArray.from_arrays(row_by_row, len(models)).cast(pa.list_(pa.float64()))
 
-    return rows.withColumn(PREDICTIONS, add_trees(PREDICTIONS, _as_struct(inputs)))
+    return rows.withColumn(PREDICTIONS, add_trees(PREDICTIONS, group.inputs))
 
 
-def _squared_errors(rows: DataFrame, walk: Walk, inputs: Sequence[str]) -> DataFrame:
+def _squared_errors(rows: DataFrame, group: _Group, models: Sequence[int]) -> DataFrame:
     """One row per batch and tree, so that rows times trees are never spelled out."""
-    names = [MODEL, TREE, "squared_error", "rows"]
+    trees = group.trees
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            earlier, features, labels = batch.columns
-            sums, labels = earlier.flatten().to_numpy().reshape(len(batch), -1).T.copy(), labels.to_numpy()
-            errors = [
-                (model_no, tree_no, np.square(predicted - labels).sum(), len(batch))
-                for model_no, tree_no, predicted in walk(features.flatten(), sums)
-            ]
-            yield pa.record_batch([list(column) for column in zip(*errors)], names)
+            sums, labels, errors = _sums_by_model(batch[PREDICTIONS], models), batch[LABEL].to_numpy(), []
+            for model_no, tree_no, values in PackedTrees(*trees.value).walk(batch["inputs"].flatten()):
+                sums[model_no] += values
+                squared_error = np.square(sums[model_no] - labels).sum()
+                errors.append({MODEL: model_no, TREE: tree_no, "squared_error": squared_error, "rows": len(batch)})
+            yield pa.RecordBatch.from_pylist(errors)
 
     schema = f"{MODEL} bigint, {TREE} bigint, squared_error double, rows bigint"
-    return rows.select(PREDICTIONS, _as_struct(inputs), LABEL).mapInArrow(measure, schema)
+    return rows.select(PREDICTIONS, group.inputs.alias("inputs"), LABEL).mapInArrow(measure, schema)
 
 
-def _as_struct(inputs: Sequence[str]) -> Column:
-    fields = ", ".join(f"{sql} AS input_{number}" for number, sql in enumerate(inputs))
-    return F.expr(f"struct({fields})").alias("features")
+def _sums_by_model(predictions: pa.Array, models: Sequence[int]) -> dict[int, np.ndarray]:
+    return dict(zip(models, predictions.flatten().to_numpy().reshape(-1, len(models)).T.copy()))

@@ -104,7 +104,7 @@ def with_leaves(
     added = [f"{_leaf_sql(leaf, leaf in apart)} AS {quoted(leaf.name)}" for leaf in leaves]
     if checked:
         added.append(f"{_invalid_cell_sql(checked, strict)} AS {INVALID_CELL}")
-    return parse_cells(raw, schemas).selectExpr(*map(quoted, raw.columns), *added)
+    return _parse_cells(raw, schemas).selectExpr(*map(quoted, raw.columns), *added)
 
 
 def with_revenue(raw: DataFrame) -> DataFrame:
@@ -114,22 +114,22 @@ def with_revenue(raw: DataFrame) -> DataFrame:
     """
     (leaf,) = declared_leaves([REVENUE])
     cell, key = leaf.path
-    content = F.expr(_content_sql(_pair_sql(cell, f"struct<{key}:string>")))
+    content = F.expr(_content_sql(cell, _pair_sql(cell, f"struct<{key}:string>")))
     text = F.when(F.col(cell).contains(key) | F.col(cell).contains("\\"), content[key])
     return raw.withColumn(REVENUE, text).withColumn(REVENUE, parse_number(F.col(REVENUE)))
 
 
-def parsed_name(cell: str) -> str:
-    """The column in which :func:`parse_cells` puts a cell's content."""
+def _parsed(cell: str) -> str:
+    """The column in which :func:`_parse_cells` puts a cell's content."""
     return f"_parsed_{cell}"
 
 
-def parse_cells(raw: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
-    """Add each cell's content as the given struct or map type; null unless the cell is exactly one JSON object."""
-    pairs = ", ".join(f"{_pair_sql(cell, schema)} AS {parsed_name(cell)}" for cell, schema in schemas.items())
+def _parse_cells(raw: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
+    """Add each cell's content as the given struct type; null unless the cell is exactly one JSON object."""
+    pairs = ", ".join(f"{_pair_sql(cell, schema)} AS {_parsed(cell)}" for cell, schema in schemas.items())
     # Catalyst copies a projected expression into every filter on it. Behind a generator, a cell is parsed once.
     parsed = raw.selectExpr("*", f"inline(array(struct({pairs})))")
-    contents = [f"{_content_sql(name)} AS {name}" for name in map(parsed_name, schemas)]
+    contents = [f"{_content_sql(cell, _parsed(cell))} AS {_parsed(cell)}" for cell in schemas]
     return parsed.selectExpr(*map(quoted, raw.columns), *contents)
 
 
@@ -141,8 +141,10 @@ def _pair_sql(cell: str, schema: str) -> str:
     return f"from_json(concat('[', {quoted(cell)}, ',null]'), {text_literal(f'array<{schema}>')}, {_STANDARD_JSON})"
 
 
-def _content_sql(pair: str) -> str:
-    return f"IF(size({pair}) = 2, get({pair}, 0), NULL)"
+def _content_sql(cell: str, pair: str) -> str:
+    # A tail could also end the array by itself after a second item, but only with a bracket.
+    alone = f"NOT contains({quoted(cell)}, ']') OR json_array_length(concat('[', {quoted(cell)}, ']')) = 1"
+    return f"IF(size({pair}) = 2 AND ({alone}), get({pair}, 0), NULL)"
 
 
 def _struct_type(types: Mapping[tuple[str, ...], str]) -> str:
@@ -161,9 +163,9 @@ def _leaf_sql(leaf: Leaf, read_apart: bool) -> str:
     def parsed_alone(data_type: str) -> str:
         return f"from_json({quoted(cell)}, {text_literal(_struct_type({keys: data_type}))}, {_STANDARD_JSON}).{access}"
 
-    value = f"{parsed_name(cell)}.{access}"
+    value = f"{_parsed(cell)}.{access}"
     if read_apart:
-        value = f"IF({parsed_name(cell)} IS NULL, NULL, {parsed_alone(leaf.data_type)})"
+        value = f"IF({_parsed(cell)} IS NULL, NULL, {parsed_alone(leaf.data_type)})"
     if leaf.data_type != "string":
         return value
     # An object is no leaf, but reads like text that starts with a brace. Only such values are looked at twice.
@@ -176,7 +178,7 @@ def _invalid_cell_sql(cells: Sequence[str], strict: bool) -> str:
             return f"raise_error(concat('Invalid JSON in {cell}: ', coalesce({quoted(cell)}, 'null')))"
         return text_literal(cell)
 
-    branches = " ".join(f"WHEN {parsed_name(cell)} IS NULL THEN {outcome(cell)}" for cell in cells)
+    branches = " ".join(f"WHEN {_parsed(cell)} IS NULL THEN {outcome(cell)}" for cell in cells)
     return f"CASE {branches} ELSE CAST(NULL AS string) END"
 
 

@@ -41,12 +41,10 @@ class OneHot:
         """Replace the encoded columns with a 0/1 column per indicator."""
         if self.width > MAX_DENSE_WIDTH:
             raise ValueError(f"{self.width} indicators are too many for columns of their own; use the sparse form")
-        labels = label_sql(frame, self.columns)
-        indicators = [
-            f"int({labels[row.column_name]} <=> {text_literal(row.label)}) AS {quoted(row.indicator_name)}"
-            for row in self.indicators.orderBy("indicator_no").collect()
-        ]
-        return frame.selectExpr(*map(quoted, columns_except(frame, self.columns)), *indicators)
+        labels, kept = label_sql(frame, self.columns), columns_except(frame, self.columns)
+        levels = self.indicators.orderBy("indicator_no").collect()
+        tests = [f"int({labels[level.column_name]} <=> {text_literal(level.label)})" for level in levels]
+        return frame.selectExpr(*map(quoted, kept), *tests).toDF(*kept, *(level.indicator_name for level in levels))
 
 
 def fit_one_hot(frame: DataFrame, columns: Sequence[str], *, missing_as_level: bool = False) -> OneHot:

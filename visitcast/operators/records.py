@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.columns import EXPORT_TYPES, HITS_PAYLOAD, JSON_CELLS, SESSION_ID, START, VISIT, VISITOR
+from visitcast.concurrency import run_together
 from visitcast.functions.sql import quoted, text_literal
 from visitcast.functions.text import csv_fields_sql, quotes_close_sql, unquoted_sql
 from visitcast.operators.flatten import INVALID_CELL, REJECTED, Leaf, Screened, with_leaves
 from visitcast.operators.lookup import Lookup, attach, keyed_by
-from visitcast.operators.ordering import number_rows
+from visitcast.operators.ordering import Numbered, number_rows
 from visitcast.operators.schema import columns_except
 from visitcast.scratch import checkpoint
 
@@ -23,6 +24,8 @@ SESSION_KEY = (VISITOR, VISIT, START)
 # Fields that either edition of the export delivers besides the key and the JSON cells.
 PLAIN_FIELDS = (*(name for name in EXPORT_TYPES if name not in (*SESSION_KEY, *JSON_CELLS, HITS_PAYLOAD)), SESSION_ID)
 
+_BLOCK_LINES = 1_024
+
 
 def headers(lines: DataFrame) -> DataFrame:
     """The column ``names`` of every file that has a header."""
@@ -64,24 +67,32 @@ def first_records(lines: DataFrame, leaves: Sequence[Leaf], limit: int) -> DataF
     Only the leading lines are parsed. The rest are needed only if fewer than half of those load.
     """
     wanted = [*SESSION_KEY, *PLAIN_FIELDS, *JSON_CELLS]
-    layouts = _layouts(lines, wanted)
     body = lines.where("line_no > 1")
+    layouts, head = run_together(lines.sparkSession, lambda: _layouts(lines, wanted), lambda: _head(body, 2 * limit))
 
-    def leading_records(candidates: DataFrame) -> tuple[DataFrame, int]:
+    def leading_records(candidates: DataFrame) -> Numbered:
         loaded = _screen(candidates, layouts, wanted, leaves, strict=False).accepted
         return number_rows(checkpoint(loaded.orderBy(*LINE_ORDER).limit(limit)), LINE_ORDER, "record_no")
 
-    head = body.select(*LINE_ORDER).orderBy(*LINE_ORDER).limit(2 * limit)
-    ((head_lines, last),) = head.agg(F.count("*"), F.max(F.struct(*LINE_ORDER))).collect()
-    records, count = None, 0
-    if last is not None and head_lines == 2 * limit:
-        same_file = (F.col("file_name") == last.file_name) & (F.col("line_no") <= last.line_no)
-        records, count = leading_records(body.where((F.col("file_name") < last.file_name) | same_file))
-    if records is None or count < limit:
+    records, count = leading_records(head)
+    if count < limit and head is not body:
         records, _ = leading_records(body)
     return records.withColumn("record_no", F.col("record_no") + 1)
 
 
+def _head(lines: DataFrame, at_least: int) -> DataFrame:
+    """The leading lines, cut off by a filter that reaches the scan; ``lines`` itself if there are too few."""
+    blocks = lines.groupBy("file_name", F.expr(f"line_no div {_BLOCK_LINES}"))
+    blocks = blocks.agg(F.max("line_no").alias("line_no"), F.count("*").alias("lines"))
+    missing = at_least
+    for block in blocks.orderBy(*LINE_ORDER).take(at_least):
+        missing -= block.lines
+        if missing <= 0:
+            in_last_file = (F.col("file_name") == block.file_name) & (F.col("line_no") <= block.line_no)
+            return lines.where((F.col("file_name") < block.file_name) | in_last_file)
+    return lines
+
+
 def _layouts(lines: DataFrame, wanted: Sequence[str]) -> Lookup:
     """Per file, its number of fields and the index of each wanted field, which is -1 where the file lacks it."""
     indexes = ", ".join(f"int(array_position(names, {text_literal(name)})) - 1" for name in wanted)

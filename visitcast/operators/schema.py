@@ -1,7 +1,7 @@
 """Choosing, matching and combining the columns of tables. None of this reads rows."""
 
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,7 @@ def columns_except(frame: DataFrame, excluded: Collection[str]) -> list[str]:
 
 def align_columns(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both tables with only the columns they share, in the order of the first."""
+    first, second = _with_common_text([first, second])
     in_second = set(second.columns)
     shared = [name for name in first.columns if name in in_second]
     return select_columns(first, shared), select_columns(second, shared)
@@ -60,5 +61,16 @@ def constant_rows(spark: SparkSession, *expressions: str) -> DataFrame:
 
 def append_tables(tables: Mapping[str, DataFrame], origin: str = DATASET) -> DataFrame:
     """All rows of all tables, matched by column name and padded with null. ``origin`` holds each row's table."""
-    tagged = [table.select(F.lit(name).alias(origin), "*") for name, table in tables.items()]
+    tagged = _with_common_text([table.select(F.lit(name).alias(origin), "*") for name, table in tables.items()])
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tagged)
+
+
+def _with_common_text(tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """Make a column text in all tables if it is text in any, as happens when a JSON key changes its type."""
+    texts = {name for table in tables for name in columns_of_type(table, ["string"])}
+
+    def converted(table: DataFrame) -> DataFrame:
+        casts = {name: f"string({quoted(name)})" for name, kind in table.dtypes if name in texts and kind != "string"}
+        return replace_columns(table, casts) if casts else table
+
+    return [converted(table) for table in tables]

@@ -9,7 +9,7 @@ from visitcast.columns import DATASET, REVENUE, START, VISITOR
 from visitcast.functions.dates import CALENDAR_PARTS, RECURRING_PARTS, utc_date
 from visitcast.functions.numbers import to_log, total
 from visitcast.functions.sql import quoted, text_literal
-from visitcast.operators.discovery import summarize_leaves
+from visitcast.operators.discovery import count_leaves
 from visitcast.operators.ordering import top_per_group
 from visitcast.operators.revenue import visitor_revenue
 from visitcast.operators.schema import append_tables
@@ -52,9 +52,11 @@ def calendar_visitors(sessions: DataFrame) -> DataFrame:
 
 def leaf_cardinalities(raw: DataFrame) -> DataFrame:
     """For each JSON leaf, the rows with a value and an estimate of how many different values there are."""
-    leaves = summarize_leaves(raw, _distinct_sketch(F.col("value").cast("string"))).where("kind != 'null'")
-    return leaves.groupBy(F.array_join("path", "_").alias("column_name")).agg(
-        F.sum("row_count").alias("filled_rows"), _distinct_estimate("row_count").alias("distinct_values")
+    values = count_leaves(raw, by_value=True).where("kind != 'null'")
+    lanes = values.select("*", _lane()).groupBy(F.array_join("path", "_").alias("column_name"), "lane")
+    lanes = lanes.agg(F.sum("rows").alias("rows"), _distinct_sketch(F.col("value")))
+    return lanes.groupBy("column_name").agg(
+        F.sum("rows").alias("filled_rows"), _distinct_estimate("rows").alias("distinct_values")
     )
 
 

@@ -18,6 +18,7 @@ from visitcast.columns import (
 )
 from visitcast.concurrency import run_together
 from visitcast.operators.encoding import Dictionary, fit_first_seen, fit_sorted, fit_with_unknown_level
+from visitcast.operators.features import with_calendar
 from visitcast.operators.one_hot import encode_binary, fit_one_hot
 from visitcast.operators.profiling import sessions_per_dataset
 from visitcast.operators.schema import append_tables, columns_matching
@@ -70,6 +71,13 @@ def one_hot_encode_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_one_hot(sessions, ONE_HOT_COLUMNS).sparse(sessions, [ROW_ID])
 
 
+def calendar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session with one 0/1 column per month, day of the month and weekday that occurs."""
+    parts = ["month", "day", "weekday"]
+    sessions = with_calendar(read_table(spark, data_dir, "reduced_train"), parts).select(ROW_ID, *parts)
+    return fit_one_hot(sessions, parts).dense(sessions)
+
+
 def binary_encode_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the two-valued category columns and code them as 0 and 1; shows the two flags, which always are."""
     sessions = read_table(spark, data_dir, "reduced_train")

@@ -1,6 +1,7 @@
 """The results of :mod:`visitcast.queries.features` in DuckDB SQL."""
 
 from visitcast.columns import CATEGORIES, FLAG_DEFAULTS, TEXT_LEAVES
+from visitcast.queries.encoding import CODED_TEXTS
 from visitcast.queries.shared_sql import (
     REVENUE,
     SLICED_SESSIONS,
@@ -13,13 +14,15 @@ from visitcast.queries.shared_sql import (
     valid_rows,
 )
 
-_LOGGED_SESSIONS = f"""(
-    SELECT *, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month, CAST(day(date) AS INT) AS day,
-        CAST(isodow(date) - 1 AS INT) AS weekday, CAST(weekofyear(date) AS INT) AS weekofyear,
-        coalesce(sum(totals_pageviews) OVER (PARTITION BY fullVisitorId), 0) AS user_pageviews_sum,
-        coalesce(sum(totals_hits) OVER (PARTITION BY fullVisitorId), 0) AS user_hits_sum
-    FROM (SELECT * REPLACE ({START_TIME} AS date, {log1p("visitNumber")} AS visitNumber,
-        {log1p("totals_hits")} AS totals_hits, {log1p("totals_pageviews")} AS totals_pageviews) FROM reduced_train))"""
+
+def _logged(rows: str) -> str:
+    return f"""(
+        SELECT *, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month, CAST(day(date) AS INT) AS day,
+            CAST(isodow(date) - 1 AS INT) AS weekday, CAST(weekofyear(date) AS INT) AS weekofyear,
+            coalesce(sum(totals_pageviews) OVER (PARTITION BY fullVisitorId), 0) AS user_pageviews_sum,
+            coalesce(sum(totals_hits) OVER (PARTITION BY fullVisitorId), 0) AS user_hits_sum
+        FROM (SELECT * REPLACE ({START_TIME} AS date, {log1p("visitNumber")} AS visitNumber,
+            {log1p("totals_hits")} AS totals_hits, {log1p("totals_pageviews")} AS totals_pageviews) FROM {rows}))"""
 
 
 def _per_group(name: str, key: str, *measures: str) -> str:
@@ -33,6 +36,7 @@ def _per_group(name: str, key: str, *measures: str) -> str:
     )
 
 
+_LOGGED_SESSIONS = _logged("reduced_train")
 _CALENDAR = """year, month, day, weekday, weekofyear,
     count(DISTINCT fullVisitorId) OVER (PARTITION BY month) AS month_unique_user_count,
     count(DISTINCT fullVisitorId) OVER (PARTITION BY day) AS day_unique_user_count,
@@ -52,12 +56,13 @@ _VISITOR = """user_pageviews_sum, user_hits_sum,
         OVER (PARTITION BY geoNetwork_region), 0) AS user_pageviews_to_region,
     user_hits_sum / nullif(avg(totals_hits) FILTER (geoNetwork_region IS NOT NULL)
         OVER (PARTITION BY geoNetwork_region), 0) AS user_hits_to_region"""
-
-SESSION_FEATURES = f"""
-SELECT row_id, fullVisitorId, date, visitNumber, totals_hits, totals_pageviews, {_CALENDAR},
+_ALL_FEATURES = f"""{_CALENDAR},
     device_browser || '_' || device_deviceCategory AS browser_category,
     device_browser || '_' || device_operatingSystem AS browser_operatingSystem,
-    {_NETWORK}, {_REGION}, {_COUNTRY}, {_VISITOR}
+    {_NETWORK}, {_REGION}, {_COUNTRY}, {_VISITOR}"""
+
+SESSION_FEATURES = f"""
+SELECT row_id, fullVisitorId, date, visitNumber, totals_hits, totals_pageviews, {_ALL_FEATURES}
 FROM {_LOGGED_SESSIONS}
 """
 
@@ -132,3 +137,42 @@ SELECT CASE WHEN dataset = 'test' THEN 'test' WHEN date <= 20170531 THEN 'develo
     CASE WHEN dataset = 'train' THEN {log1p(f"coalesce({REVENUE}, 0)")} END AS label
 FROM (SELECT *, {leaves(TEXT_LEAVES)}, {_FLAG_LABELS} FROM {valid_rows(both("legacy"))})
 """
+
+_MATRIX_TEXTS = (*CODED_TEXTS, "browser_category", "browser_operatingSystem")
+
+
+def _uncoded_matrix(train: str, test: str) -> str:
+    """The features and labels of two tables, each described by itself."""
+    return " UNION ALL ".join(
+        f"""SELECT '{dataset}' AS dataset, row_id, fullVisitorId, {", ".join([*CODED_TEXTS, *FLAG_DEFAULTS])},
+            totals_bounces, totals_hits, totals_newVisits, totals_pageviews, totals_timeOnSite, {_ALL_FEATURES},
+            ln(1 + greatest(totals_transactionRevenue, 0)) AS label
+        FROM {_logged(rows)}"""
+        for dataset, rows in (("train", train), ("test", test))
+    )
+
+
+def _validation_slice(phase: str) -> str:
+    return f"(FROM {SLICED_SESSIONS} WHERE period = 'validation' AND phase = '{phase}')"
+
+
+ENSEMBLE_FEATURE_MATRIX = f"""
+SELECT * REPLACE (
+    {", ".join(f"dense_rank() OVER (ORDER BY coalesce({name}, 'nan')) - 1 AS {name}" for name in _MATRIX_TEXTS)},
+    {", ".join(f"dense_rank() OVER (ORDER BY {name}) - 1 AS {name}" for name in FLAG_DEFAULTS)})
+FROM ({_uncoded_matrix("reduced_train", "reduced_test")})
+"""
+
+_FIRST_ROWS = ", ".join(
+    f"min(row_id) FILTER (dataset = 'train' AND {name} IS NOT NULL) OVER (PARTITION BY {name}) AS {name}"
+    for name in _MATRIX_TEXTS
+)
+
+BACKTEST_FEATURE_MATRIX = f"""
+SELECT * EXCLUDE (year) REPLACE (
+    {", ".join(f"if({name} IS NULL, -1, dense_rank() OVER (ORDER BY {name}) - 1) AS {name}" for name in _MATRIX_TEXTS)},
+    {", ".join(f"CAST({name} AS BIGINT) AS {name}" for name in FLAG_DEFAULTS)})
+FROM (
+    SELECT * REPLACE ({_FIRST_ROWS})
+    FROM ({_uncoded_matrix(_validation_slice("observation"), _validation_slice("target"))}))
+"""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.columns import VISITOR
-from visitcast.concurrency import map_together
 from visitcast.operators.profiling import cardinalities, constant_values, missing_values, type_counts, unseen_categories
 from visitcast.operators.schema import append_tables, columns_of_type
 from visitcast.plans.exploration import explore
@@ -32,7 +31,7 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of flat columns per type in each export, which shows type drift between train and test."""
     exports = read_pair(spark, data_dir, "export", spread=True)
-    return append_tables(dict(zip(exports, map_together(spark, type_counts, exports.values()))))
+    return append_tables({name: type_counts(raw) for name, raw in exports.items()})
 
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

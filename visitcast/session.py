@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these. Master, memory and partition counts are left to the submitter.
@@ -18,3 +21,8 @@ RECOMMENDED_SETTINGS = {
 def build_session(name: str = "visitcast", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` override the recommended ones."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's helpers along with the tasks that call them, so that executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
