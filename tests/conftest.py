@@ -3,23 +3,26 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.support import settings
 from visitcast.operators.lookup import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from visitcast.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A local session in a time zone far from UTC, which no result may depend on."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        "tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.driver.memory": "4g",
+            # Inputs are tiny, so the optimising compiler would cost more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

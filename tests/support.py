@@ -1,7 +1,8 @@
 """Builders for small inputs, and checks that several test modules need. All sessions here are made up."""
 
+import io
 import json
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from visitcast.columns import EXPORT_TYPES, JSON_CELLS, SESSION_TYPES
 from visitcast.functions.sql import schema_text
+from visitcast.sources.tables import load_table
 
 NEW_YEAR_2017 = 1_483_228_800
 
@@ -48,6 +50,18 @@ def stored(frame, path):
     return str(path)
 
 
+def latest(spark, output, name):
+    """A table of a job's latest run."""
+    return load_table(spark, f"{output}/latest/{name}")
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(frame, *columns):
     """The rows, or some of their columns, as tuples in a fixed order with nulls first."""
     found = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]

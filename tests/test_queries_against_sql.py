@@ -1,27 +1,14 @@
-"""Every query that SQL can state gives the same table as DuckDB does."""
+"""Every query that SQL can state gives the same table as DuckDB does, on ordinary and odd rows together."""
 
 import importlib
-import pkgutil
 
 import pytest
 
-import visitcast.queries
+from tests.odd_rows import copy_with_odd_rows
 from tests.support import assert_same_table, run_sql
+from visitcast.queries.catalog import all_queries
 
-
-def stated_queries():
-    """Each query by name, with the constant of the same name in the neighbouring SQL module."""
-    found = {}
-    for module in pkgutil.iter_modules(visitcast.queries.__path__, "visitcast.queries."):
-        if importlib.util.find_spec(f"{module.name}_sql"):
-            statements = vars(importlib.import_module(f"{module.name}_sql"))
-            for name, query in vars(importlib.import_module(module.name)).items():
-                if getattr(query, "__module__", None) == module.name and name.upper() in statements and name[0] != "_":
-                    found[name] = (query, statements[name.upper()])
-    return found
-
-
-STATED = stated_queries()
+QUERIES = all_queries()
 
 WITH_LOOKUPS = [
     "csv_header_inventory",
@@ -37,16 +24,25 @@ WITH_LOOKUPS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(spark, data_dir, name):
-    query, sql = STATED[name]
-    expected = run_sql(sql, data_dir)
+def statement_of(name):
+    """The constant of the query's name in the neighbouring SQL module, if there is one."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
+
+
+@pytest.fixture(scope="module")
+def tables(data_dir, tmp_path_factory):
+    return copy_with_odd_rows(data_dir, tmp_path_factory.mktemp("tables"))
+
+
+@pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
+def test_query_matches_sql(spark, tables, name):
+    expected = run_sql(statement_of(name), tables)
     assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+    assert_same_table(QUERIES[name](spark, tables).toArrow(), expected)
 
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_query_matches_sql_without_broadcasts(spark, data_dir, name):
-    query, sql = STATED[name]
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(sql, data_dir))
+def test_query_matches_sql_without_broadcasts(spark, tables, name):
+    assert_same_table(QUERIES[name](spark, tables).toArrow(), run_sql(statement_of(name), tables))
