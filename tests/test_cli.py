@@ -5,11 +5,11 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from tests.support import latest
+from tests.support import assert_same_table, latest
 from visitcast.cli import build_parser, main
 
 
-def test_prepared_csv_exports_feed_the_prediction_job(spark, data_dir, tmp_path):
+def test_each_command_takes_what_the_one_before_it_wrote(spark, data_dir, tmp_path):
     for name in ("train", "test"):
         pd.read_parquet(f"{data_dir}/export_{name}.parquet").to_csv(tmp_path / f"{name}.csv", index=False)
     prepared, predicted = tmp_path / "prepared", tmp_path / "predicted"
@@ -24,6 +24,11 @@ def test_prepared_csv_exports_feed_the_prediction_job(spark, data_dir, tmp_path)
             assert latest(spark, predicted, f"{scheme}/{report}").count() == 10
         assert not latest(spark, predicted, f"{scheme}/gain_importance").isEmpty()
 
+    fitted = [f"{predicted}/latest/time/models", f"{predicted}/latest/matrices/dictionary"]
+    main(["score", f"{prepared}/latest/test", *fitted, f"{tmp_path}/again"])
+    again = latest(spark, tmp_path / "again", "visitors")
+    assert_same_table(again.toArrow(), latest(spark, predicted, "time/visitors").toArrow())
+
 
 def test_a_query_is_stored_and_shown(spark, data_dir, tmp_path, capsys):
     main(["query", "revenue_rates", data_dir, str(tmp_path)])

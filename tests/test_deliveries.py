@@ -102,6 +102,11 @@ def test_a_long_delivery_is_restored_in_pieces_that_each_have_its_header(spark,
     assert [piece.read_text() for piece in pieces] == ["head\n1\n2\n", "head\n3\n"]
 
 
+def test_an_empty_archive_is_restored_as_a_folder_without_lines(spark, tmp_path):
+    restore_files(lines(spark), str(tmp_path / "files"))
+    assert read_lines(spark, str(tmp_path / "files"), ["delivery"]).isEmpty()
+
+
 def test_merging_keeps_the_latest_record_and_rewrites_only_its_month(spark, tmp_path):
     store = str(tmp_path)
     first = lines(spark, a=[HEADER, record(hits="1"), record(start=FEBRUARY_2017, hits="2"), ""])

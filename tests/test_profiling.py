@@ -34,6 +34,10 @@ def test_nan_is_missing_but_empty_text_is_not(spark):
     assert rows_of(profiling.missing_values({"train": frame})) == [("train", "number", 2, 66.7, 1)]
 
 
+def test_columns_are_counted_by_type(spark):
+    assert rows_of(profiling.type_counts(table(spark, "a int, b string, c int", []))) == [("int", 2), ("string", 1)]
+
+
 def test_reports_on_an_empty_table_still_list_every_column(spark):
     empty = table(spark, "a string", [])
     assert rows_of(profiling.cardinalities(empty, ["a"])) == [("a", "string", 0, False, True)]
@@ -76,6 +80,10 @@ def test_a_breakdown_limits_only_the_dimensions_that_ask_for_it(spark):
     ]
 
 
+def test_a_breakdown_without_dimensions_is_empty(spark):
+    assert revenue.breakdown(spending(spark, ("a", 1.0)), {}).isEmpty()
+
+
 def test_daily_counts_leave_out_impossible_days(spark):
     frame = table(spark, f"date int, {REVENUE} double", [(20170101, 0.0), (20170101, None), (20170230, 1.0)])
     assert rows_of(revenue.daily_counts(frame)) == [(dt.date(2017, 1, 1), 2, 1)]

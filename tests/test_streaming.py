@@ -12,11 +12,11 @@ from visitcast.streaming.backfill import backfill
 
 
 def forget_last_commit(location):
-    """Leave the checkpoints as a crash would, just after a batch was stored."""
-    for commits in location.glob("checkpoints/*/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for path in [*commits.glob(f"{last}*"), *commits.glob(f".{last}*")]:
-            path.unlink()
+    """Leave the checkpoint as a crash would, just after a batch was stored."""
+    commits = location / "checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for path in [*commits.glob(f"{last}*"), *commits.glob(f".{last}*")]:
+        path.unlink()
 
 
 def test_replayed_and_late_rows_count_once_towards_a_visitor(spark, tmp_path):
@@ -41,7 +41,7 @@ def test_broken_rows_are_quarantined_once_and_the_stream_goes_on(spark, tmp_path
     stored(export(spark, {VISITOR: "a"}), tmp_path / "inbox" / "second")
     stream.catch_up()
     assert rows_of(stream.read_table(), VISITOR, "visit_month") == [("a", "2017-01")] * 2
-    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")), VISITOR, "invalid_cell") == [("b", "device")]
+    assert rows_of(jobs.read_quarantine(spark, str(tmp_path)), VISITOR, "invalid_cell") == [("b", "device")]
 
 
 def test_a_backfilled_stream_goes_on_with_live_files(spark, tmp_path):

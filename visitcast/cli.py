@@ -16,6 +16,7 @@ from visitcast.plans.ensembles import FOLD_BOOSTING
 from visitcast.plans.exploration import explore
 from visitcast.plans.geography import REPAIR_METHODS, store_sessions
 from visitcast.plans.preparation import prepare_exports
+from visitcast.plans.rescoring import score_new_sessions
 from visitcast.plans.visitor_totals import merge_period
 from visitcast.queries.catalog import all_queries
 from visitcast.scratch import clear_scratch
@@ -38,6 +39,7 @@ _EXPORTS = {"train": "raw train export, as Parquet or *.csv", "test": "raw test
 _TABLES = {"train": "cleaned train sessions", "test": "cleaned test sessions"}
 _SESSIONS = {"sessions": "cleaned sessions"}
 _DELIVERIES = {"deliveries": "folder of delivered CSV files"}
+_MODELS = {"models": "node table of fitted models"}
 _INBOX = {"inbox": "folder in which Parquet files arrive"}
 
 
@@ -87,10 +89,11 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (folds, backtest, command("predict", _predict, _TABLES), command("run", _run, _EXPORTS)):
         _add_boosting(options, FOLD_BOOSTING)
     _add_boosting(command("forecast", _forecast, _TABLES), visitor_models.FORECAST_BOOSTING)
+    command("score", _score, _SESSIONS | _MODELS | {"dictionary": "the dictionary that the models were fitted with"})
 
     stream = command("stream", _stream, _INBOX)
     stream.add_argument("--keep", choices=STREAMS, default="sessions", help="the table to keep current")
-    for options in (stream, command("stream-scores", _stream_scores, _INBOX | {"models": "node table"})):
+    for options in (stream, command("stream-scores", _stream_scores, _INBOX | _MODELS)):
         options.add_argument("--every", metavar="INTERVAL", help="keep running at this interval, such as '1 minute'")
 
     command("query", _query, {"name": f"one of: {', '.join(all_queries())}", "data_dir": "folder of session tables"})
@@ -164,15 +167,20 @@ def _forecast(spark: SparkSession, args: Arguments) -> DataFrame:
     return visitor_models.forecast_spending(history, recent, args.output, settings=_boosting(args))
 
 
+def _score(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Predict the visitors of new sessions with models that were fitted earlier."""
+    return score_new_sessions(spark, args.sessions, args.models, args.dictionary, args.output)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table current while export files arrive."""
-    return _follow(spark, STREAMS[args.keep](spark, jobs.Inbox(args.inbox), args.output), args.every)
+    return _follow(STREAMS[args.keep](spark, jobs.Inbox(args.inbox), args.output), args.every)
 
 
 def _stream_scores(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep visitor predictions current while cleaned sessions arrive."""
     nodes = load_table(spark, args.models)
-    return _follow(spark, jobs.visitor_score_stream(spark, jobs.Inbox(args.inbox), args.output, nodes), args.every)
+    return _follow(jobs.visitor_score_stream(spark, jobs.Inbox(args.inbox), args.output, nodes), args.every)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -184,12 +192,8 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
         return save_table(query(spark, args.data_dir), f"{folder}/{args.name}")
 
 
-def _follow(spark: SparkSession, stream: jobs.TableStream, interval: str | None) -> DataFrame:
-    if interval:
-        stream.start(interval)
-        spark.streams.awaitAnyTermination()
-    else:
-        stream.catch_up()
+def _follow(stream: jobs.TableStream, interval: str | None) -> DataFrame:
+    stream.start(interval).awaitTermination()
     return stream.read_table()
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from visitcast.columns import LABEL
+from visitcast.functions.constants import mapped
 from visitcast.functions.sql import integer_array, quoted
 from visitcast.models.packed_trees import PackedTrees, pack_trees
 from visitcast.operators.lookup import broadcast_limit
@@ -85,9 +86,7 @@ class TreeEnsemble:
                 rows = checkpoint(_add_to_sums(rows, group, self.models))
 
         errors = partial.groupBy(MODEL, TREE).agg(F.expr("sqrt(try_divide(sum(squared_error), sum(rows))) AS rmse"))
-        bests = integer_array(self.best_iterations[model] for model in self.models)
-        best = f"map_from_arrays({integer_array(self.models)}, {bests})[{MODEL}]"
-        return errors.withColumn("within_best", F.expr(f"{TREE} <= {best}"))
+        return errors.withColumn("within_best", F.col(TREE) <= mapped(F.col(MODEL), self.best_iterations, "bigint"))
 
     def _with_zero_sums(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PREDICTIONS, F.array_repeat(F.lit(0.0), len(self.models)))

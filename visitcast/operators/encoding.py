@@ -15,7 +15,7 @@ from visitcast.operators.ordering import number_rows
 from visitcast.operators.profiling import value_counts
 from visitcast.operators.schema import constant_rows, replace_columns
 from visitcast.operators.translation import Translation
-from visitcast.sources.tables import save_tables
+from visitcast.sources.tables import load_table, save_tables
 
 # The code of a value that a dictionary lacks, and the label under which sorted dictionaries file null.
 UNKNOWN_CODE = -1
@@ -67,8 +67,8 @@ class Dictionary:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Dictionary":
         """Read what :meth:`save` stored."""
-        (layout,) = spark.read.schema("columns array<string>, null_label string").parquet(f"{path}/columns").collect()
-        return cls(spark.read.parquet(f"{path}/entries"), tuple(layout.columns), layout.null_label)
+        (layout,) = load_table(spark, f"{path}/columns").collect()
+        return cls(load_table(spark, f"{path}/entries"), tuple(layout.columns), layout.null_label)
 
     @cached_property
     def _to_codes(self) -> Translation:

@@ -1,6 +1,5 @@
 """What the columns of a table hold: gaps, constants, cardinalities and types. Each report is one scan."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -149,10 +148,17 @@ def sessions_per_dataset(*datasets: str) -> list[Column]:
     return [F.count_if(F.col(DATASET) == name).alias(f"{name}_sessions") for name in datasets]
 
 
-def type_counts(raw: DataFrame) -> DataFrame:
+def type_counts(frame: DataFrame) -> DataFrame:
+    """How many columns of each type a table has."""
+    return _column_types(frame).groupBy("data_type").agg(F.count("*").alias("column_count"))
+
+
+def flat_type_counts(raw: DataFrame) -> DataFrame:
     """How many columns of each type a raw export has once it is flattened."""
-    plain = Counter(data_type for _, data_type in raw.drop(*JSON_CELLS, HITS_PAYLOAD).dtypes)
-    columns = leaf_types(raw).selectExpr("data_type", "1L AS columns")
-    for data_type, count in plain.items():
-        columns = columns.union(constant_rows(raw.sparkSession, text_literal(data_type), f"{count}L"))
-    return columns.groupBy("data_type").agg(F.sum("columns").alias("column_count"))
+    types = _column_types(raw.drop(*JSON_CELLS, HITS_PAYLOAD)).union(leaf_types(raw).select("data_type"))
+    return types.groupBy("data_type").agg(F.count("*").alias("column_count"))
+
+
+def _column_types(frame: DataFrame) -> DataFrame:
+    types = text_array(data_type for _, data_type in frame.dtypes)
+    return constant_rows(frame.sparkSession, f"explode({types}) AS data_type")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visitcast.columns import DATE, REVENUE, VISITOR
 from visitcast.concurrency import run_together
+from visitcast.functions.constants import mapped
 from visitcast.functions.dates import compact_date
 from visitcast.functions.numbers import to_log, total
 from visitcast.operators.ordering import Numbered, number_rows, top_per_group
@@ -116,7 +117,7 @@ def breakdown(sessions: DataFrame, dimensions: Mapping[str, int | None] = BREAKD
     )
     groups = groups.dropna(subset="label").withColumnsRenamed({"column_name": "dimension", "label": "category"})
     order = [F.desc("sessions"), "category"]
-    limit = F.create_map(*(F.lit(item) for entry in dimensions.items() for item in entry))[F.col("dimension")]
+    limit = mapped(F.col("dimension"), dimensions, "int")
     # Long tails are trimmed before the sort. In a dimension without a limit, each value competes only with itself.
     rivals = ["dimension", F.when(limit.isNull(), F.col("category"))]
     leaders = top_per_group(groups, rivals, order, max(filter(None, dimensions.values()), default=1))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.columns import BOUNCES, HITS, LABEL, PAGEVIEWS, REVENUE, START, VISIT_NUMBER, VISITOR
+from visitcast.functions.constants import mapped
 from visitcast.functions.dates import SECONDS_PER_DAY
 from visitcast.functions.numbers import revenue_label
 from visitcast.models.boosting import Boosting, fit_models
@@ -47,8 +48,8 @@ def forecast_spending(
     period's target range. All of ``recent`` then counts as one observation range.
     """
     observed = F.col("phase") == "observation"
-    ends = F.create_map(*(F.lit(value) for name, span in periods.items() for value in (name, span.observation.end)))
-    profile = _observed_profile(observed, ends[F.col("period")])
+    ends = {name: period.observation.end for name, period in periods.items()}
+    profile = _observed_profile(observed, mapped(F.col("period"), ends, "bigint"))
     label = revenue_label(F.sum(F.when(~observed, F.col(REVENUE)))).alias(LABEL)
     visitors = tag_slices(history, periods).groupBy("period", VISITOR).agg(*_named(profile), label)
     ((recent_end,),) = recent.agg(F.max(START)).collect()

@@ -15,25 +15,38 @@ TRIAL_RECORDS = 5_000
 
 
 def csv_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header fields of every file, and whether all files have a column of that name."""
+    """The header fields of every file, and whether all files have a column of that name.
+
+    Only first lines are parsed, so this shows a change of layout cheaply and before anything is loaded.
+    """
     return header_inventory(read_table(spark, data_dir, "csv_lines"))
 
 
 def csv_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 5,000 records that load, as a repeatable trial input."""
+    """The first 5,000 records that load, as a repeatable trial input.
+
+    Records are ordered by file name and line number, and failing lines do not count.
+    """
     lines = read_table(spark, data_dir, "csv_lines", spread=True)
     records = first_records(lines, declared_leaves([HITS]), TRIAL_RECORDS)
     return records.select("record_no", *LINE_ORDER, *SESSION_KEY, HITS)
 
 
 def csv_delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every line that would not load, and list its place and reason."""
+    """Quarantine every line that would not load, and list its place and reason.
+
+    The reason is the first that applies of ``blank``, ``fields``, ``key`` and ``json``. Every line after a header
+    either loads or is listed here.
+    """
     lines = read_table(spark, data_dir, "csv_lines", spread=True)
     return validate_lines(lines, scratch_path(spark, "validation")).select(*LINE_ORDER, "reason", "column_name")
 
 
 def csv_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the deliveries as a folder of CSV files, and load that folder into one flat table."""
+    """Restore the deliveries as a folder of CSV files, and load that folder into one flat table.
+
+    Each file is read by its own header, visitor ids keep their leading zeros, and failing lines are quarantined.
+    """
     work = scratch_path(spark, "deliveries")
     restore_files(read_table(spark, data_dir, "csv_lines"), f"{work}/files")
     sessions = ingest_lines(read_lines(spark, f"{work}/files", ["delivery"]), f"{work}/loaded")
@@ -42,7 +55,11 @@ def csv_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a session store from the earlier deliveries, merge the newest into it, and read the store."""
+    """Build a session store from the earlier deliveries, merge the newest into it, and read the store.
+
+    Sessions are delivered again with corrected totals, so the last record of each session wins. Only the months that a
+    delivery touches are rewritten.
+    """
     lines = read_table(spark, data_dir, "csv_lines", spread=True)
     ((newest,),) = read_table(spark, data_dir, "csv_lines").agg(F.max("file_name")).collect()
     store = scratch_path(spark, "session-store")

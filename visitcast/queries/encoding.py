@@ -33,7 +33,10 @@ ONE_HOT_COLUMNS = (CITY, REGION, COUNTRY, DEVICE_CATEGORY, IS_TRUE_DIRECT)
 
 
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save one sorted dictionary per category column over train and test together, and return its entries."""
+    """Save one sorted dictionary per category column over train and test together, and return its entries.
+
+    Codes run from 0 in code-point order. Booleans are filed as ``True`` and ``False``, and null as ``nan``.
+    """
     tables = read_pair(spark, data_dir, "reduced")
     dictionary = fit_sorted(append_tables(tables), CODED_CATEGORIES, *sessions_per_dataset(*tables))
     entries = dictionary.save(scratch_path(spark, "dictionary")).entries
@@ -41,20 +44,29 @@ def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_encode_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test sessions with sorted category codes that mean the same in both."""
+    """Train and test sessions with sorted category codes that mean the same in both.
+
+    The codes are those of :func:`label_dictionary`, and never null.
+    """
     sessions = append_tables(read_pair(spark, data_dir, "reduced")).select(DATASET, ROW_ID, *CODED_CATEGORIES)
     return fit_sorted(sessions, CODED_CATEGORIES).encode(sessions)
 
 
 def first_seen_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save dictionaries that number each text column's values by first appearance in train, and return the entries."""
+    """Save dictionaries that number each text column's values by first appearance in train, and return the entries.
+
+    Unlike sorted codes, these never change when rows are appended. Null has no entry.
+    """
     dictionary = fit_first_seen(read_table(spark, data_dir, "reduced_train"), CODED_TEXTS)
     entries = dictionary.save(scratch_path(spark, "dictionary")).entries
     return entries.selectExpr("column_name", "label AS category", "code", "first_row_id")
 
 
 def first_seen_encode_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test sessions coded with train's saved first-appearance dictionaries; unseen and missing values are -1."""
+    """Test sessions coded with train's saved first-appearance dictionaries; unseen and missing values are -1.
+
+    Test never extends a dictionary, just as new data would not. The coded train table is stored too.
+    """
     train, test = (table.select(ROW_ID, *CODED_TEXTS) for table in read_pair(spark, data_dir, "reduced").values())
     output = scratch_path(spark, "first-seen")
     fit_first_seen(train, CODED_TEXTS).save(f"{output}/dictionary")
@@ -66,7 +78,10 @@ def first_seen_encode_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encode_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicators that each session sets for its place, device category and direct-visit flag."""
+    """The indicators that each session sets for its place, device category and direct-visit flag.
+
+    There are far too many cities for a column each, so only the ones are listed: a row per session and non-null value.
+    """
     sessions = read_table(spark, data_dir, "reduced_train")
     return fit_one_hot(sessions, ONE_HOT_COLUMNS).sparse(sessions, [ROW_ID])
 
@@ -85,7 +100,10 @@ def binary_encode_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Codes for the geography columns, with a last level for unknown places, checked to decode back."""
+    """Codes for the geography columns, with a last level for unknown places, checked to decode back.
+
+    A model that predicts a place predicts its code, which must lead back to exactly one name.
+    """
     sessions = read_table(spark, data_dir, "reduced_train")
     places = columns_matching(sessions, "geoNetwork", excluding=[NETWORK_DOMAIN])
     dictionary = fit_with_unknown_level(sessions, places, UNKNOWN_PLACE)

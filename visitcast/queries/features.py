@@ -39,7 +39,11 @@ def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every train session with all 36 calendar, device, network, place and visitor features."""
+    """Every train session with all 36 calendar, device, network, place and visitor features.
+
+    Hits, pageviews and the visit number become ln(1 + x), and all statistics are taken over those logarithms. A null
+    key or a zero divisor gives null.
+    """
     return features.with_all_features(read_table(spark, data_dir, "reduced_train")).select(
         *(ROW_ID, VISITOR, DATE, VISIT_NUMBER, HITS, PAGEVIEWS),
         *_CALENDAR_FEATURES,
@@ -52,46 +56,70 @@ def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's calendar values, with the visitors and hits that share them."""
+    """Each session's calendar values, with the visitors and hits that share them.
+
+    Values are pooled: all Januaries are one month, and all firsts of a month are one day.
+    """
     return features.with_calendar_statistics(_train_rows(spark, data_dir)).select(ROW_ID, *_CALENDAR_FEATURES)
 
 
 def network_domain_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hit and pageview statistics of each session's network domain."""
+    """The hit and pageview statistics of each session's network domain.
+
+    A few domains hold most sessions, while the number of the others grows with the data.
+    """
     sessions = features.with_group_statistics(_train_rows(spark, data_dir), [BY_NETWORK_DOMAIN])
     return sessions.select(ROW_ID, NETWORK_DOMAIN, *BY_NETWORK_DOMAIN.features)
 
 
 def region_country_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics of each session's region and country."""
+    """The statistics of each session's region and country.
+
+    Regions of the same name are one group, even in different countries.
+    """
     sessions = features.with_group_statistics(_train_rows(spark, data_dir), [BY_REGION, BY_COUNTRY])
     return sessions.select(ROW_ID, *BY_REGION.features, *BY_COUNTRY.features)
 
 
 def visitor_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total activity of each session's visitor, against the whole table and against the session's region."""
+    """The total activity of each session's visitor, against the whole table and against the session's region.
+
+    The table's mean runs over sessions, so a frequent visitor weighs more in it than a rare one.
+    """
     sessions = features.with_visitor_statistics(_train_rows(spark, data_dir))
     return sessions.select(ROW_ID, VISITOR, *features.VISITOR_FEATURES)
 
 
 def daily_visit_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's number within its visitor's day, and its share of that day's visits."""
+    """Each session's number within its visitor's day, and its share of that day's visits.
+
+    Days are in UTC. Sessions are ordered by start time, so a late row takes its place among the others.
+    """
     sessions = read_table(spark, data_dir, "reduced_train").select(ROW_ID, VISITOR, START)
     return features.with_daily_sequence(sessions).drop(START)
 
 
 def visitor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per visitor with 16 activity statistics and the log revenue target."""
+    """One row per visitor with 16 activity statistics and the log revenue target.
+
+    The statistics cover the plain counters, and medians are exact even for the heaviest visitor.
+    """
     return roll_up_visitors(read_table(spark, data_dir, "reduced_train")).drop("sessions")
 
 
 def visitor_period_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each backtest period, every observed visitor's activity beside what they spent in the target range."""
+    """For each backtest period, every observed visitor's activity beside what they spent in the target range.
+
+    These are examples for forecasting. A visitor who did not return has a target of 0.
+    """
     return period_targets(read_table(spark, data_dir, "reduced_train"))
 
 
 def visitor_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the visitor totals of train, merge the later test period into them, and read the store."""
+    """Store the visitor totals of train, merge the later test period into them, and read the store.
+
+    The result equals one computation over both tables, but the merge never reads train's sessions again.
+    """
     earlier, later = read_pair(spark, data_dir, "reduced").values()
     store = scratch_path(spark, "visitor-totals")
     merge_period(earlier, "train", store)
@@ -99,7 +127,10 @@ def visitor_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline model's 29 numeric features, with label and time split, from the older exports."""
+    """The baseline model's 29 numeric features, with label and time split, from the older exports.
+
+    Categories are coded over train and test together. Nothing is cleaned, and missing numbers stay null.
+    """
     paths = dict(zip(("train", "test"), pair_paths(data_dir, "legacy")))
     matrix = store_baseline_matrix(spark, paths, scratch_path(spark, "baseline"))
     numbers = [F.col(name).cast("double") for name in NUMERIC_FEATURES]
@@ -107,13 +138,21 @@ def baseline_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job's stored train and test matrices."""
+    """The main job's stored train and test matrices.
+
+    Features are derived within each table and categories are coded over both. Every column but ``dataset``, ``row_id``,
+    the visitor id and ``label`` is a feature.
+    """
     matrices = store_ensemble_matrices(**read_pair(spark, data_dir, "reduced"), folder=scratch_path(spark, "matrices"))
     return append_tables(matrices._asdict()).drop(ACTUAL_REVENUE, START)
 
 
 def backtest_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backtest's stored matrices: ``train`` is the observation range and ``test`` the target range."""
+    """The backtest's stored matrices: ``train`` is the observation range and ``test`` the target range.
+
+    Features are derived within each range and text is coded by first appearance in the earlier one, so nothing later
+    leaks into ``train``.
+    """
     sessions = read_table(spark, data_dir, "reduced_train")
     matrices = store_backtest_matrices(sessions, PERIODS["validation"], scratch_path(spark, "matrices"))
     return append_tables(matrices._asdict()).drop(ACTUAL_REVENUE, START)

@@ -13,26 +13,38 @@ _SESSION = (ROW_ID, *_PLACE, f"{COUNTRY} AS country")
 
 
 def geo_repair_majority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sessions with the usual country of their place, and show each session before and after."""
+    """Store the sessions with the usual country of their place, and show each session before and after.
+
+    A place is a pair of city and region. Sessions with neither keep their country.
+    """
     repair = repair_countries(read_table(spark, data_dir, "reduced_train"), scratch_path(spark, "repaired"))
     return repair.judged.selectExpr(*_SESSION, "repaired_country", "changed")
 
 
 def geo_repair_learned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sessions as they are and with the country that a forest predicts, and show each prediction."""
+    """Store the sessions as they are and with the country that a forest predicts, and show each prediction.
+
+    The forest learns from city and region alone. Sessions with neither keep their country and have no ``confidence``.
+    """
     sessions = read_table(spark, data_dir, "reduced_train")
     repair = store_sessions(sessions, scratch_path(spark, "repaired"), dataset="train", repair="forest")
     return repair.judged.selectExpr(*_SESSION, "repaired_country", "confidence")
 
 
 def geo_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions whose country is not the usual one of their place."""
+    """The sessions whose country is not the usual one of their place.
+
+    These are the sessions that a majority repair would change, listed for review.
+    """
     return conflicts(read_table(spark, data_dir, "reduced_train")).selectExpr(
         *_SESSION, "repaired_country AS expected_country", "place_sessions", "confidence AS majority_share"
     )
 
 
 def geo_uncertain_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries of each known place where none reaches 95% of the sessions."""
+    """The countries of each known place where none reaches 95% of the sessions.
+
+    Places of the same name exist in several countries, so a repair there is doubtful.
+    """
     places = uncertain_places(read_table(spark, data_dir, "reduced_train"))
     return places.selectExpr(*_PLACE, "country", "sessions", "place_sessions", "confidence")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.columns import VISITOR
-from visitcast.operators.profiling import cardinalities, constant_values, missing_values, type_counts, unseen_categories
+from visitcast.operators import profiling
 from visitcast.operators.schema import append_tables, columns_of_type
 from visitcast.plans.exploration import explore
 from visitcast.plans.matrices import coded_columns
@@ -14,33 +14,51 @@ from visitcast.sources.tables import read_table
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the whole exploration report on the older exports, and return its summary."""
+    """Write the whole exploration report on the older exports, and return its summary.
+
+    The summary has a row each for train and test: size, rejected rows, columns, visitors, revenue and date range.
+    """
     return explore(spark, *pair_paths(data_dir, "legacy"), scratch_path(spark, "exploration"))
 
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat columns of the older train export that hold one value throughout."""
-    return constant_values(flatten_all(read_table(spark, data_dir, "legacy_train", spread=True)).accepted)
+    """The flat columns of the older train export that hold one value throughout.
+
+    They carry no information. Null counts as a value, so a column with one value beside nulls is not constant.
+    """
+    return profiling.constant_values(flatten_all(read_table(spark, data_dir, "legacy_train", spread=True)).accepted)
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incomplete columns of the stored sessions, ranked by how many values they lack."""
-    return missing_values(read_pair(spark, data_dir, "reduced"))
+    """The incomplete columns of the stored sessions, ranked by how many values they lack.
+
+    Missing means null or NaN; empty text is a value. Percentages are rounded to one decimal, halves to even.
+    """
+    return profiling.missing_values(read_pair(spark, data_dir, "reduced"))
 
 
 def column_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of flat columns per type in each export, which shows type drift between train and test."""
+    """The number of flat columns per type in each export, which shows type drift between train and test.
+
+    A JSON leaf is boolean or double if all its values are, and text otherwise.
+    """
     exports = read_pair(spark, data_dir, "export", spread=True)
-    return append_tables({name: type_counts(raw) for name, raw in exports.items()})
+    return append_tables({name: profiling.flat_type_counts(raw) for name, raw in exports.items()})
 
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of values in every category column, and which of them are binary."""
+    """The exact number of values in every category column, and which of them are binary.
+
+    This guides the choice of encoding. Null counts as one value.
+    """
     sessions = read_table(spark, data_dir, "reduced_train")
-    return cardinalities(sessions, columns_of_type(sessions, ["string", "boolean"], excluding=[VISITOR]))
+    return profiling.cardinalities(sessions, columns_of_type(sessions, ["string", "boolean"], excluding=[VISITOR]))
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per text column, how much of test falls outside a dictionary fitted on train."""
+    """Per text column, how much of test falls outside a dictionary fitted on train.
+
+    Unseen and missing values share one code, so a large ``uncoded_share`` marks a feature that will not carry over.
+    """
     train, test = read_pair(spark, data_dir, "reduced").values()
-    return unseen_categories(train, test, coded_columns(train, ["string"]))
+    return profiling.unseen_categories(train, test, coded_columns(train, ["string"]))

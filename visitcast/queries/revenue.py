@@ -12,44 +12,68 @@ from visitcast.sources.tables import read_table
 
 
 def visitor_log_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visitor's total revenue and its logarithm, which is the quantity that the models predict."""
+    """Each visitor's total revenue and its logarithm, which is the quantity that the models predict.
+
+    It is the logarithm of the sum, not a sum of logarithms. Visitors who never paid stay, with 0.
+    """
     return revenue.visitor_revenue(with_revenue(read_table(spark, data_dir, "export_train"))).drop("revenue_sessions")
 
 
 def revenue_rank_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All visitors of the older export in order of log revenue."""
+    """All visitors of the older export in order of log revenue.
+
+    Plotted against ``rank_no``, it shows how few of them pay.
+    """
     return revenue.rank_curve(with_revenue(read_table(spark, data_dir, "legacy_train")))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of all revenue that the best-paying visitors bring, percent by percent."""
+    """The share of all revenue that the best-paying visitors bring, percent by percent.
+
+    This tests the 80/20 rule. Percentages are of paying visitors; ``visitor_share`` sets them against all visitors.
+    """
     return revenue.concentration(with_revenue(read_table(spark, data_dir, "export_train")))
 
 
 def revenue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many sessions of each export record revenue, and how many of its visitors pay."""
+    """How many sessions of each export record revenue, and how many of its visitors pay.
+
+    A recorded revenue of 0 counts as a session with revenue, but a visitor pays only with a total above 0.
+    """
     exports = read_pair(spark, data_dir, "export")
     return append_tables({name: revenue.paying_shares(with_revenue(raw)) for name, raw in exports.items()})
 
 
 def visitor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions and visitors of the train and test exports, and the visitors found in both."""
+    """Sessions and visitors of the train and test exports, and the visitors found in both.
+
+    A small overlap means that a model cannot rely on knowing a visitor.
+    """
     return revenue.overlap(**read_pair(spark, data_dir, "export"))
 
 
 def returning_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stored test session, whether train knows its visitor."""
+    """For each stored test session, whether train knows its visitor.
+
+    Filter on ``seen_in_train`` to judge a model on returning and on new visitors apart.
+    """
     train, test = read_pair(spark, data_dir, "reduced").values()
     return mark_members(test.select(ROW_ID, VISITOR), train, [VISITOR], "seen_in_train")
 
 
 def dimension_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions and revenue by the largest values of ten device, geography, traffic and engagement dimensions."""
+    """Sessions and revenue by the largest values of ten device, geography, traffic and engagement dimensions.
+
+    Nothing is cleaned, so placeholders are values of their own, and ``mean_revenue`` covers only sessions with revenue.
+    """
     raw = read_table(spark, data_dir, "legacy_train", spread=True)
     return revenue.breakdown(with_leaves(with_revenue(raw), declared_leaves(revenue.BREAKDOWN_DIMENSIONS)))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions per shop day in the older exports and, for train, sessions with revenue."""
+    """Sessions per shop day in the older exports and, for train, sessions with revenue.
+
+    The shop's day is the ``date`` column, which may differ from the UTC day of the start time.
+    """
     train, test = read_pair(spark, data_dir, "legacy").values()
     return append_tables({"train": revenue.daily_counts(with_revenue(train)), "test": revenue.daily_counts(test)})

@@ -15,29 +15,44 @@ from visitcast.sources.tables import read_table
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved model's prediction for every test session."""
+    """Every saved model's prediction for every test session.
+
+    Predictions are on the log scale, are not floored, and use the trees up to each model's best iteration.
+    """
     ensemble = TreeEnsemble(read_table(spark, data_dir, "tree_nodes"))
     return ensemble.per_model(ensemble.with_predictions(read_table(spark, data_dir, "reduced_test")), ROW_ID)
 
 
 def saved_model_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved model's test error, tree by tree, also beyond its best iteration."""
+    """Every saved model's test error, tree by tree, also beyond its best iteration.
+
+    This shows whether the round at which a model stopped suits later data too.
+    """
     sessions = read_table(spark, data_dir, "reduced_test").withColumn(LABEL, to_log(F.col(REVENUE)))
     return TreeEnsemble(read_table(spark, data_dir, "tree_nodes")).error_curve(sessions)
 
 
 def gain_importance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total gain per feature and saved model, with the features ranked by their mean gain."""
+    """The total gain per feature and saved model, with the features ranked by their mean gain.
+
+    Gain is the drop in squared error that a feature's splits bring. It is 0 in a model that never uses the feature.
+    """
     return gain_summary(read_table(spark, data_dir, "tree_nodes"))
 
 
 def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved model's 50 most used features."""
+    """Each saved model's 50 most used features.
+
+    A feature counts once for every split on it, in the trees up to the model's best iteration.
+    """
     return top_by_splits(read_table(spark, data_dir, "tree_nodes"))
 
 
 def ensemble_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scored session's mean prediction, on the log scale and in revenue units."""
+    """Every scored session's mean prediction, on the log scale and in revenue units.
+
+    Negative predictions are raised to 0 first. Retried scores count once, and lost ones are skipped.
+    """
     return scoring.with_ensemble_score(*_sessions_and_scores(spark, data_dir)).select(
         ROW_ID,
         VISITOR,
@@ -48,25 +63,37 @@ def ensemble_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_rmse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged model's RMSE over sessions, with the mean and deviation over the models."""
+    """Each logged model's RMSE over sessions, with the mean and deviation over the models.
+
+    A large deviation means that the result depends much on the fold that a model was fitted without.
+    """
     sessions, scores = _sessions_and_scores(spark, data_dir)
     labels = sessions.select(ROW_ID, to_log(F.coalesce("revenue", F.lit(0.0))).alias(LABEL))
     return scoring.model_errors(scores.join(labels, ROW_ID))
 
 
 def visitor_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline metric: the RMSE between visitors' actual and predicted log revenue."""
+    """The headline metric: the RMSE between visitors' actual and predicted log revenue.
+
+    Every visitor weighs the same. ``zero_rmse``, the error of predicting that nobody pays, is the figure to beat.
+    """
     return scoring.visitor_error(scoring.with_ensemble_score(*_sessions_and_scores(spark, data_dir)), "revenue")
 
 
 def visitor_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the prediction file that adds sessions up in revenue units, and read it back."""
+    """Write the prediction file that adds sessions up in revenue units, and read it back.
+
+    A visitor's figure is ln(1 + the sum of e^p - 1) over their sessions' predictions p.
+    """
     path = f"{scratch_path(spark, 'submissions')}/ensemble.csv"
     return write_predictions(_visitors(spark, data_dir), "log_total_revenue", path)
 
 
 def visitor_submission_score_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the prediction file that adds log-scale scores, named after the models' errors, and read it back."""
+    """Write the prediction file that adds log-scale scores, named after the models' errors, and read it back.
+
+    A visitor's figure is ln(1 + the sum of p) over their sessions' predictions p.
+    """
     errors = scoring.ErrorSummary.of(model_rmse_scores(spark, data_dir).collect())
     path = scored_file_path(spark, scratch_path(spark, "submissions"), "ensemble", *errors)
     return write_predictions(_visitors(spark, data_dir), "log_score_sum", path)

@@ -10,26 +10,41 @@ from visitcast.sources.tables import read_table
 
 
 def approx_calendar_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated visitors per month, day of the month, weekday and week."""
+    """Estimated visitors per month, day of the month, weekday and week.
+
+    Session counts are exact, and visitor counts have a standard error under 1%.
+    """
     return sketches.calendar_visitors(read_table(spark, data_dir, "reduced_train"))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of distinct values of every JSON leaf in the train export."""
+    """The estimated number of distinct values of every JSON leaf in the train export.
+
+    This tells how large each dictionary would be before any is built.
+    """
     return sketches.leaf_cardinalities(read_table(spark, data_dir, "export_train", spread=True))
 
 
 def approx_visitor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated visitors of the train export, of the test export, of either and of both."""
+    """Estimated visitors of the train export, of the test export, of either and of both.
+
+    Each table is read once into a small sketch, and the sketches are then united and intersected.
+    """
     return sketches.overlap(**read_pair(spark, data_dir, "export"))
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of what paying visitors spent."""
+    """Approximate percentiles of what paying visitors spent.
+
+    Each is the total of a real visitor, whose rank is within 0.05% of the exact one.
+    """
     return sketches.revenue_percentiles(with_revenue(read_table(spark, data_dir, "export_train")))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten heaviest visitors, network domains and traffic sources, with estimated session counts."""
+    """The ten heaviest visitors, network domains and traffic sources, with estimated session counts.
+
+    These are the keys that would skew a join. Counts are within 0.1% of the table's rows.
+    """
     leaders = sketches.frequent_values(read_table(spark, data_dir, "reduced_train"), [VISITOR, NETWORK_DOMAIN, SOURCE])
     return leaders.select("column_name", "rank_no", "category", "sessions", "filled_rows")

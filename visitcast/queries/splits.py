@@ -14,12 +14,18 @@ from visitcast.sources.tables import read_table
 
 
 def time_slice_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions of each observation and target slice of the three backtest periods."""
+    """The sessions of each observation and target slice of the three backtest periods.
+
+    Slices end at midnight of their last day and may overlap, so a session can appear twice or not at all.
+    """
     return tag_slices(read_table(spark, data_dir, "reduced_train")).select(ROW_ID, "period", "phase", VISITOR, START)
 
 
 def time_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the older train export as a development and a validation table, and describe both."""
+    """Store the older train export as a development and a validation table, and describe both.
+
+    Validating on the days after 31 May 2017 imitates predicting the future.
+    """
     return split_export(read_table(spark, data_dir, "legacy_train"), scratch_path(spark, "holdout"))
 
 
@@ -29,28 +35,43 @@ def distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visitor_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten folds that keep each visitor whole and hold equally many visitors."""
+    """Ten folds that keep each visitor whole and hold equally many visitors.
+
+    No model is then validated on a visitor that it has seen. The folds depend only on the set of ids.
+    """
     return folds.with_visitor_folds(read_table(spark, data_dir, "reduced_train").select(ROW_ID, VISITOR))
 
 
 def stable_visitor_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten roughly equal visitor folds that stay the same across tables and as data grows."""
+    """Ten roughly equal visitor folds that stay the same across tables and as data grows.
+
+    The fold is a hash of the id, so it needs no shuffle.
+    """
     sessions = append_tables(read_pair(spark, data_dir, "reduced"))
     return sessions.select(DATASET, ROW_ID, VISITOR, folds.stable_visitor_fold().alias(FOLD))
 
 
 def time_block_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session's position in time, and its fold among ten consecutive blocks of equal size."""
+    """Every session's position in time, and its fold among ten consecutive blocks of equal size.
+
+    Ties are broken by ``row_id``, and the first blocks take the remainder.
+    """
     return folds.with_time_folds(read_table(spark, data_dir, "reduced_train").select(ROW_ID, START))
 
 
 def approx_time_block_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten nearly equal time blocks, found without sorting the sessions."""
+    """Ten nearly equal time blocks, found without sorting the sessions.
+
+    Each cut lies within 0.05% of the rows from the exact one, and equal start times share a block.
+    """
     sessions = read_table(spark, data_dir, "reduced_train")
     return sessions.select(ROW_ID, START, folds.approximate_time_fold(sessions).alias(FOLD))
 
 
 def fold_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each time block shares visitors with its training side."""
+    """How far each time block shares visitors with its training side.
+
+    Shared visitors make time-block scores look better than they are. Visitor folds have none.
+    """
     sessions = read_table(spark, data_dir, "reduced_train")
     return folds.leakage(sessions.withColumn(FOLD, folds.time_fold(sessions)))

@@ -13,7 +13,10 @@ from visitcast.streaming.backfill import backfill
 
 
 def stream_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat, cleaned sessions, appended as export files arrive."""
+    """Flat, cleaned sessions, appended as export files arrive.
+
+    Rows with invalid JSON are quarantined, and a restart neither loses nor doubles a row.
+    """
     export = read_table(spark, data_dir, "export_train", spread=True)
     sessions = backfill(export, jobs.session_stream, scratch_path(spark, "stream"))
     leaves = [BROWSER, CITY, COUNTRY, KEYWORD, HITS, PAGEVIEWS, REVENUE, IS_TRUE_DIRECT]
@@ -21,18 +24,27 @@ def stream_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions and sessions with revenue per shop day, however late their rows arrive."""
+    """Sessions and sessions with revenue per shop day, however late their rows arrive.
+
+    Rows can be weeks late, so no day is ever closed.
+    """
     export = read_table(spark, data_dir, "export_train")
     return backfill(export, jobs.daily_activity_stream, scratch_path(spark, "stream"))
 
 
 def stream_visitor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visitor's running revenue total and its logarithm."""
+    """Every visitor's running revenue total and its logarithm.
+
+    Visitors never expire, and each batch stores only those that it changed.
+    """
     export = read_table(spark, data_dir, "export_train")
     return backfill(export, jobs.visitor_revenue_stream, scratch_path(spark, "stream"))
 
 
 def stream_visitor_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visitor's predicted log revenue, from scoring arriving sessions with the saved models."""
+    """Every visitor's predicted log revenue, from scoring arriving sessions with the saved models.
+
+    The result does not depend on how the sessions are split into batches.
+    """
     open_stream = partial(jobs.visitor_score_stream, nodes=read_table(spark, data_dir, "tree_nodes"))
     return backfill(read_table(spark, data_dir, "reduced_test"), open_stream, scratch_path(spark, "stream"))

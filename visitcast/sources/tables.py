@@ -1,5 +1,6 @@
 """Session tables in Parquet and CSV."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from visitcast.sources.runs import resolve_latest
 # Quotes are escaped by doubling, backslashes are ordinary, and outer spaces belong to the value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Below this many stored bytes per core, a scan has too few splits to keep all cores busy.
-_SMALL_BYTES_PER_CORE = 4 << 20
+# Spark makes no split smaller than the first figure, yet the second is already enough work for a task of its own.
+_BYTES_PER_SPLIT = 4 << 20
+_BYTES_PER_TASK = 64 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,10 +41,11 @@ def load_table(spark: SparkSession, path: str, *, spread: bool = False) -> DataF
 
 
 def spread_if_small(table: DataFrame, path: str) -> DataFrame:
-    """Deal the small table stored at ``path`` out to all cores. A large one has splits enough and stays unshuffled."""
+    """Deal the small table stored at ``path`` out to more cores. A large one has splits enough and stays unshuffled."""
     spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if size_in_bytes(spark, path) < cores * _SMALL_BYTES_PER_CORE else table
+    size = size_in_bytes(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    return table.repartition(tasks) if tasks > 2 * math.ceil(size / _BYTES_PER_SPLIT) else table
 
 
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

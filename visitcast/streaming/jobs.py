@@ -1,6 +1,6 @@
 """Streams over a folder of arriving Parquet files, each keeping one stored table current.
 
-A stream's location holds its ``checkpoints`` and its ``table``. A batch that is replayed after a stop is stored only
+A stream's location holds its ``checkpoint`` and its ``table``. A batch that is replayed after a stop is stored only
 once. There are no watermarks: a row counts however late it comes, and visitors never expire.
 """
 
@@ -17,7 +17,7 @@ from visitcast.functions.numbers import to_log, total
 from visitcast.functions.sql import schema_text
 from visitcast.models.trees import TreeEnsemble
 from visitcast.operators.cleaning import clean
-from visitcast.operators.flatten import declared_leaves, flatten, with_revenue
+from visitcast.operators.flatten import REJECTED, declared_leaves, flatten, with_revenue
 from visitcast.operators.revenue import daily_counts
 from visitcast.operators.scoring import log_total_revenue
 from visitcast.sources.prediction_files import HEADERS
@@ -42,34 +42,42 @@ class Inbox:
 
 @dataclass(frozen=True)
 class TableStream:
-    """The streaming queries that keep a stored table current, and the way to read that table."""
+    """A stream that keeps a stored table current, and the way to read that table."""
 
-    writers: Sequence[DataStreamWriter]
+    writer: DataStreamWriter
+    location: str
     read_table: Callable[[], DataFrame]
 
-    def start(self, interval: str | None = None) -> list[StreamingQuery]:
+    def start(self, interval: str | None = None) -> StreamingQuery:
         """Go on from the last checkpoint: at every ``interval``, such as ``1 minute``, or until the inbox is empty."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [writer.trigger(**trigger).start() for writer in self.writers]
+        return self.writer.option("checkpointLocation", f"{self.location}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Take in all files that have arrived, and stop."""
-        for query in self.start():
-            query.awaitTermination()
+        self.start().awaitTermination()
 
 
 def session_stream(spark: SparkSession, inbox: Inbox, location: str) -> TableStream:
-    """Append flattened and cleaned export rows. Rows with invalid JSON go to ``quarantine`` and do not stop it."""
-    raw = inbox.read(spark, _EXPORT_COLUMNS)
-    sessions = clean(flatten(raw, declared_leaves(SESSION_TYPES)).accepted).withColumn(MONTH, utc_month(F.col(START)))
-    outputs = {"table": sessions, "quarantine": flatten(raw, leaves=[]).rejected}
-    writers = [
-        rows.writeStream.format("parquet").options(
-            path=f"{location}/{name}", checkpointLocation=f"{location}/checkpoints/{name}"
-        )
-        for name, rows in outputs.items()
-    ]
-    return TableStream(writers, lambda: spark.read.schema(sessions.schema).parquet(f"{location}/table"))
+    """Append flattened and cleaned export rows to the partition ``status=accepted``.
+
+    Rows with invalid JSON do not stop the stream. The same commit puts them into ``status=quarantined``.
+    """
+    flat = flatten(inbox.read(spark, _EXPORT_COLUMNS), declared_leaves(SESSION_TYPES)).transform(clean)
+    status = F.when(F.col(REJECTED).isNull(), "accepted").otherwise("quarantined")
+    rows = flat.rows.withColumns({MONTH: utc_month(F.col(START)), "status": status})
+    path = f"{location}/table"
+
+    def read_accepted() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).where("status = 'accepted'").drop("status", REJECTED)
+
+    writer = rows.writeStream.format("parquet").partitionBy("status").option("path", path)
+    return TableStream(writer, location, read_accepted)
+
+
+def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """The rows that a :func:`session_stream` has set aside, as they arrived and with the cause."""
+    return spark.read.parquet(f"{location}/table").where("status = 'quarantined'").select(f"{REJECTED}.*")
 
 
 def daily_activity_stream(spark: SparkSession, inbox: Inbox, location: str) -> TableStream:
@@ -108,5 +116,4 @@ def _upserting(totals: DataFrame, keys: Sequence[str], location: str) -> TableSt
         else:
             table.upsert(changed, label)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(store_batch)
-    return TableStream([writer.option("checkpointLocation", f"{location}/checkpoints/table")], table.read)
+    return TableStream(totals.writeStream.outputMode("update").foreachBatch(store_batch), location, table.read)
