@@ -9,6 +9,7 @@ from tests.support import assert_same_table, latest
 from visitcast.cli import build_parser, main
 
 
+@pytest.mark.slow
 def test_each_command_takes_what_the_one_before_it_wrote(spark, data_dir, tmp_path):
     for name in ("train", "test"):
         pd.read_parquet(f"{data_dir}/export_{name}.parquet").to_csv(tmp_path / f"{name}.csv", index=False)
@@ -30,6 +31,16 @@ def test_each_command_takes_what_the_one_before_it_wrote(spark, data_dir, tmp_pa
     assert_same_table(again.toArrow(), latest(spark, predicted, "time/visitors").toArrow())
 
 
+@pytest.mark.parametrize(("command", "table"), [("validate-csv", "quarantine"), ("load-csv", "sessions")])
+def test_a_folder_of_deliveries_is_read(spark, tmp_path, command, table):
+    header = "fullVisitorId,visitId,visitStartTime,device,geoNetwork,totals,trafficSource"
+    (tmp_path / "deliveries").mkdir()
+    # The cut-off last line is made up for the test.
+    (tmp_path / "deliveries" / "monday.csv").write_text(header + "\n007,1,5,{},{},{},{}\n007,2")
+    main([command, f"{tmp_path}/deliveries", f"{tmp_path}/output"])
+    assert latest(spark, tmp_path / "output", table).count() == 1
+
+
 def test_a_query_is_stored_and_shown(spark, data_dir, tmp_path, capsys):
     main(["query", "revenue_rates", data_dir, str(tmp_path)])
     assert latest(spark, tmp_path, "revenue_rates").count() == 2

@@ -18,6 +18,7 @@ def visit(number, **totals):
     return {VISITOR: f"{number:03d}", "totals": {"hits": str(number % 2 * 30), **totals}}
 
 
+@pytest.mark.slow
 def test_a_resumed_run_reuses_finished_stages_and_equals_an_unbroken_one(spark, tmp_path):
     train = export(spark, *(visit(number, transactionRevenue=str(number % 2 * 1000)) for number in range(100)))
     paths = stored(train, tmp_path / "train"), stored(export(spark, visit(6), visit(7)), tmp_path / "test")

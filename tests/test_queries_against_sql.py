@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same table as DuckDB does, on ordinary and odd rows together."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -35,11 +36,19 @@ def tables(data_dir, tmp_path_factory):
     return copy_with_odd_rows(data_dir, tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, tables, request):
+    """The finished runs of the selected queries. One small query leaves most cores idle, so they run side by side."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, tables).toArrow(), QUERIES[name]) for name in selected}
+
+
 @pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
-def test_query_matches_sql(spark, tables, name):
+def test_query_matches_sql(outcomes, tables, name):
     expected = run_sql(statement_of(name), tables)
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, tables).toArrow(), expected)
+    assert_same_table(outcomes[name].result(), expected)
 
 
 @pytest.mark.usefixtures("as_if_huge")

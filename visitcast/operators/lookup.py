@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitcast.columns import ROW_ID, START
+from visitcast.concurrency import map_together
 from visitcast.functions.numbers import total
 from visitcast.functions.sql import quoted
 from visitcast.scratch import checkpoint
@@ -64,11 +65,12 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     limit = broadcast_limit(rows.sparkSession)
     small = [lookup for lookup in lookups if lookup.size <= limit]
     large = [lookup for lookup in lookups if lookup.size > limit]
+    shuffle_keys = list(dict.fromkeys(lookup.keys for lookup in large))
+    heavy_keys = map_together(rows.sparkSession, lambda keys: _heavy_keys(rows, keys), shuffle_keys)
 
     joined = rows
-    for keys in dict.fromkeys(lookup.keys for lookup in large):
-        tables = [lookup.table for lookup in large if lookup.keys == keys]
-        joined = _split_join(joined, tables, keys, _heavy_keys(rows, keys))
+    for keys, heavy in zip(shuffle_keys, heavy_keys):
+        joined = _split_join(joined, [lookup.table for lookup in large if lookup.keys == keys], keys, heavy)
     for lookup in small:
         joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys)
     return joined
