@@ -3,8 +3,9 @@
 import random
 from collections import Counter
 
-from tests.support import column, rows_of, settings, table
-from visitcast.operators.ordering import number_rows, number_within_groups, preview, top_per_group
+from tests.support import column, rows_of, sessions, settings, table
+from visitcast.columns import START
+from visitcast.operators.ordering import number_rows, number_within_groups, preview, top_per_group, with_row_ids
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -46,6 +47,11 @@ def test_large_and_small_groups_are_numbered_alike(spark, either_join):
         assert rows_of(numbered, "row_id", "no", "size") == expected
 
 
+def test_sessions_without_row_ids_are_numbered_in_time_order(spark):
+    unnumbered = sessions(spark, {START: 9}, {START: 5}, {START: 5}).drop("row_id")
+    assert rows_of(with_row_ids(unnumbered), "row_id", START) == [(0, 5), (1, 5), (2, 9)]
+
+
 def test_top_rows_are_kept_per_group(spark):
     frame = table(spark, "group string, value int", [("a", 3), ("a", 1), ("a", 2), ("b", 9)])
     assert rows_of(top_per_group(frame, ["group"], ["value"], 2)) == [("a", 1, 1), ("a", 2, 2), ("b", 9, 1)]

@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import export, latest, rows_of, sessions, stored
-from visitcast.columns import HITS, START, VISITOR
-from visitcast.plans.cross_validation import with_row_ids
+from visitcast.columns import HITS, VISITOR
 from visitcast.plans.exploration import explore
 from visitcast.plans.preparation import align_exports, append_editions, prepare_exports
 from visitcast.plans.visitor_totals import merge_period
@@ -87,8 +86,3 @@ def test_a_period_counts_once_however_often_it_is_merged(spark, tmp_path):
     expected = [("a", "unchanged", 1, 1.0), ("b", "updated", 2, 3.0), ("c", "inserted", 1, 8.0)]
     for again, period in ((later, "2017-02"), (later, "2017-02"), (earlier, "2017-01")):
         assert rows_of(merge_period(again, period, store), VISITOR, "outcome", "sessions", "hits_mean") == expected
-
-
-def test_sessions_without_row_ids_are_numbered_in_time_order(spark):
-    unnumbered = sessions(spark, {START: 9}, {START: 5}, {START: 5}).drop("row_id")
-    assert rows_of(with_row_ids(unnumbered), "row_id", START) == [(0, 5), (1, 5), (2, 9)]

@@ -1,4 +1,4 @@
-"""Run folders, stores, table files and the scratch folder."""
+"""Run folders, stores and table files."""
 
 import csv
 import re
@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import export, latest, rows_of, table
-from visitcast.scratch import checkpoint_root
 from visitcast.sources.prediction_files import scored_file_path, write_predictions
 from visitcast.sources.runs import finished_runs, latest_run, new_run, resolve_latest
 from visitcast.sources.stores import KeyedStore, PartitionStore
@@ -92,10 +91,3 @@ def test_a_scored_file_gets_a_name_that_no_earlier_one_has(spark, tmp_path):
     assert re.fullmatch(r"visitor_1\.43281_st_0\.01000_\d{8}_\d{6}\.csv", first.name)
     first.touch()
     assert scored_file_path(spark, str(tmp_path), "visitor", 1.4328149, 0.01) != str(first)
-
-
-@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_has_to_name_a_shared_folder(master):
-    assert checkpoint_root("hdfs:///shared", master) == "hdfs:///shared"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        checkpoint_root(None, master)

@@ -36,20 +36,18 @@ def forest_verdicts(votes: DataFrame, trees: int = 10, seed: int = 42) -> DataFr
     A grown forest tends to the majority vote, which stands in where there is nothing to learn or too much to hold.
     """
     votes = checkpoint(votes)
-    counted = [F.struct(*PLACE), "country", *PLACE]
-    ((vote_count, place_count, countries, *names),) = votes.agg(F.count("*"), *map(F.count_distinct, counted)).collect()
-    if countries < 2 or trees * place_count * countries > MAX_LEAF_COUNTS:
-        logger.warning("Voting instead of fitting a forest on %d places in %d countries", place_count, countries)
+    (size,) = votes.agg(
+        F.count("*").alias("votes"),
+        F.count_distinct(F.struct(*PLACE)).alias("places"),
+        F.count_distinct("country").alias("countries"),
+    ).collect()
+    if size.countries < 2 or trees * size.places * size.countries > MAX_LEAF_COUNTS:
+        logger.warning("Voting instead of fitting a forest on %d places in %d countries", size.places, size.countries)
         return majority_verdicts(votes).select(*PLACE, "expected_country", "confidence")
 
     indexer = StringIndexer(inputCol="country", outputCol="label", stringOrderType="alphabetAsc").fit(votes)
-    examples = _with_features(indexer.transform(votes), digits=[count.bit_length() or 1 for count in names])
-    shares = f"least(sessions, {_SHARES_PER_VOTE})"
-    dealt = examples.selectExpr("*", f"explode(sequence(1, {shares})) AS share", f"sessions / {shares} AS weight")
-    identity = [*PLACE, "country", "share"]
-    partitions = max(_MIN_PARTITIONS, partitions_for(vote_count))
-    dealt = checkpoint(dealt.repartition(partitions, *identity).sortWithinPartitions(*identity))
-
+    partitions = max(_MIN_PARTITIONS, partitions_for(size.votes))
+    examples = checkpoint(_deal_out(_with_features(indexer.transform(votes)), partitions))
     forest = RandomForestClassifier(
         weightCol="weight",
         numTrees=trees,
@@ -59,17 +57,26 @@ def forest_verdicts(votes: DataFrame, trees: int = 10, seed: int = 42) -> DataFr
         featureSubsetStrategy="all",
         cacheNodeIds=True,
         seed=seed,
-    ).fit(dealt)
-    places = dealt.where(has_place()).select(*PLACE, "features").distinct()
+    ).fit(examples)
+    places = examples.where(has_place()).select(*PLACE, "features").distinct()
     naming = IndexToString(inputCol="prediction", outputCol="expected_country", labels=indexer.labels)
     confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0)).alias("confidence")
     return naming.transform(forest.transform(places)).select(*PLACE, "expected_country", confidence)
 
 
-def _with_features(votes: DataFrame, digits: list[int]) -> DataFrame:
-    """Add ``features``: so many binary ``digits`` of the city's code and of the region's."""
-    codes = {f"{name}_code": F.col(name) for name in PLACE}
-    named = votes.withColumns(codes)
-    coded = fit_with_unknown_level(named, list(codes), UNKNOWN_PLACE).encode(named)
-    bits = ", ".join(f"double(getbit({code}, {digit}))" for code, count in zip(codes, digits) for digit in range(count))
-    return coded.withColumn("features", array_to_vector(F.expr(f"array({bits})")))
+def _with_features(votes: DataFrame) -> DataFrame:
+    """Add ``features``: the binary digits of the city's code and of the region's."""
+    codes = [f"{name}_code" for name in PLACE]
+    named = votes.withColumns(dict(zip(codes, map(F.col, PLACE))))
+    dictionary = fit_with_unknown_level(named, codes, UNKNOWN_PLACE)
+    largest = dict(dictionary.entries.groupBy("column_name").max("code").collect())
+    bits = [f"double(getbit({code}, {digit}))" for code in codes for digit in range(largest[code].bit_length() or 1)]
+    return dictionary.encode(named).withColumn("features", array_to_vector(F.expr(f"array({', '.join(bits)})")))
+
+
+def _deal_out(votes: DataFrame, partitions: int) -> DataFrame:
+    """Split each vote into shares with a ``weight``, in an order that makes the bootstrap samples repeatable."""
+    shares = f"least(sessions, {_SHARES_PER_VOTE})"
+    dealt = votes.selectExpr("*", f"explode(sequence(1, {shares})) AS share", f"sessions / {shares} AS weight")
+    identity = [*PLACE, "country", "share"]
+    return dealt.repartition(partitions, *identity).sortWithinPartitions(*identity)

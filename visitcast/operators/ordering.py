@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitcast.columns import ROW_ID, START, VISIT, VISITOR
 from visitcast.functions.sql import integer_array, quoted, text_array
 from visitcast.operators.lookup import attach, hot_key_rows, keyed_by
-from visitcast.scratch import checkpoint
+from visitcast.operators.schema import require_columns
+from visitcast.scratch import checkpoint, stage
 
 Order = Sequence[Column | str]
 
@@ -75,6 +77,17 @@ def number_within_groups(frame: DataFrame, groups: Sequence[str], order: Order,
     return ordinary.unionByName(renumbered.drop("_first"))
 
 
+def with_row_ids(sessions: DataFrame) -> DataFrame:
+    """Number the sessions by start time, unless they have a ``row_id``. It breaks ties wherever order matters."""
+    if ROW_ID in sessions.columns:
+        return sessions
+    require_columns(sessions, [START, VISITOR, VISIT], "The session table")
+    # Only exact copies tie on the content hash. They are interchangeable, so any salt may spread them over the sort.
+    salted = sessions.withColumns({"_content": F.xxhash64("*"), "_salt": F.spark_partition_id()})
+    numbered = number_rows(salted, [START, VISITOR, VISIT, "_content", "_salt"], ROW_ID).rows
+    return stage(numbered.drop("_content", "_salt"), "numbered")
+
+
 def top_per_group(frame: DataFrame, groups: Sequence[Column | str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with ``rank_no`` from 1. Spark trims each group before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))

@@ -73,11 +73,11 @@ def store_baseline_matrix(
     no label, so their export needs no revenue.
     """
     kept = dict.fromkeys([VISITOR, VISIT, DATE, *BASELINE_FEATURES, REVENUE])
+    numbers = {leaf.name: parse_number(F.col(leaf.name)) for leaf in declared_leaves([*NUMERIC_FEATURES, REVENUE])}
 
     def load(path: str) -> Screened:
-        flat = flatten(load_table(spark, path, spread=True), declared_leaves(kept)).rows.select(*kept, REJECTED)
-        numbers = {leaf.name: parse_number(F.col(leaf.name)) for leaf in declared_leaves([*NUMERIC_FEATURES, REVENUE])}
-        return Screened(flat.withColumns(numbers)).staged()
+        flat = flatten(load_table(spark, path, spread=True), declared_leaves(kept))
+        return flat.transform(lambda rows: rows.select(*kept, REJECTED).withColumns(numbers)).staged()
 
     exports = dict(zip(paths, map_together(spark, load, paths.values())))
     sessions = append_tables({name: export.accepted for name, export in exports.items()})

@@ -6,15 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitcast.columns import DATASET, FLAG_DEFAULTS
+from visitcast.columns import DATASET, FLAG_DEFAULTS, HITS_PAYLOAD
 from visitcast.concurrency import map_together, run_together
 from visitcast.operators.cleaning import clean
 from visitcast.operators.discovery import discover_leaves
 from visitcast.operators.flatten import Screened, declared_leaves, flatten
 from visitcast.operators.profiling import constant_values, filled_counts
 from visitcast.operators.schema import align_columns, append_tables, columns_except, select_columns
+from visitcast.scratch import stage
 from visitcast.sources.runs import new_run
-from visitcast.sources.tables import load_table, save_table, save_tables
+from visitcast.sources.tables import is_csv, load_table, save_table, save_tables
 
 
 class TablePair(NamedTuple):
@@ -88,7 +89,7 @@ def load_flat(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, Screen
     """Flatten several exports side by side and stage each, under the names of ``paths``."""
 
     def load(path: str) -> Screened:
-        return flatten_all(load_table(spark, path, spread=True)).staged()
+        return flatten_all(_load_export(spark, path)).staged()
 
     return dict(zip(paths, map_together(spark, load, paths.values())))
 
@@ -98,8 +99,14 @@ def quarantine_tables(exports: Mapping[str, Screened]) -> dict[str, DataFrame]:
     return {f"quarantine/{name}": export.rejected for name, export in exports.items()}
 
 
+def _load_export(spark: SparkSession, path: str) -> DataFrame:
+    """An export that is cheap to read twice. CSV cannot skip the hits payload, so it is staged without it first."""
+    raw = load_table(spark, path, spread=True).drop(HITS_PAYLOAD)
+    return stage(raw, "export") if is_csv(path) else raw
+
+
 def _load_clean(spark: SparkSession, path: str, keep: Sequence[str], strict: bool) -> Screened:
-    raw = load_table(spark, path, spread=True)
+    raw = _load_export(spark, path)
     found = discover_leaves(raw)
     # A flag is boolean whatever stray values it holds, so its declaration takes precedence.
     declared = declared_leaves([*keep, *(leaf.name for leaf in found if leaf.name in FLAG_DEFAULTS)])

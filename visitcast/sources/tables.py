@@ -30,13 +30,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
 
 
 def load_table(spark: SparkSession, path: str, *, spread: bool = False) -> DataFrame:
-    """Read Parquet, or a raw export in CSV if ``path`` ends in ``.csv``.
+    """Read Parquet, or a raw export in CSV if ``path`` is named like one.
 
     A job's current table can be named as ``<output>/latest/<table>``. Set ``spread`` ahead of costly per-row work
     such as JSON parsing; see :func:`spread_if_small`.
     """
     path = resolve_latest(spark, path)
-    table = read_export_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    table = read_export_csv(spark, path) if is_csv(path) else spark.read.parquet(path)
     return spread_if_small(table, path) if spread else table
 
 
@@ -66,6 +66,11 @@ def save_tables(
     return dict(zip(tables, map_together(spark, save, tables)))
 
 
+def is_csv(path: str) -> bool:
+    """Whether ``path`` names CSV files, plain or compressed."""
+    return path.endswith((".csv", ".csv.gz", ".csv.bz2"))
+
+
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV export, from its first line alone."""
     return spark.read.options(**CSV_DIALECT).csv(path).columns
@@ -74,8 +79,8 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 def read_export_csv(spark: SparkSession, path: str, rows: int | None = None) -> DataFrame:
     """Read well-formed CSV files of one layout with declared types, or only ``rows`` of their records.
 
-    Visitor ids stay text. A malformed record or a differing header fails the read; deliveries of mixed layout and
-    doubtful quality go through :mod:`visitcast.plans.deliveries` instead.
+    Visitor ids stay text, and no record may span lines. A field of the wrong type or a differing header fails the read;
+    deliveries of mixed layout and doubtful quality go through :mod:`visitcast.plans.deliveries` instead.
     """
     schema = schema_text({name: EXPORT_TYPES.get(name, "string") for name in csv_header(spark, path)})
     export = spark.read.options(**CSV_DIALECT, mode="FAILFAST", enforceSchema=False).schema(schema).csv(path)
