@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from tests.support import NEW_YEAR_2017, column, latest, rows_of, settings, table
 from visitcast.operators.flatten import declared_leaves
 from visitcast.operators.records import first_records, header_inventory, parse_records
-from visitcast.plans.deliveries import ingest_lines, merge_deliveries, validate_lines
+from visitcast.plans.deliveries import ingest_lines, merge_deliveries, read_merged_sessions, validate_lines
 from visitcast.sources.deliveries import read_lines, restore_files
 from visitcast.sources.runs import FINISHED_MARKER, latest_run
 
@@ -121,3 +121,4 @@ def test_merging_keeps_the_latest_record_and_rewrites_only_its_month(spark, tmp_
     assert rows_of(merge_deliveries(correction, store), "visit_month", "file_name", "totals_hits") == expected
 
     assert rows_of(merge_deliveries(first, store), "visit_month", "file_name", "totals_hits") == expected
+    assert rows_of(read_merged_sessions(spark, store, ["2017-02"]), "totals_hits") == [(2,)]

@@ -51,6 +51,17 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(sizes) < 1.25 * 30_000 / len(sizes)
 
 
+def test_rows_of_dominant_keys_are_not_shuffled(spark):
+    keys = [None] * 9 + ["hot"] * 5 + ["hot but absent"] * 3 + ["a", "b", "absent"]
+    values = {"hot": 1, "a": 2, "b": 3, "unused": 4}
+    rows = table(spark, "row_id bigint, key string", list(enumerate(keys)))
+    lookup = keyed_by(table(spark, "key string, value int", list(values.items())), "key")
+    with settings(spark, {BROADCAST_BYTES_SETTING: lookup.size - 1, HOT_KEY_ROWS_SETTING: 2}):
+        joined = attach(rows, lookup)
+    assert "LeftAnti" in plan_of(joined) and "_piece" not in plan_of(joined).replace("_pieces", "")
+    assert rows_of(joined) == [(row_id, key, values.get(key)) for row_id, key in enumerate(keys)]
+
+
 def test_large_lookups_with_the_same_key_share_one_shuffle_of_the_rows(spark, as_if_huge):
     rows = spark.range(10).selectExpr("id AS key")
     first, second = (keyed_by(rows.selectExpr("key", f"key AS {name}"), "key") for name in "ab")

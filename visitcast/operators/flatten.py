@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.columns import FLAG_DEFAULTS, HITS_PAYLOAD, JSON_CELLS, REVENUE
+from visitcast.functions.json_cells import object_sql, parse_sql, single_value_sql, struct_type
 from visitcast.functions.numbers import parse_number
 from visitcast.functions.sql import quoted, text_literal
 from visitcast.operators.schema import columns_except
@@ -16,8 +17,6 @@ from visitcast.scratch import stage
 INVALID_CELL = "invalid_cell"
 REJECTED = "_rejected"
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-
 
 @dataclass(frozen=True, order=True)
 class Leaf:
@@ -97,7 +96,7 @@ def with_leaves(
     apart = {leaf for leaf in leaves if any(leaf.path[:depth] in paths for depth in range(len(leaf.path)))}
     cells = dict.fromkeys([*checked, *(leaf.path[0] for leaf in leaves)])
     schemas = {
-        cell: _struct_type({leaf.path[1:]: leaf.data_type for leaf in set(leaves) - apart if leaf.path[0] == cell})
+        cell: struct_type({leaf.path[1:]: leaf.data_type for leaf in set(leaves) - apart if leaf.path[0] == cell})
         for cell in cells
     }
 
@@ -114,7 +113,7 @@ def with_revenue(raw: DataFrame) -> DataFrame:
     """
     (leaf,) = declared_leaves([REVENUE])
     cell, key = leaf.path
-    content = F.expr(_content_sql(cell, _pair_sql(cell, f"struct<{key}:string>")))
+    content = F.expr(object_sql(cell, parse_sql(cell, f"struct<{key}:string>")))
     text = F.when(F.col(cell).contains(key) | F.col(cell).contains("\\"), content[key])
     return raw.withColumn(REVENUE, text).withColumn(REVENUE, parse_number(F.col(REVENUE)))
 
@@ -126,50 +125,23 @@ def _parsed(cell: str) -> str:
 
 def _parse_cells(raw: DataFrame, schemas: Mapping[str, str]) -> DataFrame:
     """Add each cell's content as the given struct type; null unless the cell is exactly one JSON object."""
-    pairs = ", ".join(f"{_pair_sql(cell, schema)} AS {_parsed(cell)}" for cell, schema in schemas.items())
+    parses = ", ".join(f"{parse_sql(cell, schema)} AS {_parsed(cell)}" for cell, schema in schemas.items())
     # Catalyst copies a projected expression into every filter on it. Behind a generator, a cell is parsed once.
-    parsed = raw.selectExpr("*", f"inline(array(struct({pairs})))")
-    contents = [f"{_content_sql(cell, _parsed(cell))} AS {_parsed(cell)}" for cell in schemas]
+    parsed = raw.selectExpr("*", f"inline(array(struct({parses})))")
+    contents = [f"{object_sql(cell, _parsed(cell))} AS {_parsed(cell)}" for cell in schemas]
     return parsed.selectExpr(*map(quoted, raw.columns), *contents)
 
 
-def _pair_sql(cell: str, schema: str) -> str:
-    """Parse a cell as the first of two array items.
-
-    ``from_json`` ignores whatever follows the first value. Here such a tail is a syntax error or adds an item.
-    """
-    return f"from_json(concat('[', {quoted(cell)}, ',null]'), {text_literal(f'array<{schema}>')}, {_STANDARD_JSON})"
-
-
-def _content_sql(cell: str, pair: str) -> str:
-    # A tail could also end the array by itself after a second item, but only with a bracket.
-    alone = f"NOT contains({quoted(cell)}, ']') OR json_array_length(concat('[', {quoted(cell)}, ']')) = 1"
-    return f"IF(size({pair}) = 2 AND ({alone}), get({pair}, 0), NULL)"
-
-
-def _struct_type(types: Mapping[tuple[str, ...], str]) -> str:
-    """The nested struct type, in DDL form, that has the given type at each key path."""
-    fields = []
-    for key in sorted({path[0] for path in types}):
-        below = {path[1:]: data_type for path, data_type in types.items() if path[0] == key}
-        fields.append(f"{quoted(key)}:{below.get(()) or _struct_type(below)}")
-    return f"struct<{','.join(fields)} >"
-
-
 def _leaf_sql(leaf: Leaf, read_apart: bool) -> str:
-    cell, keys = leaf.path[0], leaf.path[1:]
-    access = ".".join(map(quoted, keys))
-
-    def parsed_alone(data_type: str) -> str:
-        return f"from_json({quoted(cell)}, {text_literal(_struct_type({keys: data_type}))}, {_STANDARD_JSON}).{access}"
-
-    value = f"{_parsed(cell)}.{access}"
+    cell, *keys = leaf.path
+    value = f"{_parsed(cell)}.{'.'.join(map(quoted, keys))}"
     if read_apart:
-        value = f"IF({_parsed(cell)} IS NULL, NULL, {parsed_alone(leaf.data_type)})"
+        value = f"IF({_parsed(cell)} IS NULL, NULL, {single_value_sql(cell, keys, leaf.data_type)})"
     if leaf.data_type != "string":
         return value
     # An object is no leaf, but reads like text that starts with a brace. Only such values are looked at twice.
-    return f"IF(startswith({value}, '{{'), IF({parsed_alone('struct< >')} IS NULL, {value}, NULL), {value})"
+    is_object = f"startswith({value}, '{{') AND {single_value_sql(cell, keys, struct_type({}))} IS NOT NULL"
+    return f"IF({is_object}, NULL, {value})"
 
 
 def _invalid_cell_sql(cells: Sequence[str], strict: bool) -> str:

@@ -1,11 +1,13 @@
 """Joining per-key tables back onto sessions when one key may hold a large share of the rows.
 
 A lookup is measured first. Within ``spark.visitcast.broadcastBytes`` it is broadcast, and the sessions do not move.
-Beyond that both sides are shuffled, and the rows of each heavy key are split over many tasks.
+Beyond that they are shuffled, with the rows of each heavy key split over many tasks. Where heavy keys hold most rows,
+as the null click id does, only their entries are broadcast and only the other rows are shuffled.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,10 @@ HOT_KEY_ROWS_SETTING = "spark.visitcast.hotKeyRows"
 # A key outside the heaviest 4,096 holds under 0.025% of the rows, and joins unsplit.
 _MAX_SPLIT_KEYS = 4_096
 _MAX_PIECES_PER_KEY = 65_536
+
+# Leaving this share of the rows out of a shuffle pays for reading them twice.
+_SHARE_WORTH_SPARING = 0.5
+
 _BYTES_PER_ROW = 16
 _BYTES_PER_FIELD = 8
 
@@ -35,6 +41,18 @@ class Lookup:
     size: int
 
 
+class _HeavyKeys(NamedTuple):
+    """The ``_hash`` of each of the most frequent keys with its number of ``_pieces``, and their share of all rows."""
+
+    columns: tuple[str, ...]
+    table: DataFrame
+    share: float
+
+    def match(self, side: DataFrame, how: str) -> DataFrame:
+        """Join these keys onto either side of a lookup."""
+        return side.join(F.broadcast(self.table), F.col("_hash") == _key_hash(self.columns), how)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest lookup, in bytes, that is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 << 20)))
@@ -60,20 +78,20 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join every lookup onto ``rows``. Keys have the same name and type on both sides, and null matches null.
 
     Pass all lookups in one call: large ones are then joined first, while the rows are still narrow, and those with
-    the same keys share one shuffle of the rows.
+    the same keys share one shuffle of the rows. For a large lookup, ``rows`` is read more than once.
     """
     limit = broadcast_limit(rows.sparkSession)
     small = [lookup for lookup in lookups if lookup.size <= limit]
     large = [lookup for lookup in lookups if lookup.size > limit]
-    shuffle_keys = list(dict.fromkeys(lookup.keys for lookup in large))
+    shuffle_keys = dict.fromkeys(lookup.keys for lookup in large)
     heavy_keys = map_together(rows.sparkSession, lambda keys: _heavy_keys(rows, keys), shuffle_keys)
 
     joined = rows
-    for keys, heavy in zip(shuffle_keys, heavy_keys):
-        joined = _split_join(joined, [lookup.table for lookup in large if lookup.keys == keys], keys, heavy)
-    for lookup in small:
-        joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys)
-    return joined
+    for heavy in sorted(heavy_keys, key=lambda heavy: -heavy.share):
+        # Only rows that have not been through a join yet are cheap to read twice.
+        join = _join_sparing_heavy_rows if joined is rows and heavy.share > _SHARE_WORTH_SPARING else _salted_join
+        joined = join(joined, [lookup.table for lookup in large if lookup.keys == heavy.columns], heavy)
+    return _broadcast_join(joined, small)
 
 
 def mark_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -101,21 +119,26 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, keys))
 
 
-def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the heaviest keys, null included, each with the number of pieces to split its rows into."""
+def _heavy_keys(rows: DataFrame, keys: tuple[str, ...]) -> _HeavyKeys:
     limit = hot_key_rows(rows.sparkSession)
-    counts = rows.groupBy(_key_hash(keys).alias("_heavy")).count()
-    heaviest = counts.where(F.col("count") > limit).orderBy(F.desc("count"), "_heavy").limit(_MAX_SPLIT_KEYS)
-    pieces = f"int(least(ceil(count / {limit}), {_MAX_PIECES_PER_KEY})) AS _pieces"
-    return checkpoint(heaviest.selectExpr("_heavy", pieces))
+    counts = rows.groupBy(_key_hash(keys).alias("_hash")).count().where(F.col("count") > limit)
+    heaviest = checkpoint(counts.orderBy(F.desc("count"), "_hash").limit(_MAX_SPLIT_KEYS))
+    ((heavy_rows,),) = heaviest.agg(total("count")).collect()
+    table = heaviest.selectExpr("_hash", f"int(least(ceil(count / {limit}), {_MAX_PIECES_PER_KEY})) AS _pieces")
+    return _HeavyKeys(keys, table, heavy_rows / rows.count() if heavy_rows else 0.0)
+
+
+def _broadcast_join(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    for lookup in lookups:
+        rows = _left_join(rows, F.broadcast(lookup.table), lookup.keys)
+    return rows
 
 
-def _split_join(rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], heavy: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, tables: Sequence[DataFrame], heavy: _HeavyKeys) -> DataFrame:
     """Shuffle joins in which a heavy key's lookup row is repeated once for every piece of that key's rows."""
 
     def with_piece(side: DataFrame, piece: Column) -> DataFrame:
-        marked = side.join(F.broadcast(heavy), F.col("_heavy") == _key_hash(keys), "left")
-        return marked.withColumn("_piece", piece).drop("_heavy", "_pieces")
+        return heavy.match(side, "left").withColumn("_piece", piece).drop("_hash", "_pieces")
 
     pieces = F.coalesce("_pieces", F.lit(1))
     # The partition number spreads even identical rows. Unlike a random salt, this one is the same when a task reruns.
@@ -123,5 +146,16 @@ def _split_join(rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str
     joined = with_piece(rows, F.pmod(salt, pieces))
     for table in tables:
         repeated = with_piece(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        joined = _left_join(joined, repeated.hint("merge"), [*keys, "_piece"])
+        joined = _left_join(joined, repeated.hint("merge"), [*heavy.columns, "_piece"])
     return joined.drop("_piece")
+
+
+def _join_sparing_heavy_rows(rows: DataFrame, tables: Sequence[DataFrame], heavy: _HeavyKeys) -> DataFrame:
+    """Broadcast the entries of the heavy keys, if they fit, and shuffle only the rows of all other keys."""
+    entries = [keyed_by(checkpoint(heavy.match(table, "semi")), *heavy.columns) for table in tables]
+    if sum(lookup.size for lookup in entries) > broadcast_limit(rows.sparkSession):
+        return _salted_join(rows, tables, heavy)
+    others = heavy.match(rows, "anti")
+    for table in tables:
+        others = _left_join(others, table.hint("merge"), heavy.columns)
+    return _broadcast_join(heavy.match(rows, "semi"), entries).union(others)

@@ -5,7 +5,7 @@ The input has one row per line: ``file_name``, ``line_no`` from 1 and ``line_tex
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.columns import EXPORT_TYPES, HITS_PAYLOAD, JSON_CELLS, SESSION_ID, START, VISIT, VISITOR
@@ -15,7 +15,6 @@ from visitcast.functions.text import csv_fields_sql, quotes_close_sql, unquoted_
 from visitcast.operators.flatten import INVALID_CELL, REJECTED, Leaf, Screened, with_leaves
 from visitcast.operators.lookup import Lookup, attach, keyed_by
 from visitcast.operators.ordering import Numbered, number_rows
-from visitcast.operators.schema import columns_except
 from visitcast.scratch import checkpoint
 
 LINE_ORDER = ("file_name", "line_no")
@@ -101,6 +100,13 @@ def _layouts(lines: DataFrame, wanted: Sequence[str]) -> Lookup:
 
 
 def _screen(body: DataFrame, layouts: Lookup, wanted: Sequence[str], leaves: Sequence[Leaf], strict: bool) -> Screened:
+    records = with_leaves(_with_fields(body, layouts, wanted), leaves, checked=JSON_CELLS)
+    judged = records.withColumn(REJECTED, _rejection(body.columns, strict))
+    return Screened(judged.drop("line_text", "_well_formed", INVALID_CELL, *JSON_CELLS))
+
+
+def _with_fields(body: DataFrame, layouts: Lookup, wanted: Sequence[str]) -> DataFrame:
+    """Add the ``wanted`` fields with their declared types, and whether the line is ``_well_formed``."""
     split = attach(body, layouts).selectExpr("*", f"{csv_fields_sql('line_text')} AS _fields")
     kept = [quoted(name) for name in body.columns]
     fields = split.selectExpr(
@@ -108,25 +114,24 @@ def _screen(body: DataFrame, layouts: Lookup, wanted: Sequence[str], leaves: Seq
         f"size(_fields) <=> _width AND {quotes_close_sql('_fields')} AS _well_formed",
         *(f"get(_fields, _indexes[{number}]) AS {quoted(name)}" for number, name in enumerate(wanted)),
     )
-    typed = fields.selectExpr(*kept, "_well_formed", *(f"{_typed_sql(name)} AS {quoted(name)}" for name in wanted))
-
-    failing_key = f"CASE {' '.join(f'WHEN {name} IS NULL THEN {text_literal(name)}' for name in SESSION_KEY)} END"
-    invalid_json = INVALID_CELL
-    if strict:
-        invalid_json = f"raise_error(concat('Invalid JSON in ', {INVALID_CELL}, ' at ', file_name, ':', line_no))"
-    failures = {
-        "blank": ("line_text = ''", "NULL"),
-        "fields": ("NOT _well_formed", "NULL"),
-        "key": (f"{failing_key} IS NOT NULL", failing_key),
-        "json": (f"{INVALID_CELL} IS NOT NULL", invalid_json),
-    }
-    verdict = " ".join(
-        f"WHEN {fails} THEN struct({', '.join(kept)}, '{reason}' AS reason, CAST({column} AS string) AS column_name)"
-        for reason, (fails, column) in failures.items()
+    return fields.selectExpr(*kept, "_well_formed", *(f"{_typed_sql(name)} AS {quoted(name)}" for name in wanted))
+
+
+def _rejection(line_columns: Sequence[str], strict: bool) -> Column:
+    """What to quarantine for a failing line; null for one that loads."""
+
+    def because(reason: str, column: Column | None = None) -> Column:
+        return F.struct(*line_columns, F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("column_name"))
+
+    failing_key = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in SESSION_KEY))
+    invalid_cell = F.col(INVALID_CELL)
+    stop = F.raise_error(F.format_string("Invalid JSON in %s at %s:%d", invalid_cell, *LINE_ORDER))
+    return (
+        F.when(F.col("line_text") == "", because("blank"))
+        .when(~F.col("_well_formed"), because("fields"))
+        .when(failing_key.isNotNull(), because("key", failing_key))
+        .when(invalid_cell.isNotNull(), because("json", stop if strict else invalid_cell))
     )
-    opened = with_leaves(typed, leaves, checked=JSON_CELLS)
-    flat = columns_except(opened, ["line_text", "_well_formed", INVALID_CELL, *JSON_CELLS])
-    return Screened(opened.selectExpr(*map(quoted, flat), f"CASE {verdict} END AS {REJECTED}"))
 
 
 def _typed_sql(name: str) -> str:

@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitcast.columns import BOUNCES, HITS, NEW_VISITS, PAGEVIEWS, REVENUE, VISITOR
 from visitcast.functions.numbers import to_log, total
-from visitcast.functions.sql import quoted
 
 ACTIVITY_STATISTICS = {
     HITS: ("sum", "min", "max", "mean", "median"),
@@ -17,17 +16,6 @@ ACTIVITY_STATISTICS = {
 }
 ACTIVITY_FEATURES = tuple(f"{column}_{name}" for column, names in ACTIVITY_STATISTICS.items() for name in names)
 
-# Each statistic over a histogram whose rows stand for `sessions` sessions. `reached` counts the values up to a row in
-# ascending order and `filled` all of them, so the two middle values are the first to reach and to pass one half.
-_STATISTICS = {
-    "sum": "coalesce(sum({value} * sessions), 0)",
-    "min": "min({value})",
-    "max": "max({value})",
-    "mean": "try_divide(sum({value} * double(sessions)), sum(IF({value} IS NULL, 0, sessions)))",
-    "median": "(min(IF(2 * {reached} >= {filled}, double({value}), NULL))"
-    " + min(IF(2 * {reached} > {filled}, double({value}), NULL))) / 2",
-}
-
 
 def roll_up_visitors(sessions: DataFrame, statistics: Mapping[str, Sequence[str]] = ACTIVITY_STATISTICS) -> DataFrame:
     """Per visitor: ``sessions``, every ``<column>_<statistic>`` and, if there is revenue, its logged total ``target``.
@@ -39,15 +27,42 @@ def roll_up_visitors(sessions: DataFrame, statistics: Mapping[str, Sequence[str]
     histogram = sessions.groupBy(VISITOR, *statistics).agg(
         F.count("*").alias("sessions"), *([F.sum(REVENUE).alias("revenue")] if has_revenue else [])
     )
-
-    running, aggregates = [], []
-    for number, (column, names) in enumerate(statistics.items()):
-        terms = {"value": quoted(column), "reached": f"reached_{number}", "filled": f"filled_{number}"}
-        aggregates += [F.expr(f"{_STATISTICS[name].format(**terms)} AS {quoted(f'{column}_{name}')}") for name in names]
-        if "median" in names:
-            weight = f"sum(IF({terms['value']} IS NULL, 0, sessions))"
-            running.append(f"{weight} OVER (PARTITION BY {VISITOR} ORDER BY {terms['value']}) AS {terms['reached']}")
-            running.append(f"{weight} OVER (PARTITION BY {VISITOR}) AS {terms['filled']}")
+    leads = {f"_lead_{column}": _lead(column) for column, names in statistics.items() if "median" in names}
+    aggregates = [
+        _aggregate(column, name).alias(f"{column}_{name}") for column, names in statistics.items() for name in names
+    ]
     if has_revenue:
         aggregates.append(to_log(total("revenue")).alias("target"))
-    return histogram.selectExpr("*", *running).groupBy(VISITOR).agg(F.sum("sessions").alias("sessions"), *aggregates)
+    return histogram.withColumns(leads).groupBy(VISITOR).agg(F.sum("sessions").alias("sessions"), *aggregates)
+
+
+def _aggregate(column: str, statistic: str) -> Column:
+    """A statistic of ``column`` over histogram rows, each of which stands for ``sessions`` sessions."""
+    value = F.col(column)
+    match statistic:
+        case "sum":
+            return total(value * F.col("sessions"))
+        case "min":
+            return F.min(value)
+        case "max":
+            return F.max(value)
+        case "mean":
+            return F.sum(value.cast("double") * F.col("sessions")) / F.sum(_weight(column))
+        case "median":
+            number, lead = value.cast("double"), F.col(f"_lead_{column}")
+            return (F.min(F.when(lead >= 0, number)) + F.min(F.when(lead > 0, number))) / 2
+    raise ValueError(f"Unknown statistic {statistic!r}")
+
+
+def _lead(column: str) -> Column:
+    """By how many the visitor's values up to this row outnumber the larger ones.
+
+    The lower middle value is the first to draw level, and the upper one the first to lead.
+    """
+    visitor = Window.partitionBy(VISITOR)
+    values = F.sum(_weight(column))
+    return 2 * values.over(visitor.orderBy(column)) - values.over(visitor)
+
+
+def _weight(column: str) -> Column:
+    return F.when(F.col(column).isNotNull(), F.col("sessions"))

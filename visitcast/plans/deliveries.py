@@ -1,23 +1,33 @@
 """Loading delivered CSV files, once or into a store that later deliveries keep current."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from visitcast.columns import CAMPAIGN_CODE, MONTH, SESSION_TYPES, START
+from visitcast.columns import CAMPAIGN_CODE, MONTH, ROW_ID, SESSION_TYPES, START
 from visitcast.concurrency import run_together
 from visitcast.functions.dates import utc_month
+from visitcast.functions.sql import schema_text
 from visitcast.operators.cleaning import fill_flags, fill_measures, placeholders_to_null
 from visitcast.operators.flatten import declared_leaves
 from visitcast.operators.ordering import top_per_group
-from visitcast.operators.records import LINE_ORDER, SESSION_KEY, parse_records
+from visitcast.operators.records import LINE_ORDER, PLAIN_FIELDS, SESSION_KEY, parse_records
 from visitcast.sources.runs import new_run
 from visitcast.sources.stores import KeyedStore, PartitionStore
 from visitcast.sources.tables import save_table, save_tables
 
 DELIVERED_LEAVES = (*SESSION_TYPES, CAMPAIGN_CODE)
 
+_STORED_TYPES = {
+    "file_name": "string",
+    "line_no": "bigint",
+    **{name: data_type for name, data_type in SESSION_TYPES.items() if name != ROW_ID},
+    **{name: "string" for name in PLAIN_FIELDS if name not in SESSION_TYPES},
+    MONTH: "string",
+}
+
 # The partition of sessions whose start time lies outside the calendar.
 _NO_MONTH = "unknown"
 
@@ -46,17 +56,26 @@ def merge_deliveries(lines: DataFrame, store_path: str) -> DataFrame:
     """
     spark = lines.sparkSession
     records = parse_records(lines, declared_leaves(SESSION_TYPES)).transform(_clean_with_month).staged()
-    sessions = PartitionStore(spark, f"{store_path}/sessions", records.accepted.schema, MONTH)
+    sessions = _session_store(spark, store_path)
     quarantine = KeyedStore(spark, f"{store_path}/quarantine", records.rejected.schema, LINE_ORDER)
 
     def merge_months() -> None:
         months = {row[MONTH] for row in records.accepted.select(MONTH).distinct().collect()}
-        candidates = sessions.read(months).unionByName(records.accepted)
+        candidates = sessions.read(months).unionByName(records.accepted.select(*_STORED_TYPES))
         winners = top_per_group(candidates, SESSION_KEY, [F.desc(name) for name in LINE_ORDER], 1)
         sessions.replace(winners.drop("rank_no"))
 
     run_together(spark, merge_months, lambda: quarantine.upsert(records.rejected))
-    return sessions.read().withColumn(MONTH, F.nullif(MONTH, F.lit(_NO_MONTH)))
+    return read_merged_sessions(spark, store_path)
+
+
+def read_merged_sessions(spark: SparkSession, store_path: str, months: Collection[str] | None = None) -> DataFrame:
+    """The sessions that :func:`merge_deliveries` has stored, or those of some ``months`` given as ``yyyy-MM``."""
+    return _session_store(spark, store_path).read(months).withColumn(MONTH, F.nullif(MONTH, F.lit(_NO_MONTH)))
+
+
+def _session_store(spark: SparkSession, store_path: str) -> PartitionStore:
+    return PartitionStore(spark, f"{store_path}/sessions", StructType.fromDDL(schema_text(_STORED_TYPES)), MONTH)
 
 
 def _clean_with_month(records: DataFrame) -> DataFrame:
