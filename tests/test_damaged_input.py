@@ -5,11 +5,13 @@ import io
 import json
 import random
 
-from tests.support import export, rows_of, table
-from visitcast.operators.flatten import declared_leaves, flatten
+from tests.support import column, export, rows_of, table
+from visitcast.columns import JSON_CELLS
+from visitcast.operators.flatten import Leaf, flatten, with_leaves
 from visitcast.operators.records import parse_records
 
 HEADER = "fullVisitorId,visitId,visitStartTime,device,geoNetwork,totals,trafficSource,channelGrouping"
+NOT_ONE_OBJECT = ["", "7", "null", '"text"', "{},{}", "{},7,{}", "{},[1", "{", "}", '"', '{},null],"totals":[{}']
 
 
 def awkward_text(chance):
@@ -17,10 +19,11 @@ def awkward_text(chance):
 
 
 def damaged(chance, text):
-    """``text`` as it is, cut off, with a character lost or added, or with a tail."""
+    """``text`` as it is, cut off, with a character lost, added or replaced, or with a tail."""
     at = chance.randrange(len(text))
     stray = chance.choice([*'{}[]",:\\ 0e-/\t\x00', "null", "true"])
-    return chance.choice([text, text[:at], text[:at] + text[at + 1 :], text[:at] + stray + text[at:], text + stray])
+    head, rest = text[:at], text[at:]
+    return chance.choice([text, head, head + rest[1:], head + stray + rest, head + stray + rest[1:], text + stray])
 
 
 def object_in(text):
@@ -31,16 +34,26 @@ def object_in(text):
     return content if isinstance(content, dict) else None
 
 
-def test_json_cells(spark):
-    chance, cells = random.Random(7), []
-    for _ in range(5_000):
-        content = {"other": [1.5, {"deep": awkward_text(chance)}, None], "browser": awkward_text(chance), "last": True}
-        cells.append(damaged(chance, json.dumps(content, ensure_ascii=False)))
-    contents = dict(enumerate(map(object_in, cells)))
+def random_cell(chance):
+    content = {"other": {"deep": awkward_text(chance), "number": 1.5}, "text": awkward_text(chance), "last": True}
+    if chance.random() < 0.05:
+        content["list"] = [1, {"inner": None}]
+    cell = json.dumps(content, ensure_ascii=False)
+    return chance.choices([cell, damaged(chance, cell), chance.choice(NOT_ONE_OBJECT)], weights=[10, 5, 1])[0]
 
-    raw = export(spark, *({"visitId": number, "device": cell} for number, cell in enumerate(cells)))
-    found = rows_of(flatten(raw, declared_leaves(["device_browser"])).accepted, "visitId", "device_browser")
-    assert found == [(number, content.get("browser")) for number, content in contents.items() if content is not None]
+
+def test_each_json_cell_is_judged_by_itself(spark):
+    chance = random.Random(7)
+    rows = [{cell: random_cell(chance) for cell in JSON_CELLS} for _ in range(10_000)]
+    contents = [[object_in(text) for text in row.values()] for row in rows]
+    raw = export(spark, *(row | {"visitId": number} for number, row in enumerate(rows)))
+    leaves = [Leaf((cell, "text")) for cell in JSON_CELLS]
+
+    assert rows_of(with_leaves(raw, leaves), "visitId", *(leaf.name for leaf in leaves)) == [
+        (number, *((content or {}).get("text") for content in row)) for number, row in enumerate(contents)
+    ]
+    accepted = column(flatten(raw, leaves).accepted, "visitId", order="visitId")
+    assert accepted == [number for number, row in enumerate(contents) if None not in row]
 
 
 def test_cut_off_csv_records(spark):

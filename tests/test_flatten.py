@@ -23,11 +23,15 @@ BROKEN_CELLS = [
     '{"browser": "x"}, {}',
     '{"browser": "x"}]',
     '{"browser": "x"}, null] tail',
+    '{"browser": "x"}, null]} tail',
+    '{"browser": "x"}], "items": [{"browser": "x"}',
     '{"browser": "x",}',
     "{'browser': 'x'}",
     '{"browser": NaN}',
     '{"browser": 01}',
     '{"browser": "raw\ttab"}',
+    '{"browser": "never closed\t, "next": "x"}',
+    '{"browser": "never closed\\q}',
     '{"browser": "x", "skipped": {"deep": "\\q"}}',
 ]
 

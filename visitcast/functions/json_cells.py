@@ -8,13 +8,13 @@ from collections.abc import Mapping, Sequence
 
 from visitcast.functions.sql import quoted, text_literal
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')"
 
 
 def struct_type(types: Mapping[tuple[str, ...], str]) -> str:
     """The nested struct type, in DDL form, that has the given type at each key path."""
     fields = []
-    for key in sorted({path[0] for path in types}):
+    for key in dict.fromkeys(path[0] for path in types):
         below = {path[1:]: data_type for path, data_type in types.items() if path[0] == key}
         fields.append(f"{quoted(key)}:{below.get(()) or struct_type(below)}")
     # Without the space, a struct without fields would end in the operator "<>".
@@ -23,17 +23,26 @@ def struct_type(types: Mapping[tuple[str, ...], str]) -> str:
 
 def parse_sql(cell: str, schema: str) -> str:
     """The costly half of reading ``cell`` as the struct type ``schema``. Pass its result to :func:`object_sql`."""
-    return f"from_json(concat('[', {quoted(cell)}, ',null]'), {text_literal(f'array<{schema}>')}, {_STANDARD_JSON})"
+    wrapped = f"""concat('{{"items":[', {quoted(cell)}, ',null]}}')"""
+    return f"from_json({wrapped}, {text_literal(f'items array<{schema}>, _error string')}, {_OPTIONS})"
 
 
 def object_sql(cell: str, parsed: str) -> str:
-    """The struct in a ``parsed`` cell; null unless the cell is exactly one JSON object."""
-    # A tail could also end the array by itself after a second item, but only with a bracket.
-    alone = f"NOT contains({quoted(cell)}, ']') OR json_array_length(concat('[', {quoted(cell)}, ']')) = 1"
-    return f"IF(size({parsed}) = 2 AND ({alone}), get({parsed}, 0), NULL)"
+    """The struct in a ``parsed`` cell; null unless the cell is exactly one JSON object.
+
+    Two rare kinds of cell get a second look at their syntax: those with a bracket, which could close the array early,
+    and those in which the parser skipped an error, which may be a wrong type or a broken string.
+    """
+
+    def items_before(ending: str) -> str:
+        return f"json_array_length(concat('[', {quoted(cell)}, '{ending}'))"
+
+    is_plain = f"{parsed}._error IS NULL AND NOT contains({quoted(cell)}, ']')"
+    is_one_value = f"{items_before(']')} = 1 AND {items_before(',0]')} = 2"
+    return f"IF(size({parsed}.items) = 2 AND (({is_plain}) OR ({is_one_value})), get({parsed}.items, 0), NULL)"
 
 
 def single_value_sql(cell: str, keys: Sequence[str], data_type: str) -> str:
     """Parse a valid cell once more, for the one value at ``keys``; null if that is not of ``data_type``."""
     schema = text_literal(struct_type({tuple(keys): data_type}))
-    return f"from_json({quoted(cell)}, {schema}, {_STANDARD_JSON}).{'.'.join(map(quoted, keys))}"
+    return f"from_json({quoted(cell)}, {schema}).{'.'.join(map(quoted, keys))}"

@@ -32,4 +32,4 @@ def quotes_close_sql(fields: str) -> str:
 def unquoted_sql(field: str) -> str:
     """SQL for a field's text without its enclosing quotes, and with doubled quotes made single."""
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF({field} LIKE '"%"', {inner}, {field})"""
+    return f"""IF(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""

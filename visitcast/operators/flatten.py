@@ -95,8 +95,9 @@ def with_leaves(
     paths = {leaf.path for leaf in leaves}
     apart = {leaf for leaf in leaves if any(leaf.path[:depth] in paths for depth in range(len(leaf.path)))}
     cells = dict.fromkeys([*checked, *(leaf.path[0] for leaf in leaves)])
+    in_schema = [leaf for leaf in leaves if leaf not in apart]
     schemas = {
-        cell: struct_type({leaf.path[1:]: leaf.data_type for leaf in set(leaves) - apart if leaf.path[0] == cell})
+        cell: struct_type({leaf.path[1:]: leaf.data_type for leaf in in_schema if leaf.path[0] == cell})
         for cell in cells
     }
 

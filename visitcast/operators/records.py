@@ -108,13 +108,16 @@ def _screen(body: DataFrame, layouts: Lookup, wanted: Sequence[str], leaves: Seq
 def _with_fields(body: DataFrame, layouts: Lookup, wanted: Sequence[str]) -> DataFrame:
     """Add the ``wanted`` fields with their declared types, and whether the line is ``_well_formed``."""
     split = attach(body, layouts).selectExpr("*", f"{csv_fields_sql('line_text')} AS _fields")
-    kept = [quoted(name) for name in body.columns]
-    fields = split.selectExpr(
-        *kept,
+    picked = "transform(_indexes, index -> get(_fields, index))"
+    decoded = split.selectExpr("*", f"transform({picked}, field -> {unquoted_sql('field')}) AS _texts")
+    return decoded.selectExpr(
+        *map(quoted, body.columns),
         f"size(_fields) <=> _width AND {quotes_close_sql('_fields')} AS _well_formed",
-        *(f"get(_fields, _indexes[{number}]) AS {quoted(name)}" for number, name in enumerate(wanted)),
+        *(
+            f"try_cast(nullif(_texts[{number}], '') AS {EXPORT_TYPES.get(name, 'string')}) AS {quoted(name)}"
+            for number, name in enumerate(wanted)
+        ),
     )
-    return fields.selectExpr(*kept, "_well_formed", *(f"{_typed_sql(name)} AS {quoted(name)}" for name in wanted))
 
 
 def _rejection(line_columns: Sequence[str], strict: bool) -> Column:
@@ -132,9 +135,3 @@ def _rejection(line_columns: Sequence[str], strict: bool) -> Column:
         .when(failing_key.isNotNull(), because("key", failing_key))
         .when(invalid_cell.isNotNull(), because("json", stop if strict else invalid_cell))
     )
-
-
-def _typed_sql(name: str) -> str:
-    field = quoted(name)
-    text = f"""IF({field} IN ('', '""'), NULL, {unquoted_sql(field)})"""
-    return f"try_cast({text} AS {EXPORT_TYPES.get(name, 'string')})"
