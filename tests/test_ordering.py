@@ -60,3 +60,10 @@ def test_top_rows_are_kept_per_group(spark):
 def test_a_preview_shows_the_first_five_rows(spark):
     frame = table(spark, "row_id int", shuffled([(number,) for number in range(20)]))
     assert column(preview(frame, ["row_id"]), "row_id") == [0, 1, 2, 3, 4]
+
+
+def test_a_preview_puts_nulls_first_and_accepts_fewer_rows(spark):
+    frame = table(spark, "start int, row_id int", [(7, 1), (None, 3), (None, 2)])
+    assert column(preview(frame, ["start", "row_id"], rows=1), "row_id") == [2]
+    assert column(preview(frame, ["start", "row_id"]), "row_id") == [1, 2, 3]
+    assert preview(frame.where("false"), ["start"]).isEmpty()

@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same table as DuckDB does, on ordinary and odd rows together."""
 
 import importlib
+import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest

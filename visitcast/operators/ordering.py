@@ -94,6 +94,11 @@ def top_per_group(frame: DataFrame, groups: Sequence[Column | str], order: Order
     return frame.withColumn("rank_no", rank).where(F.col("rank_no") <= limit)
 
 
-def preview(frame: DataFrame, order: Order, rows: int = 5) -> DataFrame:
-    """The first few rows in ``order``, found without sorting the table."""
-    return frame.orderBy(*order).limit(rows)
+def preview(frame: DataFrame, order: Sequence[str], rows: int = 5) -> DataFrame:
+    """The first few rows in ``order``, found without sorting the table.
+
+    The leading column is read alone first. The bound that it gives lets the scan of all columns skip most of the table.
+    """
+    leading = F.col(order[0])
+    ((bound,),) = frame.select(leading).orderBy(leading).limit(rows).agg(F.max(leading)).collect()
+    return frame.where(leading.isNull() | (leading <= bound)).orderBy(*order).limit(rows)

@@ -48,7 +48,7 @@ def explore(spark: SparkSession, train_path: str, test_path: str, output: str) -
     train_only = columns_except(flat["train"], flat["test"].columns)
 
     reports = {
-        "preview": preview(flat["train"], [START, VISITOR, VISIT]),
+        "preview": lambda: preview(flat["train"], [START, VISITOR, VISIT]),
         "revenue_curve": lambda: rank_curve(train),
         "revenue_shares": paying_shares(train),
         "constant_columns": lambda: append_tables({name: constant_values(table) for name, table in flat.items()}),
