@@ -19,13 +19,15 @@ from visitcast.plans.preparation import prepare_exports
 from visitcast.plans.rescoring import score_new_sessions
 from visitcast.plans.visitor_totals import merge_period
 from visitcast.queries.catalog import all_queries
-from visitcast.scratch import clear_scratch
+from visitcast.scratch import clear_scratch, shared_folder
 from visitcast.session import build_session
 from visitcast.sources.deliveries import read_lines
 from visitcast.sources.runs import new_run
 from visitcast.sources.tables import load_table, save_table
 from visitcast.streaming import jobs
 
+logger = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
@@ -49,6 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("visitcast").setLevel(logging.INFO)
     spark = build_session(f"visitcast {args.command}", dict(args.conf))
+    logger.info("Intermediate results go to %s", shared_folder(spark))
     try:
         args.run(spark, args).show(args.show)
     finally:
