@@ -29,25 +29,14 @@ class Words(NamedTuple):
     owners: np.ndarray
     n_texts: int
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of every distinct word."""
-        return hash_strings(self.vocabulary)
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word."""
+        return hash_strings(self.vocabulary)[self.codes]
 
     def per_text(self, values: np.ndarray | None = None) -> np.ndarray:
         """Each text's sum of one integer per word, or its number of words."""
         return np.bincount(self.owners, values, self.n_texts).astype(np.int64)
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each run of ``width`` words within one text starts, and its 64-bit hash."""
-        hashes = self.vocabulary_hashes()[self.codes]
-        count = max(len(hashes) - width + 1, 0)
-        rolled = np.zeros(count, np.uint64)
-        for shift in range(width):
-            rolled *= ODD_MULTIPLIER
-            rolled += hashes[shift : shift + count]
-        starts = np.flatnonzero(self.owners[:count] == self.owners[width - 1 :])
-        return starts, rolled[starts]
-
 
 def split_words(texts: pa.Array) -> Words:
     """Cut texts at ASCII white space."""
@@ -65,6 +54,15 @@ def hash_strings(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``width`` consecutive hashes."""
+    rolled = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
+    for shift in range(width):
+        rolled *= ODD_MULTIPLIER
+        rolled += hashes[shift : shift + len(rolled)]
+    return rolled
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = TEXT, limit: int = _CHUNK_BYTES) -> Batches:
     """Slice batches between rows, so that ``column`` holds at most ``limit`` bytes and one more row in each."""
     for batch in batches:
@@ -90,6 +88,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     ordered = np.sort(values)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from visitcast.llm.batches import Batches, chunks, run_starts, spans, sum_vectors, tally, unpack
+from visitcast.llm.batches import Batches, chunks, distinct, run_starts, spans, sum_vectors, tally, unpack
 from visitcast.llm.tokens import Vocabulary
 
 # The customary saturation of term frequency and strength of length normalisation.
@@ -92,8 +92,7 @@ class InvertedIndex:
         The query starts with the seed's rarest shared terms, which carry most of the score and have short postings.
         It takes in commoner ones, up to all, until the documents found have ``wanted`` tokens between them.
         """
-        own = np.sort(self.terms[self.bounds[seed] : self.bounds[seed + 1]])
-        query = np.searchsorted(self.vocabulary, own[run_starts(own)])
+        query = np.searchsorted(self.vocabulary, distinct(self.terms[self.bounds[seed] : self.bounds[seed + 1]]))
         query = query[self.holders[query] > 1]
         query = query[np.argsort(-self.rarity[query], kind="stable")]
 

@@ -1,12 +1,14 @@
 """Column expressions over document tables. None of them runs Python."""
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitcast.functions.sql import quoted
 from visitcast.operators.lookup import attach, keyed_by
+from visitcast.scratch import checkpoint
 
 DOC_ID = "doc_id"
 TEXT = "text"
@@ -46,9 +48,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def double_array(values: Iterable[float]) -> str:
-    """SQL for a constant array of doubles."""
-    return f"CAST(array({', '.join(f'{float(value)!r}D' for value in values)}) AS array<double>)"
+def constant(value: list, data_type: str) -> Column:
+    """A list, which may be long or nested, as a single literal of an array type."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def constant_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A small table of known rows that no Python worker is needed to read."""
+    return checkpoint(spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>"))))
 
 
 def free_name(frame: DataFrame, stem: str) -> str:
@@ -64,13 +71,13 @@ def whole_row(frame: DataFrame) -> Column:
     return F.struct(*map(quoted, frame.columns)).alias("row")
 
 
-def look_up(docs: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a stored ``table`` with one row per ``key`` onto documents, whatever their other columns are called.
+def look_up(docs: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
+    """Each document as the struct ``row``, beside the row of a stored ``table`` that has its ``keys``, or nulls.
 
     The table is broadcast if it measures small enough. Otherwise the rows of heavy keys are split over many tasks.
     """
-    wrapped = docs.select(F.col(key).cast(table.schema[key].dataType), whole_row(docs))
-    return attach(wrapped, keyed_by(table, key)).select("row.*", *table.drop(key).columns)
+    keyed = docs.select(*(value.alias(name) for name, value in keys.items()), whole_row(docs))
+    return attach(keyed, keyed_by(table, *keys))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -85,7 +92,7 @@ def id_range(docs: DataFrame, ranges: int) -> Column:
     """
     shares = [number / ranges for number in range(1, ranges)]
     bounds = sorted(set(docs.select(document_id()).approxQuantile(DOC_ID, shares, 0.05 / ranges))) if shares else []
-    table = F.expr(double_array(bounds))
+    table = constant(bounds, "array<double>")
     halving_steps = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
 
     def advance(passed: Column, step: Column) -> Column:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitcast.llm.documents import DOC_ID, TEXT, WORD, bind, document_id, id_range, shuffle_partitions, whole_text
+from visitcast.llm.documents import DOC_ID, TEXT, bind, document_id, id_range, shuffle_partitions, whole_text
 from visitcast.operators.lookup import mark_members
 from visitcast.scratch import stage
 
@@ -29,12 +29,15 @@ class Sketcher:
         """The retained hashes, distinct and ascending. Fewer words than a shingle's make one shingle; none make none."""
 
         def shingles(words: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1)))
-            hashes = F.transform(starts, lambda start: _hash(F.slice(words, start, self.shingle_words)))
-            return F.when(F.size(words) > 0, hashes).otherwise(F.array().cast("array<bigint>"))
+            count = F.size(words) - self.shingle_words + 1
+            every_run = F.transform(
+                F.slice(words, 1, count),
+                lambda first, place: _hash(first, *(words[place + step] for step in range(1, self.shingle_words))),
+            )
+            return F.when(count > 0, every_run).when(F.size(words) > 0, F.array(_hash(words))).otherwise(words)
 
-        hashes = bind(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), shingles)
-        return F.sort_array(F.array_distinct(self.rescale(hashes)))
+        words = F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), lambda word: F.xxhash64(word))
+        return F.sort_array(F.array_distinct(self.rescale(bind(words, shingles))))
 
     def rescale(self, sketch: Column) -> Column:
         """Thin a sketch of a smaller scale down to this one."""
@@ -106,8 +109,8 @@ def splice_sensitivity(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> Data
     )
 
 
-def _hash(words: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(words), 64 - _HASH_BITS)
+def _hash(*words: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*words), 64 - _HASH_BITS)
 
 
 def _with_next(texts: DataFrame, sketcher: Sketcher) -> DataFrame:

@@ -14,16 +14,7 @@ from pyspark.sql import functions as F
 
 from visitcast.functions.constants import mapped
 from visitcast.functions.numbers import total
-from visitcast.llm.documents import (
-    DOC_ID,
-    SOURCE,
-    document_id,
-    free_name,
-    look_up,
-    uniform_hash,
-    whole_text,
-    word_count,
-)
+from visitcast.llm.documents import DOC_ID, SOURCE, TEXT, document_id, look_up, uniform_hash, whole_text, word_count
 from visitcast.operators.lookup import attach, keyed_by
 from visitcast.operators.ordering import number_rows
 from visitcast.scratch import checkpoint, stage
@@ -99,18 +90,19 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Every row, with all its columns, as often as :func:`plan_mix` says. Copies keep their ``doc_id``."""
-    rate, copy = free_name(docs, "rate"), free_name(docs, "copy")
-    rates = source_targets(docs.select(SOURCE, _size()), recipe).select(SOURCE, F.col("rate").alias(rate))
-    once_per_copy = F.explode(F.array_repeat(F.lit(True), _copies(F.col(rate), _draw(recipe))))
-    return look_up(docs, rates, SOURCE).withColumn(copy, once_per_copy).drop(rate, copy)
+    rates = source_targets(docs.select(SOURCE, _size()), recipe).select(SOURCE, "rate")
+    copies = _copies(F.col("rate"), _draw(recipe, "row."))
+    rated = look_up(docs, rates, source=F.col(SOURCE))
+    return rated.select("row", F.explode(F.array_repeat(F.lit(True), copies))).select("row.*")
 
 
 def _size() -> Column:
     return word_count(whole_text()).alias("size")
 
 
-def _draw(recipe: Recipe) -> Column:
-    return uniform_hash(F.lit(recipe.seed), F.coalesce(F.col(DOC_ID).cast("bigint"), F.xxhash64(whole_text())))
+def _draw(recipe: Recipe, prefix: str = "") -> Column:
+    identity = F.coalesce(F.col(prefix + DOC_ID).cast("bigint"), F.xxhash64(prefix + TEXT))
+    return uniform_hash(F.lit(recipe.seed), identity)
 
 
 def _copies(rate: Column, draw: Column) -> Column:

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitcast.llm.documents import DOC_ID
+from visitcast.llm.documents import DOC_ID, in_fold
 from visitcast.llm.fingerprints import splice_sensitivity
+from visitcast.llm.language_model import fit_language_model, score_documents
+from visitcast.llm.licence_scan import fit_licence_model, scan_licences
+from visitcast.llm.licence_texts import starter_paragraphs
 from visitcast.llm.mixing import Recipe, cycling_weights, plan_mix
+from visitcast.llm.near_duplicates import MinHash, find_near_duplicates
 from visitcast.llm.packing import pack_by_retrieval
 from visitcast.llm.quality import assess_quality
+from visitcast.llm.secret_examples import starter_findings
+from visitcast.llm.secret_scan import fit_secret_forest, scan_secrets
 from visitcast.llm.token_records import read_token_records, write_token_records
 from visitcast.llm.tokens import Vocabulary
+from visitcast.llm.toxicity import fit_toxicity, score_toxicity
 from visitcast.scratch import scratch_path
 from visitcast.sources.tables import read_table
 
@@ -23,6 +30,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(DOC_ID, *counts, "base_failed", "kept", "quality_probability", "votes")
 
 
+def gru_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a recurrent model and under unigram counts, with a seventh held out."""
+    docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.lexicon.n_tokens).cast("bigint").alias("train_tokens")
+    scores = score_documents(docs, model)
+    return scores.select(DOC_ID, held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def scaled_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and its likeness to a half-rewritten version and to the next document."""
     compared = splice_sensitivity(_documents(spark, data_dir))
@@ -31,11 +47,21 @@ def scaled_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's candidates, the places of those that the forest takes for secrets, and its redacted text."""
+    return scan_secrets(_documents(spark, data_dir), fit_secret_forest(starter_findings(spark)))
+
+
 def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 4,096 tokens, each filled with a seed's BM25 neighbours."""
     return packed_pieces(_documents(spark, data_dir)).drop("ids", "row_no")
 
 
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, linked where five-word shingles are at least 85% alike."""
+    return find_near_duplicates(_documents(spark, data_dir), MinHash(threshold=0.85))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, with sources weighing 3, 1, 2 in turn."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -52,6 +78,19 @@ def framed_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's confirmed licence families, with the paragraphs that show them."""
+    return scan_licences(_documents(spark, data_dir), fit_licence_model(starter_paragraphs(spark)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, flagged from 0.7 on, with the labels of a third held out."""
+    docs, held_out = _documents(spark, data_dir), in_fold(3, 1)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(DOC_ID, held_out.alias("held_out"), "score", predicted)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack any documents with the word-level BPE vocabulary, and give each piece the CRC-32 of its ids."""
     pieces = pack_by_retrieval(docs, Vocabulary.load("word_bpe_49k.json", end_id=2), window=4096)

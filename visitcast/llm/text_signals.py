@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from visitcast.llm.batches import ODD_MULTIPLIER, Batches, Words, chunks, split_words, tally
+from visitcast.llm.batches import ODD_MULTIPLIER, Batches, Words, chunks, distinct, split_words, tally, window_hashes
 from visitcast.llm.documents import TEXT, WORD
 
 REPEAT_WINDOW = 8
@@ -60,15 +60,15 @@ def _count(texts: pa.Array) -> dict[str, np.ndarray]:
     counts = {name: words.per_text(np.asarray(values)[words.codes]) for name, values in by_word.items()}
 
     owned = words.owners << 32 | words.codes
-    distinct, uses = tally(owned)
+    types, uses = tally(owned)
     top_word = np.zeros(len(texts), np.int64)
-    np.maximum.at(top_word, distinct >> 32, uses)
+    np.maximum.at(top_word, types >> 32, uses)
     return {
         **counts,
         **_count_lines(texts),
         "n_words": words.per_text(),
         "n_repeat_words": words.per_text(_in_repeated_window(words)),
-        "n_distinct_words": np.bincount(distinct >> 32, minlength=len(texts)),
+        "n_distinct_words": np.bincount(types >> 32, minlength=len(texts)),
         "n_top_word": top_word,
         "n_stutters": words.per_text(np.diff(owned, prepend=-1) == 0),
     }
@@ -80,13 +80,14 @@ def _count_lines(texts: pa.Array) -> dict[str, np.ndarray]:
     owners = pc.list_parent_indices(lists).filter(has_word).to_numpy()
     codes = lists.flatten().filter(has_word).dictionary_encode().indices.to_numpy()
     lines = np.bincount(owners, minlength=len(texts))
-    distinct = np.bincount(tally(owners << 32 | codes)[0] >> 32, minlength=len(texts))
-    return {"n_lines": lines, "n_dup_lines": lines - distinct}
+    different = np.bincount(distinct(owners << 32 | codes) >> 32, minlength=len(texts))
+    return {"n_lines": lines, "n_dup_lines": lines - different}
 
 
 def _in_repeated_window(words: Words) -> np.ndarray:
-    starts, hashes = words.windows(REPEAT_WINDOW)
-    keys = hashes + words.owners[starts].astype(np.uint64) * ODD_MULTIPLIER
+    hashes = window_hashes(words.hashes(), REPEAT_WINDOW)
+    starts = np.flatnonzero(words.owners[: len(hashes)] == words.owners[REPEAT_WINDOW - 1 :])
+    keys = hashes[starts] + words.owners[starts].astype(np.uint64) * ODD_MULTIPLIER
     order = np.argsort(keys)
     twins = np.flatnonzero(np.diff(keys[order]) == 0)
     repeated = starts[order[np.concatenate([twins, twins + 1])]]
