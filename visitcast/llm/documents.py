@@ -58,14 +58,6 @@ def constant_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFr
     return checkpoint(spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>"))))
 
 
-def free_name(frame: DataFrame, stem: str) -> str:
-    """A name for a working column that clashes with none of ``frame``."""
-    taken = {name.lower() for name in frame.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def whole_row(frame: DataFrame) -> Column:
     """All columns as the struct ``row``, in which no working column can clash with them."""
     return F.struct(*map(quoted, frame.columns)).alias("row")

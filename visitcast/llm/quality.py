@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.llm.documents import DOC_ID, document_id, free_name, whole_row, whole_text
-from visitcast.llm.text_signals import with_signals
+from visitcast.llm.documents import document_id, whole_row
+from visitcast.llm.text_signals import measure_texts
 from visitcast.scratch import stage
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -126,21 +126,14 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: fl
     repeated windows. Any other is kept if its probability reaches ``threshold``. Repeated rows each vote and get the
     same verdict, a null id is carried along, and an empty table gives an empty result.
     """
-    signals = stage(_signals(docs), "signals")
+    signals = stage(measure_texts(docs, document_id()), "signals")
     return _with_verdicts(signals, fit_label_model(signals, rules), rules, threshold)
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with all their columns. Texts are measured twice and never moved."""
-    model = fit_label_model(_signals(docs), rules)
-    name = free_name(docs, "signals")
-    measured = with_signals(docs, name).select(whole_row(docs), f"{name}.*")
-    return _with_verdicts(measured, model, rules, threshold).where("kept").select("row.*")
-
-
-def _signals(docs: DataFrame) -> DataFrame:
-    texts = docs.select(document_id(), whole_text())
-    return with_signals(texts, "signals", keep_text=False).select(DOC_ID, "signals.*")
+    model = fit_label_model(measure_texts(docs, document_id()), rules)
+    return _with_verdicts(measure_texts(docs, whole_row(docs)), model, rules, threshold).where("kept").select("row.*")
 
 
 def _votes(rules: Sequence[Rule]) -> Column:

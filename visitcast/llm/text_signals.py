@@ -33,23 +33,22 @@ SIGNALS = (
 )
 
 
-def with_signals(docs: DataFrame, name: str, *, keep_text: bool = True) -> DataFrame:
-    """Add the struct ``name`` of all ``SIGNALS`` to every row, without a shuffle.
+def measure_texts(docs: DataFrame, carried: Column) -> DataFrame:
+    """Every row's ``carried`` column and all ``SIGNALS`` of its text, without a shuffle.
 
     ``word_chars`` counts the code points in words and ``n_symbols`` the characters ``#*$%&|<>``. Lines count only if
     they hold a word; ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words`` lie in a window of eight words
     that the text holds more than once. ``n_stutters`` equal the word before them.
     """
-    dropped = [] if keep_text else [TEXT]
-    signals = StructType([StructField(signal, LongType()) for signal in SIGNALS])
 
     def measure(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            counts = _count(chunk[TEXT].fill_null(""))
-            struct = pa.StructArray.from_arrays([counts[signal] for signal in SIGNALS], SIGNALS)
-            yield chunk.append_column(name, struct).drop_columns(dropped)
+            counts = _count(chunk[TEXT])
+            yield pa.record_batch({chunk.schema.names[0]: chunk[0], **{name: counts[name] for name in SIGNALS}})
 
-    return docs.mapInArrow(measure, StructType([*docs.drop(*dropped).schema, StructField(name, signals)]))
+    texts = docs.select(carried, whole_text())
+    signals = [StructField(name, LongType()) for name in SIGNALS]
+    return texts.mapInArrow(measure, StructType([texts.schema[0], *signals]))
 
 
 def _count(texts: pa.Array) -> dict[str, np.ndarray]:
