@@ -6,9 +6,10 @@ out as 32-bit integers (``numpy.frombuffer(ids, "<u4")``), and keep them in 16 b
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +21,10 @@ from visitcast.llm.documents import TEXT
 
 WIDE_IDS = "<u4"
 
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 750_000
 _LONGEST_CACHED_PIECE = 48
-_PIECES_PER_CALL = 4_096
+# The code points up to the end of Cyrillic. No two letters among them compose.
+_ALPHABETS = range(0x530)
 
 # The split pattern of BPE with word ends. Like byte-level BPE's, it starts anew at every cut of ``_piece_bounds``.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -84,6 +86,9 @@ class _Encoder:
         self.tokenizer = vocabulary.tokenizer()
         self.dtype = vocabulary.dtype
         self.wordwise = _encodes_words_alone(json.loads(vocabulary.definition))
+        self.model = self.tokenizer.model
+        self.spellings = _spellings(self.tokenizer) if self.wordwise else {}
+        self.plain_word = self.wordwise and re.compile(f" ?[{''.join(map(chr, self.spellings)).strip()}]+")
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,14 +103,31 @@ class _Encoder:
         if len(self.known) > _CACHED_PIECES:
             self.known.clear()
         found = list(map(self.known.get, pieces))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], _PIECES_PER_CALL):
-            texts = [pieces[place].decode() for place in places]
-            for place, encoding in zip(places, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[place] = np.array(encoding.ids, self.dtype).tobytes()
-                if len(pieces[place]) <= _LONGEST_CACHED_PIECE:
-                    self.known[pieces[place]] = found[place]
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            piece = pieces[place]
+            found[place] = array(self.dtype.char, self._ids(piece.decode())).tobytes()
+            if len(piece) <= _LONGEST_CACHED_PIECE:
+                self.known[piece] = found[place]
         return found
 
+    def _ids(self, piece: str) -> list[int]:
+        # Normalising and splitting cost three times as much as the model, and for a plain word their result is known.
+        if self.plain_word and self.plain_word.fullmatch(piece):
+            return [token.id for token in self.model.tokenize(piece.translate(self.spellings))]
+        return self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How a leading space, and each letter that stays within its word, are spelled when they reach the model."""
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    in_word = {point: prepared(f"a{chr(point)}a") for point in _ALPHABETS if chr(point).isalpha()}
+    letters = {point: words[0][1:-1] for point, words in in_word.items() if len(words) == 1}
+    return {ord(" "): prepared(" a")[0][:-1], **letters}
+
 
 def _encodes_words_alone(definition: dict) -> bool:
     """Whether every step ahead of the model is one known never to look across a cut of :func:`_piece_bounds`."""
