@@ -7,6 +7,7 @@ import pytest
 from tests.support import export, rows_of, run_sql, table
 from visitcast.columns import REVENUE, START, VISITOR
 from visitcast.operators import sketches
+from visitcast.operators.frequent_values import frequent_values
 from visitcast.queries import shared_sql
 from visitcast.queries import sketches as queries
 from visitcast.queries.revenue_sql import VISITOR_LOG_REVENUE
@@ -84,13 +85,20 @@ def test_frequent_values_are_within_a_thousandth_of_the_rows(spark, large_data_d
 
 def test_frequent_values_are_listed_even_if_none_stands_out(spark):
     frame = spark.range(100_000).selectExpr("string(id) AS unique", "IF(id = 0, '', NULL) AS sparse")
-    found = sketches.frequent_values(frame, ["unique", "sparse"])
+    found = frequent_values(frame, ["unique", "sparse"])
     assert found.where("column_name = 'unique'").select("category").distinct().count() == 10
     assert rows_of(found.where("column_name = 'sparse'"), "category", "sessions", "filled_rows") == [("", 1, 1)]
 
 
+def test_regular_visitors_are_found_among_millions_who_come_once(spark):
+    visitor = "CASE WHEN id % 10 = 1 THEN 'shared' WHEN id % 500 = 0 THEN 'regular ' || id % 10000 ELSE string(id) END"
+    found = frequent_values(spark.range(4_000_000).selectExpr(f"{visitor} AS visitor"), ["visitor"])
+    listed = [(name.split()[0], sessions) for _, name, sessions in rows_of(found, "rank_no", "category", "sessions")]
+    assert listed == [("shared", 400_000), *[("regular", 400)] * 9]
+
+
 def test_empty_tables_give_zeros_or_no_rows(spark):
     empty = table(spark, f"{VISITOR} string, {REVENUE} double", [])
     assert rows_of(sketches.overlap(empty, empty)) == [(0, 0, 0, 0, 0, 0)]
     assert sketches.revenue_percentiles(empty).isEmpty()
-    assert sketches.frequent_values(empty, [VISITOR]).isEmpty()
+    assert frequent_values(empty, [VISITOR]).isEmpty()

@@ -1,25 +1,19 @@
 """Approximate reports from small summaries that can be merged, where exact ones would shuffle every distinct value."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.columns import DATASET, REVENUE, START, VISITOR
 from visitcast.functions.dates import CALENDAR_PARTS, RECURRING_PARTS, utc_date
 from visitcast.functions.numbers import to_log, total
-from visitcast.functions.sql import quoted, text_literal
 from visitcast.operators.discovery import count_leaves
-from visitcast.operators.ordering import top_per_group
 from visitcast.operators.revenue import visitor_revenue
 from visitcast.operators.schema import append_tables
-from visitcast.scratch import checkpoint
 
 # Sketch sizes, with the error that each gives.
 _HLL_BITS = 14  # 0.8% standard error
 _THETA_BITS = 15  # 0.55% standard error
 _QUANTILE_ACCURACY = 2_000  # ranks within 0.05%
-_TRACKED_VALUES = 6_000  # counts within 0.05% of the rows
 
 # Where a report has only a few groups, the tasks' sketches meet in this many lanes before the last merge.
 _MERGE_LANES = 256
@@ -97,25 +91,3 @@ def revenue_percentiles(sessions: DataFrame) -> DataFrame:
         "revenue",
         to_log(F.col("revenue")).alias("log_revenue"),
     )
-
-
-def frequent_values(frame: DataFrame, columns: Sequence[str], limit: int = 10) -> DataFrame:
-    """The ``limit`` most frequent values of each text column, with estimated ``sessions`` and exact ``filled_rows``."""
-    cells = frame.unpivot([], list(columns), "column_name", "category").dropna(subset="category")
-    lanes = cells.select("*", _lane()).groupBy("column_name", "lane")
-    lanes = lanes.agg(
-        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(category, {_TRACKED_VALUES}) AS sketch")
-    )
-    summary = lanes.groupBy("column_name").agg(
-        F.sum("rows").alias("filled_rows"),
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {limit}) AS leaders"),
-    )
-    summary = checkpoint(summary)
-    listed = summary.selectExpr("column_name", "inline(leaders) AS (category, sessions)", "filled_rows")
-
-    # A sketch names only values that stand out from its error. All others tie within it, so any of them fill the list.
-    for name, filled_rows in summary.where(F.size("leaders") < limit).select("column_name", "filled_rows").collect():
-        others = frame.selectExpr(f"{quoted(name)} AS category").dropna().distinct().orderBy("category").limit(limit)
-        listed = listed.union(others.selectExpr(text_literal(name), "category", "1L", f"{filled_rows}L"))
-    listed = listed.groupBy("column_name", "category", "filled_rows").agg(F.max("sessions").alias("sessions"))
-    return top_per_group(listed, ["column_name"], [F.desc("sessions"), "category"], limit)

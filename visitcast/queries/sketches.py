@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitcast.columns import NETWORK_DOMAIN, SOURCE, VISITOR
 from visitcast.operators import sketches
 from visitcast.operators.flatten import with_revenue
+from visitcast.operators.frequent_values import frequent_values
 from visitcast.queries.inputs import read_pair
 from visitcast.sources.tables import read_table
 
@@ -42,9 +43,9 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten heaviest visitors, network domains and traffic sources, with estimated session counts.
+    """The ten heaviest visitors, network domains and traffic sources, with their sessions.
 
-    These are the keys that would skew a join. Counts are within 0.1% of the table's rows.
+    These are the keys that would skew a join. No value that is left out leads a listed one by 0.1% of the rows.
     """
-    leaders = sketches.frequent_values(read_table(spark, data_dir, "reduced_train"), [VISITOR, NETWORK_DOMAIN, SOURCE])
+    leaders = frequent_values(read_table(spark, data_dir, "reduced_train"), [VISITOR, NETWORK_DOMAIN, SOURCE])
     return leaders.select("column_name", "rank_no", "category", "sessions", "filled_rows")
