@@ -98,5 +98,6 @@ def test_too_many_indicators_cannot_be_dense(places, monkeypatch):
 
 
 def test_only_two_valued_columns_are_coded_as_binary(places):
-    coded = encode_binary(places, ["city", "direct"])
+    coded, binary = encode_binary(places, ["city", "direct"])
+    assert binary == ["direct"]
     assert rows_of(coded) == [(1, "b", 1), (2, "it's", 0), (3, None, 1), (4, "a", 1)]

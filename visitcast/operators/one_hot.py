@@ -80,6 +80,7 @@ def binary_columns(frame: DataFrame, columns: Sequence[str]) -> list[str]:
     return [name for name in columns if name in binary]
 
 
-def encode_binary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Code the two-valued ones among ``columns`` as 0 and 1, in label order, and leave the others as they are."""
-    return fit_sorted(frame, binary_columns(frame, columns)).encode(frame)
+def encode_binary(frame: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Code the two-valued ones among ``columns`` as 0 and 1, in label order. Also returns which those are."""
+    binary = binary_columns(frame, columns)
+    return fit_sorted(frame, binary).encode(frame), binary

@@ -94,9 +94,9 @@ def calendar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binary_encode_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the two-valued category columns and code them as 0 and 1; shows the two flags, which always are."""
-    sessions = read_table(spark, data_dir, "reduced_train")
-    return encode_binary(sessions, CATEGORIES).select(ROW_ID, *FLAG_DEFAULTS)
+    """Find the category columns with at most two values, and give every session's 0 or 1 in each of them."""
+    coded, binary = encode_binary(read_table(spark, data_dir, "reduced_train"), CATEGORIES)
+    return coded.unpivot(ROW_ID, binary, "column_name", "code")
 
 
 def geo_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:

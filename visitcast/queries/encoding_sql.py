@@ -1,6 +1,6 @@
 """The results of :mod:`visitcast.queries.encoding` in DuckDB SQL."""
 
-from visitcast.columns import FLAG_DEFAULTS
+from visitcast.columns import CATEGORIES, FLAG_DEFAULTS
 from visitcast.queries.encoding import CODED_CATEGORIES, CODED_TEXTS, ONE_HOT_COLUMNS
 from visitcast.queries.shared_sql import both, melted
 
@@ -52,8 +52,9 @@ FROM numbered
 """
 
 BINARY_ENCODE_SESSIONS = f"""
-SELECT row_id, {", ".join(f"dense_rank() OVER (ORDER BY {name}) - 1 AS {name}" for name in FLAG_DEFAULTS)}
-FROM reduced_train
+SELECT row_id, column_name, dense_rank() OVER (PARTITION BY column_name ORDER BY coalesce(text, 'nan')) - 1 AS code
+FROM {melted("reduced_train", "row_id", str(list(CATEGORIES)))}
+QUALIFY count(DISTINCT [text]) OVER (PARTITION BY column_name) <= 2
 """
 
 GEO_CATEGORY_CODES = f"""
