@@ -1,10 +1,11 @@
 """Repairing countries by majority and with a forest."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import column, latest, rows_of, sessions
 from visitcast.columns import CITY, COUNTRY, REGION
-from visitcast.models import country_forest
 from visitcast.models.country_forest import forest_verdicts
 from visitcast.operators.geography import conflicts, uncertain_places, with_repaired_country
 from visitcast.plans.geography import store_sessions
@@ -54,10 +55,21 @@ def test_the_forest_tells_places_apart_that_neither_city_nor_region_decides(spar
     assert set(rows_of(judged, CITY, REGION, "repaired_country")) == set(places)
 
 
-def test_a_forest_too_large_to_hold_gives_way_to_the_vote(mostly_paris, monkeypatch):
-    monkeypatch.setattr(country_forest, "MAX_LEAF_COUNTS", 1)
-    judged = with_repaired_country(mostly_paris, forest_verdicts)
-    assert rows_of(judged.where("changed"), "repaired_country", "confidence") == [("France", 0.9)]
+def test_many_places_are_learned_by_several_forests_and_never_by_a_vote(spark):
+    known = [(f"city {number}", f"region {number % 7}", f"country {number % 12}") for number in range(60)]
+    seen_once = [(f"hamlet {number}", None, f"country {number % 12}") for number in range(12)]
+    judge = partial(forest_verdicts, places_per_forest=25)
+    judged = with_repaired_country(visits(spark, *known * 30, *seen_once), judge)
+    assert set(rows_of(judged.dropna(subset=REGION), CITY, REGION, "repaired_country")) == set(known)
+    # A vote is sure of a place with one session. A forest is not, as some of its trees never drew that session.
+    confidences = column(judged.where(f"{REGION} IS NULL"), "confidence")
+    assert min(confidences) > 0 and sum(confidences) / len(confidences) < 0.9
+
+
+@pytest.mark.parametrize("places", [[], [("a", "r", "X"), ("b", None, "X")]])
+def test_the_forest_copes_with_one_country_or_none(spark, places):
+    judged = with_repaired_country(visits(spark, *places), forest_verdicts)
+    assert column(judged, "repaired_country") == ["X"] * len(places)
 
 
 def test_the_forest_agrees_with_clear_majorities(spark, data_dir):

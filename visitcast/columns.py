@@ -12,6 +12,9 @@ DATASET = "dataset"
 MONTH = "visit_month"
 LABEL = "label"
 
+# What to quarantine for a failing row. Files of accepted rows may hold this column, always as null.
+REJECTED = "_rejected"
+
 # Raw columns that hold one JSON object each, and the per-hit payload that no job parses.
 JSON_CELLS = ("device", "geoNetwork", "totals", "trafficSource")
 HITS_PAYLOAD = "hits"

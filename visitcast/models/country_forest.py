@@ -3,9 +3,13 @@
 The forest is fitted on vote counts, not on sessions, so its cost follows the number of places. Spark limits trees to
 30 levels, which could single out no more than 30 one-hot cities. The features are therefore the binary digits of the
 city's and the region's code, with which a tree reaches any place in a few splits.
+
+A grown tree has a leaf per place, and Spark keeps a count per country in every node. So that a forest always fits in
+memory, places are dealt by hash to as many forests as it takes. Every place is learned and predicted by one of them.
 """
 
-import logging
+import math
+from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
@@ -14,39 +18,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.columns import UNKNOWN_PLACE
+from visitcast.concurrency import map_together
 from visitcast.models.boosting import partitions_for
 from visitcast.operators.encoding import fit_with_unknown_level
-from visitcast.operators.geography import PLACE, has_place, majority_verdicts
+from visitcast.operators.geography import PLACE, has_place
 from visitcast.scratch import checkpoint
 
-logger = logging.getLogger(__name__)
-
-# A grown tree has a leaf per place, and Spark keeps a count per country in every node. This bounds those counts.
-MAX_LEAF_COUNTS = 20_000_000
-
 # A vote is dealt into up to this many rows, so that a bootstrap sample hardly ever loses a well-visited place.
 _SHARES_PER_VOTE = 8
 _MAX_DEPTH = 30
 _MIN_PARTITIONS = 4
+_FORESTS_AT_ONCE = 2
 
 
-def forest_verdicts(votes: DataFrame, trees: int = 10, seed: int = 42) -> DataFrame:
-    """The ``expected_country`` of every place, with its probability as ``confidence``.
-
-    A grown forest tends to the majority vote, which stands in where there is nothing to learn or too much to hold.
-    """
+def forest_verdicts(votes: DataFrame, trees: int = 10, places_per_forest: int = 4_000, seed: int = 42) -> DataFrame:
+    """The ``expected_country`` of every place, with its probability as ``confidence``."""
     votes = checkpoint(votes)
-    (size,) = votes.agg(
-        F.count("*").alias("votes"),
-        F.count_distinct(F.struct(*PLACE)).alias("places"),
-        F.count_distinct("country").alias("countries"),
-    ).collect()
-    if size.countries < 2 or trees * size.places * size.countries > MAX_LEAF_COUNTS:
-        logger.warning("Voting instead of fitting a forest on %d places in %d countries", size.places, size.countries)
-        return majority_verdicts(votes).select(*PLACE, "expected_country", "confidence")
-
-    indexer = StringIndexer(inputCol="country", outputCol="label", stringOrderType="alphabetAsc").fit(votes)
-    partitions = max(_MIN_PARTITIONS, partitions_for(size.votes))
+    forests = math.ceil(votes.select(*PLACE).distinct().count() / places_per_forest)
+    forest_no = F.pmod(F.xxhash64(*PLACE), F.lit(max(forests, 1)))
+    sizes = dict(votes.groupBy(forest_no).count().collect())
+
+    def judge(number: int) -> DataFrame:
+        return checkpoint(_fit_and_predict(votes.where(forest_no == number), sizes[number], trees, seed))
+
+    nothing = votes.selectExpr(*PLACE, "country AS expected_country", "1D AS confidence").where("false")
+    return reduce(DataFrame.union, map_together(votes.sparkSession, judge, sizes, _FORESTS_AT_ONCE), nothing)
+
+
+def _fit_and_predict(votes: DataFrame, rows: int, trees: int, seed: int) -> DataFrame:
+    # The spare class for unknown labels lets a forest be fitted even where all votes are for one country.
+    indexing = StringIndexer(inputCol="country", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep")
+    indexer = indexing.fit(votes)
+    partitions = max(_MIN_PARTITIONS, partitions_for(rows, votes.sparkSession.sparkContext.defaultParallelism))
     examples = checkpoint(_deal_out(_with_features(indexer.transform(votes)), partitions))
     forest = RandomForestClassifier(
         weightCol="weight",

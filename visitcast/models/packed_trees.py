@@ -29,6 +29,10 @@ class PackedTrees(NamedTuple):
     children: np.ndarray  # the right and then the left child of each node
     values: np.ndarray
 
+    def of_model(self, model_no: int) -> "PackedTrees":
+        """Only the trees of one model."""
+        return self._replace(trees=[tree for tree in self.trees if tree[0] == model_no])
+
     def walk(self, inputs: Sequence[pa.Array]) -> Iterator[tuple[int, int, np.ndarray]]:
         """Each tree's model, number and value for every row. ``inputs`` are a null column and then ``features``."""
         numbers = [

@@ -8,7 +8,8 @@ adds its ``leaf_value``. A missing node or value adds 0. Trees after a model's `
 Thousands of splits are too many for one compiled SQL expression, so trees are walked over Arrow batches instead.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -59,12 +60,12 @@ class TreeEnsemble:
 
     def with_predictions(self, rows: DataFrame) -> DataFrame:
         """Add ``predictions``, the unfloored prediction of each of ``models``. Needs no shuffle; works on streams."""
-        counted = [tree for tree in self._trees if tree.tree_no <= self.best_iterations[tree.model_no]]
-        rows = self._with_zero_sums(rows)
-        for number, group in enumerate(self._broadcast_groups(counted, rows)):
-            earlier = checkpoint(rows) if number and not rows.isStreaming else rows
-            rows = _add_to_sums(earlier, group, self.models)
-        return rows
+        return self._through_groups(self._with_zero_sums(rows), partial(_add_to_sums, models=self.models))
+
+    def with_own_prediction(self, rows: DataFrame, model_column: str) -> DataFrame:
+        """Add ``prediction``, unfloored, from the one model that ``model_column`` names. No other is walked."""
+        unscored = rows.withColumn(PREDICTION, F.lit(0.0))
+        return self._through_groups(unscored, partial(_add_own_trees, model_column=model_column))
 
     def with_mean_prediction(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``: the mean over the models, each floored at 0."""
@@ -78,16 +79,22 @@ class TreeEnsemble:
     def error_curve(self, rows: DataFrame) -> DataFrame:
         """The ``rmse`` against ``label`` after every tree of every model, and whether that tree still counts."""
         rows = self._with_zero_sums(rows.dropna(subset=LABEL))
-        partial = self.nodes.selectExpr(MODEL, TREE, "0D AS squared_error", "0L AS rows")
+        parts = self.nodes.selectExpr(MODEL, TREE, "0D AS squared_error", "0L AS rows")
         groups = self._broadcast_groups(self._trees, rows)
         for group in groups:
-            partial = partial.union(_squared_errors(rows, group, self.models))
+            parts = parts.union(_squared_errors(rows, group, self.models))
             if group is not groups[-1]:
                 rows = checkpoint(_add_to_sums(rows, group, self.models))
 
-        errors = partial.groupBy(MODEL, TREE).agg(F.expr("sqrt(try_divide(sum(squared_error), sum(rows))) AS rmse"))
+        errors = parts.groupBy(MODEL, TREE).agg(F.expr("sqrt(try_divide(sum(squared_error), sum(rows))) AS rmse"))
         return errors.withColumn("within_best", F.col(TREE) <= mapped(F.col(MODEL), self.best_iterations, "bigint"))
 
+    def _through_groups(self, rows: DataFrame, add: Callable[[DataFrame, _Group], DataFrame]) -> DataFrame:
+        counted = [tree for tree in self._trees if tree.tree_no <= self.best_iterations[tree.model_no]]
+        for number, group in enumerate(self._broadcast_groups(counted, rows)):
+            rows = add(checkpoint(rows) if number and not rows.isStreaming else rows, group)
+        return rows
+
     def _with_zero_sums(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PREDICTIONS, F.array_repeat(F.lit(0.0), len(self.models)))
 
@@ -130,6 +137,25 @@ def _add_to_sums(rows: DataFrame, group: _Group, models: Sequence[int]) -> DataF
     return rows.withColumn(PREDICTIONS, add_trees(PREDICTIONS, group.inputs))
 
 
+def _add_own_trees(rows: DataFrame, group: _Group, model_column: str) -> DataFrame:
+    trees = group.trees
+
+    @F.arrow_udf("double")
+    def add_trees(earlier: pa.Array, models: pa.Array, inputs: pa.Array) -> pa.Array:
+        return pa.array(earlier.to_numpy() + own_model_sums(PackedTrees(*trees.value), models, inputs))
+
+    return rows.withColumn(PREDICTION, add_trees(PREDICTION, model_column, group.inputs))
+
+
+def own_model_sums(trees: PackedTrees, models: pa.Array, inputs: pa.StructArray) -> np.ndarray:
+    """For each row of a batch, the sum of the trees of its own model; 0 if there is no such model."""
+    sums, own = np.zeros(len(models)), models.to_numpy(zero_copy_only=False)
+    for model_no in models.drop_null().unique().to_pylist():
+        places = np.flatnonzero(own == model_no)
+        sums[places] = sum(values for _, _, values in trees.of_model(model_no).walk(inputs.take(places).flatten()))
+    return sums
+
+
 def _squared_errors(rows: DataFrame, group: _Group, models: Sequence[int]) -> DataFrame:
     """One row per batch and tree, so that rows times trees are never spelled out."""
     trees = group.trees

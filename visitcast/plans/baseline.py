@@ -16,6 +16,7 @@ from visitcast.columns import (
     LABEL,
     NEW_VISITS,
     PAGEVIEWS,
+    REJECTED,
     REVENUE,
     START,
     VISIT,
@@ -25,22 +26,22 @@ from visitcast.columns import (
 from visitcast.concurrency import map_together
 from visitcast.functions.dates import compact_date
 from visitcast.functions.numbers import parse_number, revenue_label
-from visitcast.models.boosting import Boosting, Fit, fit_models
+from visitcast.models.boosting import Boosting, fit_models
 from visitcast.models.importance import top_by_splits
-from visitcast.models.trees import TREE, TreeEnsemble
+from visitcast.models.trees import TreeEnsemble
 from visitcast.operators.encoding import fit_sorted
-from visitcast.operators.flatten import REJECTED, Screened, declared_leaves, flatten, with_revenue
+from visitcast.operators.flatten import Screened, declared_leaves, flatten, with_revenue
 from visitcast.operators.periods import DEVELOPMENT, HOLDOUT_CUTOFF, SPLIT, VALIDATION, describe_splits, holdout_split
 from visitcast.operators.profiling import constant_column_names
-from visitcast.operators.schema import append_tables, constant_rows
+from visitcast.operators.schema import append_tables
 from visitcast.operators.scoring import visitor_error, visitor_predictions
 from visitcast.plans.preparation import quarantine_tables
 from visitcast.sources.prediction_files import HEADERS, write_predictions
 from visitcast.sources.runs import new_run
-from visitcast.sources.tables import load_table, save_table, save_tables
+from visitcast.sources.tables import load_table, save_tables
 
 BASELINE_BOOSTING = Boosting(
-    learning_rate=0.1, max_depth=5, min_leaf_rows=100, round_budget=1_000, feature_fraction=0.5, seed=2018
+    learning_rate=0.1, max_depth=5, min_leaf_rows=100, round_budget=1_000, patience=100, feature_fraction=0.5, seed=2018
 )
 NUMERIC_FEATURES = (HITS, PAGEVIEWS, VISIT_NUMBER, START, BOUNCES, NEW_VISITS)
 BASELINE_FEATURES = (*CATEGORIES, *NUMERIC_FEATURES)
@@ -48,10 +49,10 @@ TEST = "test"
 
 
 class HoldoutModel(NamedTuple):
-    """A model that was stopped early on the validation split, and the course of its fit."""
+    """A model that was stopped early on the validation split, and its errors round by round."""
 
     ensemble: TreeEnsemble
-    fit: Fit
+    curve: DataFrame
 
 
 def split_export(raw: DataFrame, output: str, cutoff: dt.date = HOLDOUT_CUTOFF) -> DataFrame:
@@ -101,26 +102,10 @@ def rows_of(matrix: DataFrame, split: str) -> DataFrame:
 def fit_holdout_model(
     matrix: DataFrame, folder: str, settings: Boosting = BASELINE_BOOSTING, features: Sequence[str] = BASELINE_FEATURES
 ) -> HoldoutModel:
-    """Fit on the development rows, stop early on the validation rows, and store ``model`` and ``stopping``."""
+    """Fit on the development rows, stop early on the validation rows, and store the ``model`` with its curve."""
     is_validation = (F.col(SPLIT) == VALIDATION).cast("int")
     fitted = fit_models(matrix.where(F.col(SPLIT) != TEST), features, is_validation, [1], settings, f"{folder}/model")
-    (fit,) = fitted.fits
-    stopping = constant_rows(matrix.sparkSession, f"{fit.best_round} AS best_round")
-    save_table(stopping.withColumn("validation_rmse", F.lit(fit.best_rmse).cast("double")), f"{folder}/stopping")
-    return HoldoutModel(TreeEnsemble(fitted.nodes), fit)
-
-
-def learning_curve(matrix: DataFrame, model: HoldoutModel) -> DataFrame:
-    """The training and validation RMSE after every round that was run, with the best round marked."""
-    curve = model.ensemble.error_curve(rows_of(matrix, DEVELOPMENT))
-    round_no = F.col(TREE).cast("int")
-    validation_rmse = F.array(*map(F.lit, model.fit.validation_rmse)).cast("array<double>")
-    return curve.select(
-        round_no.alias("round_no"),
-        F.col("rmse").alias("train_rmse"),
-        F.try_element_at(validation_rmse, round_no).alias("validation_rmse"),
-        (round_no == model.fit.best_round).alias("is_best"),
-    )
+    return HoldoutModel(TreeEnsemble(fitted.nodes), fitted.store_curves(folder))
 
 
 def predict_baseline(
@@ -130,11 +115,13 @@ def predict_baseline(
     output: str,
     cutoff: dt.date = HOLDOUT_CUTOFF,
     settings: Boosting = BASELINE_BOOSTING,
+    *,
+    single_file: bool = False,
 ) -> DataFrame:
     """From two raw exports to ``baseline.csv``. Returns the test visitors with the model's visitor-level holdout RMSE.
 
-    Features that are constant in train are left out. Also writes ``matrix``, ``model``, ``stopping``, ``visitors``,
-    ``validation``, ``split_importance`` and ``quarantine``.
+    Features that are constant in train are left out. Also writes ``matrix``, ``model``, ``curves``, ``stopping``,
+    ``visitors``, ``validation``, ``split_importance`` and ``quarantine``.
     """
     with new_run(spark, output) as folder:
         matrix = store_baseline_matrix(spark, {"train": train_path, TEST: test_path}, folder, cutoff)
@@ -142,7 +129,7 @@ def predict_baseline(
         features = [name for name in BASELINE_FEATURES if name not in constant]
         model = fit_holdout_model(matrix, folder, settings, features or BASELINE_FEATURES)
         stored = save_tables(spark, _reports(matrix, model), folder)
-        write_predictions(stored["visitors"], "log_total_revenue", f"{folder}/baseline.csv")
+        write_predictions(stored["visitors"], "log_total_revenue", f"{folder}/baseline.csv", single_file=single_file)
     return stored["visitors"].select(
         VISITOR,
         "sessions",
