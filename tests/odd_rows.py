@@ -18,6 +18,7 @@ EXPORT_CHANGES = [
     {"totals": '{"transaction\\u0052evenue": "1e3"}', "fullVisitorId": ""},
     {"geoNetwork": '{"city": "\\ud83d\\ude00", "country": "{not an object}", "region": "nan"}'},
     {"geoNetwork": '{"city": "\\uff21", "a": {"b": {"c": {"d": {"e": true}}}}, "empty": {}}'},
+    {"device": '{"Browser": "capital key", "browser": "usual key"}'},
     {"date": 20170230},
     {"channelGrouping": None, "date": 20170531},
 ]
@@ -59,6 +60,10 @@ LINE_CHANGES = [
         ("a/b=c%.csv", 4, "1,,5,{},{},{},{}"),
         ("a/b=c%.csv", 5, "99999999999999999999,7,5,{},{},{},{}"),
         ("a/b=c%.csv", 6, "1,7,5,{},[],{},{}"),
+        ("wider.csv", 1, f"{HEADER},coupon"),
+        ("wider.csv", 2, '2,007,5,"{""Browser"": ""x"", ""late"": {""key"": true}}",{},{},{},SPRING'),
+        ("all rejected.csv", 1, f"{HEADER},never_loaded"),
+        ("all rejected.csv", 2, '3,,5,"{""never"": 1}",{},{},{},x'),
     ]
 ]
 CHANGES = {

@@ -4,20 +4,24 @@ import csv
 import gzip
 import io
 import json
+import math
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import NEW_YEAR_2017, column, latest, rows_of, settings, table
+from tests.support import NEW_YEAR_2017, column, latest, rows_of, settings, stored, table
 from visitcast.operators.flatten import declared_leaves
 from visitcast.operators.records import first_records, header_inventory, parse_records
 from visitcast.plans.deliveries import ingest_lines, merge_deliveries, read_merged_sessions, validate_lines
+from visitcast.plans.preparation import prepare_exports
+from visitcast.plans.rescoring import score_delivered_files
 from visitcast.sources.deliveries import read_lines, restore_files
 from visitcast.sources.runs import FINISHED_MARKER, latest_run
 
 HEADER = "fullVisitorId,visitId,visitStartTime,device,geoNetwork,totals,trafficSource"
 FEBRUARY_2017 = NEW_YEAR_2017 + 31 * 86_400
+LATE_KEY = '8,1,5,"{""isMobile"": true}",{},{},{}'
 
 
 def record(visitor="7", start=NEW_YEAR_2017, hits="1"):
@@ -31,6 +35,13 @@ def lines(spark, **files):
     return table(spark, "file_name string, line_no bigint, line_text string", rows)
 
 
+def folder_of(path, **files):
+    path.mkdir()
+    for name, texts in files.items():
+        (path / f"{name}.csv").write_text("\n".join(texts) + "\n")
+    return str(path)
+
+
 def test_fields_come_back_as_they_were_written(spark):
     texts = ["007", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "é" * 60_000, '",' * 20_000]
     written = [record(visitor=text, hits=text) for text in texts]
@@ -90,9 +101,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     (tmp_path / "windows.csv").write_bytes(("\r\n".join(texts) + "\r\n").encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(("\n".join(texts) + "\n").encode()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
-        found = read_lines(spark, str(tmp_path)).collect()
+        numbered = read_lines(spark, str(tmp_path))
+    found = numbered.collect()
     for name in ("unix.csv", "windows.csv", "packed.csv.gz"):
-        of_file = sorted((row.line_no, row.line_text) for row in found if row.file_name.endswith(name))
+        of_file = sorted((row.line_no, row.line_text) for row in found if row.file_name == name)
         assert of_file == list(enumerate(texts, 1))
 
 
@@ -122,3 +134,53 @@ def test_merging_keeps_the_latest_record_and_rewrites_only_its_month(spark, tmp_
 
     assert rows_of(merge_deliveries(first, store), "visit_month", "file_name", "totals_hits") == expected
     assert rows_of(read_merged_sessions(spark, store, ["2017-02"]), "totals_hits") == [(2,)]
+
+
+def test_a_late_key_and_extra_columns_are_loaded_and_merged(spark, tmp_path):
+    usual = lines(spark, a=[HEADER, record()])
+    wider = lines(spark, b=[f"{HEADER},coupon,file_name,hits", f"{LATE_KEY},SPRING,theirs,[]"])
+    columns = ["fullVisitorId", "device_isMobile", "coupon", "header_file_name"]
+    expected = [("7", None, None, None), ("8", True, "SPRING", "theirs")]
+
+    ingest_lines(usual.union(wider), f"{tmp_path}/loaded")
+    loaded = latest(spark, tmp_path / "loaded", "sessions")
+    assert rows_of(loaded, *columns) == expected and not {"hits", "_rejected"} & set(loaded.columns)
+    assert sorted(path.name for path in tmp_path.glob("loaded/run-*/[a-z]*")) == ["quarantine", "sessions"]
+
+    merge_deliveries(usual, f"{tmp_path}/store")
+    assert rows_of(merge_deliveries(wider, f"{tmp_path}/store"), *columns) == expected
+
+
+def test_a_correction_wins_by_its_own_name_whatever_folder_it_comes_from(spark, tmp_path):
+    earlier = folder_of(tmp_path / "old files+", day_01=[HEADER, record(hits="1")])
+    later = folder_of(tmp_path / "new", day_02=[HEADER, record(hits="2")])
+    merge_deliveries(read_lines(spark, earlier), f"{tmp_path}/store")
+    merged = merge_deliveries(read_lines(spark, f"{later}/day_02.csv"), f"{tmp_path}/store")
+    assert rows_of(merged, "file_name", "totals_hits") == [("day_02.csv", 2)]
+    by_pattern = read_lines(spark, f"{tmp_path}/*/day_*.csv").select("file_name").distinct()
+    assert rows_of(by_pattern) == [("new/day_02.csv",), ("old files+/day_01.csv",)]
+
+
+def test_folders_of_dirty_deliveries_are_prepared(spark, tmp_path):
+    train = folder_of(tmp_path / "train", a=[HEADER, record(hits="3"), "cut,off"], b=[HEADER, LATE_KEY, record("9")])
+    test = folder_of(tmp_path / "test", c=[f"{HEADER},coupon", f"{record()},SPRING"], d=[f"{HEADER},unused", ""])
+    prepared = prepare_exports(spark, train, test, f"{tmp_path}/prepared", rows=2)
+    assert rows_of(prepared.train, "fullVisitorId", "totals_hits", "device_isMobile") == [("7", 3, None), ("8", 0, True)]
+    assert prepared.test.columns == ["file_name", "line_no", "fullVisitorId", "visitStartTime", "coupon", "totals_hits"]
+    assert rows_of(latest(spark, tmp_path / "prepared", "quarantine/train")) == [("a.csv", 3, "cut,off", "fields", None)]
+
+
+def test_deliveries_are_scored_into_one_sorted_file(spark, tmp_path):
+    schema = """model_no bigint, tree_no bigint, node_no bigint, feature string, threshold double, category string,
+        leaf_value double, best_iteration bigint"""
+    nodes = [(1, "totals_hits", 1.5, None, None), (2, None, None, None, -1.0), (3, None, None, None, 2.0)]
+    models = stored(table(spark, schema, [(1, 1, *node, 1) for node in nodes]), tmp_path / "models")
+    folder = folder_of(tmp_path / "in", a=[HEADER, record("7", hits="5"), "", record("7"), record("10"), record("007")])
+    score_delivered_files(spark, folder, models, f"{tmp_path}/out", single_file=True)
+
+    (file,) = tmp_path.glob("out/*/submissions/deliveries_1.00000_st_0.00000_*")
+    header, *records = csv.reader(file.read_text().splitlines())
+    assert header == ["fullVisitorId", "predictedLogRevenue"]
+    scores = [(visitor, float(score)) for visitor, score in records]
+    assert scores == [("007", 0), ("10", 0), ("7", pytest.approx(math.log(3)))]
+    assert latest(spark, tmp_path / "out", "quarantine").count() == 1

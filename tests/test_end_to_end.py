@@ -1,4 +1,4 @@
-"""The job from raw exports to the prediction file can be stopped and resumed."""
+"""The jobs from raw exports to prediction files: what they write, and how they resume."""
 
 import csv
 from dataclasses import replace
@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import export, latest, rows_of, stored
 from visitcast.columns import VISITOR
+from visitcast.plans.baseline import BASELINE_BOOSTING, predict_baseline
 from visitcast.plans.end_to_end import predict_from_exports
 from visitcast.plans.ensembles import FOLD_BOOSTING
 from visitcast.sources.runs import FINISHED_MARKER, latest_run
@@ -37,3 +38,37 @@ def test_a_resumed_run_reuses_finished_stages_and_equals_an_unbroken_one(spark,
     header, *records = csv.reader(part.read_text().splitlines())
     assert header == [VISITOR, "predictedLogRevenue"]
     assert sorted(visitor for visitor, _ in records) == ["006", "007"]
+
+
+@pytest.mark.slow
+def test_changed_settings_or_inputs_redo_their_stages_and_test_revenue_changes_no_prediction(spark, tmp_path):
+    train = export(spark, *(visit(number, transactionRevenue=str(number % 2 * 1000)) for number in range(100)))
+    train_path, output = stored(train, tmp_path / "train"), tmp_path / "output"
+    thrifty = stored(export(spark, visit(6), visit(7)), tmp_path / "thrifty")
+    lavish = stored(export(spark, visit(6, transactionRevenue="9000"), visit(7)), tmp_path / "lavish")
+
+    def run(test_path, rounds):
+        settings = replace(ONE_SPLIT, round_budget=rounds)
+        predicted = predict_from_exports(spark, train_path, test_path, str(output), settings)
+        runs = [latest_run(spark, f"{output}/{stage}").number for stage in ("prepared", "matrices", "ensemble")]
+        return rows_of(predicted, VISITOR, "log_total_revenue"), runs
+
+    predictions, _ = run(thrifty, 1)
+    assert run(thrifty, 2) == (predictions, [1, 1, 2])
+    assert run(lavish, 2) == (predictions, [2, 2, 3])
+
+
+@pytest.mark.slow
+def test_the_baseline_writes_its_file_its_stopping_point_and_its_splits(spark, tmp_path):
+    visits = [visit(number, transactionRevenue=str(number % 2 * 1000)) for number in range(60)]
+    train = export(spark, *visits[:40], *(later | {"date": 20170601} for later in visits[40:]))
+    paths = stored(train, tmp_path / "train"), stored(export(spark, visit(7), visit(6)), tmp_path / "test")
+    settings = replace(BASELINE_BOOSTING, min_leaf_rows=5, patience=2, feature_fraction=1.0)
+    predict_baseline(spark, *paths, str(tmp_path / "out"), settings=settings, single_file=True)
+
+    header, *records = csv.reader((tmp_path / "out/run-000001/baseline.csv").read_text().splitlines())
+    assert header == [VISITOR, "PredictedLogRevenue"]
+    assert [(visitor, round(float(value), 4)) for visitor, value in records] == [("006", 0), ("007", 6.9088)]
+    stopping = rows_of(latest(spark, tmp_path / "out", "stopping"), "validation_sessions", "validation_rmse", "stop_reason")
+    assert stopping == [(20, pytest.approx(0, abs=1e-9), "validation")]
+    assert rows_of(latest(spark, tmp_path / "out", "split_importance"), "feature") == [("totals_hits",)]

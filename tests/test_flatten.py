@@ -3,12 +3,14 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import column, export, rows_of, settings, table
+from tests.support import column, export, rows_of, table
 from visitcast.columns import REVENUE, SESSION_TYPES
+from visitcast.functions.names import exact_name
 from visitcast.operators import discovery
 from visitcast.operators.cleaning import clean
-from visitcast.operators.discovery import discover_leaves, leaf_kinds
-from visitcast.operators.flatten import Leaf, declared_leaves, flatten, with_revenue
+from visitcast.operators.discovery import discover_leaves, inspect_export, leaf_kinds
+from visitcast.operators.flatten import Leaf, declared_leaves, flatten, with_declared, with_revenue
+from visitcast.operators.profiling import constant_values
 from visitcast.plans.preparation import flatten_all
 
 BROKEN_CELLS = [
@@ -75,12 +77,32 @@ def test_paths_that_flatten_to_one_name_fail(spark):
         flatten_all(export(spark, {"device": {"a_b": "1", "a": {"b": "2"}}}))
 
 
-def test_keys_that_differ_in_case_need_a_case_sensitive_session(spark):
-    raw = export(spark, {"device": {"key": "lower", "KEY": "upper"}})
-    with pytest.raises(ValueError, match="caseSensitive"):
-        flatten_all(raw)
-    with settings(spark, {"spark.sql.caseSensitive": "true"}):
-        assert rows_of(flatten_all(raw).accepted, "device_key", "device_KEY") == [("lower", "upper")]
+def test_keys_that_differ_in_case_stay_apart_in_any_session(spark):
+    cell = {"key": "lower", "KEY": "upper", "Browser": "unusual", "in": {"a": "1"}, "IN": {"a": "2", "b": "3"}}
+    (row,) = flatten_all(export(spark, {"device": cell})).accepted.collect()
+    leaves = {exact_name(name).removeprefix("device_"): row[name] for name in row.asDict() if "device" in name}
+    assert leaves == {"key": "lower", "KEY": "upper", "Browser": "unusual", "in_a": "1", "IN_a": "2", "IN_b": "3"}
+    assert "device_browser" not in map(str.lower, row.asDict())
+
+
+def test_inspection_finds_the_constants_of_the_cleaned_table(spark):
+    unknowns = ["(not set)", None, "(not provided)"]
+    rows = [
+        {
+            "visitId": number,
+            "channelGrouping": unknown,
+            "device": {"always": "x", "unknown": unknown, "on": True} | ({"rare": "x"} if number else {}),
+            "totals": {"hits": ["1", "01", 1][number], "bounces": ["0", "many", None][number], "pageviews": number},
+            "trafficSource": {"isTrueDirect": [False, "true", None][number]},
+        }
+        for number, unknown in enumerate(unknowns)
+    ]
+    raw = export(spark, *rows, {"visitNumber": 9, "device": {"always": "rejected"}, "totals": "{"})
+    found = inspect_export(raw)
+    cleaned = clean(flatten(raw, with_declared(found.leaves)).accepted)
+    assert found.leaves == discover_leaves(raw)
+    assert found.constants == dict(constant_values(cleaned).collect())
+    assert {"visitNumber", "totals_hits"} <= set(found.constants) and "device_rare" not in found.constants
 
 
 def test_a_key_may_be_a_value_in_one_row_and_an_object_in_another(spark):

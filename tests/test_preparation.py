@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import export, latest, rows_of, sessions, stored
 from visitcast.columns import HITS, VISITOR
+from visitcast.functions.names import exact_name
 from visitcast.plans.exploration import explore
 from visitcast.plans.preparation import align_exports, append_editions, prepare_exports
 from visitcast.plans.visitor_totals import merge_period
@@ -60,6 +61,32 @@ def test_appended_editions_have_the_leaves_of_either(spark, exports, tmp_path):
     assert found == [("new", True, None), ("old", None, None), ("old", None, "x")]
 
 
+def test_keys_that_differ_in_case_are_different_columns_across_exports(spark, tmp_path):
+    first = export(spark, {"device": {"browser": "a", "os": "same"}}, {VISITOR: "2", "device": {"os": "same"}})
+    second = export(spark, {"device": {"Browser": "b", "OS": "kept"}})
+    paths = stored(first, tmp_path / "first"), stored(second, tmp_path / "second")
+
+    def devices(frame):
+        return {exact_name(name): set(rows_of(frame, f"`{name}`")) for name in frame.columns if "device" in name}
+
+    append_editions(spark, dict(zip("ab", paths)), f"{tmp_path}/appended")
+    appended = devices(latest(spark, tmp_path / "appended", "sessions").where("edition = 'b'"))
+    assert appended == {
+        "device_browser": {(None,)},
+        "device_Browser": {("b",)},
+        "device_os": {(None,)},
+        "device_OS": {("kept",)},
+    }
+    report = align_exports(spark, *paths, f"{tmp_path}/aligned").where("NOT kept")
+    assert [name for (name,) in rows_of(report, "column_name")] == sorted(appended)
+    assert set(devices(prepare_exports(spark, *paths, f"{tmp_path}/prepared").test)) == {"device_Browser", "device_OS"}
+
+
+def test_a_trial_prepares_only_some_rows(spark, tmp_path):
+    path = stored(export(spark, *({VISITOR: str(number)} for number in range(9))), tmp_path / "export")
+    assert [table.count() for table in prepare_exports(spark, path, path, f"{tmp_path}/trial", rows=4)] == [4, 4]
+
+
 def test_exploration_writes_every_report(spark, exports, tmp_path):
     explore(spark, *exports, str(tmp_path))
 

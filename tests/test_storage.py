@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import export, latest, rows_of, table
+from visitcast.sources import folders
 from visitcast.sources.prediction_files import scored_file_path, write_predictions
-from visitcast.sources.runs import finished_runs, latest_run, new_run, resolve_latest
+from visitcast.sources.runs import POINTER, latest_run, new_run, resolve_latest
 from visitcast.sources.stores import KeyedStore, PartitionStore
 from visitcast.sources.tables import csv_header, load_table, read_export_csv, save_table
 
@@ -28,7 +29,7 @@ def test_the_latest_finished_run_is_the_output(spark, tmp_path):
         save_table(pairs(spark, ("a", 3)), f"{folder}/table")
         raise InterruptedError
 
-    assert [run.label for run in finished_runs(spark, output)] == ["part-2", "part-1"]
+    assert latest_run(spark, output).label == "part-2"
     assert rows_of(latest(spark, output, "table")) == [("a", 2)]
 
 
@@ -67,6 +68,28 @@ def test_a_keyed_store_gives_the_newest_rows_across_snapshots(spark, tmp_path):
     assert len(list(tmp_path.glob("*/snapshot"))) == 2
 
 
+def test_a_change_to_a_store_costs_the_same_however_many_came_before(spark, tmp_path, monkeypatch):
+    keyed = KeyedStore(spark, f"{tmp_path}/keyed", pairs(spark).schema, ["key"])
+    partitioned = PartitionStore(spark, f"{tmp_path}/partitioned", pairs(spark).schema, "key")
+    locate, visits = folders.locate, []
+    monkeypatch.setattr(folders, "locate", lambda spark, path: visits[-1].append(path) or locate(spark, path))
+    for value in range(4):
+        visits.append([])
+        keyed.upsert(pairs(spark, ("a", value)))
+        partitioned.replace(pairs(spark, (str(value), value)))
+        partitioned.read()
+    assert len({len(paths) for paths in visits[1:]}) == 1
+    assert not {keyed.path, partitioned.path} & set(visits[-1])
+
+
+def test_runs_are_found_even_if_their_pointer_is_torn(spark, tmp_path):
+    for number in (1, 2):
+        with new_run(spark, str(tmp_path)):
+            # The half-written pointer is made up for the test.
+            (tmp_path / POINTER).write_text('["run-0')
+        assert latest_run(spark, str(tmp_path)).number == number
+
+
 def test_an_export_in_csv_reads_like_the_same_export_in_memory(spark, tmp_path):
     awkward = {"fullVisitorId": "007", "device": {"browser": 'a, "b" \\'}, "hits": "[{'x': 1}]" * 9_000}
     raw, path = export(spark, awkward, {"fullVisitorId": "9" * 19, "channelGrouping": " x "}), tmp_path / "train.csv"
@@ -82,8 +105,9 @@ def test_a_prediction_file_keeps_ids_as_exact_text(spark, tmp_path):
     rows = sorted([("007", 0.1), ("7", 1e-12), ("9" * 19, 20.5), ("", 0.0), (' a,"b"\n', 1 / 3)])
     visitors = table(spark, "fullVisitorId string, log_total_revenue double", rows).repartition(3)
     assert rows_of(write_predictions(visitors, "log_total_revenue", f"{tmp_path}/p.csv", single_file=True)) == rows
-    (part,) = tmp_path.glob("p.csv/part-*")
-    assert part.read_text().startswith("fullVisitorId,PredictedLogRevenue\n")
+    (file,) = tmp_path.glob("p.*")
+    assert [record[0] for record in csv.reader(file.open(newline=""))] == ["fullVisitorId", *(row[0] for row in rows)]
+    assert file.read_text().startswith("fullVisitorId,PredictedLogRevenue\n")
 
 
 def test_a_scored_file_gets_a_name_that_no_earlier_one_has(spark, tmp_path):

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.models.boosting import Boosting
 from visitcast.operators.periods import HOLDOUT_CUTOFF, PERIODS, Period, TimeRange
+from visitcast.operators.records import leading_lines
 from visitcast.plans import baseline, cross_validation, deliveries, visitor_models
 from visitcast.plans.end_to_end import predict_from_exports
 from visitcast.plans.ensembles import FOLD_BOOSTING
 from visitcast.plans.exploration import explore
 from visitcast.plans.geography import REPAIR_METHODS, store_sessions
 from visitcast.plans.preparation import prepare_exports
-from visitcast.plans.rescoring import score_new_sessions
+from visitcast.plans.rescoring import score_delivered_files, score_new_sessions
 from visitcast.plans.visitor_totals import merge_period
 from visitcast.queries.catalog import all_queries
 from visitcast.scratch import clear_scratch, shared_folder
@@ -38,6 +39,7 @@ STREAMS = {
 }
 
 _EXPORTS = {"train": "raw train export, as Parquet or *.csv", "test": "raw test export, as Parquet or *.csv"}
+_ANY_EXPORTS = {name: f"{meaning}, or a folder of delivered CSV files" for name, meaning in _EXPORTS.items()}
 _TABLES = {"train": "cleaned train sessions", "test": "cleaned test sessions"}
 _SESSIONS = {"sessions": "cleaned sessions"}
 _DELIVERIES = {"deliveries": "folder of delivered CSV files"}
@@ -72,13 +74,13 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    _add_strict(command("prepare", _prepare, _EXPORTS))
+    prepare = command("prepare", _prepare, _ANY_EXPORTS)
     command("explore", _explore, _EXPORTS)
     repair = command("repair-countries", _repair_countries, _SESSIONS)
     repair.add_argument("--method", choices=REPAIR_METHODS, default="majority")
 
     command("validate-csv", _validate_csv, _DELIVERIES)
-    _add_strict(command("load-csv", _load_csv, _DELIVERIES))
+    load = command("load-csv", _load_csv, _DELIVERIES)
     command("merge-csv", _merge_csv, _DELIVERIES)
     command("merge-totals", _merge_totals, _SESSIONS | {"period": "name under which the sessions count once"})
 
@@ -89,10 +91,19 @@ def build_parser() -> argparse.ArgumentParser:
     folds.add_argument("--scheme", choices=cross_validation.SCHEMES, default="visitor")
     backtest = command("backtest", _backtest, _SESSIONS)
     _add_period(backtest, PERIODS["validation"])
-    for options in (folds, backtest, command("predict", _predict, _TABLES), command("run", _run, _EXPORTS)):
+    predict, run_all = command("predict", _predict, _TABLES), command("run", _run, _ANY_EXPORTS)
+    for options in (folds, command("curves", _curves, _SESSIONS), backtest, predict, run_all):
         _add_boosting(options, FOLD_BOOSTING)
     _add_boosting(command("forecast", _forecast, _TABLES), visitor_models.FORECAST_BOOSTING)
-    command("score", _score, _SESSIONS | _MODELS | {"dictionary": "the dictionary that the models were fitted with"})
+    score = command("score", _score, _SESSIONS | _MODELS | {"dictionary": "the dictionary of the models' matrices"})
+    score_csv = command("score-csv", _score_csv, _DELIVERIES | _MODELS)
+
+    for options in (prepare, load):
+        options.add_argument("--strict", action="store_true", help="fail at invalid JSON instead of quarantining it")
+    for options in (prepare, load, run_all):
+        options.add_argument("--rows", type=int, help="for a trial, load only this many rows of each input")
+    for options in (holdout, backtest, predict, run_all, score, score_csv):
+        options.add_argument("--single-file", action="store_true", help="write predictions as one sorted CSV file")
 
     stream = command("stream", _stream, _INBOX)
     stream.add_argument("--keep", choices=STREAMS, default="sessions", help="the table to keep current")
@@ -105,7 +116,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Flatten and clean two exports, and drop train's constant columns."""
-    return prepare_exports(spark, args.train, args.test, args.output, strict=args.strict).train
+    return prepare_exports(spark, args.train, args.test, args.output, strict=args.strict, rows=args.rows).train
 
 
 def _explore(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -125,7 +136,9 @@ def _validate_csv(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _load_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load delivered files into one flat table."""
-    return deliveries.ingest_lines(read_lines(spark, args.deliveries), args.output, strict=args.strict)
+    lines = read_lines(spark, args.deliveries)
+    wanted = lines if args.rows is None else leading_lines(lines, args.rows)
+    return deliveries.ingest_lines(wanted, args.output, strict=args.strict)
 
 
 def _merge_csv(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -140,7 +153,8 @@ def _merge_totals(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _baseline(spark: SparkSession, args: Arguments) -> DataFrame:
     """Predict test visitors with one time-validated model."""
-    return baseline.predict_baseline(spark, args.train, args.test, args.output, args.cutoff, _boosting(args))
+    locations = args.train, args.test, args.output
+    return baseline.predict_baseline(spark, *locations, args.cutoff, _boosting(args), single_file=args.single_file)
 
 
 def _cross_validate(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -148,20 +162,28 @@ def _cross_validate(spark: SparkSession, args: Arguments) -> DataFrame:
     return cross_validation.cross_validate(load_table(spark, args.sessions), args.scheme, args.output, _boosting(args))
 
 
+def _curves(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Record the errors of every fold model of both schemes, round by round."""
+    return cross_validation.record_curves(load_table(spark, args.sessions), args.output, _boosting(args))
+
+
 def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit on one period and score a later one."""
     period = Period(TimeRange(*args.observe, args.whole_last_day), TimeRange(*args.target, args.whole_last_day))
-    return cross_validation.backtest(spark, args.sessions, args.output, period, _boosting(args))
+    locations = args.sessions, args.output
+    return cross_validation.backtest(spark, *locations, period, _boosting(args), single_file=args.single_file)
 
 
 def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
     """Predict test visitors with both ten-fold ensembles."""
-    return cross_validation.predict_revenue(spark, args.train, args.test, args.output, _boosting(args))
+    locations = args.train, args.test, args.output
+    return cross_validation.predict_revenue(spark, *locations, _boosting(args), single_file=args.single_file)
 
 
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Go from raw exports to the prediction file, resuming after a stop."""
-    return predict_from_exports(spark, args.train, args.test, args.output, _boosting(args))
+    locations = args.train, args.test, args.output
+    return predict_from_exports(spark, *locations, _boosting(args), rows=args.rows, single_file=args.single_file)
 
 
 def _forecast(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -172,7 +194,14 @@ def _forecast(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Predict the visitors of new sessions with models that were fitted earlier."""
-    return score_new_sessions(spark, args.sessions, args.models, args.dictionary, args.output)
+    locations = args.sessions, args.models, args.dictionary, args.output
+    return score_new_sessions(spark, *locations, single_file=args.single_file)
+
+
+def _score_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Predict the visitors of delivered files with models over the cleaned columns."""
+    locations = args.deliveries, args.models, args.output
+    return score_delivered_files(spark, *locations, single_file=args.single_file).visitors
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -200,10 +229,6 @@ def _follow(stream: jobs.TableStream, interval: str | None) -> DataFrame:
     return stream.read_table()
 
 
-def _add_strict(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--strict", action="store_true", help="fail at invalid JSON instead of quarantining it")
-
-
 def _add_period(options: argparse.ArgumentParser, default: Period) -> None:
     for flag, span in (("--observe", default.observation), ("--target", default.target)):
         options.add_argument(
@@ -216,11 +241,18 @@ def _add_boosting(options: argparse.ArgumentParser, preset: Boosting) -> None:
     options.add_argument("--rounds", type=int, default=preset.round_budget, help="round budget (%(default)s)")
     options.add_argument("--depth", type=int, default=preset.max_depth, help="tree depth (%(default)s)")
     options.add_argument("--rate", type=float, default=preset.learning_rate, help="learning rate (%(default)s)")
+    options.add_argument(
+        "--patience", type=int, default=preset.patience, help="rounds to go on after the best one (%(default)s)"
+    )
+    options.add_argument(
+        "--tolerance", type=float, default=preset.tolerance, help="without patience, the least gain (%(default)s)"
+    )
     options.set_defaults(preset=preset)
 
 
 def _boosting(args: Arguments) -> Boosting:
-    return replace(args.preset, round_budget=args.rounds, max_depth=args.depth, learning_rate=args.rate)
+    stopping = {"round_budget": args.rounds, "patience": args.patience, "tolerance": args.tolerance}
+    return replace(args.preset, max_depth=args.depth, learning_rate=args.rate, **stopping)
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -7,15 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.columns import FLAG_DEFAULTS, HITS_PAYLOAD, JSON_CELLS, REVENUE
+from visitcast.columns import FLAG_DEFAULTS, HITS_PAYLOAD, JSON_CELLS, REJECTED, REVENUE
 from visitcast.functions.json_cells import object_sql, parse_sql, single_value_sql, struct_type
+from visitcast.functions.names import exact_name, stored_names
 from visitcast.functions.numbers import parse_number
 from visitcast.functions.sql import quoted, text_literal
-from visitcast.operators.schema import columns_except
+from visitcast.operators.schema import columns_except, rename_all
 from visitcast.scratch import stage
+from visitcast.sources.folders import exists, move, work_folder
+from visitcast.sources.tables import save_table
 
 INVALID_CELL = "invalid_cell"
-REJECTED = "_rejected"
 
 
 @dataclass(frozen=True, order=True)
@@ -55,6 +57,19 @@ class Screened:
         """Store the rows, so that parsing happens once however often the two sides are read."""
         return Screened(stage(self.rows, "screened"))
 
+    def store(self, accepted_path: str, quarantine_path: str) -> DataFrame:
+        """Parse and write all rows once, split by their fate, and return the stored accepted ones."""
+        spark = self.rows.sparkSession
+        with work_folder(spark, accepted_path) as work:
+            self.rows.withColumn("_passed", F.col(REJECTED).isNull()).write.partitionBy("_passed").parquet(work)
+            passed, failed = f"{work}/_passed=true", f"{work}/_passed=false"
+            failures = spark.read.schema(self.rows.schema).parquet(*[failed] * exists(spark, failed))
+            save_table(Screened(failures).rejected, quarantine_path)
+            if not exists(spark, passed):
+                return save_table(self.accepted.limit(0), accepted_path)
+            move(spark, passed, accepted_path)
+        return spark.read.schema(self.accepted.schema).parquet(accepted_path)
+
 
 def declared_leaves(names: Iterable[str]) -> list[Leaf]:
     """The leaves that column names spell, such as ``device_browser``. Names of plain columns are skipped."""
@@ -66,6 +81,13 @@ def declared_leaves(names: Iterable[str]) -> list[Leaf]:
     ]
 
 
+def with_declared(found: Iterable[Leaf], names: Iterable[str] = ()) -> list[Leaf]:
+    """Discovered leaves and those that ``names`` spell. A flag is boolean whatever stray values it holds."""
+    leaves = {leaf.path: leaf for leaf in found}
+    flags = [leaf for leaf in declared_leaves(FLAG_DEFAULTS) if leaf.path in leaves]
+    return sorted((leaves | {leaf.path: leaf for leaf in [*flags, *declared_leaves(names)]}).values())
+
+
 def flatten(raw: DataFrame, leaves: Sequence[Leaf], *, strict: bool = False) -> Screened:
     """Replace the JSON cells with one column per leaf, and reject rows where a cell is not one JSON object.
 
@@ -88,12 +110,11 @@ def with_leaves(
 ) -> DataFrame:
     """Add a column per leaf and keep every row; a broken cell has no leaves.
 
-    If cells are ``checked``, ``invalid_cell`` names the first of them that is broken.
+    If cells are ``checked``, ``invalid_cell`` names the first of them that is broken. Keys that differ only in case
+    give different columns; see :mod:`visitcast.functions.names`.
     """
-    _require_distinct_names(raw, leaves)
-    # One schema cannot read a key both as a value and as an object, so leaves below another leaf are read apart.
-    paths = {leaf.path for leaf in leaves}
-    apart = {leaf for leaf in leaves if any(leaf.path[:depth] in paths for depth in range(len(leaf.path)))}
+    names = _column_names(raw, leaves)
+    raw, apart = rename_all(raw, names), _read_apart(leaves)
     cells = dict.fromkeys([*checked, *(leaf.path[0] for leaf in leaves)])
     in_schema = [leaf for leaf in leaves if leaf not in apart]
     schemas = {
@@ -101,7 +122,7 @@ def with_leaves(
         for cell in cells
     }
 
-    added = [f"{_leaf_sql(leaf, leaf in apart)} AS {quoted(leaf.name)}" for leaf in leaves]
+    added = [f"{_leaf_sql(leaf, leaf in apart)} AS {quoted(names[leaf.name])}" for leaf in leaves]
     if checked:
         added.append(f"{_invalid_cell_sql(checked, strict)} AS {INVALID_CELL}")
     return _parse_cells(raw, schemas).selectExpr(*map(quoted, raw.columns), *added)
@@ -155,13 +176,21 @@ def _invalid_cell_sql(cells: Sequence[str], strict: bool) -> str:
     return f"CASE {branches} ELSE CAST(NULL AS string) END"
 
 
-def _require_distinct_names(raw: DataFrame, leaves: Sequence[Leaf]) -> None:
-    names = [*raw.columns, *(leaf.name for leaf in leaves)]
-    if raw.sparkSession.conf.get("spark.sql.caseSensitive").lower() != "true":
-        names = [name.lower() for name in names]
+def _read_apart(leaves: Sequence[Leaf]) -> set[Leaf]:
+    """The leaves that one schema cannot hold: it reads no key as both value and object, and none in two spellings."""
+    paths = {leaf.path for leaf in leaves}
+    spellings, apart = {}, set()
+    for leaf in sorted(leaves, reverse=True):
+        prefixes = [leaf.path[: depth + 1] for depth in range(len(leaf.path))]
+        respelled = [spellings.setdefault(tuple(map(str.lower, prefix)), prefix) != prefix for prefix in prefixes]
+        if any(respelled) or not paths.isdisjoint(prefixes[:-1]):
+            apart.add(leaf)
+    return apart
+
+
+def _column_names(raw: DataFrame, leaves: Sequence[Leaf]) -> dict[str, str]:
+    names = [*map(exact_name, raw.columns), *(leaf.name for leaf in leaves)]
     clashes = sorted(name for name, uses in Counter(names).items() if uses > 1)
     if clashes:
-        raise ValueError(
-            f"Several paths flatten to one name: {', '.join(clashes)}. "
-            "If they differ only in case, set spark.sql.caseSensitive."
-        )
+        raise ValueError(f"Several paths flatten to one name: {', '.join(clashes)}")
+    return stored_names(names)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.columns import DATASET, HITS_PAYLOAD, JSON_CELLS
+from visitcast.functions.names import exact_name
 from visitcast.functions.numbers import percent_to_one_decimal, total
 from visitcast.functions.sql import quoted, text_array, text_literal
 from visitcast.operators.discovery import leaf_types
@@ -38,7 +39,7 @@ def as_text(columns: Sequence[str]) -> dict[str, str]:
 
 def _per_column(frame: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Aggregate the table once and return a row per column; ``fields`` holds each column's aggregates as SQL."""
-    rows = ", ".join(f"struct({text_literal(name)} AS column_name, {sql})" for name, sql in fields.items())
+    rows = ", ".join(f"struct({text_literal(exact_name(name))} AS column_name, {sql})" for name, sql in fields.items())
     return frame.selectExpr(f"array({rows}) AS per_column").selectExpr("inline(per_column)")
 
 
@@ -105,9 +106,9 @@ def column_profile(frame: DataFrame, columns: Sequence[str], summed: Sequence[st
         F.count(label).alias("distinct_count"),
         F.sum(F.when(is_summed, label.try_cast("double") * rows)).alias("total"),
     )
-    types = text_array(dict(frame.dtypes)[name] for name in columns)
-    data_type = f"{types}[int(array_position({text_array(columns)}, column_name)) - 1] AS data_type"
-    return profile.selectExpr("column_name", data_type, *profile.columns[1:])
+    place = f"int(array_position({text_array(columns)}, column_name)) - 1"
+    names, types = text_array(map(exact_name, columns)), text_array(dict(frame.dtypes)[name] for name in columns)
+    return profile.selectExpr(f"{names}[{place}] AS column_name", f"{types}[{place}] AS data_type", *profile.columns[1:])
 
 
 def cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

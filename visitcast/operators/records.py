@@ -4,16 +4,18 @@ The input has one row per line: ``file_name``, ``line_no`` from 1 and ``line_tex
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.columns import EXPORT_TYPES, HITS_PAYLOAD, JSON_CELLS, SESSION_ID, START, VISIT, VISITOR
+from visitcast.columns import EXPORT_TYPES, HITS_PAYLOAD, JSON_CELLS, MONTH, REJECTED, SESSION_ID, START, VISIT, VISITOR
 from visitcast.concurrency import run_together
+from visitcast.functions.names import stored_names
 from visitcast.functions.sql import quoted, text_literal
 from visitcast.functions.text import csv_fields_sql, quotes_close_sql, unquoted_sql
-from visitcast.operators.flatten import INVALID_CELL, REJECTED, Leaf, Screened, with_leaves
-from visitcast.operators.lookup import Lookup, attach, keyed_by
+from visitcast.operators.flatten import INVALID_CELL, Leaf, Screened, with_leaves
+from visitcast.operators.lookup import attach, keyed_by
 from visitcast.operators.ordering import Numbered, number_rows
 from visitcast.scratch import checkpoint
 
@@ -23,6 +25,10 @@ SESSION_KEY = (VISITOR, VISIT, START)
 # Fields that either edition of the export delivers besides the key and the JSON cells.
 PLAIN_FIELDS = (*(name for name in EXPORT_TYPES if name not in (*SESSION_KEY, *JSON_CELLS, HITS_PAYLOAD)), SESSION_ID)
 
+MAX_HEADER_NAMES = 10_000
+
+# A header field without a name, or with one that loading needs for itself, gets the prefix "header_".
+_RESERVED_NAMES = ("", MONTH, REJECTED, INVALID_CELL, "_well_formed", "_passed")
 _BLOCK_LINES = 1_024
 
 
@@ -47,17 +53,74 @@ def header_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Records:
+    """The lines after the headers, and the stored :func:`headers` by which they are read."""
+
+    body: DataFrame
+    headers: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "Records":
+        """Read the headers of ``lines``, once for all later passes."""
+        return cls(lines.where("line_no > 1"), checkpoint(headers(lines)))
+
+    def plain_fields(self) -> list[str]:
+        """Every name in any header, apart from the session key, the JSON cells and the hits payload."""
+        found = self.headers.selectExpr("explode(names)").distinct().take(MAX_HEADER_NAMES + 1)
+        if len(found) > MAX_HEADER_NAMES:
+            raise ValueError(f"The files have more than {MAX_HEADER_NAMES} different header names; do they lack headers?")
+        return sorted({name for (name,) in found} - {*SESSION_KEY, *JSON_CELLS, HITS_PAYLOAD})
+
+    def raw_rows(self, plain_fields: Sequence[str] = ()) -> DataFrame:
+        """The lines with sound fields and key as an export. ``_has_<n>`` tells if a line's file has the n-th field."""
+        present = [f"_indexes[{number + len(SESSION_KEY)}] >= 0 AS _has_{number}" for number in range(len(plain_fields))]
+        fields = self._fields(plain_fields, *present).drop(*self.body.columns)
+        is_sound = " AND ".join(["_well_formed", *(f"{name} IS NOT NULL" for name in SESSION_KEY)])
+        # As a filter, this test would be pushed down and split every line once more for each of its terms.
+        return fields.withColumn(JSON_CELLS[0], F.expr(f"IF({is_sound}, {JSON_CELLS[0]}, NULL)")).drop("_well_formed")
+
+    def parse(self, leaves: Sequence[Leaf], plain_fields: Sequence[str], *, strict: bool = False) -> Screened:
+        """Type and flatten every line, or reject it with a ``reason`` and the failing ``column_name``.
+
+        The reasons, of which the first that applies is given: ``blank``; ``fields`` for an open quote, a wrong number
+        of fields or a missing header; ``key`` for an unusable session key; ``json`` for a broken cell. With ``strict``,
+        the last of these fails the job instead. Fields that are not asked for are never decoded.
+        """
+        records = with_leaves(self._fields(plain_fields), leaves, checked=JSON_CELLS)
+        judged = records.withColumn(REJECTED, _rejection(self.body.columns, strict))
+        return Screened(judged.drop("line_text", "_well_formed", INVALID_CELL, *JSON_CELLS))
+
+    def _fields(self, plain_fields: Sequence[str], *further: str) -> DataFrame:
+        """Add the wanted fields with their declared types, and whether the line is ``_well_formed``."""
+        wanted = [*SESSION_KEY, *plain_fields, *JSON_CELLS]
+        taken = {name.lower() for name in (*self.body.columns, *_RESERVED_NAMES)}
+        names = [f"header_{name}" if name.lower() in taken else name for name in wanted]
+        columns = stored_names(names)
+
+        # A field that a file lacks has the index -1.
+        indexes = ", ".join(f"int(array_position(names, {text_literal(name)})) - 1" for name in wanted)
+        layouts = self.headers.selectExpr("file_name", "size(names) AS _width", f"array({indexes}) AS _indexes")
+        placed = attach(self.body, keyed_by(layouts, "file_name"))
+        split = placed.selectExpr("*", f"{csv_fields_sql('line_text')} AS _fields")
+        picked = "transform(_indexes, index -> get(_fields, index))"
+        decoded = split.selectExpr("*", f"transform({picked}, field -> {unquoted_sql('field')}) AS _texts")
+        return decoded.selectExpr(
+            *map(quoted, self.body.columns),
+            f"size(_fields) <=> _width AND {quotes_close_sql('_fields')} AS _well_formed",
+            *(
+                f"try_cast(nullif(_texts[{number}], '') AS {EXPORT_TYPES.get(name, 'string')}) AS {quoted(columns[name])}"
+                for number, name in enumerate(names)
+            ),
+            *further,
+        )
+
+
 def parse_records(
     lines: DataFrame, leaves: Sequence[Leaf], plain_fields: Sequence[str] = PLAIN_FIELDS, *, strict: bool = False
 ) -> Screened:
-    """Type and flatten every line after the header, or reject it with a ``reason`` and the failing ``column_name``.
-
-    The reasons, of which the first that applies is given: ``blank``; ``fields`` for an open quote, a wrong number of
-    fields or a missing header; ``key`` for an unusable session key; ``json`` for a broken cell. With ``strict``, the
-    last of these fails the job instead. Fields that are not asked for, such as the hits payload, are never decoded.
-    """
-    wanted = [*SESSION_KEY, *plain_fields, *JSON_CELLS]
-    return _screen(lines.where("line_no > 1"), _layouts(lines, wanted), wanted, leaves, strict)
+    """Read the declared ``leaves`` and ``plain_fields`` of every line; see :meth:`Records.parse`."""
+    return Records.of(lines).parse(leaves, plain_fields, strict=strict)
 
 
 def first_records(lines: DataFrame, leaves: Sequence[Leaf], limit: int) -> DataFrame:
@@ -65,18 +128,27 @@ def first_records(lines: DataFrame, leaves: Sequence[Leaf], limit: int) -> DataF
 
     Only the leading lines are parsed. The rest are needed only if fewer than half of those load.
     """
-    wanted = [*SESSION_KEY, *PLAIN_FIELDS, *JSON_CELLS]
     body = lines.where("line_no > 1")
-    layouts, head = run_together(lines.sparkSession, lambda: _layouts(lines, wanted), lambda: _head(body, 2 * limit))
+    records, head = run_together(lines.sparkSession, lambda: Records.of(lines), lambda: _head(body, 2 * limit))
 
     def leading_records(candidates: DataFrame) -> Numbered:
-        loaded = _screen(candidates, layouts, wanted, leaves, strict=False).accepted
+        loaded = replace(records, body=candidates).parse(leaves, PLAIN_FIELDS).accepted
         return number_rows(checkpoint(loaded.orderBy(*LINE_ORDER).limit(limit)), LINE_ORDER, "record_no")
 
-    records, count = leading_records(head)
+    leading, count = leading_records(head)
     if count < limit and head is not body:
-        records, _ = leading_records(body)
-    return records.withColumn("record_no", F.col("record_no") + 1)
+        leading, _ = leading_records(body)
+    return leading.withColumn("record_no", F.col("record_no") + 1)
+
+
+def leading_lines(lines: DataFrame, limit: int) -> DataFrame:
+    """The lines up to the last of the first ``limit`` records that load, as the input of a trial run."""
+    last = first_records(lines, [], limit).agg(F.max(F.struct(*LINE_ORDER))).first()[0]
+    return lines.where(_up_to(*last) if last else F.lit(False))
+
+
+def _up_to(file_name: str, line_no: int) -> Column:
+    return (F.col("file_name") < file_name) | ((F.col("file_name") == file_name) & (F.col("line_no") <= line_no))
 
 
 def _head(lines: DataFrame, at_least: int) -> DataFrame:
@@ -87,39 +159,10 @@ def _head(lines: DataFrame, at_least: int) -> DataFrame:
     for block in blocks.orderBy(*LINE_ORDER).take(at_least):
         missing -= block.lines
         if missing <= 0:
-            in_last_file = (F.col("file_name") == block.file_name) & (F.col("line_no") <= block.line_no)
-            return lines.where((F.col("file_name") < block.file_name) | in_last_file)
+            return lines.where(_up_to(block.file_name, block.line_no))
     return lines
 
 
-def _layouts(lines: DataFrame, wanted: Sequence[str]) -> Lookup:
-    """Per file, its number of fields and the index of each wanted field, which is -1 where the file lacks it."""
-    indexes = ", ".join(f"int(array_position(names, {text_literal(name)})) - 1" for name in wanted)
-    layouts = headers(lines).selectExpr("file_name", "size(names) AS _width", f"array({indexes}) AS _indexes")
-    return keyed_by(checkpoint(layouts), "file_name")
-
-
-def _screen(body: DataFrame, layouts: Lookup, wanted: Sequence[str], leaves: Sequence[Leaf], strict: bool) -> Screened:
-    records = with_leaves(_with_fields(body, layouts, wanted), leaves, checked=JSON_CELLS)
-    judged = records.withColumn(REJECTED, _rejection(body.columns, strict))
-    return Screened(judged.drop("line_text", "_well_formed", INVALID_CELL, *JSON_CELLS))
-
-
-def _with_fields(body: DataFrame, layouts: Lookup, wanted: Sequence[str]) -> DataFrame:
-    """Add the ``wanted`` fields with their declared types, and whether the line is ``_well_formed``."""
-    split = attach(body, layouts).selectExpr("*", f"{csv_fields_sql('line_text')} AS _fields")
-    picked = "transform(_indexes, index -> get(_fields, index))"
-    decoded = split.selectExpr("*", f"transform({picked}, field -> {unquoted_sql('field')}) AS _texts")
-    return decoded.selectExpr(
-        *map(quoted, body.columns),
-        f"size(_fields) <=> _width AND {quotes_close_sql('_fields')} AS _well_formed",
-        *(
-            f"try_cast(nullif(_texts[{number}], '') AS {EXPORT_TYPES.get(name, 'string')}) AS {quoted(name)}"
-            for number, name in enumerate(wanted)
-        ),
-    )
-
-
 def _rejection(line_columns: Sequence[str], strict: bool) -> Column:
     """What to quarantine for a failing line; null for one that loads."""
 

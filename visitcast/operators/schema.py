@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitcast.columns import DATASET
+from visitcast.functions.names import exact_name, stored_names
 from visitcast.functions.sql import quoted
 
 
@@ -43,12 +44,13 @@ def columns_matching(frame: DataFrame, pattern: str, excluding: Collection[str]
 
 def columns_except(frame: DataFrame, excluded: Collection[str]) -> list[str]:
     """The columns outside ``excluded``, in table order. Pass another table's columns to see what it lacks."""
-    return [name for name in frame.columns if name not in excluded]
+    exact = set(map(exact_name, excluded))
+    return [name for name in frame.columns if exact_name(name) not in exact]
 
 
 def align_columns(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both tables with only the columns they share, in the order of the first."""
-    first, second = _with_common_text([first, second])
+    first, second = _with_common_text(_with_common_names([first, second]))
     in_second = set(second.columns)
     shared = [name for name in first.columns if name in in_second]
     return select_columns(first, shared), select_columns(second, shared)
@@ -60,9 +62,26 @@ def constant_rows(spark: SparkSession, *expressions: str) -> DataFrame:
 
 
 def append_tables(tables: Mapping[str, DataFrame], origin: str = DATASET) -> DataFrame:
-    """All rows of all tables, matched by column name and padded with null. ``origin`` holds each row's table."""
-    tagged = _with_common_text([table.select(F.lit(name).alias(origin), "*") for name, table in tables.items()])
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tagged)
+    """The :func:`union_by_name` of some tables, with each row's table in ``origin``."""
+    return union_by_name([table.select(F.lit(name).alias(origin), "*") for name, table in tables.items()])
+
+
+def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows of all tables, matched by exact column name and padded with null."""
+    matched = _with_common_text(_with_common_names(tables))
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), matched)
+
+
+def rename_all(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Give every column the name that ``names`` has for its exact name."""
+    renamed = [names[exact_name(column)] for column in frame.columns]
+    return frame if renamed == frame.columns else frame.toDF(*renamed)
+
+
+def _with_common_names(tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """Make two columns of different tables match exactly if their names do, case included."""
+    names = stored_names(exact_name(column) for table in tables for column in table.columns)
+    return [rename_all(table, names) for table in tables]
 
 
 def _with_common_text(tables: Sequence[DataFrame]) -> list[DataFrame]:

@@ -1,6 +1,6 @@
 """Loading delivered CSV files, once or into a store that later deliveries keep current."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +11,16 @@ from visitcast.concurrency import run_together
 from visitcast.functions.dates import utc_month
 from visitcast.functions.sql import schema_text
 from visitcast.operators.cleaning import fill_flags, fill_measures, placeholders_to_null
-from visitcast.operators.flatten import declared_leaves
+from visitcast.operators.discovery import discover_leaves
+from visitcast.operators.flatten import Screened, with_declared
 from visitcast.operators.ordering import top_per_group
-from visitcast.operators.records import LINE_ORDER, PLAIN_FIELDS, SESSION_KEY, parse_records
+from visitcast.operators.records import LINE_ORDER, PLAIN_FIELDS, SESSION_KEY, Records, parse_records
+from visitcast.operators.schema import union_by_name
 from visitcast.sources.runs import new_run
 from visitcast.sources.stores import KeyedStore, PartitionStore
-from visitcast.sources.tables import save_table, save_tables
-
-DELIVERED_LEAVES = (*SESSION_TYPES, CAMPAIGN_CODE)
+from visitcast.sources.tables import save_table
 
+# The columns that a store always has. Deliveries may add any others.
 _STORED_TYPES = {
     "file_name": "string",
     "line_no": "bigint",
@@ -38,32 +39,39 @@ def validate_lines(lines: DataFrame, output: str) -> DataFrame:
         return save_table(parse_records(lines, leaves=[], plain_fields=[]).rejected, f"{folder}/quarantine")
 
 
-def ingest_lines(
-    lines: DataFrame, output: str, *, strict: bool = False, leaves: Sequence[str] = DELIVERED_LEAVES
-) -> DataFrame:
+def load_everything(lines: DataFrame, *, strict: bool = False) -> Screened:
+    """Flatten every header column but the hits payload, and every JSON leaf. The usual ones are there even if absent."""
+    records = Records.of(lines)
+    found, fields = run_together(lines.sparkSession, lambda: discover_leaves(records.raw_rows()), records.plain_fields)
+    leaves = with_declared(found, [*SESSION_TYPES, CAMPAIGN_CODE])
+    return records.parse(leaves, list(dict.fromkeys([*PLAIN_FIELDS, *fields])), strict=strict)
+
+
+def ingest_lines(lines: DataFrame, output: str, *, strict: bool = False) -> DataFrame:
     """Store the records that load as the flat, uncleaned table ``sessions``, and the rest in ``quarantine``."""
-    records = parse_records(lines, declared_leaves(leaves), strict=strict).staged()
-    tables = {"sessions": records.accepted, "quarantine": records.rejected}
+    records = load_everything(lines, strict=strict)
     with new_run(lines.sparkSession, output) as folder:
-        return save_tables(lines.sparkSession, tables, folder)["sessions"]
+        return records.store(f"{folder}/sessions", f"{folder}/quarantine")
 
 
 def merge_deliveries(lines: DataFrame, store_path: str) -> DataFrame:
     """Merge cleaned records into a store by month, and return the store's sessions.
 
     Of a session's records, the one with the greatest file name and line number wins. Merging deliveries twice, out of
-    order or again after a stop therefore changes nothing. Only the months in ``lines`` are read and rewritten.
+    order or again after a stop therefore changes nothing. Only the months in ``lines`` are read and rewritten. A
+    column or key that appears late is null in all earlier sessions.
     """
     spark = lines.sparkSession
-    records = parse_records(lines, declared_leaves(SESSION_TYPES)).transform(_clean_with_month).staged()
+    records = load_everything(lines).transform(_clean_with_month).staged()
     sessions = _session_store(spark, store_path)
     quarantine = KeyedStore(spark, f"{store_path}/quarantine", records.rejected.schema, LINE_ORDER)
 
     def merge_months() -> None:
         months = {row[MONTH] for row in records.accepted.select(MONTH).distinct().collect()}
-        candidates = sessions.read(months).unionByName(records.accepted.select(*_STORED_TYPES))
-        winners = top_per_group(candidates, SESSION_KEY, [F.desc(name) for name in LINE_ORDER], 1)
-        sessions.replace(winners.drop("rank_no"))
+        candidates = union_by_name([sessions.read(months), records.accepted])
+        keyed = candidates.select(*SESSION_KEY, F.struct("*").alias("record"))
+        winners = top_per_group(keyed, SESSION_KEY, [F.desc(f"record.{name}") for name in LINE_ORDER], 1)
+        sessions.replace(winners.select("record.*"))
 
     run_together(spark, merge_months, lambda: quarantine.upsert(records.rejected))
     return read_merged_sessions(spark, store_path)

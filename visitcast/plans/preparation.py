@@ -1,20 +1,25 @@
 """From raw exports to flat, stored session tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitcast.columns import DATASET, FLAG_DEFAULTS, HITS_PAYLOAD
+from visitcast.columns import CAMPAIGN_CODE, DATASET, HITS_PAYLOAD
 from visitcast.concurrency import map_together, run_together
+from visitcast.functions.sql import text_array
 from visitcast.operators.cleaning import clean
-from visitcast.operators.discovery import discover_leaves
-from visitcast.operators.flatten import Screened, declared_leaves, flatten
-from visitcast.operators.profiling import constant_values, filled_counts
-from visitcast.operators.schema import align_columns, append_tables, columns_except, select_columns
+from visitcast.operators.discovery import Inspection, discover_leaves, inspect_export
+from visitcast.operators.flatten import Screened, flatten, with_declared
+from visitcast.operators.profiling import filled_counts
+from visitcast.operators.records import Records, leading_lines
+from visitcast.operators.schema import align_columns, append_tables, columns_except, constant_rows, select_columns
 from visitcast.scratch import stage
-from visitcast.sources.runs import new_run
+from visitcast.sources.deliveries import holds_deliveries, read_lines
+from visitcast.sources.folders import describe_input
+from visitcast.sources.runs import new_run, resolve_latest, write_manifest
 from visitcast.sources.tables import is_csv, load_table, save_table, save_tables
 
 
@@ -25,29 +30,66 @@ class TablePair(NamedTuple):
     test: DataFrame
 
 
+class _Source(NamedTuple):
+    """What a first pass found in an input, and how to flatten given leaves of it."""
+
+    found: Inspection
+    flatten: Callable[..., Screened]
+
+
 def prepare_exports(
-    spark: SparkSession, train_path: str, test_path: str, output: str, *, strict: bool = False, keep: Sequence[str] = ()
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output: str,
+    *,
+    strict: bool = False,
+    keep: Sequence[str] = (),
+    rows: int | None = None,
+    delivered: bool = False,
 ) -> TablePair:
     """Flatten and clean a train and a test export, and store both without the columns that are constant in train.
 
+    An export is a Parquet table, a well-formed CSV file, or a folder of deliveries, whose files may differ in their
+    headers and hold bad lines. Set ``delivered`` if their names do not end in ``.csv``. Every column and JSON key is
+    found. One pass learns them and train's constants, and a second one writes each row once.
+
     Writes ``train``, ``test``, ``constant_columns`` and ``quarantine``. With ``strict``, invalid JSON fails the job.
-    The columns in ``keep`` are stored even if they are constant or never occur.
+    The columns in ``keep`` are stored even if they are constant or never occur. ``rows`` limits each input for a trial.
     """
+
+    def inspect(path: str) -> _Source:
+        return (_inspect_deliveries if delivered or holds_deliveries(spark, path) else _inspect_table)(spark, path, rows)
+
+    recipe = preparation_recipe(spark, train_path, test_path, keep, rows)
+    train, test = map_together(spark, inspect, [train_path, test_path])
+    constants = {name: value for name, value in train.found.constants.items() if name not in (*keep, CAMPAIGN_CODE)}
+    listed = f"inline(arrays_zip({text_array(constants)}, {text_array(constants.values())}))"
+    report = constant_rows(spark, f"{listed} AS (column_name, constant_value)")
+
     with new_run(spark, output) as folder:
 
-        def load_train() -> tuple[Screened, list[str]]:
-            export = _load_clean(spark, train_path, keep, strict)
-            constants = constant_values(export.accepted).where(~F.col("column_name").isin(list(keep)))
-            return export, [row.column_name for row in save_table(constants, f"{folder}/constant_columns").collect()]
+        def store(name: str, source: _Source) -> DataFrame:
+            cleaned = source.flatten(with_declared(source.found.leaves, keep), strict=strict).transform(clean)
+            reduced = cleaned.transform(lambda flat: select_columns(flat, columns_except(flat, constants)))
+            return reduced.store(f"{folder}/{name}", f"{folder}/quarantine/{name}")
+
+        *stored, _ = run_together(
+            spark,
+            partial(store, "train", train),
+            partial(store, "test", test),
+            partial(save_table, report, f"{folder}/constant_columns"),
+        )
+        write_manifest(spark, folder, recipe)
+    return TablePair(*stored)
+
 
-        (train, constant), test = run_together(spark, load_train, lambda: _load_clean(spark, test_path, keep, strict))
-        exports = {"train": train, "test": test}
-        reduced = {
-            name: select_columns(export.accepted, columns_except(export.accepted, constant))
-            for name, export in exports.items()
-        }
-        stored = save_tables(spark, reduced | quarantine_tables(exports), folder)
-    return TablePair(stored["train"], stored["test"])
+def preparation_recipe(
+    spark: SparkSession, train_path: str, test_path: str, keep: Sequence[str], rows: int | None
+) -> dict:
+    """All that prepared tables depend on, as their run records it."""
+    inputs = [describe_input(spark, resolve_latest(spark, path)) for path in (train_path, test_path)]
+    return {"inputs": inputs, "keep": sorted(keep), "rows": rows}
 
 
 def append_editions(spark: SparkSession, paths: Mapping[str, str], output: str) -> DataFrame:
@@ -99,16 +141,25 @@ def quarantine_tables(exports: Mapping[str, Screened]) -> dict[str, DataFrame]:
     return {f"quarantine/{name}": export.rejected for name, export in exports.items()}
 
 
-def _load_export(spark: SparkSession, path: str) -> DataFrame:
-    """An export that is cheap to read twice. CSV cannot skip the hits payload, so it is staged without it first."""
-    raw = load_table(spark, path, spread=True).drop(HITS_PAYLOAD)
+def _load_export(spark: SparkSession, path: str, rows: int | None = None) -> DataFrame:
+    """An export that is cheap to read twice, and the same each time. CSV cannot skip the hits payload, so it is staged."""
+    raw = load_table(spark, path, spread=rows is None).drop(HITS_PAYLOAD)
+    if rows is not None:
+        return stage(raw.limit(rows), "trial")
     return stage(raw, "export") if is_csv(path) else raw
 
 
-def _load_clean(spark: SparkSession, path: str, keep: Sequence[str], strict: bool) -> Screened:
-    raw = _load_export(spark, path)
-    found = discover_leaves(raw)
-    # A flag is boolean whatever stray values it holds, so its declaration takes precedence.
-    declared = declared_leaves([*keep, *(leaf.name for leaf in found if leaf.name in FLAG_DEFAULTS)])
-    leaves = {leaf.path: leaf for leaf in [*found, *declared]}
-    return flatten(raw, sorted(leaves.values()), strict=strict).transform(clean).staged()
+def _inspect_table(spark: SparkSession, path: str, rows: int | None) -> _Source:
+    raw = _load_export(spark, path, rows)
+    return _Source(inspect_export(raw), partial(flatten, raw))
+
+
+def _inspect_deliveries(spark: SparkSession, folder: str, rows: int | None) -> _Source:
+    lines = read_lines(spark, folder)
+    records = Records.of(lines if rows is None else leading_lines(lines, rows))
+    fields = records.plain_fields()
+    leaves, constants = inspect_export(records.raw_rows(fields))
+    # A header gives no columns unless a record of its file loads.
+    unused = [name for number, name in enumerate(fields) if constants.pop(f"_has_{number}", None) == "false"]
+    found = Inspection(leaves, {name: value for name, value in constants.items() if name not in unused})
+    return _Source(found, partial(records.parse, plain_fields=[name for name in fields if name not in unused]))

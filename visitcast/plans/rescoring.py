@@ -1,18 +1,31 @@
 """Predicting the visitors of new sessions with an ensemble that was fitted earlier."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from visitcast.columns import LABEL, REJECTED, REVENUE, ROW_ID, SESSION_TYPES
+from visitcast.functions.numbers import to_log
 from visitcast.models.trees import TreeEnsemble
+from visitcast.operators.cleaning import clean
 from visitcast.operators.encoding import Dictionary
+from visitcast.operators.flatten import declared_leaves
+from visitcast.operators.records import parse_records
 from visitcast.operators.schema import require_columns
-from visitcast.plans.ensembles import publish_predictions
-from visitcast.plans.matrices import scoring_matrix
+from visitcast.plans.ensembles import Published, publish_predictions
+from visitcast.plans.matrices import ACTUAL_REVENUE, scoring_matrix
+from visitcast.sources.deliveries import read_lines
 from visitcast.sources.runs import new_run
 from visitcast.sources.tables import load_table
 
 
 def score_new_sessions(
-    spark: SparkSession, sessions_path: str, models_path: str, dictionary_path: str, output: str
+    spark: SparkSession,
+    sessions_path: str,
+    models_path: str,
+    dictionary_path: str,
+    output: str,
+    *,
+    single_file: bool = False,
 ) -> DataFrame:
     """Write a prediction file for cleaned sessions, from the ``models`` and ``dictionary`` that an ensemble job stored.
 
@@ -23,4 +36,22 @@ def score_new_sessions(
     used = [row.feature for row in nodes.select("feature").dropna().distinct().collect()]
     require_columns(matrix, used, "The session table")
     with new_run(spark, output) as folder:
-        return publish_predictions(TreeEnsemble(nodes), matrix, "ensemble", folder)
+        return publish_predictions(TreeEnsemble(nodes), matrix, "ensemble", folder, single_file=single_file).visitors
+
+
+def score_delivered_files(
+    spark: SparkSession, deliveries: str, models_path: str, output: str, *, single_file: bool = False
+) -> Published:
+    """Load and clean a folder of CSV deliveries, score every record and write a prediction file.
+
+    The models must split on the cleaned session columns themselves. Also writes ``sessions``, ``quarantine``,
+    ``session_scores``, each model's ``test_errors`` and ``visitors``.
+    """
+    ensemble = TreeEnsemble(load_table(spark, models_path))
+    columns = [name for name in SESSION_TYPES if name != ROW_ID]
+    records = parse_records(read_lines(spark, deliveries), declared_leaves(columns))
+    cleaned = records.transform(lambda rows: clean(rows).select(*columns, REJECTED))
+    with new_run(spark, output) as folder:
+        sessions = cleaned.store(f"{folder}/sessions", f"{folder}/quarantine")
+        labelled = sessions.withColumns({ACTUAL_REVENUE: F.col(REVENUE), LABEL: to_log(F.col(REVENUE))})
+        return publish_predictions(ensemble, labelled, "deliveries", folder, single_file=single_file)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from visitcast.columns import HITS, REVENUE, START, VISITOR
 from visitcast.functions.numbers import to_log, total
-from visitcast.sources.runs import finished_runs, new_run
+from visitcast.sources.runs import latest_manifest, new_run, write_manifest
 from visitcast.sources.tables import load_table, save_table
 
 # The stored totals, each with the aggregate that merges two partial values of it.
@@ -25,7 +25,8 @@ def merge_period(sessions: DataFrame, period: str, store_path: str) -> DataFrame
     ``outcome`` tells what the latest merge did to a visitor: ``inserted``, ``updated`` or ``unchanged``.
     """
     spark = sessions.sparkSession
-    merged_periods = {run.label for run in finished_runs(spark, store_path)}
+    notes = latest_manifest(spark, store_path)
+    merged_periods = [] if notes is None else notes["periods"]
     if period not in merged_periods:
         parts = _as_totals(sessions).withColumn("is_new", F.lit(True))
         if merged_periods:
@@ -34,6 +35,7 @@ def merge_period(sessions: DataFrame, period: str, store_path: str) -> DataFrame
         merges = [merge(name).alias(name) for name, merge in _MERGES.items()]
         with new_run(spark, store_path, period) as folder:
             save_table(parts.groupBy(VISITOR).agg(outcome.alias("outcome"), *merges), f"{folder}/totals")
+            write_manifest(spark, folder, {"periods": [*merged_periods, period]})
     return read_totals(spark, store_path)
 
 

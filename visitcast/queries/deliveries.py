@@ -3,15 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitcast.columns import BROWSER, CHANNEL, CITY, COUNTRY, HITS, KEYWORD, MONTH, REFERRAL_PATH, REVENUE, SESSION_ID
+from visitcast.columns import (
+    AMOUNTS,
+    BROWSER,
+    CHANNEL,
+    CITY,
+    COUNTERS,
+    COUNTRY,
+    HITS,
+    KEYWORD,
+    MONTH,
+    REFERRAL_PATH,
+    REVENUE,
+    SESSION_ID,
+    VISITOR,
+)
+from visitcast.concurrency import map_together
 from visitcast.operators.flatten import declared_leaves
+from visitcast.operators.profiling import column_profile
 from visitcast.operators.records import LINE_ORDER, SESSION_KEY, first_records, header_inventory
+from visitcast.operators.schema import append_tables, columns_except
 from visitcast.plans.deliveries import ingest_lines, merge_deliveries, validate_lines
+from visitcast.plans.preparation import prepare_exports
+from visitcast.plans.rescoring import score_delivered_files
 from visitcast.scratch import scratch_path
 from visitcast.sources.deliveries import read_lines, restore_files
-from visitcast.sources.tables import read_table
+from visitcast.sources.prediction_files import HEADERS
+from visitcast.sources.tables import read_table, table_path
 
 TRIAL_RECORDS = 5_000
+FIRST_TEST_DELIVERY = "sessions_2019"
 
 
 def csv_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +87,32 @@ def session_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_deliveries(lines.where(F.col("file_name") != newest), store)
     sessions = merge_deliveries(lines.where(F.col("file_name") == newest), store)
     return sessions.select(*SESSION_KEY, MONTH, *LINE_ORDER, HITS, REVENUE)
+
+
+def prepare_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the deliveries before 2019 as train and the later ones as test, then profile every stored column.
+
+    No list of columns is assumed: each header column and JSON key of a record that loads is found, however rare.
+    """
+    lines, work = read_table(spark, data_dir, "csv_lines"), scratch_path(spark, "deliveries")
+    is_train = F.col("file_name") < FIRST_TEST_DELIVERY
+    folders = {f"{work}/train": lines.where(is_train), f"{work}/test": lines.where(~is_train)}
+    map_together(spark, lambda folder: restore_files(folders[folder], folder), folders)
+
+    stored = prepare_exports(spark, *folders, f"{work}/prepared", delivered=True)._asdict()
+    summed = [*COUNTERS, *AMOUNTS]
+    profiles = {name: column_profile(rows, columns_except(rows, LINE_ORDER), summed) for name, rows in stored.items()}
+    return append_tables(profiles).where("row_count > 0")
+
+
+def score_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the delivered files with the saved models, publish one prediction file and read it back.
+
+    ``rmse_mean`` and ``rmse_std`` tell how well the models still predict the revenue of these sessions.
+    """
+    work, predicted = scratch_path(spark, "deliveries"), HEADERS["log_score_sum"]
+    restore_files(read_table(spark, data_dir, "csv_lines"), f"{work}/files")
+    models = table_path(data_dir, "tree_nodes")
+    visitors, file = score_delivered_files(spark, f"{work}/files", models, f"{work}/scored", single_file=True)
+    both = visitors.drop(predicted).join(file, VISITOR)
+    return both.select(VISITOR, "sessions", predicted, "log_total_revenue", "rmse_mean", "rmse_std")

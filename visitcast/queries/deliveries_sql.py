@@ -1,7 +1,9 @@
 """The results of :mod:`visitcast.queries.deliveries` in DuckDB SQL."""
 
 from visitcast.columns import JSON_CELLS
-from visitcast.queries.shared_sql import START_TIME, is_object, leaf, leaves, number
+from visitcast.queries.ingest_sql import CLEANED_COLUMNS, prepared_profile
+from visitcast.queries.scoring_sql import tree_terms
+from visitcast.queries.shared_sql import START_TIME, is_object, leaf, leaf_values, leaves, log1p, number
 
 _SPLIT_LINES = """(
     SELECT *, list_transform(regexp_extract_all(line_text || ',', '((?:"[^"]*"|[^,"])*),', 1),
@@ -22,7 +24,7 @@ def _integer(name: str) -> str:
 _JUDGED_LINES = f"""(
     SELECT file_name, line_no, {_integer("visitId")} AS visitId, {_integer("visitStartTime")} AS visitStartTime,
         {", ".join(f"{_field(name)} AS {name}" for name in ("fullVisitorId", "sessionId", "channelGrouping"))},
-        {", ".join(f"{_field(name)} AS {name}" for name in JSON_CELLS)},
+        {", ".join(f"{_field(name)} AS {name}" for name in JSON_CELLS)}, header, fields,
         CASE WHEN line_text = '' THEN ['blank', NULL]
             WHEN len(fields) IS DISTINCT FROM len(header) OR len(string_split(line_text, '"')) % 2 = 0
                 THEN ['fields', NULL]
@@ -71,3 +73,36 @@ FROM {_RECORDS}
 QUALIFY row_number() OVER (
     PARTITION BY fullVisitorId, visitId, visitStartTime ORDER BY file_name DESC, line_no DESC) = 1
 """
+
+_SPLIT_RECORDS = f"(SELECT if(file_name < 'sessions_2019', 'train', 'test') AS dataset, * FROM {_RECORDS})"
+
+_DELIVERED_VALUES = f"""(
+    SELECT dataset, column_name, text, kind FROM {leaf_values(_SPLIT_RECORDS)}
+    UNION ALL BY NAME
+    SELECT dataset, column_name,
+        CASE WHEN column_name = 'date' THEN 'int'
+            WHEN column_name IN ('visitId', 'visitNumber', 'visitStartTime') THEN 'bigint' ELSE 'string' END AS kind,
+        CASE WHEN kind = 'string' THEN nullif(field, '') ELSE CAST(try_cast(field AS BIGINT) AS VARCHAR) END AS text
+    FROM (SELECT dataset, unnest(header) AS column_name, unnest(fields) AS field FROM {_SPLIT_RECORDS})
+    WHERE column_name NOT IN {JSON_CELLS})"""
+
+PREPARE_DELIVERIES = prepared_profile(_SPLIT_RECORDS, _DELIVERED_VALUES)
+
+SCORE_DELIVERIES = f"""
+WITH delivered AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, {CLEANED_COLUMNS}
+    FROM (SELECT *, {_integer("visitNumber")} AS visitNumber, {_integer("date")} AS date FROM {_RECORDS})),
+scores AS MATERIALIZED (
+    SELECT row_id, model_no, greatest(coalesce(sum(term) FILTER (within_best), 0), 0) AS prediction
+    FROM {tree_terms("delivered")} GROUP BY ALL),
+errors AS (
+    SELECT sqrt(avg(pow(prediction - {log1p("totals_transactionRevenue")}, 2))) AS rmse
+    FROM scores JOIN delivered USING (row_id) GROUP BY model_no)
+SELECT fullVisitorId, count(*) AS sessions, ln(1 + sum(p)) AS predictedLogRevenue,
+    ln(1 + sum(exp(p) - 1)) AS log_total_revenue,
+    (SELECT avg(rmse) FROM errors) AS rmse_mean, (SELECT stddev_pop(rmse) FROM errors) AS rmse_std
+FROM (
+    SELECT row_id, fullVisitorId, coalesce(avg(prediction), 0) AS p
+    FROM delivered LEFT JOIN scores USING (row_id) GROUP BY ALL)
+GROUP BY fullVisitorId
+"""

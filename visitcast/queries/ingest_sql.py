@@ -21,20 +21,24 @@ SELECT fullVisitorId, visitId, visitNumber, visitStartTime, date, sessionId, cha
 FROM {valid_rows("legacy_train")}
 """
 
-CLEAN_SESSIONS = f"""
-SELECT fullVisitorId, visitId, visitNumber, visitStartTime, date, {known("channelGrouping")} AS channelGrouping,
+CLEANED_COLUMNS = f"""
+    fullVisitorId, visitId, visitNumber, visitStartTime, date, {known("channelGrouping")} AS channelGrouping,
     {", ".join(f"{known(leaf(name))} AS {name}" for name in TEXT_LEAVES)},
     {", ".join(f"coalesce(try_cast({leaf(name)} AS BIGINT), 0) AS {name}" for name in COUNTERS)},
     {", ".join(f"coalesce({number(leaf(name))}, 0) AS {name}" for name in AMOUNTS)},
     {leaf(IS_TRUE_DIRECT)} IS NOT DISTINCT FROM 'true' AS {IS_TRUE_DIRECT},
     {leaf(IS_VIDEO_AD)} IS DISTINCT FROM 'false' AS {IS_VIDEO_AD}
-FROM {valid_rows("export_train")}
 """
 
-PREPARE_SESSIONS = f"""
-WITH sizes AS (SELECT dataset, count(*) AS row_count FROM {valid_rows(both("export"))} GROUP BY ALL),
+CLEAN_SESSIONS = f"SELECT {CLEANED_COLUMNS} FROM {valid_rows('export_train')}"
+
+
+def prepared_profile(rows: str, values: str) -> str:
+    """The profile of prepared tables, from their valid ``rows`` and those rows' flat ``values``."""
+    return f"""
+WITH sizes AS (SELECT dataset, count(*) AS row_count FROM {rows} GROUP BY ALL),
 present AS (
-    SELECT dataset, column_name, text, kind, count(*) AS uses FROM {flat_values("export")}
+    SELECT dataset, column_name, text, kind, count(*) AS uses FROM {values}
     WHERE column_name NOT IN ('hits', 'trafficSource_campaignCode') GROUP BY ALL),
 with_absent AS (
     FROM present
@@ -64,6 +68,9 @@ FROM cleaned ANTI JOIN constants USING (column_name)
 GROUP BY dataset, column_name
 """
 
+
+PREPARE_SESSIONS = prepared_profile(valid_rows(both("export")), flat_values("export"))
+
 JSON_KEY_DISCOVERY = f"""
 SELECT dataset, json_column, key_path, count(*) AS row_count, string_agg(DISTINCT kind, ',' ORDER BY kind) AS json_types
 FROM {leaf_values(both("export"))}

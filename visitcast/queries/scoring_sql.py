@@ -7,12 +7,14 @@ _TEXT_COLUMNS = tuple(name for name, data_type in SESSION_TYPES.items() if data_
 
 _NODES = "(SELECT *, tree_no <= max(best_iteration) OVER (PARTITION BY model_no) AS within_best FROM tree_nodes)"
 
-# What each tree adds to each test session: the value of the leaf at which its walk ends, if it ends at one.
-_TREE_TERMS = f"""(
-    WITH RECURSIVE cells AS MATERIALIZED {melted("reduced_test", "row_id", "* EXCLUDE (row_id)")},
+
+def tree_terms(sessions: str) -> str:
+    """What each tree adds to each session: the value of the leaf at which its walk ends, if it ends at one."""
+    return f"""(
+    WITH RECURSIVE cells AS MATERIALIZED {melted(sessions, "row_id", "* EXCLUDE (row_id)")},
     walk AS (
         SELECT row_id, model_no, tree_no, within_best, CAST(1 AS BIGINT) AS node_no
-        FROM reduced_test, (SELECT DISTINCT model_no, tree_no, within_best FROM {_NODES})
+        FROM {sessions}, (SELECT DISTINCT model_no, tree_no, within_best FROM {_NODES})
         UNION ALL
         SELECT walk.row_id, model_no, tree_no, within_best, 2 * node_no + CASE
             WHEN column_name IN {_TEXT_COLUMNS} AND text = category THEN 0
@@ -24,6 +26,9 @@ _TREE_TERMS = f"""(
     FROM walk LEFT JOIN tree_nodes USING (model_no, tree_no, node_no)
     GROUP BY ALL)"""
 
+
+_TREE_TERMS = tree_terms("reduced_test")
+
 SAVED_MODEL_SCORING = f"""
 SELECT row_id, model_no, coalesce(sum(term) FILTER (within_best), 0) AS prediction
 FROM {_TREE_TERMS}

@@ -1,5 +1,9 @@
 """The few folder operations that jobs need, on whichever file system a path names."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -37,6 +41,20 @@ def make_marker(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, location = locate(spark, source)
@@ -44,8 +62,26 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+@contextmanager
+def work_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """A new location next to ``beside`` to write to and move results out of. What is left there is removed."""
+    path = f"{beside}.work-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
+
+
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     """The total size of the files at or below everything that ``pattern`` matches."""
     file_system, location = locate(spark, pattern)
     matches = file_system.globStatus(location) or []
     return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
+def describe_input(spark: SparkSession, pattern: str) -> dict:
+    """A location with its size and time of last change, by which a job can tell that it is no longer the same."""
+    file_system, location = locate(spark, pattern)
+    changed = max((status.getModificationTime() for status in file_system.globStatus(location) or []), default=0)
+    return {"path": pattern, "bytes": size_in_bytes(spark, pattern), "changed": changed}

@@ -2,22 +2,29 @@
 
 A job writes all its tables into a new folder below its output location, such as ``run-000003``, and marks the folder
 as finished at the very end. The latest finished run is the job's current output. A rerun thus replaces all tables at
-once, a stopped run is never seen, and nothing is overwritten or deleted. A location takes one writer at a time.
+once, a stopped run is never seen, and no table is overwritten or deleted. A location takes one writer at a time.
+
+A small pointer file names the newest runs, so that finding them costs the same however many came before. It is only a
+hint: where it is missing, torn or out of date, the folders are listed instead. A run may keep notes in a manifest.
 """
 
+import json
 import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from visitcast.sources.folders import child_names, exists, make_folder, make_marker
+from visitcast.sources.folders import child_names, exists, make_folder, make_marker, read_text, write_text
 
 logger = logging.getLogger(__name__)
 
 FINISHED_MARKER = "_FINISHED"
+POINTER = "_NEWEST_RUNS.json"
+_MANIFEST = "_MANIFEST.json"
 _FOLDER_NAME = re.compile(r"run-(\d+)(?:-([\w.-]+))?", re.ASCII)
 
 
@@ -28,31 +35,45 @@ class Run(NamedTuple):
     label: str
     folder: str
 
+    @property
+    def name(self) -> str:
+        """The name of the run's folder."""
+        return self.folder.rpartition("/")[2]
+
 
 @contextmanager
 def new_run(spark: SparkSession, output: str, label: str = "") -> Iterator[str]:
     """Provide an empty folder below ``output``, and mark it as finished if the block ends without an error."""
-    number = max((run.number for run in _all_runs(spark, output)), default=0) + 1
+    started, finished = _newest_runs(spark, output)
+    number = started.number + 1 if started else 1
     name = f"run-{number:06d}-{label}" if label else f"run-{number:06d}"
     if not _FOLDER_NAME.fullmatch(name):
         raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', unlike {label!r}")
     folder = f"{output}/{name}"
+    write_text(spark, f"{output}/{POINTER}", json.dumps([name, finished.name] if finished else [name]))
     make_folder(spark, folder)
     yield folder
     make_marker(spark, f"{folder}/{FINISHED_MARKER}")
     logger.info("Finished %s", folder)
 
 
-def finished_runs(spark: SparkSession, output: str) -> Iterator[Run]:
-    """The runs below ``output`` that reached their end, newest first."""
-    for run in sorted(_all_runs(spark, output), reverse=True):
-        if exists(spark, f"{run.folder}/{FINISHED_MARKER}"):
-            yield run
-
-
 def latest_run(spark: SparkSession, output: str) -> Run | None:
     """The run that holds a job's current output, if any has finished."""
-    return next(finished_runs(spark, output), None)
+    return _newest_runs(spark, output)[1]
+
+
+def write_manifest(spark: SparkSession, folder: str, notes: dict) -> None:
+    """Keep ``notes`` with a run that is under way."""
+    write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(notes))
+
+
+def latest_manifest(spark: SparkSession, output: str) -> dict | None:
+    """The notes of the latest finished run: empty if it kept none, and None if there is no such run."""
+    run = latest_run(spark, output)
+    if run is None:
+        return None
+    path = f"{run.folder}/{_MANIFEST}"
+    return json.loads(read_text(spark, path)) if exists(spark, path) else {}
 
 
 def resolve_latest(spark: SparkSession, path: str) -> str:
@@ -62,6 +83,33 @@ def resolve_latest(spark: SparkSession, path: str) -> str:
     return f"{run.folder}/{table}" if run else path
 
 
+def _newest_runs(spark: SparkSession, output: str) -> tuple[Run | None, Run | None]:
+    """The run that was started last and the one that was finished last."""
+    hinted = _runs_named(output, _read_pointer(spark, output))
+    finished = next(_finished(spark, hinted), None)
+    if finished:
+        return hinted[0], finished
+    runs = _all_runs(spark, output)
+    return next(iter(runs), None), next(_finished(spark, runs), None)
+
+
+def _read_pointer(spark: SparkSession, output: str) -> list[str]:
+    try:
+        return json.loads(read_text(spark, f"{output}/{POINTER}")) if exists(spark, f"{output}/{POINTER}") else []
+    except (ValueError, Py4JJavaError):
+        logger.warning("Listing the runs of %s, as its pointer cannot be read", output)
+        return []
+
+
+def _finished(spark: SparkSession, runs: list[Run]) -> Iterator[Run]:
+    return (run for run in runs if exists(spark, f"{run.folder}/{FINISHED_MARKER}"))
+
+
 def _all_runs(spark: SparkSession, output: str) -> list[Run]:
-    matches = filter(None, map(_FOLDER_NAME.fullmatch, child_names(spark, output)))
-    return [Run(int(match[1]), match[2] or "", f"{output}/{match[0]}") for match in matches]
+    return _runs_named(output, child_names(spark, output))
+
+
+def _runs_named(output: str, names: list[str]) -> list[Run]:
+    """The runs among ``names``, newest first."""
+    matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
+    return sorted((Run(int(match[1]), match[2] or "", f"{output}/{match[0]}") for match in matches), reverse=True)

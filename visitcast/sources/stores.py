@@ -1,4 +1,7 @@
-"""Parquet tables that change over time. Every change is a run, so readers see all of it or none of it."""
+"""Parquet tables that change over time. Every change is a run, so readers see all of it or none of it.
+
+Each run's manifest lists the folders that are live after it, so no reader or writer looks at older runs.
+"""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -8,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from visitcast.operators.schema import select_columns
-from visitcast.sources.folders import child_names, exists
-from visitcast.sources.runs import finished_runs, new_run
+from visitcast.operators.schema import union_by_name
+from visitcast.sources.folders import child_names
+from visitcast.sources.runs import latest_manifest, new_run, write_manifest
 
 
 @dataclass(frozen=True)
 class PartitionStore:
-    """A table whose partitions are replaced whole. Each is read from the latest run that wrote it."""
+    """A table whose partitions are replaced whole. Each is read from the latest run that wrote it.
+
+    It has at least the columns of ``schema``. Any that a run adds are null in the partitions of other runs.
+    """
 
     spark: SparkSession
     path: str
@@ -24,30 +30,32 @@ class PartitionStore:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others untouched."""
+        owners, schemas = self._live()
         with new_run(self.spark, self.path) as folder:
             rows.write.partitionBy(self.partition).parquet(f"{folder}/rows")
-
-    def partitions(self) -> dict[str, str]:
-        """The folder that currently holds each value of the partition column."""
-        current: dict[str, str] = {}
-        for run in finished_runs(self.spark, self.path):
-            for name in child_names(self.spark, f"{run.folder}/rows"):
-                column, _, value = name.partition("=")
-                if column == self.partition:
-                    current.setdefault(value, f"{run.folder}/rows/{name}")
-        return current
+            run, prefix = folder.rpartition("/")[2], f"{self.partition}="
+            written = [name for name in child_names(self.spark, f"{folder}/rows") if name.startswith(prefix)]
+            owners |= {name.removeprefix(prefix): run for name in written}
+            schemas[run] = rows.schema.jsonValue()
+            notes = {"partitions": owners, "schemas": {owner: schemas[owner] for owner in owners.values()}}
+            write_manifest(self.spark, folder, notes)
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of ``only`` some partitions."""
-        by_run: dict[str, list[str]] = {}
-        for value, folder in self.partitions().items():
-            if only is None or value in only:
-                by_run.setdefault(folder.rpartition("/")[0], []).append(folder)
-        scans = [
-            self.spark.read.schema(self.schema).option("basePath", base).parquet(*folders)
-            for base, folders in by_run.items()
-        ]
-        return select_columns(_union(self.spark, scans, self.schema), self.schema.names)
+        owners, schemas = self._live()
+        scans = [_empty(self.spark, self.schema)]
+        for run, schema in schemas.items():
+            base = f"{self.path}/{run}/rows"
+            values = [value for value, owner in owners.items() if owner == run and (only is None or value in only)]
+            reader = self.spark.read.schema(StructType.fromJson(schema)).option("basePath", base)
+            if values:
+                scans.append(reader.parquet(*(f"{base}/{self.partition}={value}" for value in values)))
+        return union_by_name(scans)
+
+    def _live(self) -> tuple[dict[str, str], dict[str, dict]]:
+        """The run that holds each partition, and the schema of each such run."""
+        notes = latest_manifest(self.spark, self.path)
+        return ({}, {}) if notes is None else (notes["partitions"], notes["schemas"])
 
 
 @dataclass(frozen=True)
@@ -68,36 +76,33 @@ class KeyedStore:
         """Insert or replace ``rows``, which have distinct keys."""
         layers = self._layers()
         with new_run(self.spark, self.path, label) as folder:
-            if len(layers) < self.snapshot_every:
-                rows.write.parquet(f"{folder}/changes")
-            else:
-                self._merge([rows, *map(self._scan, layers)]).write.parquet(f"{folder}/snapshot")
+            kind = "changes"
+            if len(layers) >= self.snapshot_every:
+                kind, rows, layers = "snapshot", self._merge([rows, *map(self._scan, layers)]), []
+            rows.write.parquet(f"{folder}/{kind}")
+            write_manifest(self.spark, folder, {"layers": [f"{folder.rpartition('/')[2]}/{kind}", *layers]})
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        return self._merge([self._scan(folder) for folder in self._layers()])
+        return self._merge([self._scan(layer) for layer in self._layers()])
 
     def _layers(self) -> list[str]:
         """The folders of the changes since the latest snapshot, newest first, and then of that snapshot."""
-        layers = []
-        for run in finished_runs(self.spark, self.path):
-            if exists(self.spark, f"{run.folder}/snapshot"):
-                return [*layers, f"{run.folder}/snapshot"]
-            layers.append(f"{run.folder}/changes")
-        return layers
+        notes = latest_manifest(self.spark, self.path)
+        return [] if notes is None else notes["layers"]
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def _scan(self, layer: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{layer}")
 
     def _merge(self, newest_first: Sequence[DataFrame]) -> DataFrame:
         if len(newest_first) < 2:
-            return _union(self.spark, newest_first, self.schema)
+            return newest_first[0] if newest_first else _empty(self.spark, self.schema)
         layers = [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(newest_first)]
         # Each window holds at most one row per layer.
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
         return reduce(DataFrame.unionByName, layers).withColumn("_age", rank).where("_age = 1").drop("_age")
 
 
-def _union(spark: SparkSession, tables: Sequence[DataFrame], schema: StructType) -> DataFrame:
+def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     # With a declared schema, reading no folders gives an empty table.
-    return reduce(DataFrame.unionByName, tables) if tables else spark.read.schema(schema).parquet()
+    return spark.read.schema(schema).parquet()

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitcast.columns import EXPORT_TYPES
+from visitcast.columns import EXPORT_TYPES, REJECTED
 from visitcast.concurrency import map_together
 from visitcast.functions.sql import schema_text
 from visitcast.sources.folders import size_in_bytes
@@ -36,7 +36,7 @@ def load_table(spark: SparkSession, path: str, *, spread: bool = False) -> DataF
     such as JSON parsing; see :func:`spread_if_small`.
     """
     path = resolve_latest(spark, path)
-    table = read_export_csv(spark, path) if is_csv(path) else spark.read.parquet(path)
+    table = read_export_csv(spark, path) if is_csv(path) else spark.read.parquet(path).drop(REJECTED)
     return spread_if_small(table, path) if spread else table
 
 

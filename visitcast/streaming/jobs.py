@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from visitcast.columns import EXPORT_TYPES, HITS_PAYLOAD, MONTH, REVENUE, SESSION_TYPES, START, VISITOR
+from visitcast.columns import EXPORT_TYPES, HITS_PAYLOAD, MONTH, REJECTED, REVENUE, SESSION_TYPES, START, VISITOR
 from visitcast.functions.dates import utc_month
 from visitcast.functions.numbers import to_log, total
 from visitcast.functions.sql import schema_text
 from visitcast.models.trees import TreeEnsemble
 from visitcast.operators.cleaning import clean
-from visitcast.operators.flatten import REJECTED, declared_leaves, flatten, with_revenue
+from visitcast.operators.flatten import declared_leaves, flatten, with_revenue
 from visitcast.operators.revenue import daily_counts
 from visitcast.operators.scoring import log_total_revenue
 from visitcast.sources.prediction_files import HEADERS
