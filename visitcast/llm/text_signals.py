@@ -3,11 +3,11 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from visitcast.llm.batches import ODD_MULTIPLIER, Batches, Words, chunks, distinct, split_words, tally, window_hashes
-from visitcast.llm.documents import TEXT, WORD
+from visitcast.llm.documents import TEXT, WORD, whole_text
 
 REPEAT_WINDOW = 8
 
