@@ -3,7 +3,6 @@
 import math
 import zlib
 from collections import Counter
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -55,7 +54,8 @@ def test_backpropagation_equals_numerical_gradients(network):
     def loss(flat):
         return -sum(step_by_step(network.with_parameters(flat), units) for units in documents)
 
-    numerical = [(loss(network.flat + step) - loss(network.flat - step)) / 2e-6 for step in np.eye(len(gradient)) * 1e-6]
+    steps = np.eye(len(gradient)) * 1e-6
+    numerical = [(loss(network.flat + step) - loss(network.flat - step)) / 2e-6 for step in steps]
     np.testing.assert_allclose(gradient, numerical, atol=1e-6)
 
 
@@ -80,7 +80,7 @@ def test_counts_are_exact_within_and_beyond_the_head(spark, head_words):
 
 def test_the_model_learns_word_order_and_remembers_past_the_last_word(spark):
     texts = ["open the red door now", "shut the red window now"] * 1_500
-    training = replace(Training(), phases=2, window=8)
+    training = Training(phases=2, window=8)
     model = fit_language_model(corpus(spark, texts).coalesce(2), training)
     probes = corpus(spark, ["open the red door now", "open the red window now", "door now red open the"])
     usual, mismatched, scrambled = column(score_documents(probes, model), "score", "doc_id")

@@ -29,7 +29,7 @@ def test_a_budget_beyond_all_limits_falls_short_and_unnamed_sources_give_nothing
 
 
 def test_each_document_comes_the_rates_floor_or_ceiling_times_and_the_sum_is_near_the_target(spark):
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "repeat('w ', id % 9) AS text", "string(id % 10 > 2) AS source")
+    docs = spark.range(30_000).selectExpr("id doc_id", "repeat('w ', id % 9) text", "string(id % 10 > 2) source")
     recipe = Recipe(named_weights({"false": 3, "true": 1}))
     plan = plan_mix(docs, recipe)
     assert plan.where("copies NOT BETWEEN floor(rate) AND ceil(rate)").isEmpty()
@@ -49,7 +49,8 @@ def test_the_mix_emits_odd_rows_unchanged_as_often_as_planned(spark):
     plan, planned = plan_mix(docs, MIX_RECIPE).collect(), Counter()
     for row in plan:
         planned[row.doc_id] += row.copies
-    assert {row.doc_id: row.size for row in plan} == {None: 2} | {n: len(words_of(text)) for n, text in enumerate(texts)}
+    sizes = {None: 2} | {number: len(words_of(text)) for number, text in enumerate(texts)}
+    assert {row.doc_id: row.size for row in plan} == sizes
 
     mixed = mix_sources(docs, MIX_RECIPE)
     emitted = rows_of(mixed)

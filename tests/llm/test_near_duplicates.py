@@ -6,14 +6,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, folded_words_of, prose, with_clashing_columns, with_ids
-from tests.support import rows_of, table
+from tests.support import assert_same_table, rows_of, run_sql, table
 from visitcast.llm.components import connected_components
 from visitcast.llm.near_duplicates import MinHash, drop_near_duplicates, find_near_duplicates
 from visitcast.llm.queries import minhash_components
+from visitcast.llm.queries_sql import MINHASH_COMPONENTS
 from visitcast.llm.set_groups import Matcher, components_within_groups
 
 
@@ -66,7 +66,8 @@ def test_a_group_of_many_blocks_loses_no_link(spark):
 
     matcher = Matcher(MinHash().shingle_sets, Fraction(85, 100), block_members=10)
     found = components_within_groups(members.drop("content"), members.select("node", "content"), matcher)
-    assert rows_of(found) == [(node, least) for node, _, least, kept in brute_force(dict(enumerate(texts)), 85) if not kept]
+    expected = brute_force(dict(enumerate(texts)), 85)
+    assert rows_of(found) == [(node, least) for node, _, least, kept in expected if not kept]
 
 
 def test_signatures_agree_as_often_as_their_sets_overlap():
@@ -92,8 +93,7 @@ def test_links_follow_the_exact_threshold_on_odd_texts(spark):
 
 
 def test_the_components_of_a_table_are_those_of_all_pairs(spark, data_dir):
-    docs = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
-    assert rows_of(minhash_components(spark, data_dir)) == brute_force(dict(zip(docs["doc_id"], docs["text"])), 85)
+    assert_same_table(minhash_components(spark, data_dir).toArrow(), run_sql(MINHASH_COMPONENTS, data_dir))
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -47,7 +47,8 @@ def test_neighbours_come_in_the_order_of_brute_force_bm25(spark, vocabulary):
         return sum(weight * bag[word] * 2.2 / (bag[word] + damping) for word, weight in rarity.items())
 
     analyzer, encoded = Analyzer.of(vocabulary), [np.array(ids, "<u2") for ids in ids_of(vocabulary, texts)]
-    statistics = corpus_statistics(table(spark, "ids binary", [(ids.tobytes(),) for ids in encoded]), analyzer, 40, terms)
+    stored_ids = table(spark, "ids binary", [(ids.tobytes(),) for ids in encoded])
+    statistics = corpus_statistics(stored_ids, analyzer, len(texts), terms)
     index = InvertedIndex(*analyzer.terms(np.concatenate(encoded), bounds_of(list(map(len, encoded)))), statistics)
     unused = np.arange(40) % 3
     expected = sorted(np.flatnonzero(unused), key=lambda document: -bm25(bags[document]))
@@ -71,14 +72,22 @@ def test_every_id_lies_in_exactly_one_piece_and_windows_are_full(spark, vocabula
     assert max(map(len, sequences.values())) == 128
     assert sum(len(ids) < 128 for ids in sequences.values()) <= len(shards) > 1
     assembled = {row.sequence_id: row.ids for row in assemble_sequences(packed, 128, pad_id=7).collect()}
-    assert assembled == {key: np.array((ids + [7] * 128)[:128], "<u4").tobytes() for key, ids in sequences.items()}
+    padded = {key: ids if len(ids).bit_count() == 1 else (ids + [7] * 128)[:128] for key, ids in sequences.items()}
+    assert assembled == {key: np.array(ids, "<u4").tobytes() for key, ids in padded.items()}
+
+
+def test_a_sequence_of_a_power_of_two_is_not_padded(spark):
+    rows = [(length, 0, length, bytes(4 * length)) for length in (3, 4)]
+    sequences = assemble_sequences(table(spark, "sequence_id int, offset int, length bigint, ids binary", rows), 8)
+    assert {row.n_tokens: len(row.ids) // 4 for row in sequences.collect()} == {3: 8, 4: 4}
 
 
 def test_a_window_holds_one_topic_but_not_a_document_and_its_copy(spark, vocabulary):
     docs = corpus(spark, [prose(seed, 60, TOPICS[seed % 4]) for seed in range(200)])
     pieces = pack_by_retrieval(docs.union(docs), vocabulary, window=512)
     windows = pieces.groupBy("sequence_id").agg(
-        F.count_distinct(F.col("doc_id") % 4).alias("topics"), (F.count("*") - F.count_distinct("doc_id")).alias("copies")
+        F.count_distinct(F.col("doc_id") % 4).alias("topics"),
+        (F.count("*") - F.count_distinct("doc_id")).alias("copies"),
     )
     topics, copies = windows.agg(F.avg("topics"), F.sum("copies")).first()
     assert topics < 1.2 and copies == 0

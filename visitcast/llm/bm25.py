@@ -1,4 +1,4 @@
-"""BM25 over tokenised documents: their words as hashed terms, corpus-wide statistics, and one shard's inverted index."""
+"""BM25 over tokenised documents: words as hashed terms, corpus-wide statistics, and one shard's inverted index."""
 
 from dataclasses import dataclass
 

@@ -42,7 +42,7 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def probabilities(self, owners: np.ndarray, features: np.ndarray, rows: int) -> np.ndarray:
-        """The probability of label 1 for each of ``rows`` rows, from distinct pairs of a row and one of its features."""
+        """The probability of label 1 for each of ``rows`` rows, from distinct pairs of a row and a feature."""
         return self.forward(owners, features, rows)[0]
 
     def forward(self, owners: np.ndarray, features: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ class Sketcher:
     scale: int = 8
 
     def sketch(self, text: Column) -> Column:
-        """The retained hashes, distinct and ascending. Fewer words than a shingle's make one shingle; none make none."""
+        """The retained hashes, distinct and ascending. Too few words make one shingle, and none make none."""
 
         def shingles(words: Column) -> Column:
             count = F.size(words) - self.shingle_words + 1

@@ -82,7 +82,7 @@ class Network:
         return Weights(*(part.reshape(shape) for part, shape in zip(parts, self.shapes)))
 
     def log_likelihoods(self, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The natural log probability of each document. It stays in one lane, whose state passes from window to window."""
+        """The natural log probability of each document. Its state is carried from window to window."""
         targets, owners = _whole_documents_in_lanes(units, bounds)
         inputs = np.vstack([np.full_like(targets[:1], END), targets[:-1]])
         weights, state = self.views(self.flat), np.zeros((self.hidden, targets.shape[1]), self.flat.dtype)

@@ -36,7 +36,7 @@ _INITIAL_SQUARES = 4.0
 class Training:
     """The network's size and its training. Each of an epoch's ``phases`` takes a larger share than the one before.
 
-    ``head_words`` bounds the counts that are sent to every task. Above ``shortlist`` it changes the plan, not the scores.
+    ``head_words`` bounds the counts that are sent to every task, from which the ``shortlist`` is taken.
     """
 
     hidden: int = 16

@@ -103,7 +103,7 @@ def classify_paragraphs(docs: DataFrame, model: LicenceModel, min_similarity: fl
 
     Each has its ``family`` and calibrated ``probability``, its ``similarity``, which is the largest share of the
     n-grams of one of that family's templates that it contains, and ``confirmed`` if that reaches ``min_similarity``.
-    Null and empty texts have no such paragraphs, rows equal in id and text count once, and ties go to the unknown class.
+    Null and empty texts have no such paragraphs, rows equal in id and text count once, and unknown wins a tie.
     """
     vocabulary = docs.sparkSession.range(1).select(
         F.posexplode(constant(model.grams, "array<string>")).alias("feature", "gram")
@@ -125,18 +125,18 @@ def classify_paragraphs(docs: DataFrame, model: LicenceModel, min_similarity: fl
     def share_of(template: Column) -> Column:
         return F.try_divide(F.size(F.array_intersect(template, "features")), F.size(template))
 
-    similarity = F.array_max(F.transform(constant(model.templates, "array<array<array<int>>>")[F.col("best")], share_of))
+    templates = constant(model.templates, "array<array<array<int>>>")[F.col("best")]
+    similarity = F.array_max(F.transform(templates, share_of)).alias("similarity")
     return (
         features.select(*paragraph, "features", F.inline(F.array(bind(model.logits(F.col("features")), _likeliest))))
         .where("best > 0")
         .select(DOC_ID, "paragraph_no", F.lit(model.families)[F.col("best")].alias("family"), "probability", similarity)
-        .toDF(DOC_ID, "paragraph_no", "family", "probability", "similarity")
         .withColumn("confirmed", F.col("similarity") >= min_similarity)
     )
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.8) -> DataFrame:
-    """Per ``doc_id``: its confirmed ``licences`` by name, and as ``findings`` the best paragraph of each predicted family.
+    """Per ``doc_id``: its confirmed ``licences``, and as ``findings`` the best paragraph of each predicted family.
 
     A document without any, such as a null or empty text, has two empty arrays. Rows with one id, or with none, are
     reported together. An empty table gives an empty result. :func:`classify_paragraphs` lists every paragraph.

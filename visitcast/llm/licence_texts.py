@@ -112,7 +112,12 @@ _GRANTS = (
     "This project is made available under the {}",
     "Use of this source code is governed by the {}",
 )
-_ASIDES = ("See the LICENSE file for details", "version 2", "version 3 or any later version", "Copyright (c) The Authors")
+_ASIDES = (
+    "See the LICENSE file for details",
+    "version 2",
+    "version 3 or any later version",
+    "Copyright (c) The Authors",
+)
 
 # Licences outside the families, and prose that uses the families' words for something else.
 _OTHER_LICENCES = (
@@ -141,7 +146,7 @@ _LOOKALIKES = (
 
 
 def starter_paragraphs(spark: SparkSession, per_family: int = 160, seed: int = 0) -> DataFrame:
-    """Made-up paragraphs with ``text`` and ``family``: grants and notices, some with words missing, and unknown ones."""
+    """Made-up paragraphs with ``text`` and ``family``: grants, notices that may lack words, and unknown ones."""
     draw = random.Random(seed)
     words = [word for templates in TEMPLATES.values() for template in templates for word in template.split()]
 

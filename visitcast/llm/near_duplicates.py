@@ -59,7 +59,7 @@ class MinHash:
         ]
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
-        """Each set's minima under multiply-add hashes. A value's low bits hold its position, so signatures are sets too."""
+        """Each set's minima under multiply-add hashes. Low bits hold the position, so signatures are sets too."""
         length = self.bands * self.rows
         multipliers, addends = np.random.default_rng(self.seed).integers(1 << 32, size=(2, length, 1), dtype=np.uint32)
         multipliers |= 1

@@ -64,13 +64,17 @@ def pack_by_retrieval(
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
-    """Per ``sequence_id``: ``n_tokens``, the ``piece_offsets`` for attention masks, and ``ids`` padded to ``window``."""
+    """Per ``sequence_id``: ``n_tokens``, the ``piece_offsets`` for attention masks, and all its ``ids``.
+
+    They are padded to ``window`` unless their number is a power of two, which batches by length take as it is.
+    """
     parts = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     )
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padding = np.array(pad_id, WIDE_IDS).tobytes()
-    padded = F.rpad(joined, window * len(padding), F.lit(padding))
+    length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window).cast("int")
+    padded = F.rpad(joined, length * len(padding), F.lit(padding))
     return parts.select("sequence_id", "n_tokens", F.col("parts.offset").alias("piece_offsets"), padded.alias("ids"))
 
 

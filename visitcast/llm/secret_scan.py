@@ -23,13 +23,13 @@ REDACTION = "[SECRET]"
 # Words that identifiers, paths, host names and placeholders are commonly made of.
 DICTIONARY = (
     "abstract access account admin api app array auth base build cache change check class client code com config "
-    "connection content context controller count create data database default delete demo dummy element env error event "
-    "example exception factory fake field file filter format function get handler header here home host http image "
-    "index info input insert instance item key length library line list load local login mail main manager message "
-    "method mode model module name net none null number object option org output page param password path placeholder "
-    "private project property provider public query read redacted replace report request resource response result "
-    "sample secret server service session set setting source state static status storage stream string system table "
-    "test text time todo token type update user util value version view write your"
+    "connection content context controller count create data database default delete demo dummy element env error "
+    "event example exception factory fake field file filter format function get handler header here home host http "
+    "image index info input insert instance item key length library line list load local login mail main manager "
+    "message method mode model module name net none null number object option org output page param password path "
+    "placeholder private project property provider public query read redacted replace report request resource response "
+    "result sample secret server service session set setting source state static status storage stream string "
+    "system table test text time todo token type update user util value version view write your"
 ).split()
 
 _TOKEN_CHARACTER = r"[\w+/.-]"
@@ -62,7 +62,7 @@ class SecretForest:
 def fit_secret_forest(
     findings: DataFrame, trees: int = 24, depth: int = 9, max_rows: int = 100_000, seed: int = 0
 ) -> SecretForest:
-    """Learn from at most ``max_rows`` reviewed findings: a ``text``, its ``path``, the ``value`` in it and ``is_secret``.
+    """Learn from at most ``max_rows`` reviewed findings: ``text``, ``path``, the ``value`` found and ``is_secret``.
 
     Findings with a null text, value or label, or whose value is no candidate, are passed over. Both labels must remain.
     """

@@ -27,7 +27,7 @@ from visitcast.sources.tables import save_table
 
 MAX_SHARDS = 1_000_000
 
-# ``offset`` and ``length`` are in bytes and include the frame; ``shard_start`` counts the shard's ids before the record.
+# ``offset`` and ``length`` are in bytes and include the frame; ``shard_start`` counts the shard's earlier ids.
 _INDEX_SCHEMA = "doc_id bigint, shard int, offset bigint, length bigint, shard_start bigint, id_bytes int"
 
 

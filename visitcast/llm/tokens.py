@@ -69,7 +69,7 @@ class Vocabulary:
 
 
 def encode_chunks(batches: Batches, vocabulary: Vocabulary) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Within a task: for each chunk of non-null texts, its other columns, all its ids and each text's bounds in them."""
+    """Within a task: for each chunk of non-null texts, its other columns, all its ids and each text's bounds."""
     encoder = None
     for chunk in chunks(batches):
         encoder = encoder or _Encoder(vocabulary)
