@@ -165,9 +165,11 @@ def test_folders_of_dirty_deliveries_are_prepared(spark, tmp_path):
     train = folder_of(tmp_path / "train", a=[HEADER, record(hits="3"), "cut,off"], b=[HEADER, LATE_KEY, record("9")])
     test = folder_of(tmp_path / "test", c=[f"{HEADER},coupon", f"{record()},SPRING"], d=[f"{HEADER},unused", ""])
     prepared = prepare_exports(spark, train, test, f"{tmp_path}/prepared", rows=2)
-    assert rows_of(prepared.train, "fullVisitorId", "totals_hits", "device_isMobile") == [("7", 3, None), ("8", 0, True)]
+    loaded = rows_of(prepared.train, "fullVisitorId", "totals_hits", "device_isMobile")
+    assert loaded == [("7", 3, None), ("8", 0, True)]
     assert prepared.test.columns == ["file_name", "line_no", "fullVisitorId", "visitStartTime", "coupon", "totals_hits"]
-    assert rows_of(latest(spark, tmp_path / "prepared", "quarantine/train")) == [("a.csv", 3, "cut,off", "fields", None)]
+    quarantine = latest(spark, tmp_path / "prepared", "quarantine/train")
+    assert rows_of(quarantine) == [("a.csv", 3, "cut,off", "fields", None)]
 
 
 def test_deliveries_are_scored_into_one_sorted_file(spark, tmp_path):

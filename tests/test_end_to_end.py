@@ -69,6 +69,7 @@ def test_the_baseline_writes_its_file_its_stopping_point_and_its_splits(spark, t
     header, *records = csv.reader((tmp_path / "out/run-000001/baseline.csv").read_text().splitlines())
     assert header == [VISITOR, "PredictedLogRevenue"]
     assert [(visitor, round(float(value), 4)) for visitor, value in records] == [("006", 0), ("007", 6.9088)]
-    stopping = rows_of(latest(spark, tmp_path / "out", "stopping"), "validation_sessions", "validation_rmse", "stop_reason")
-    assert stopping == [(20, pytest.approx(0, abs=1e-9), "validation")]
+    (stopping,) = latest(spark, tmp_path / "out", "stopping").collect()
+    assert (stopping.validation_sessions, stopping.stop_reason) == (20, "validation")
+    assert stopping.validation_rmse < 1e-9
     assert rows_of(latest(spark, tmp_path / "out", "split_importance"), "feature") == [("totals_hits",)]

@@ -22,7 +22,7 @@ _TRACKED_VALUES = 50_000
 _LEADERS_PER_TASK = 2_000
 _CANDIDATES_PER_RANK = 100
 
-_NO_COUNTS = pa.schema({"category": pa.string(), "rows": pa.int64()}).empty_table()
+_COUNTS = pa.schema({"category": pa.string(), "rows": pa.int64()})
 
 
 def frequent_values(frame: DataFrame, columns: Sequence[str], limit: int = 10) -> DataFrame:
@@ -44,8 +44,8 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     summaries: dict[str, pa.Table] = {}
     for batch in batches:
         for name in batch.schema.names:
-            counts = pa.table(batch[name].drop_null().value_counts().flatten(), schema=_NO_COUNTS.schema)
-            summary = pa.concat_tables([summaries.get(name, _NO_COUNTS), counts])
+            counts = pa.table(batch[name].drop_null().value_counts().flatten(), schema=_COUNTS)
+            summary = pa.concat_tables([summaries[name], counts]) if name in summaries else counts
             summaries[name] = _shrink(summary) if len(summary) > 4 * _TRACKED_VALUES else summary
     for name, summary in summaries.items():
         leaders = _shrink(summary).slice(0, _LEADERS_PER_TASK)
@@ -58,4 +58,4 @@ def _shrink(counts: pa.Table) -> pa.Table:
     ranked = merged.sort_by([("rows_sum", "descending")])
     toll = ranked["rows_sum"][_TRACKED_VALUES] if len(ranked) > _TRACKED_VALUES else 0
     kept = ranked.slice(0, _TRACKED_VALUES)
-    return pa.table([kept["category"], pc.subtract(kept["rows_sum"], toll)], schema=_NO_COUNTS.schema)
+    return pa.table([kept["category"], pc.subtract(kept["rows_sum"], toll)], schema=_COUNTS)

@@ -108,7 +108,8 @@ def column_profile(frame: DataFrame, columns: Sequence[str], summed: Sequence[st
     )
     place = f"int(array_position({text_array(columns)}, column_name)) - 1"
     names, types = text_array(map(exact_name, columns)), text_array(dict(frame.dtypes)[name] for name in columns)
-    return profile.selectExpr(f"{names}[{place}] AS column_name", f"{types}[{place}] AS data_type", *profile.columns[1:])
+    described = [f"{names}[{place}] AS column_name", f"{types}[{place}] AS data_type"]
+    return profile.selectExpr(*described, *profile.columns[1:])
 
 
 def cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -69,12 +69,12 @@ class Records:
         """Every name in any header, apart from the session key, the JSON cells and the hits payload."""
         found = self.headers.selectExpr("explode(names)").distinct().take(MAX_HEADER_NAMES + 1)
         if len(found) > MAX_HEADER_NAMES:
-            raise ValueError(f"The files have more than {MAX_HEADER_NAMES} different header names; do they lack headers?")
+            raise ValueError(f"The files have over {MAX_HEADER_NAMES} different header names; do they lack headers?")
         return sorted({name for (name,) in found} - {*SESSION_KEY, *JSON_CELLS, HITS_PAYLOAD})
 
     def raw_rows(self, plain_fields: Sequence[str] = ()) -> DataFrame:
         """The lines with sound fields and key as an export. ``_has_<n>`` tells if a line's file has the n-th field."""
-        present = [f"_indexes[{number + len(SESSION_KEY)}] >= 0 AS _has_{number}" for number in range(len(plain_fields))]
+        present = [f"_indexes[{len(SESSION_KEY) + no}] >= 0 AS _has_{no}" for no in range(len(plain_fields))]
         fields = self._fields(plain_fields, *present).drop(*self.body.columns)
         is_sound = " AND ".join(["_well_formed", *(f"{name} IS NOT NULL" for name in SESSION_KEY)])
         # As a filter, this test would be pushed down and split every line once more for each of its terms.
@@ -109,8 +109,8 @@ class Records:
             *map(quoted, self.body.columns),
             f"size(_fields) <=> _width AND {quotes_close_sql('_fields')} AS _well_formed",
             *(
-                f"try_cast(nullif(_texts[{number}], '') AS {EXPORT_TYPES.get(name, 'string')}) AS {quoted(columns[name])}"
-                for number, name in enumerate(names)
+                f"try_cast(nullif(_texts[{no}], '') AS {EXPORT_TYPES.get(name, 'string')}) AS {quoted(columns[name])}"
+                for no, name in enumerate(names)
             ),
             *further,
         )

@@ -40,7 +40,7 @@ def validate_lines(lines: DataFrame, output: str) -> DataFrame:
 
 
 def load_everything(lines: DataFrame, *, strict: bool = False) -> Screened:
-    """Flatten every header column but the hits payload, and every JSON leaf. The usual ones are there even if absent."""
+    """Flatten every header column but the hits payload, and every JSON leaf. The usual ones are always there."""
     records = Records.of(lines)
     found, fields = run_together(lines.sparkSession, lambda: discover_leaves(records.raw_rows()), records.plain_fields)
     leaves = with_declared(found, [*SESSION_TYPES, CAMPAIGN_CODE])

@@ -59,7 +59,9 @@ def prepare_exports(
     """
 
     def inspect(path: str) -> _Source:
-        return (_inspect_deliveries if delivered or holds_deliveries(spark, path) else _inspect_table)(spark, path, rows)
+        if delivered or holds_deliveries(spark, path):
+            return _inspect_deliveries(spark, path, rows)
+        return _inspect_table(spark, path, rows)
 
     recipe = preparation_recipe(spark, train_path, test_path, keep, rows)
     train, test = map_together(spark, inspect, [train_path, test_path])
@@ -142,7 +144,7 @@ def quarantine_tables(exports: Mapping[str, Screened]) -> dict[str, DataFrame]:
 
 
 def _load_export(spark: SparkSession, path: str, rows: int | None = None) -> DataFrame:
-    """An export that is cheap to read twice, and the same each time. CSV cannot skip the hits payload, so it is staged."""
+    """An export that is cheap to read twice. CSV cannot skip the hits payload, so it is staged without it first."""
     raw = load_table(spark, path, spread=rows is None).drop(HITS_PAYLOAD)
     if rows is not None:
         return stage(raw.limit(rows), "trial")
