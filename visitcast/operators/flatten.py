@@ -96,7 +96,7 @@ def flatten(raw: DataFrame, leaves: Sequence[Leaf], *, strict: bool = False) ->
     """
     raw = raw.drop(HITS_PAYLOAD)
     opened = with_leaves(raw, leaves, checked=JSON_CELLS, strict=strict)
-    original = ", ".join(map(quoted, [*raw.columns, INVALID_CELL]))
+    original = ", ".join(map(quoted, [*opened.columns[: len(raw.columns)], INVALID_CELL]))
     return Screened(
         opened.selectExpr(
             *map(quoted, columns_except(opened, [*JSON_CELLS, INVALID_CELL])),
