@@ -155,12 +155,19 @@ def starter_paragraphs(spark: SparkSession, per_family: int = 160, seed: int = 0
         parts += [draw.choice(_LOOKALIKES)] * (draw.random() < 0.1)
         return ". ".join(draw.sample(parts, len(parts)))
 
+    def excerpt(notice: list[str]) -> str:
+        """A long notice may be cut short or lack words, but keeps the names that tell it from its relatives."""
+        if len(notice) < 8:
+            return " ".join(notice)
+        end = draw.choice([len(notice), draw.randint(len(notice) // 2, len(notice))])
+        is_shown = [place < end and draw.random() > 0.08 for place in range(len(notice))]
+        return " ".join(word for word, shown in zip(notice, is_shown) if shown or word[0].isupper())
+
     def of_family(family: Family) -> str:
-        if family.names and (not family.notices or draw.random() < 0.7):
+        if family.names and (not family.notices or draw.random() < 0.6):
             sentence = draw.choice(_GRANTS).format(draw.choice(family.names))
         else:
-            notice = draw.choice(family.notices).split()
-            sentence = " ".join(word for word in notice if len(notice) < 8 or word[0].isupper() or draw.random() > 0.08)
+            sentence = excerpt(draw.choice(family.notices).split())
         # Notices of open licences often reserve all rights as well.
         return amid_other_text(sentence, "All rights reserved")
 
