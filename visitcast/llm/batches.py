@@ -1,6 +1,7 @@
 """Helpers for the operators that work on Arrow batches: bounded chunks, words as arrays, and sums of vectors."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -63,6 +64,23 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return rolled
 
 
+def releasing(task: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """Make a task give its freed memory back. Python workers outlive tasks, and would otherwise keep their peak."""
+
+    @wraps(task)
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    """Return to the system what Arrow's allocator, and the one under NumPy, hold unused."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = TEXT, limit: int = _CHUNK_BYTES) -> Batches:
     """Slice batches between rows, so that ``column`` holds at most ``limit`` bytes and one more row in each."""
     for batch in batches:
@@ -147,6 +165,6 @@ def sum_vectors(frame: DataFrame, vector_of: Callable[[Batches], np.ndarray | No
 
     schema = "first bigint, part binary"
     total = np.zeros(length)
-    for first, part in frame.mapInArrow(cut, schema).groupBy("first").applyInArrow(add, schema).collect():
+    for first, part in frame.mapInArrow(releasing(cut), schema).groupBy("first").applyInArrow(add, schema).collect():
         total[first : first + _VECTOR_SLICE] = np.frombuffer(part)
     return total

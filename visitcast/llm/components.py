@@ -1,14 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
 
 No step gathers a node's neighbours: each needs only their minimum, which is aggregated before the shuffle and joined
-back. The number of edges never grows, and every step's result is checkpointed in the shared folder.
+back. The number of edges never grows, and every step's result is written to the shared folder.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitcast.llm.documents import settle
 from visitcast.operators.lookup import attach, keyed_by
-from visitcast.scratch import checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component's smallest node has no row of its own. Repeated links count once; loops and null ends are ignored.
     """
     ordered = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = checkpoint(ordered.where("high > low").distinct())
+    edges = settle(ordered.where("high > low").distinct())
     while True:
-        parents = checkpoint(_parents(edges))
+        parents = settle(_parents(edges))
         # In a forest of stars, a node with a smaller neighbour has no other.
         if parents.where("degree > 1").isEmpty():
             return edges.toDF("node", "component")
-        edges = checkpoint(_small_star(_large_star(edges, parents)))
+        edges = settle(_small_star(_large_star(edges, parents)))
 
 
 def _parents(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Column expressions over document tables. None of them runs Python."""
+"""Column expressions and small steps that the operators share. None of them runs Python."""
 
 import json
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from visitcast.functions.sql import quoted
 from visitcast.operators.lookup import attach, keyed_by
-from visitcast.scratch import checkpoint
+from visitcast.scratch import checkpoint, scratch_path
+from visitcast.sources.folders import size_in_bytes
+from visitcast.sources.tables import save_table
 
 DOC_ID = "doc_id"
 TEXT = "text"
@@ -17,6 +20,8 @@ SOURCE = "source"
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_NARROW_BYTES_PER_TASK = 4 << 20
+
 
 def document_id() -> Column:
     """The id as a 64-bit integer."""
@@ -58,6 +63,16 @@ def constant_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFr
     return checkpoint(spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>"))))
 
 
+def settle(frame: DataFrame) -> DataFrame:
+    """Write a narrow working table to the shared folder, and read it with no more tasks than its size calls for.
+
+    This cuts its lineage. Unlike a checkpoint it also tells Spark the true size, which loops of joins need.
+    """
+    path = scratch_path(frame.sparkSession, "step")
+    stored = save_table(frame, path)
+    return stored.coalesce(math.ceil((size_in_bytes(frame.sparkSession, path) + 1) / _NARROW_BYTES_PER_TASK))
+
+
 def whole_row(frame: DataFrame) -> Column:
     """All columns as the struct ``row``, in which no working column can clash with them."""
     return F.struct(*map(quoted, frame.columns)).alias("row")

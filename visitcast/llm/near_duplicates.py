@@ -20,11 +20,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.llm.batches import Batches, bounds_of, chunks, distinct, split_words, window_hashes
-from visitcast.llm.documents import DOC_ID, TEXT, document_id, look_up, whole_text
+from visitcast.llm.batches import Batches, bounds_of, chunks, distinct, releasing, split_words, window_hashes
+from visitcast.llm.documents import DOC_ID, TEXT, document_id, look_up, settle, whole_text
 from visitcast.llm.set_groups import Matcher, components_within_groups
 from visitcast.operators.lookup import attach, keyed_by
-from visitcast.scratch import checkpoint, stage
+from visitcast.scratch import stage
 
 # The chance that signature verification turns down a pair that lies exactly at the threshold.
 _VERIFICATION_MISS = 1e-7
@@ -102,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
         .groupBy(DOC_ID, "text_hash")
         .agg(F.max(F.col("keeper") == _precedence()).alias("stays"), F.count("*").alias("repeats"))
     )
-    exceptions = checkpoint(verdicts.where("NOT stays OR repeats > 1"))
+    exceptions = settle(verdicts.where("NOT stays OR repeats > 1"))
     marked = look_up(docs, exceptions, doc_id=document_id(), text_hash=_text_hash())
     staying = marked.where("stays IS NULL")
     if not exceptions.where("stays").isEmpty():
@@ -137,15 +137,16 @@ def _with_keepers(docs: DataFrame, minhash: MinHash) -> DataFrame:
     components = _confirm(texts, nodes, _families(nodes, minhash), minhash)
 
     labelled = nodes.join(_with_own_rows(components), "node", "left").where("copies > 1 OR component IS NOT NULL")
-    labelled = checkpoint(labelled.select("digest", "keeper", F.coalesce("component", "node").alias("component")))
-    keepers = checkpoint(labelled.groupBy("component").agg(F.min("keeper").alias("keeper")))
-    by_digest = checkpoint(attach(labelled.drop("keeper"), keyed_by(keepers, "component")).drop("component"))
+    labelled = settle(labelled.select("digest", "keeper", F.coalesce("component", "node").alias("component")))
+    keepers = settle(labelled.groupBy("component").agg(F.min("keeper").alias("keeper")))
+    by_digest = settle(attach(labelled.drop("keeper"), keyed_by(keepers, "component")).drop("component"))
     return attach(signed.drop("signature"), keyed_by(by_digest, "digest")).select(
         DOC_ID, "text_hash", "n_shingles", F.coalesce("keeper", _precedence()).alias("keeper")
     )
 
 
 def _sign(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    @releasing
     def sign(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             sets = minhash.shingle_sets(chunk[TEXT])
@@ -169,9 +170,9 @@ def _families(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     entries = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("group"))
     # Close copies meet in many bands. Of buckets with the same nodes, one is enough.
-    different = checkpoint(buckets.where("nodes > 1").groupBy("group").agg(F.min("bucket").alias("bucket")))
+    different = settle(buckets.where("nodes > 1").groupBy("group").agg(F.min("bucket").alias("bucket")))
     in_buckets = attach(entries, keyed_by(different, "bucket")).where("group IS NOT NULL")
-    members = checkpoint(in_buckets.select("group", "node", F.lit(length).cast("bigint").alias("size")))
+    members = settle(in_buckets.select("group", "node", F.lit(length).cast("bigint").alias("size")))
 
     needed = minhash.agreements_needed()
     matcher = Matcher(_signature_sets, Fraction(needed, 2 * length - needed), minhash.block_members)
@@ -185,7 +186,7 @@ def _signature_sets(signatures: pa.Array) -> list[np.ndarray]:
 def _confirm(texts: DataFrame, nodes: DataFrame, families: DataFrame, minhash: MinHash) -> DataFrame:
     """The components of the exact links within each family."""
     in_families = nodes.join(_with_own_rows(families), "node")
-    members = checkpoint(in_families.selectExpr("component AS group", "node", "size", "keeper.*"))
+    members = settle(in_families.selectExpr("component AS group", "node", "size", "keeper.*"))
     wanted = attach(texts, keyed_by(members.select(DOC_ID, "text_hash", "node"), DOC_ID, "text_hash"))
     contents = wanted.where("node IS NOT NULL").selectExpr("node", "text AS content").dropDuplicates(["node"])
     threshold = Fraction(minhash.threshold).limit_denominator(1_000_000)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.functions.numbers import total
-from visitcast.llm.batches import ODD_MULTIPLIER, Batches, bounds_of, pack, unpack
+from visitcast.llm.batches import ODD_MULTIPLIER, Batches, bounds_of, pack, release_memory, releasing, unpack
 from visitcast.llm.bm25 import Analyzer, InvertedIndex, corpus_statistics
 from visitcast.llm.documents import DOC_ID, document_id, whole_text
 from visitcast.llm.tokens import WIDE_IDS, Vocabulary, encode_chunks
@@ -52,6 +52,7 @@ def pack_by_retrieval(
     statistics = corpus_statistics(encoded, analyzer, documents, terms)
 
     def pack_shard(table: pa.Table) -> pa.Table:
+        release_memory()
         rows = table.sort_by([(DOC_ID, "ascending"), ("row_no", "ascending")]).combine_chunks().to_batches()[0]
         ids, bounds = unpack(rows["ids"], analyzer.dtype)
         index = InvertedIndex(*analyzer.terms(ids, bounds), statistics)
@@ -81,6 +82,7 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
 def _encode(docs: DataFrame, vocabulary: Vocabulary, analyzer: Analyzer) -> DataFrame:
     """Each row's ids, its load on a shard, and its ``topic``: the least hash of two neighbouring terms."""
 
+    @releasing
     def encode(batches: Batches) -> Batches:
         for rows, ids, bounds in encode_chunks(batches, vocabulary):
             terms, term_bounds = analyzer.terms(ids, bounds)

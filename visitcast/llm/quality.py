@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.llm.documents import document_id, whole_row
+from visitcast.llm.documents import TEXT, document_id, whole_row, whole_text
 from visitcast.llm.text_signals import measure_texts
 from visitcast.scratch import stage
 
@@ -126,14 +126,17 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: fl
     repeated windows. Any other is kept if its probability reaches ``threshold``. Repeated rows each vote and get the
     same verdict, a null id is carried along, and an empty table gives an empty result.
     """
-    signals = stage(measure_texts(docs, document_id()), "signals")
+    signals = stage(measure_texts(docs.select(document_id(), whole_text())), "signals")
     return _with_verdicts(signals, fit_label_model(signals, rules), rules, threshold)
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with all their columns. Texts are measured twice and never moved."""
-    model = fit_label_model(measure_texts(docs, document_id()), rules)
-    return _with_verdicts(measure_texts(docs, whole_row(docs)), model, rules, threshold).where("kept").select("row.*")
+    model = fit_label_model(measure_texts(docs.select(document_id(), whole_text())), rules)
+    without_text = whole_row(docs).withField(TEXT, F.lit("")).alias("row")
+    measured = measure_texts(docs.select(without_text, whole_text()), keep_text=True)
+    kept = _with_verdicts(measured, model, rules, threshold).where("kept")
+    return kept.select(F.col("row").withField(TEXT, F.col(TEXT)).alias("row")).select("row.*")
 
 
 def _votes(rules: Sequence[Rule]) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from visitcast.llm.batches import Batches, run_starts, slices_by_size
 from visitcast.llm.components import connected_components
+from visitcast.llm.documents import settle
 from visitcast.operators.lookup import attach, keyed_by
-from visitcast.scratch import checkpoint
 
 # This share of a block's size is common to all blocks of a group.
 _COMMON_SHARE = 16
@@ -65,7 +65,7 @@ def components_within_groups(members: DataFrame, contents: DataFrame, matcher: M
     ``members`` has ``group``, ``node`` and the ``size`` of the node's set, and ``contents`` has one ``content`` per
     ``node``. Both are read more than once, so pass stored tables.
     """
-    large = checkpoint(_block_counts(members, matcher, "blocks").where("blocks > 1"))
+    large = settle(_block_counts(members, matcher, "blocks").where("blocks > 1"))
     placed = attach(members, keyed_by(large, "group")).fillna({"blocks": 1})
     is_common = F.pmod(F.xxhash64("node", F.lit("common")), F.col("blocks") * _COMMON_SHARE) == 0
     tiles = F.when(is_common, _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
@@ -75,7 +75,7 @@ def components_within_groups(members: DataFrame, contents: DataFrame, matcher: M
 
     crowd = _prune(_mark_strays(placed.where("blocks > 1").drop("blocks"), components), contents, matcher)
     stray_blocks = _block_counts(crowd.where("is_stray"), matcher, "stray_blocks")
-    grids = checkpoint(stray_blocks.join(_block_counts(crowd, matcher, "blocks"), "group"))
+    grids = settle(stray_blocks.join(_block_counts(crowd, matcher, "blocks"), "group"))
     if grids.isEmpty():
         return components
 
@@ -119,8 +119,8 @@ def _mark_strays(members: DataFrame, components: DataFrame) -> DataFrame:
     labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     tallies = labelled.groupBy("group", "component").count()
     largest = tallies.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    marked = attach(labelled, keyed_by(checkpoint(largest), "group"))
-    return checkpoint(marked.selectExpr("group", "node", "size", "component <> largest AS is_stray"))
+    marked = attach(labelled, keyed_by(settle(largest), "group"))
+    return settle(marked.selectExpr("group", "node", "size", "component <> largest AS is_stray"))
 
 
 def _prune(members: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFrame:
@@ -129,7 +129,7 @@ def _prune(members: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFra
     This loses no link, and keeps the work linear where many unrelated texts meet because they share boilerplate.
     """
     stray_blocks = _block_counts(members.where("is_stray"), matcher, "stray_blocks")
-    crowded = checkpoint(stray_blocks.where(F.col("stray_blocks") > _BLOCKS_WORTH_PRUNING))
+    crowded = settle(stray_blocks.where(F.col("stray_blocks") > _BLOCKS_WORTH_PRUNING))
     if crowded.isEmpty():
         return members
 
@@ -147,7 +147,7 @@ def _prune(members: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFra
     private = holders.where("holders = 1").groupBy("group", "node").agg(F.count("*").alias("private"))
     shareable = F.col("size") - F.coalesce("private", F.lit(0))
     can_match = shareable * matcher.threshold.denominator >= F.col("size") * matcher.threshold.numerator
-    return checkpoint(members.join(private, ["group", "node"], "left").where(can_match).drop("private"))
+    return settle(members.join(private, ["group", "node"], "left").where(can_match).drop("private"))
 
 
 def _overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:

@@ -1,13 +1,23 @@
-"""The counts that quality rules judge a text by. All cover the whole text; a null text counts as empty."""
+"""The counts that quality rules judge a text by. All cover the whole text."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from visitcast.llm.batches import ODD_MULTIPLIER, Batches, Words, chunks, distinct, split_words, tally, window_hashes
-from visitcast.llm.documents import TEXT, WORD, whole_text
+from visitcast.llm.batches import (
+    ODD_MULTIPLIER,
+    Batches,
+    Words,
+    chunks,
+    distinct,
+    releasing,
+    split_words,
+    tally,
+    window_hashes,
+)
+from visitcast.llm.documents import TEXT, WORD
 
 REPEAT_WINDOW = 8
 
@@ -33,22 +43,23 @@ SIGNALS = (
 )
 
 
-def measure_texts(docs: DataFrame, carried: Column) -> DataFrame:
-    """Every row's ``carried`` column and all ``SIGNALS`` of its text, without a shuffle.
+def measure_texts(texts: DataFrame, *, keep_text: bool = False) -> DataFrame:
+    """Add all ``SIGNALS`` of a non-null ``text``, without a shuffle. The text is dropped unless it is to be kept.
 
     ``word_chars`` counts the code points in words and ``n_symbols`` the characters ``#*$%&|<>``. Lines count only if
     they hold a word; ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words`` lie in a window of eight words
     that the text holds more than once. ``n_stutters`` equal the word before them.
     """
+    dropped = [] if keep_text else [TEXT]
 
+    @releasing
     def measure(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            counts = _count(chunk[TEXT])
-            yield pa.record_batch({chunk.schema.names[0]: chunk[0], **{name: counts[name] for name in SIGNALS}})
+            counts, carried = _count(chunk[TEXT]), chunk.drop_columns(dropped)
+            yield pa.record_batch([*carried.columns, *map(counts.get, SIGNALS)], [*carried.schema.names, *SIGNALS])
 
-    texts = docs.select(carried, whole_text())
     signals = [StructField(name, LongType()) for name in SIGNALS]
-    return texts.mapInArrow(measure, StructType([texts.schema[0], *signals]))
+    return texts.mapInArrow(measure, StructType([*texts.drop(*dropped).schema, *signals]))
 
 
 def _count(texts: pa.Array) -> dict[str, np.ndarray]:
