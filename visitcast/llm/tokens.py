@@ -6,23 +6,26 @@ out as 32-bit integers (``numpy.frombuffer(ids, "<u4")``), and keep them in 16 b
 
 import json
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from visitcast.llm.batches import Batches, chunks, pack, unpack
+from visitcast.llm.batches import Batches, bounds_of, chunks, pack, unpack
 from visitcast.llm.documents import TEXT
 
 WIDE_IDS = "<u4"
 
-_CACHED_PIECES = 750_000
-_LONGEST_CACHED_PIECE = 48
+# Known pieces are looked up for this much text at once, and forgotten when they outgrow the cache.
+_LOOKUP_BYTES = 16 << 20
+_CACHE_BYTES = 24 << 20
+_WORDS_AT_ONCE = 256
 # The code points up to the end of Cyrillic. No two letters among them compose.
 _ALPHABETS = range(0x530)
 
@@ -71,10 +74,12 @@ class Vocabulary:
 def encode_chunks(batches: Batches, vocabulary: Vocabulary) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Within a task: for each chunk of non-null texts, its other columns, all its ids and each text's bounds."""
     encoder = None
-    for chunk in chunks(batches):
+    for rows in chunks(batches, limit=_LOOKUP_BYTES):
         encoder = encoder or _Encoder(vocabulary)
-        ids, bounds = encoder.encode(chunk[TEXT])
-        yield chunk.drop_columns(TEXT), np.insert(ids, bounds[1:], vocabulary.end_id), bounds + np.arange(len(bounds))
+        parts = list(chunks([rows]))
+        for part, (ids, bounds) in zip(parts, encoder.encode([part[TEXT] for part in parts])):
+            ended = np.insert(ids, bounds[1:], vocabulary.end_id)
+            yield part.drop_columns(TEXT), ended, bounds + np.arange(len(bounds))
 
 
 class _Encoder:
@@ -86,35 +91,47 @@ class _Encoder:
         self.tokenizer = vocabulary.tokenizer()
         self.dtype = vocabulary.dtype
         self.wordwise = _encodes_words_alone(json.loads(vocabulary.definition))
-        self.model = self.tokenizer.model
         self.spellings = _spellings(self.tokenizer) if self.wordwise else {}
-        self.plain_word = self.wordwise and re.compile(f" ?[{''.join(map(chr, self.spellings)).strip()}]+")
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self.known = self.known_ids = pa.array([], pa.binary())
+
+    def encode(self, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each array of texts, all its ids and each text's bounds."""
+        if self.known.nbytes + self.known_ids.nbytes > _CACHE_BYTES:
+            self.known = self.known_ids = pa.array([], pa.binary())
+        pieces, text_bounds = zip(*map(self._cut, parts))
+        # Values are numbered as they first appear, so the known pieces keep their numbers and the new ones follow.
+        coded = pa.chunked_array([self.known, *pieces]).dictionary_encode().combine_chunks()
+        firsts = len(self.known) + bounds_of(list(map(len, pieces)))
+        self.known_ids = pa.concat_arrays([self.known_ids, self._ids(coded.dictionary[len(self.known) :])])
+        self.known = coded.dictionary
+        for first, stop, bounds in zip(firsts, firsts[1:], text_bounds):
+            ids, piece_bounds = unpack(self.known_ids.take(coded.indices[first:stop]), self.dtype)
+            yield ids, piece_bounds[bounds]
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, text_bounds = unpack(texts)
         cuts = _piece_bounds(data, text_bounds) if self.wordwise else np.unique(text_bounds)
-        pieces = pack(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, piece_bounds = unpack(encoded.take(pieces.indices), self.dtype)
-        return ids, piece_bounds[np.searchsorted(cuts, text_bounds)]
-
-    def _look_up(self, pieces: np.ndarray) -> list[bytes]:
-        if len(self.known) > _CACHED_PIECES:
-            self.known.clear()
-        found = list(map(self.known.get, pieces))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            piece = pieces[place]
-            found[place] = array(self.dtype.char, self._ids(piece.decode())).tobytes()
-            if len(piece) <= _LONGEST_CACHED_PIECE:
-                self.known[piece] = found[place]
-        return found
-
-    def _ids(self, piece: str) -> list[int]:
-        # Normalising and splitting cost three times as much as the model, and for a plain word their result is known.
-        if self.plain_word and self.plain_word.fullmatch(piece):
-            return [token.id for token in self.model.tokenize(piece.translate(self.spellings))]
-        return self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+        return pack(data, cuts), np.searchsorted(cuts, text_bounds)
+
+    def _ids(self, pieces: pa.Array) -> pa.Array:
+        texts, is_plain = pieces.view(pa.string()), np.zeros(len(pieces), bool)
+        if self.wordwise:
+            letters = "".join(map(chr, self.spellings)).strip()
+            is_plain = pc.match_substring_regex(texts, f"^ ?[{letters}]+$").to_numpy(zero_copy_only=False)
+        others = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts.filter(~is_plain).to_pylist())
+        of_others = pa.array([np.array(encoding.ids, self.dtype).tobytes() for encoding in others], pa.binary())
+        both = pa.concat_arrays([of_others, self._ids_of_plain_words(texts.filter(is_plain))])
+        return both.take(np.where(is_plain, len(of_others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1)
+
+    def _ids_of_plain_words(self, words: pa.Array) -> pa.Array:
+        """Ask the model alone. Normalising and splitting cost thrice as much, and their result is known here."""
+        tokenize, lengths, ids = self.tokenizer.model.tokenize, [], [np.zeros(0, self.dtype)]
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            joined = "\n".join(words.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False))
+            tokens = list(map(tokenize, joined.translate(self.spellings).split("\n")))
+            lengths.extend(map(len, tokens))
+            ids.append(np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), self.dtype))
+        return pack(np.concatenate(ids), bounds_of(lengths))
 
 
 def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
@@ -147,14 +164,24 @@ def _encodes_words_alone(definition: dict) -> bool:
 
 
 def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cuts between texts, before a space or line feed after a visible character, and before . or , after A to Z."""
-    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    ends_visible = (data > 0x20) & (data < 0x7F)
-    # No white space lies between U+00C0 and U+07FF, the two-byte characters with these first bytes.
-    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    following = data[1:]
+    """Byte positions at which both split patterns are sure to start anew, and the bounds of the texts.
+
+    They lie before a space or line feed that follows a visible character, between a Latin letter and any other ASCII
+    character, and after a lone line feed.
+    """
+    before, after = data[:-1], data[1:]
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_visible = (data > 0x20) & (data < 0x7F)
+    # The two-byte characters from U+00C0 on are all visible. Up to U+00FF they are letters, but for × and ÷.
+    opens_visible = (data >= 0xC3) & (data <= 0xDF)
+    ends_visible, ends_letter = is_visible.copy(), is_letter.copy()
+    ends_visible[1:] |= opens_visible[:-1]
+    ends_letter[1:] |= (before == 0xC3) & (after != 0x97) & (after != 0xB7)
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
-    is_cut[1:-1] |= is_letter[:-1] & ((following == ord(".")) | (following == ord(",")))
+    after_a_line = ends_visible[:-1] & (after == ord("\n"))
+    is_cut[1:-1] = after_a_line | (ends_visible[:-1] & (after == ord(" ")))
+    is_cut[1:-1] |= ends_letter[:-1] & (after < 0x80) & ~is_letter[1:]
+    is_cut[2:-1] |= after_a_line[:-1] & (is_visible | opens_visible)[2:]
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
