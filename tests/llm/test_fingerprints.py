@@ -1,12 +1,13 @@
-"""Scaled sketches against exact containment, and the spliced texts against plain slicing."""
+"""Scaled sketches against exact containment."""
+
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, corpus, prose, runs_python, with_clashing_columns, with_ids
-from tests.support import plan_of, rows_of, table
-from visitcast.llm.fingerprints import Sketcher, containment, containment_in_collection, merge, splice_sensitivity
-from visitcast.llm.queries import scaled_fingerprints
+from tests.support import column, plan_of, rows_of, table
+from visitcast.llm.fingerprints import Sketcher, containment, containment_in_collection, fingerprint_documents, merge
 
 
 def sketches(spark, sketcher, **texts):
@@ -41,25 +42,22 @@ def test_at_scale_one_every_distinct_shingle_is_kept(spark):
     assert [len(sketch) for sketch in found] == [0, 1, 5, 1] and found.short == found.upper
 
 
-def test_each_text_is_spliced_with_the_next_lower_id(spark):
-    texts = [*ODD_TEXTS, *(prose(seed, 30 * seed) for seed in range(1, 20)), prose(0, 30_000)]
-    rows = [((-3) ** number, text) for number, text in enumerate(texts)]
-    rows += [(2**62, "b twin"), (2**62, "a twin"), (2**62 + 1, "top"), *[(5, "repeated row")] * 2, (None, "no id")]
-    ring = sorted(((doc_id, text or "") for doc_id, text in rows), key=lambda row: (not row[0], -(row[0] or 0), row[1]))
-    expected = [
-        (doc_id, len(text), text[: len(text) - len(text) // 2] + following[: len(text) // 2])
-        for (doc_id, text), (_, following) in zip(ring, [*ring[1:], ring[0]])
-    ]
-    found = splice_sensitivity(with_clashing_columns(with_ids(spark, rows)))
-    assert sorted(rows_of(found, "doc_id", "n_chars", "edited_text"), key=str) == sorted(expected, key=str)
+def test_every_row_gets_a_fingerprint_that_follows_from_its_text_alone(spark):
+    texts = [*ODD_TEXTS, prose(0, 30_000)]
+    rows = [*enumerate(texts), *enumerate(texts), *((None, text) for text in texts)]
+    found = fingerprint_documents(with_clashing_columns(with_ids(spark, rows)))
+    assert found.columns == ["doc_id", "n_chars", "fingerprint"]
+    described = found.collect()
+    assert Counter(row[:2] for row in described) == Counter((doc_id, len(text or "")) for doc_id, text in rows)
+    assert len({row.fingerprint for row in described}) == len({text or "" for text in texts})
+    assert fingerprint_documents(corpus(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("texts", "near_next"),
-    [([], []), (["alone"], [1]), ([None, ""], [1, 1]), (["a", ""], [0, 0]), ([prose(1, 99)] * 2, [1, 1])],
-)
-def test_equal_texts_are_wholly_alike_however_short(spark, texts, near_next):
-    assert [row.near_next for row in splice_sensitivity(corpus(spark, texts)).collect()] == near_next
+def test_equal_versions_are_wholly_alike_however_short(spark):
+    page = prose(1, 99)
+    pairs = [("alone", "alone"), (None, ""), ("a", None), (page, page), (page, f"{prose(2, 999)} {page}"), (page, "a")]
+    docs = table(spark, "doc_id int, text string, later_text string", [(no, *pair) for no, pair in enumerate(pairs)])
+    assert column(fingerprint_documents(docs, ["later"]), "near_later", "doc_id") == [1, 1, 0, 1, 1, 0]
 
 
 def test_documents_are_measured_against_a_merged_collection(spark):
@@ -69,8 +67,9 @@ def test_documents_are_measured_against_a_merged_collection(spark):
     assert found == [(0, pytest.approx(1, abs=0.03)), (1, pytest.approx(0, abs=0.03)), (2, None)]
 
 
-def test_a_half_rewritten_text_is_half_contained_and_no_python_runs(spark, data_dir):
-    found = scaled_fingerprints(spark, data_dir)
-    assert not runs_python(plan_of(found))
-    near_edited, near_next = found.agg(F.avg("near_edited"), F.avg("near_next")).first()
-    assert near_edited == pytest.approx(0.5, abs=0.05) and near_next < 0.02
+def test_half_of_a_text_holds_half_of_it_and_no_python_or_shuffle_runs(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    found = fingerprint_documents(docs.selectExpr("*", "left(text, length(text) div 2) AS cut_text"), ["cut"])
+    assert not runs_python(plan_of(found)) and "Exchange" not in plan_of(found)
+    assert plan_of(found).count("regexp_extract_all") == 2
+    assert found.agg(F.avg("near_cut")).first()[0] == pytest.approx(0.5, abs=0.05)

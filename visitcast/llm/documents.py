@@ -28,9 +28,9 @@ def document_id() -> Column:
     return F.col(DOC_ID).cast("bigint").alias(DOC_ID)
 
 
-def whole_text() -> Column:
+def whole_text(column: str = TEXT) -> Column:
     """The text, with null as empty and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(TEXT).cast("string"), F.lit(""))).alias(TEXT)
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
 def word_count(text: Column) -> Column:

@@ -5,17 +5,17 @@ text, unlike a MinHash signature, and one shingle is kept in all texts or in non
 union of its members' sketches, and a paragraph's containment in a book can be estimated as well as two pages' likeness.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.llm.documents import DOC_ID, TEXT, bind, document_id, id_range, shuffle_partitions, whole_text
+from visitcast.llm.documents import DOC_ID, TEXT, bind, document_id, whole_text
 from visitcast.operators.lookup import mark_members
 from visitcast.scratch import stage
 
 _HASH_BITS = 63
-_MAX_RANGES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -73,67 +73,32 @@ def containment_in_collection(docs: DataFrame, collection: DataFrame, sketcher:
     return marked.groupBy(DOC_ID).agg(F.count("hash").alias("n_hashes"), share.alias("containment"))
 
 
-def splice_sensitivity(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
-    """Show how well fingerprints tell a half-rewritten text from an unrelated one, as a guide to choosing thresholds.
+def fingerprint_documents(docs: DataFrame, versions: Sequence[str] = (), sketcher: Sketcher = Sketcher()) -> DataFrame:
+    """Per input row: ``doc_id``, ``n_chars`` and the ``fingerprint`` of its whole text. Nothing is shuffled.
 
-    Each text's last half, rounded down, is replaced by as much of the start of the next document in descending id
-    order; the first document follows the last. Returns ``doc_id``, ``n_chars``, ``edited_text``, ``fingerprint``,
-    ``edited_fingerprint``, and the text's containment in the edited and in the next text as ``near_edited`` and
-    ``near_next``. Equal fingerprints give 1; otherwise an empty sketch gives 0.
+    For each name in ``versions``, the column ``<name>_text`` holds a text to compare with, such as a later crawl. It
+    is returned with its ``<name>_fingerprint`` and with ``near_<name>``, the containment of the row's text in it.
+    Equal fingerprints give 1; otherwise a text that retains no hash gives 0.
 
-    A null text is empty. Every row is returned: null ids come last, and rows with one id stand in text order. A lone
-    row follows itself, and an empty table gives an empty result.
+    A null text is empty. Repeated rows and null ids are treated like any other, and an empty table gives no rows.
     """
-    length = F.char_length(TEXT)
-    replaced = F.floor(length / 2).cast("int")
-    edited = F.concat(F.left(TEXT, length - replaced), F.left("next_text", replaced))
+    texts = [whole_text(column) for column in (TEXT, *(f"{name}_text" for name in versions))]
+    numbers = range(len(texts))
     sketched = (
-        _with_next(docs.select(document_id(), whole_text()), sketcher)
-        .withColumn("edited_text", edited)
-        .withColumn("edited_sketch", sketcher.sketch(F.col("edited_text")))
-        .withColumn("fingerprint", fingerprint(F.col("sketch"), F.col(TEXT)))
-    )
-
-    def likeness(sketch: str, text: str) -> Column:
-        is_same = F.col("fingerprint") == fingerprint(F.col(sketch), F.col(text))
-        return F.coalesce(containment(F.col("sketch"), F.col(sketch)), is_same.cast("double"))
-
-    return sketched.select(
-        DOC_ID,
-        length.cast("bigint").alias("n_chars"),
-        "edited_text",
-        "fingerprint",
-        fingerprint(F.col("edited_sketch"), F.col("edited_text")).alias("edited_fingerprint"),
-        likeness("edited_sketch", "edited_text").alias("near_edited"),
-        likeness("next_sketch", "next_text").alias("near_next"),
+        docs.select(document_id(), *(text.alias(f"text_{no}") for no, text in enumerate(texts)))
+        .withColumns({f"sketch_{no}": sketcher.sketch(F.col(f"text_{no}")) for no in numbers})
+        .withColumns({f"print_{no}": fingerprint(F.col(f"sketch_{no}"), F.col(f"text_{no}")) for no in numbers})
     )
+    columns = [DOC_ID, F.char_length("text_0").cast("bigint").alias("n_chars"), F.col("print_0").alias("fingerprint")]
+    for no, name in enumerate(versions, 1):
+        is_same = (F.col("print_0") == F.col(f"print_{no}")).cast("double")
+        columns += [
+            F.col(f"text_{no}").alias(f"{name}_text"),
+            F.col(f"print_{no}").alias(f"{name}_fingerprint"),
+            F.coalesce(containment(F.col("sketch_0"), F.col(f"sketch_{no}")), is_same).alias(f"near_{name}"),
+        ]
+    return sketched.select(columns)
 
 
 def _hash(*words: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*words), 64 - _HASH_BITS)
-
-
-def _with_next(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Add ``sketch``, ``next_text`` and ``next_sketch``, with one shuffle of the texts.
-
-    Each range of ids is a window of its own, which ends in a borrowed copy of the first row of the range after it.
-    """
-    spark = texts.sparkSession
-    ranges = min(shuffle_partitions(spark), _MAX_RANGES)
-    placed = texts.withColumn("range", id_range(texts, ranges))
-
-    # One row per range, so this table is small enough to order in one task and to broadcast.
-    in_ring = Window.partitionBy(F.lit(0)).orderBy("range")
-    borrower = F.coalesce(F.lead("range").over(in_ring), F.first("range").over(in_ring))
-    tops = placed.groupBy("range").agg(F.max(DOC_ID).alias("top")).select("top", borrower.alias("range"))
-    borrowed = texts.join(F.broadcast(tops), F.col(DOC_ID).eqNullSafe(F.col("top"))).drop("top")
-
-    in_order = Window.partitionBy("range").orderBy("is_borrowed", F.col(DOC_ID).desc_nulls_last(), TEXT)
-    return (
-        placed.withColumn("is_borrowed", F.lit(False))
-        .unionByName(borrowed.withColumn("is_borrowed", F.lit(True)))
-        .repartitionById(ranges, "range")
-        .withColumn("sketch", sketcher.sketch(F.col(TEXT)))
-        .withColumns({"next_text": F.lead(TEXT).over(in_order), "next_sketch": F.lead("sketch").over(in_order)})
-        .where(~F.col("is_borrowed"))
-    )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitcast.llm.documents import DOC_ID, in_fold
-from visitcast.llm.fingerprints import splice_sensitivity
 from visitcast.llm.language_model import fit_language_model, score_documents
 from visitcast.llm.licence_scan import fit_licence_model, scan_licences
 from visitcast.llm.licence_texts import starter_paragraphs
@@ -39,14 +38,6 @@ def gru_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(DOC_ID, held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
-def scaled_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint, and its likeness to a half-rewritten version and to the next document."""
-    compared = splice_sensitivity(_documents(spark, data_dir))
-    return compared.withColumn("edited_text", F.sha2("edited_text", 256)).withColumnRenamed(
-        "edited_text", "edited_sha256"
-    )
-
-
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's candidates, the places of those that the forest takes for secrets, and its redacted text."""
     return scan_secrets(_documents(spark, data_dir), fit_secret_forest(starter_findings(spark)))
