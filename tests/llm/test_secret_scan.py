@@ -1,5 +1,9 @@
 """Secret scans on hand-written cases and on held-out findings. Every credential here is made up for the tests."""
 
+import base64
+import random
+import textwrap
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +40,12 @@ def forest(spark):
     return fit_secret_forest(starter_findings(spark))
 
 
+def pem_block(label, size=900, line_break="\n", fields=()):
+    # The body is random bytes made up for the test, and no key.
+    lines = textwrap.wrap(base64.b64encode(random.Random(size).randbytes(size)).decode(), 70)
+    return line_break.join([f"-----BEGIN {label}-----", *fields, *lines, f"-----END {label}-----"])
+
+
 def test_secrets_are_located_and_harmless_candidates_are_not(spark, forest):
     lines = [frame.format(value) for frame, value in SECRETS]
     together = "\n".join([*HARMLESS, *lines, prose(1, 60_000), *lines])
@@ -49,6 +59,29 @@ def test_secrets_are_located_and_harmless_candidates_are_not(spark, forest):
     assert [row.redacted for row in found[:-1]] == [*(frame.format(REDACTION) for frame, _ in SECRETS), *HARMLESS]
 
 
+def test_private_keys_go_whole_and_public_blocks_stay(spark, forest):
+    private = [
+        ("my file holds\n{}\nand fails", pem_block("RSA PRIVATE KEY", 2_400)),
+        ('{{"private_key": "{}\\n"}}', pem_block("PRIVATE KEY", line_break="\\n")),
+        ("tls: |\r\n  {}\r\n", pem_block("EC PRIVATE KEY", 121, "\r\n  ")),
+        ("{}", pem_block("DSA PRIVATE KEY", fields=["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""])),
+        ("{} and so on", pem_block("OPENSSH PRIVATE KEY")[:600]),
+    ]
+    public = [
+        pem_block("CERTIFICATE"),
+        f"public_key = '{pem_block('PUBLIC KEY', 294)}'",
+        "It starts with -----BEGIN PRIVATE KEY----- and ends with -----END PRIVATE KEY-----",
+    ]
+    found = scan_secrets(corpus(spark, [*(frame.format(block) for frame, block in private), *public]), forest)
+    assert column(found, "redacted", "doc_id") == [*(frame.format(REDACTION) for frame, _ in private), *public]
+
+
+def test_every_secret_of_a_long_dump_is_located(spark, forest):
+    pair = f"token={HEX}\nsha256={HEX}\n"
+    found = scan_secrets(corpus(spark, [pair * 20_001]), forest).first()
+    assert [span[:2] for span in found.secrets] == [(6 + no * len(pair), len(HEX)) for no in range(20_001)]
+
+
 def test_held_out_findings_are_told_apart(spark, forest):
     unseen = starter_findings(spark, 1_000, seed=1).withColumn("doc_id", F.col("is_secret").cast("bigint"))
     scanned = scan_secrets(unseen, forest, path="path").where("n_candidates > 0")

@@ -3,6 +3,7 @@
 Every value is made up here from a seeded random generator. None is, or ever was, a real credential.
 """
 
+import base64
 import random
 import string
 import uuid
@@ -30,6 +31,13 @@ _SECRET_PHRASES = ("Authorization: Bearer {}", "the token is {}", "use the key {
 _DIGEST_PHRASES = ("commit {}", "see revision {} for details", "checksum {}", "id {}", "{}")
 _PLACEHOLDERS = "changeme xxxxxxxxxxxx ************ $DB_PASSWORD 0000000000000000 REDACTED os.environ.get".split()
 
+# The labels of PEM blocks that must stay secret, and of those that are meant to be published.
+_PRIVATE_BLOCKS = (
+    *(f"{kind}PRIVATE KEY" for kind in ("", "RSA ", "EC ", "OPENSSH ", "ENCRYPTED ")),
+    "PGP PRIVATE KEY BLOCK",
+)
+_PUBLIC_BLOCKS = ("CERTIFICATE", "CERTIFICATE REQUEST", "PUBLIC KEY", "PGP PUBLIC KEY BLOCK", "PGP SIGNATURE")
+
 _ORDINARY_PATHS = (None, "web", "forum", "crawl-7", "src/app.py", "notes.txt")
 _SETTINGS_PATHS = (".env", "deploy/config.yaml", "settings.ini")
 _SAMPLE_PATHS = ("tests/test_login.py", "docs/README.md", "examples/demo.js", "package-lock.json")
@@ -50,6 +58,15 @@ def _one_of(*makers: Maker) -> Maker:
     return lambda draw: draw.choice(makers)(draw)
 
 
+def _pem_block(labels: tuple[str, ...]) -> Maker:
+    def make(draw: random.Random) -> str:
+        label, body = draw.choice(labels), base64.b64encode(draw.randbytes(draw.randint(48, 1_200))).decode()
+        lines = [body[first : first + 64] for first in range(0, len(body), 64)]
+        return draw.choice(["\n", "\n    ", "\\n"]).join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
+
+    return make
+
+
 def _pronounceable(draw: random.Random, syllables: int) -> str:
     return "".join(draw.choice("bcdfghklmnprstvw") + draw.choice("aeiou") for _ in range(syllables))
 
@@ -116,6 +133,8 @@ def _example(draw: random.Random) -> dict:
             (assigned(_SECRET_NAMES), _one_of(_UNMARKED_KEY, _PASSWORD), True),
             (draw.choice([assigned(_SECRET_NAMES), "postgres://admin:{}@db.invalid/shop"]), _PASSWORD, True),
             (draw.choice(_SECRET_PHRASES), _UNMARKED_KEY, True),
+            (draw.choice(["{}", assigned(_SECRET_NAMES + _OTHER_NAMES)]), _pem_block(_PRIVATE_BLOCKS), True),
+            (draw.choice(["{}", assigned(["public_key", "certificate"])]), _pem_block(_PUBLIC_BLOCKS), False),
             (assigned(_SECRET_NAMES), _one_of(_identifier, lambda draw: draw.choice(_PLACEHOLDERS)), False),
             (assigned(_DIGEST_NAMES), _UNMARKED_KEY, False),
             (draw.choice(_DIGEST_PHRASES), _UNMARKED_KEY, False),

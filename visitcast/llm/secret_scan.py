@@ -1,8 +1,8 @@
 """Finding and redacting credentials, with a random forest that removes false positives.
 
-A broad pattern proposes candidates: assigned values, and long tokens that do not look like a word. Most are harmless,
-such as digests, names and placeholders. The forest judges each by its length, its characters and their transitions,
-how much of it a dictionary covers, the document's path and the neighbouring words.
+A broad pattern proposes candidates: PEM blocks, assigned values, and long tokens that do not look like a word. Most
+are harmless, such as certificates, digests, names and placeholders. The forest judges each by its length, its
+characters and their transitions, how much of it a dictionary covers, the document's path and the neighbouring words.
 
 Spark ML fits the forest, which is then written out as an SQL expression. A scan is thus a single projection of
 built-in functions, with no shuffle and no Python.
@@ -33,7 +33,11 @@ DICTIONARY = (
 ).split()
 
 _TOKEN_CHARACTER = r"[\w+/.-]"
+_LINE_BREAK = r"(?:\s|\\[rn])++"
 _CANDIDATE_FORMS = (
+    # A PEM block with its header fields, which may be indented, escaped within a string, or cut off before its end.
+    rf"-----BEGIN [A-Z0-9 ]++-----(?:{_LINE_BREAK}[\w-]++: [^\r\n\\]{{0,99}}+){{0,9}}+"
+    rf"(?:{_LINE_BREAK}[\w+/=]{{32,}}+)++(?:[\w+/=\s\\]{{0,99}}+-----END [A-Z0-9 ]++-----)?",
     # The password of a URL.
     r"""(?<=:)[^\s"'/@:]{6,}+(?=@[\w-]++[.:/])""",
     # The value after = or :, perhaps quoted.
@@ -44,12 +48,14 @@ _CANDIDATE_FORMS = (
 CANDIDATE = rf"(?<![A-Za-z0-9])(?=\S{{6}})(?:{'|'.join(_CANDIDATE_FORMS)})"
 
 # The published prefixes by which issuers mark their keys.
-_ISSUER_PREFIX = r"^(AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|npm_|hf_|eyJ)"
+_ISSUER_PREFIX = (
+    r"^(AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|npm_|hf_|eyJ"
+    r"|-----BEGIN [A-Z0-9 ]*PRIVATE KEY)"
+)
 _SECRET_WORD = r"(passw(or)?d|pwd|secret|token|key|credentials?|bearer|auth|://[^\s/:]+)"
 _DIGEST_WORD = r"(commit|sha\d*|md5|checksum|digest|hash|etag|revision|integrity|uuid|(\b|_)id)"
 _SAMPLE_WORD = r"test|example|sample|dummy|fake|mock|fixture|demo"
 _CONTEXT_CHARACTERS = 40
-_FIELDS = "start int, length int, probability double"
 
 
 @dataclass(frozen=True)
@@ -165,27 +171,32 @@ def _with_candidates(texts: DataFrame) -> DataFrame:
 def _with_secrets(texts: DataFrame, forest: SecretForest, threshold: float) -> DataFrame:
     """Add ``secrets`` and ``redacted`` as well."""
     is_secret = f"probabilities[i] >= {float(threshold)!r}D"
-    secrets = f"""
-        aggregate(
-            transform(candidates, (value, i) -> named_struct(
-                'gap', char_length(gaps[i]), 'length', char_length(value),
-                'probability', probabilities[i], 'is_secret', {is_secret})),
-            named_struct('passed', 0, 'found', CAST(array() AS array<struct<{_FIELDS}>>)),
-            (so_far, next) -> named_struct(
-                'passed', so_far.passed + next.gap + next.length,
-                'found', IF(next.is_secret, concat(so_far.found, array(named_struct(
-                    'start', so_far.passed + next.gap, 'length', next.length, 'probability', next.probability
-                ))), so_far.found)),
-            so_far -> so_far.found)"""
+    lengths = F.transform("candidates", lambda value: F.char_length(value))
+    ends = _running_totals(F.transform(lengths, lambda length, place: F.char_length(F.col("gaps")[place]) + length))
+    spans = F.zip_with(ends, lengths, lambda end, size: F.struct((end - size).alias("start"), size.alias("length")))
+    judged = F.zip_with(spans, "probabilities", lambda span, probability: span.withField("probability", probability))
     rejoined = f"transform(candidates, (value, i) -> IF({is_secret}, '{REDACTION}', value) || gaps[i + 1])"
     return (
         _with_candidates(texts)
         .withColumn("probabilities", F.expr(f"transform(features, f -> {forest.expression})"))
-        .withColumn("secrets", F.expr(secrets))
+        .withColumn("secrets", F.filter(judged, lambda span: span["probability"] >= threshold))
         .withColumn("redacted", F.expr(f"IF(size(secrets) > 0, gaps[0] || array_join({rejoined}, ''), text)"))
     )
 
 
+def _running_totals(values: Column) -> Column:
+    """The prefix sums of an array, in passes of doubling reach. Appending one by one would take quadratic time."""
+
+    def add_earlier(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+
+    def totals(array: Column) -> Column:
+        reaches = F.filter(F.lit([1 << bit for bit in range(31)]), lambda reach: reach < F.size(array))
+        return F.aggregate(reaches, array, add_earlier)
+
+    return bind(values, totals)
+
+
 def _tree_sql(nodes: dict[tuple[int, int], Row], tree: int, number: int) -> str:
     node = nodes[tree, number]
     if node.leftChild < 0:
