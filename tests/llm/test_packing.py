@@ -55,6 +55,13 @@ def test_neighbours_come_in_the_order_of_brute_force_bm25(spark, vocabulary):
     assert index.neighbours(39, unused, wanted=1_000).tolist() == expected
 
 
+def test_few_tasks_pack_many_shards_to_the_same_result(spark, vocabulary):
+    docs = corpus(spark, [prose(seed, 60) for seed in range(80)])
+    alone, shared = (pack_by_retrieval(docs, vocabulary, 256, 2_000, max_tasks) for max_tasks in (100, 3))
+    assert shared.rdd.getNumPartitions() == 3 < alone.rdd.getNumPartitions()
+    assert sorted(shared.collect()) == sorted(alone.collect())
+
+
 def test_every_id_lies_in_exactly_one_piece_and_windows_are_full(spark, vocabulary):
     texts = [*ODD_TEXTS, *(prose(seed, 3 * seed) for seed in range(50)), prose(0, 20_000)]
     rows = [*enumerate(texts), (None, "no id"), (None, "none either"), *[(99, prose(99, 40))] * 3]

@@ -36,12 +36,13 @@ _PIECE_SCHEMA = (
 
 
 def pack_by_retrieval(
-    docs: DataFrame, vocabulary: Vocabulary, window: int = 4096, shard_tokens: int = 3_000_000
+    docs: DataFrame, vocabulary: Vocabulary, window: int = 4096, shard_tokens: int = 3_000_000, max_tasks: int = 100_000
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most ``window`` tokens.
 
     A piece holds the ``length`` ``ids`` from ``start`` on, of its document's ``doc_tokens``, and lies at ``offset`` in
-    ``sequence_id``. Every id lies in exactly one piece. ``shard_tokens`` sets what a task indexes at once.
+    ``sequence_id``. Every id lies in exactly one piece. ``shard_tokens`` sets what a task indexes at once. A shuffle
+    cannot serve millions of partitions, so beyond ``max_tasks`` shards each task packs several in turn.
 
     A null or empty text is the end id alone. Every row is packed, also one without an id. ``row_no`` tells rows with
     one id apart; such copies, as a mix makes them, are not retrieved for each other. An empty table gives no pieces.
@@ -61,7 +62,8 @@ def pack_by_retrieval(
 
     shards = max(math.ceil(load / shard_tokens), 1)
     dealt = _with_shards(encoded, shards, shard_tokens * _TOPIC_SHARE).select("shard", DOC_ID, "row_no", "ids")
-    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack_shard, _PIECE_SCHEMA)
+    by_shard = dealt.repartitionById(min(shards, max_tasks), "shard").groupBy("shard")
+    return by_shard.applyInArrow(pack_shard, _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
