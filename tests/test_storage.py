@@ -68,6 +68,21 @@ def test_a_keyed_store_gives_the_newest_rows_across_snapshots(spark, tmp_path):
     assert len(list(tmp_path.glob("*/snapshot"))) == 2
 
 
+def test_stores_written_without_manifests_can_be_read_and_changed(spark, tmp_path):
+    keyed = KeyedStore(spark, f"{tmp_path}/keyed", pairs(spark).schema, ["key"])
+    partitioned = PartitionStore(spark, f"{tmp_path}/partitioned", pairs(spark).schema, "key")
+    for kind, rows in [("changes", [("a", 0)]), ("snapshot", [("a", 1), ("b", 1)]), ("changes", [("b", 2)])]:
+        with new_run(spark, keyed.path) as folder:
+            save_table(pairs(spark, *rows), f"{folder}/{kind}")
+        with new_run(spark, partitioned.path) as folder:
+            save_table(pairs(spark, *rows), f"{folder}/rows", ["key"])
+    assert rows_of(keyed.read()) == rows_of(partitioned.read()) == [("a", 1), ("b", 2)]
+
+    keyed.upsert(pairs(spark, ("c", 3)))
+    partitioned.replace(pairs(spark, ("c", 3)))
+    assert rows_of(keyed.read()) == rows_of(partitioned.read()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_a_change_to_a_store_costs_the_same_however_many_came_before(spark, tmp_path, monkeypatch):
     keyed = KeyedStore(spark, f"{tmp_path}/keyed", pairs(spark).schema, ["key"])
     partitioned = PartitionStore(spark, f"{tmp_path}/partitioned", pairs(spark).schema, "key")

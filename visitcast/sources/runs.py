@@ -62,6 +62,11 @@ def latest_run(spark: SparkSession, output: str) -> Run | None:
     return _newest_runs(spark, output)[1]
 
 
+def finished_runs(spark: SparkSession, output: str) -> Iterator[Run]:
+    """All finished runs, newest first. This lists the whole location, so it is not for routine use."""
+    return _finished(spark, _all_runs(spark, output))
+
+
 def write_manifest(spark: SparkSession, folder: str, notes: dict) -> None:
     """Keep ``notes`` with a run that is under way."""
     write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(notes))

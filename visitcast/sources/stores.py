@@ -1,6 +1,7 @@
 """Parquet tables that change over time. Every change is a run, so readers see all of it or none of it.
 
-Each run's manifest lists the folders that are live after it, so no reader or writer looks at older runs.
+Each run's manifest lists the folders that are live after it, so no reader or writer looks at older runs. A store
+that was written without manifests is listed instead, until its next change gives it one.
 """
 
 from collections.abc import Collection, Sequence
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitcast.operators.schema import union_by_name
-from visitcast.sources.folders import child_names
-from visitcast.sources.runs import latest_manifest, new_run, write_manifest
+from visitcast.sources.folders import child_names, exists
+from visitcast.sources.runs import finished_runs, latest_manifest, new_run, write_manifest
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,8 @@ class PartitionStore:
         owners, schemas = self._live()
         with new_run(self.spark, self.path) as folder:
             rows.write.partitionBy(self.partition).parquet(f"{folder}/rows")
-            run, prefix = folder.rpartition("/")[2], f"{self.partition}="
-            written = [name for name in child_names(self.spark, f"{folder}/rows") if name.startswith(prefix)]
-            owners |= {name.removeprefix(prefix): run for name in written}
+            run = folder.rpartition("/")[2]
+            owners |= dict.fromkeys(self._written_by(run), run)
             schemas[run] = rows.schema.jsonValue()
             notes = {"partitions": owners, "schemas": {owner: schemas[owner] for owner in owners.values()}}
             write_manifest(self.spark, folder, notes)
@@ -55,7 +55,15 @@ class PartitionStore:
     def _live(self) -> tuple[dict[str, str], dict[str, dict]]:
         """The run that holds each partition, and the schema of each such run."""
         notes = latest_manifest(self.spark, self.path)
-        return ({}, {}) if notes is None else (notes["partitions"], notes["schemas"])
+        if notes:
+            return notes["partitions"], notes["schemas"]
+        oldest_first = sorted(finished_runs(self.spark, self.path))
+        owners = {value: run.name for run in oldest_first for value in self._written_by(run.name)}
+        return owners, dict.fromkeys(owners.values(), self.schema.jsonValue())
+
+    def _written_by(self, run: str) -> list[str]:
+        prefix, names = f"{self.partition}=", child_names(self.spark, f"{self.path}/{run}/rows")
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
 @dataclass(frozen=True)
@@ -89,7 +97,14 @@ class KeyedStore:
     def _layers(self) -> list[str]:
         """The folders of the changes since the latest snapshot, newest first, and then of that snapshot."""
         notes = latest_manifest(self.spark, self.path)
-        return [] if notes is None else notes["layers"]
+        if notes:
+            return notes["layers"]
+        layers = []
+        for run in finished_runs(self.spark, self.path):
+            if exists(self.spark, f"{run.folder}/snapshot"):
+                return [*layers, f"{run.name}/snapshot"]
+            layers.append(f"{run.name}/changes")
+        return layers
 
     def _scan(self, layer: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{layer}")
