@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns, with_ids
 from tests.support import table
 from visitcast.llm.batches import bounds_of
-from visitcast.llm.bm25 import Analyzer, InvertedIndex, corpus_statistics
+from visitcast.llm.bm25 import Analyzer, CorpusStatistics, InvertedIndex, corpus_statistics
 from visitcast.llm.packing import assemble_sequences, pack_by_retrieval
 from visitcast.llm.tokens import Vocabulary
 
@@ -36,6 +36,18 @@ def rejoined(pieces, key, position):
     return joined
 
 
+def brute_force_bm25(bags):
+    """The score of every document, in a row for each document as the query."""
+    holders, terms = Counter(word for bag in bags for word in bag), sum(bag.total() for bag in bags)
+    rarity = {word: math.log(1 + (len(bags) - count + 0.5) / (count + 0.5)) for word, count in holders.items()}
+
+    def score(query, bag):
+        damping = 1.2 * (0.25 + 0.75 * bag.total() * len(bags) / terms)
+        return sum(rarity[word] * bag[word] * 2.2 / (bag[word] + damping) for word in query)
+
+    return np.array([[score(query, bag) for bag in bags] for query in bags])
+
+
 def test_neighbours_come_in_the_order_of_brute_force_bm25(spark, vocabulary):
     texts = [prose(seed, 100 + 9 * seed, "bdk").replace(".", "") for seed in range(40)]
     bags = [Counter([*text.split(), None]) for text in texts]
@@ -55,6 +67,19 @@ def test_neighbours_come_in_the_order_of_brute_force_bm25(spark, vocabulary):
     assert index.neighbours(39, unused, wanted=1_000).tolist() == expected
 
 
+def test_common_terms_count_although_the_rarest_already_find_enough_tokens():
+    rare, common = np.arange(64), np.arange(64, 164)
+    documents = [np.append(rare, common), common, common, *rare.reshape(-1, 1)]
+    holders, bounds = np.bincount(np.concatenate(documents)), bounds_of(list(map(len, documents)))
+    rarity = np.log1p((len(documents) - holders + 0.5) / (holders + 0.5))
+    terms = np.concatenate(documents).astype(np.uint32) << 12
+    index = InvertedIndex(terms, bounds, CorpusStatistics(rarity, bounds[-1] / len(documents)))
+    scores = brute_force_bm25([Counter(document) for document in documents])[0]
+    expected = sorted(range(1, len(documents)), key=lambda document: -scores[document])[:2]
+    assert index.neighbours(0, np.append(0, np.diff(bounds)[1:]), wanted=64).tolist() == expected[:1] == [1]
+    assert index.neighbours(0, np.append(0, np.diff(bounds)[1:]), wanted=101).tolist() == expected
+
+
 def test_few_tasks_pack_many_shards_to_the_same_result(spark, vocabulary):
     docs = corpus(spark, [prose(seed, 60) for seed in range(80)])
     alone, shared = (pack_by_retrieval(docs, vocabulary, 256, 2_000, max_tasks) for max_tasks in (100, 3))

@@ -13,7 +13,6 @@ K1, B = 1.2, 0.75
 
 # Terms are 32-bit hashes. Document frequencies are kept per leading bits, so their table does not grow with the corpus.
 _FREQUENCY_BITS = 20
-_FIRST_QUERY_TERMS = 64
 
 
 @dataclass(frozen=True)
@@ -89,22 +88,14 @@ class InvertedIndex:
     def neighbours(self, seed: int, available: np.ndarray, wanted: int) -> np.ndarray:
         """Documents that share terms with ``seed`` and have tokens ``available``, best first and ties by number.
 
-        The query starts with the seed's rarest shared terms, which carry most of the score and have short postings.
-        It takes in commoner ones, up to all, until the documents found have ``wanted`` tokens between them.
+        Every term of the seed counts. The list ends once its documents have ``wanted`` tokens between them.
         """
         query = np.searchsorted(self.vocabulary, distinct(self.terms[self.bounds[seed] : self.bounds[seed + 1]]))
-        query = query[self.holders[query] > 1]
-        query = query[np.argsort(-self.rarity[query], kind="stable")]
-
-        scores, found = np.zeros(len(available)), np.zeros(0, np.int64)
-        asked = 0
-        while asked < len(query) and available[found].sum() < wanted:
-            more = query[asked : max(2 * asked, _FIRST_QUERY_TERMS)]
-            postings = spans(self.firsts[more], self.holders[more])
-            scores += np.bincount(self.documents[postings], self.weights[postings], len(available))
-            found = np.flatnonzero((scores > 0) & (available > 0))
-            asked += len(more)
-        return found[np.argsort(-scores[found], kind="stable")]
+        postings = spans(self.firsts[query], self.holders[query])
+        scores = np.bincount(self.documents[postings], self.weights[postings], len(available))
+        found = np.flatnonzero((scores > 0) & (available > 0))
+        ranked = found[np.argsort(-scores[found], kind="stable")]
+        return ranked[: np.searchsorted(np.cumsum(available[ranked]), wanted) + 1]
 
 
 def _postings(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
