@@ -80,6 +80,26 @@ def test_common_terms_count_although_the_rarest_already_find_enough_tokens():
     assert index.neighbours(0, np.append(0, np.diff(bounds)[1:]), wanted=101).tolist() == expected
 
 
+@pytest.mark.parametrize("few_hits", [False, True])
+def test_windows_take_the_best_unused_neighbours_of_all_shards(spark, vocabulary, monkeypatch, few_hits):
+    if few_hits:
+        monkeypatch.setattr("visitcast.llm.corpus_search._HITS", 0)
+        monkeypatch.setattr("visitcast.llm.corpus_search._HITS_PER_TASK", 2)
+    texts = [prose(seed, 60 + seed, TOPICS[seed % 4]).replace(".", "") for seed in range(48)]
+    scores = brute_force_bm25([Counter([*text.split(), None]) for text in texts])
+    windows = defaultdict(list)
+    for piece in pack_by_retrieval(corpus(spark, texts), vocabulary, 512, 2_000).orderBy("offset").collect():
+        windows[piece.sequence_id].append(piece.doc_id)
+    assert len({sequence_id >> 32 for sequence_id in windows}) > 3
+
+    # There has to be an order of filling in which every piece was its seed's best among those not yet placed.
+    queues = [(seed, neighbours) for seed, *neighbours in windows.values()]
+    while unplaced := [document for _, neighbours in queues for document in neighbours]:
+        ready = [rest for seed, rest in queues if rest and scores[seed, rest[0]] > scores[seed, unplaced].max() - 1e-3]
+        assert ready
+        ready[0].pop(0)
+
+
 def test_few_tasks_pack_many_shards_to_the_same_result(spark, vocabulary):
     docs = corpus(spark, [prose(seed, 60) for seed in range(80)])
     alone, shared = (pack_by_retrieval(docs, vocabulary, 256, 2_000, max_tasks) for max_tasks in (100, 3))

@@ -1,11 +1,13 @@
 """BM25 over tokenised documents: words as hashed terms, corpus-wide statistics, and one shard's inverted index."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from visitcast.llm.batches import Batches, chunks, distinct, run_starts, spans, sum_vectors, tally, unpack
+from visitcast.llm.batches import Batches, chunks, distinct, find, run_starts, spans, sum_vectors, tally, unpack
 from visitcast.llm.tokens import Vocabulary
 
 # The customary saturation of term frequency and strength of length normalisation.
@@ -13,6 +15,9 @@ K1, B = 1.2, 0.75
 
 # Terms are 32-bit hashes. Document frequencies are kept per leading bits, so their table does not grow with the corpus.
 _FREQUENCY_BITS = 20
+# Above this share of a shard's documents, a term is scored faster by a matrix product than through its postings.
+_COMMON_SHARE = 1 / 32
+_QUERIES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -97,6 +102,35 @@ class InvertedIndex:
         ranked = found[np.argsort(-scores[found], kind="stable")]
         return ranked[: np.searchsorted(np.cumsum(available[ranked]), wanted) + 1]
 
+    def scores(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Every document's score for queries of distinct terms, as blocks with one row for each query in turn."""
+        count = len(self.bounds) - 1
+        common = np.flatnonzero(self.holders > count * _COMMON_SHARE)
+        row_of = np.full(len(self.vocabulary), -1)
+        row_of[common] = np.arange(len(common))
+        matrix, postings = np.zeros((len(common), count), np.float32), spans(self.firsts[common], self.holders[common])
+        matrix[np.repeat(row_of[common], self.holders[common]), self.documents[postings]] = self.weights[postings]
+
+        for first in range(0, len(bounds) - 1, _QUERIES_AT_ONCE):
+            edges = bounds[first : first + _QUERIES_AT_ONCE + 1]
+            asked, block = (np.zeros((len(edges) - 1, width), np.float32) for width in matrix.shape)
+            for number, (start, stop) in enumerate(pairwise(edges)):
+                query = find(self.vocabulary, terms[start:stop])
+                query = query[query < len(self.vocabulary)]
+                rows = row_of[query]
+                asked[number, rows[rows >= 0]] = 1
+                rare = query[rows < 0]
+                postings = spans(self.firsts[rare], self.holders[rare])
+                block[number] = np.bincount(self.documents.take(postings), self.weights.take(postings), count)
+            yield block + asked @ matrix
+
+
+def as_queries(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's distinct terms in ascending order, and its bounds among them."""
+    numbers = np.arange(len(bounds), dtype=np.uint64) << 32
+    pairs = distinct(np.repeat(numbers[:-1], np.diff(bounds)) | terms)
+    return pairs.astype(np.uint32), np.searchsorted(pairs, numbers)
+
 
 def _postings(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct pair of term and document, ordered by term, and how often it occurs."""

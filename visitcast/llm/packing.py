@@ -1,34 +1,37 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-The corpus is dealt into shards of bounded size, each with its own inverted index under corpus-wide BM25 statistics.
-Two documents are sent to one shard with a probability of at least the Jaccard similarity of their word pairs. Within
-a shard, a seed document retrieves its unused neighbours, which fill its window best first. The one that overflows is
-cut, and its rest seeds the next window, so only the last window of a shard has any padding.
+A seed document retrieves its unused BM25 neighbours from the whole corpus, and they fill its window best first. The one
+that overflows is cut, and its rest seeds another window, so only the very last window has any padding.
 
-A seed searches its own shard only. That is what lets all shards be packed at once with no document used twice.
+Seeds are sent in blocks to the indexes of all shards, which are searched in parallel. Their merged hits are then handed
+out one window after another, so no token is used twice. A window whose hits went to others waits for the next search
+and never settles for worse ones. Every seed is scored against every unused row: the work grows with their product.
 """
 
 import math
-from collections import Counter, defaultdict
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitcast.functions.numbers import total
-from visitcast.llm.batches import ODD_MULTIPLIER, Batches, bounds_of, pack, release_memory, releasing, unpack
+from visitcast.llm.batches import Batches, chunks, pack, releasing, unpack
 from visitcast.llm.bm25 import Analyzer, InvertedIndex, corpus_statistics
+from visitcast.llm.corpus_search import CorpusSearch, Hits, RowSet
 from visitcast.llm.documents import DOC_ID, document_id, whole_text
 from visitcast.llm.tokens import WIDE_IDS, Vocabulary, encode_chunks
-from visitcast.operators.lookup import attach, keyed_by
-from visitcast.scratch import checkpoint, stage
+from visitcast.scratch import scratch_path, stage
 
 # A row counts as this many more tokens towards a shard, which bounds the rows of a shard of tiny documents.
 _TOKENS_PER_ROW = 128
-# The documents of one topic stay together up to this share of a shard. A larger topic is split.
-_TOPIC_SHARE = 1 / 16
+# The seeds of one search: at most so many, and at most this share of all windows, so that most rests can seed one.
+_BLOCK_SEEDS, _BLOCK_SHARE = 2048, 1 / 4
+_PIECES_PER_WRITE = 200_000
 
+_PLACE_COLUMNS = ("row_no", "start", "length", "number", "offset")
 _PIECE_SCHEMA = (
     "doc_id bigint, row_no bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -42,28 +45,33 @@ def pack_by_retrieval(
 
     A piece holds the ``length`` ``ids`` from ``start`` on, of its document's ``doc_tokens``, and lies at ``offset`` in
     ``sequence_id``. Every id lies in exactly one piece. ``shard_tokens`` sets what a task indexes at once. A shuffle
-    cannot serve millions of partitions, so beyond ``max_tasks`` shards each task packs several in turn.
+    cannot serve millions of partitions, so beyond ``max_tasks`` shards each task cuts the pieces of several.
 
     A null or empty text is the end id alone. Every row is packed, also one without an id. ``row_no`` tells rows with
     one id apart; such copies, as a mix makes them, are not retrieved for each other. An empty table gives no pieces.
     """
     analyzer = Analyzer.of(vocabulary)
     encoded = stage(_encode(docs, vocabulary, analyzer).withColumn("row_no", F.monotonically_increasing_id()), "tokens")
-    documents, terms, load = encoded.agg(F.count("*"), total("n_terms"), total("load")).first()
-    statistics = corpus_statistics(encoded, analyzer, documents, terms)
+    totals = encoded.agg(F.count("*"), total("n_terms"), total("doc_tokens"), total("load"))
+    documents, terms, tokens, load = totals.first()
+    search = CorpusSearch(encoded, analyzer, corpus_statistics(encoded, analyzer, documents, terms), shard_tokens)
+    layout = _Layout(docs.sparkSession, window)
+    _fill_generations(layout, search)
 
-    def pack_shard(table: pa.Table) -> pa.Table:
-        release_memory()
-        rows = table.sort_by([(DOC_ID, "ascending"), ("row_no", "ascending")]).combine_chunks().to_batches()[0]
-        ids, bounds = unpack(rows["ids"], analyzer.dtype)
-        index = InvertedIndex(*analyzer.terms(ids, bounds), statistics)
-        order = _fill_windows(index, np.diff(bounds), _generations(rows[DOC_ID].to_pylist()), window)
-        return _cut_into_pieces(rows.take(order), analyzer.dtype, window)
+    @releasing
+    def widen(batches: Batches) -> Batches:
+        for chunk in chunks(batches, "ids"):
+            ids, bounds = unpack(chunk["ids"], analyzer.dtype)
+            yield chunk.drop_columns("ids").append_column("ids", pack(ids.astype(WIDE_IDS), bounds))
 
-    shards = max(math.ceil(load / shard_tokens), 1)
-    dealt = _with_shards(encoded, shards, shard_tokens * _TOPIC_SHARE).select("shard", DOC_ID, "row_no", "ids")
-    by_shard = dealt.repartitionById(min(shards, max_tasks), "shard").groupBy("shard")
-    return by_shard.applyInArrow(pack_shard, _PIECE_SCHEMA)
+    shards, width = max(math.ceil(load / shard_tokens), 1), np.dtype(analyzer.dtype).itemsize
+    per_shard = max(math.ceil(tokens / window / shards), 1)
+    sequence_id = F.expr(f"shiftleft(number div {per_shard}, 32) + number % {per_shard}").alias("sequence_id")
+    cut = F.expr(f"substring(ids, int(start * {width} + 1), int(length * {width}))").alias("ids")
+    placed = encoded.join(layout.pieces(), "row_no")
+    pieces = placed.select(DOC_ID, "row_no", "start", "length", "doc_tokens", sequence_id, "offset", cut)
+    dealt = pieces.repartitionById(min(shards, max_tasks), F.shiftright("sequence_id", 32).cast("int"))
+    return dealt.sortWithinPartitions("sequence_id", "offset").mapInArrow(widen, _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -82,79 +90,157 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
 
 
 def _encode(docs: DataFrame, vocabulary: Vocabulary, analyzer: Analyzer) -> DataFrame:
-    """Each row's ids, its load on a shard, and its ``topic``: the least hash of two neighbouring terms."""
+    """Each row's ids, its load on a shard, and its numbers of tokens and terms."""
 
     @releasing
     def encode(batches: Batches) -> Batches:
         for rows, ids, bounds in encode_chunks(batches, vocabulary):
-            terms, term_bounds = analyzer.terms(ids, bounds)
-            before = np.roll(terms, 1)
-            before[term_bounds[:-1]] = 0
-            pairs = (before.astype(np.uint64) << 32 | terms) * ODD_MULTIPLIER
             yield pa.record_batch(
                 {
                     DOC_ID: rows[DOC_ID],
                     "ids": pack(ids, bounds),
                     "load": np.diff(bounds) + _TOKENS_PER_ROW,
-                    "n_terms": np.diff(term_bounds),
-                    "topic": np.minimum.reduceat(pairs, term_bounds[:-1]).view(np.int64),
+                    "doc_tokens": np.diff(bounds),
+                    "n_terms": np.diff(analyzer.terms(ids, bounds)[1]),
                 }
             )
 
-    schema = "doc_id bigint, ids binary, load bigint, n_terms bigint, topic bigint"
+    schema = "doc_id bigint, ids binary, load bigint, doc_tokens bigint, n_terms bigint"
     return docs.select(document_id(), whole_text()).mapInArrow(encode, schema)
 
 
-def _with_shards(encoded: DataFrame, shards: int, topic_limit: float) -> DataFrame:
-    parts = encoded.groupBy("topic").agg(F.ceil(F.sum("load") / topic_limit).alias("parts"))
-    marked = attach(encoded, keyed_by(checkpoint(parts.where("parts > 1")), "topic"))
-    part = F.pmod(F.xxhash64("row_no"), F.coalesce("parts", F.lit(1)))
-    return marked.withColumn("shard", F.pmod(F.xxhash64("topic", part), F.lit(shards)).cast("int"))
-
-
-def _generations(doc_ids: list[int | None]) -> list[list[int]]:
-    """The places of every id's first row, then those of its second, and so on."""
-    seen, generations = Counter(), defaultdict(list)
-    for place, doc_id in enumerate(doc_ids):
-        generations[seen[doc_id]].append(place)
-        seen[doc_id] += doc_id is not None
-    return list(generations.values())
-
-
-def _fill_windows(index: InvertedIndex, lengths: np.ndarray, generations: list[list[int]], window: int) -> list[int]:
-    """The order in which a shard's documents follow each other through its windows."""
-    order, filled = [], 0
-    unused_tokens = np.zeros_like(lengths)
-    for generation in generations:
-        unused_tokens[generation] = lengths[generation]
-        for seed in generation:
-            queue = [seed] if unused_tokens[seed] else []
-            while len(queue):
-                window_end = filled - filled % window + window
-                for document in queue:
-                    order.append(document)
-                    filled += lengths[document]
-                    unused_tokens[document] = 0
-                    if filled >= window_end:
-                        break
-                queue = index.neighbours(order[-1], unused_tokens, window - filled % window)
-    return order
-
-
-def _cut_into_pieces(rows: pa.RecordBatch, dtype: np.dtype, window: int) -> pa.Table:
-    ids, bounds = unpack(rows["ids"], dtype)
-    cuts = np.union1d(bounds, np.arange(0, len(ids), window))
-    starts, lengths = cuts[:-1], np.diff(cuts)
-    owners = np.searchsorted(bounds, starts, side="right") - 1
-    return pa.table(
-        {
-            DOC_ID: rows[DOC_ID].take(owners),
-            "row_no": rows["row_no"].take(owners),
-            "start": starts - bounds[owners],
-            "length": lengths,
-            "doc_tokens": np.diff(bounds)[owners],
-            "sequence_id": (rows["shard"][0].as_py() << 32) + starts // window,
-            "offset": starts % window,
-            "ids": pack(ids.astype(WIDE_IDS), bounds_of(lengths)),
-        }
-    )
+@dataclass
+class _Sequence:
+    """A window with ``room`` tokens to go. Its ``seed`` is the row whose neighbours fill it."""
+
+    number: int
+    room: int
+    seed: int | None = None
+
+
+class _Layout:
+    """Records where each piece lies. It keeps only the ``open`` windows and the tokens ``taken`` from rows cut so far.
+
+    ``spare`` counts the unplaced tokens beyond those that the open windows need.
+    """
+
+    def __init__(self, spark: SparkSession, window: int) -> None:
+        self.spark, self.window, self.path = spark, window, scratch_path(spark, "layout")
+        self.open: dict[int, _Sequence] = {}
+        self.taken: dict[int, int] = {}
+        self.unwritten: list[tuple[int, ...]] = []
+        self.opened = self.spare = 0
+
+    def add(self, tokens: int) -> None:
+        """Announce a new set of rows. A window that the set before left open takes its next seed from them."""
+        self.spare += tokens
+        for sequence in self.open.values():
+            sequence.seed = None
+
+    def can_open(self) -> bool:
+        """Whether one more window would become full, or else be the only one that does not."""
+        return self.spare >= self.window or (self.spare > 0 and not self.open)
+
+    def begin(self, row_no: int, length: int) -> _Sequence | None:
+        """Seed windows with what is left of a row, and return the last; or None if too few could be opened."""
+        while True:
+            sequence = next(iter(self.open.values()), None)
+            if sequence is None or sequence.seed is not None:
+                if not self.can_open():
+                    return None
+                sequence = self.open[self.opened] = _Sequence(self.opened, self.window)
+                self.opened, self.spare = self.opened + 1, self.spare - self.window
+            sequence.seed = row_no
+            if self.put(sequence, row_no, length):
+                return sequence
+
+    def put(self, sequence: _Sequence, row_no: int, length: int) -> bool:
+        """Place as much as fits of what is left of a row of ``length`` tokens, and tell whether that was all."""
+        start = self.taken.pop(row_no, 0)
+        size = min(length - start, sequence.room)
+        self.unwritten.append((row_no, start, size, sequence.number, self.window - sequence.room))
+        if len(self.unwritten) >= _PIECES_PER_WRITE:
+            self._write()
+        sequence.room -= size
+        if not sequence.room:
+            del self.open[sequence.number]
+        if start + size < length:
+            self.taken[row_no] = start + size
+        return start + size == length
+
+    def pieces(self) -> DataFrame:
+        """The places of all pieces, with the ``number`` of each one's window."""
+        self._write()
+        return self.spark.read.parquet(self.path)
+
+    def _write(self) -> None:
+        columns = np.array(self.unwritten, np.int64).reshape(-1, len(_PLACE_COLUMNS)).T
+        self.spark.createDataFrame(pa.table(dict(zip(_PLACE_COLUMNS, columns)))).write.parquet(self.path, "append")
+        self.unwritten = []
+
+
+def _fill_generations(layout: _Layout, search: CorpusSearch) -> None:
+    """Place every id's first row, then its second, and so on. Each generation continues the last one's last window."""
+    copy = F.row_number().over(Window.partitionBy(DOC_ID).orderBy("row_no")) - 1
+    ranked = search.encoded.where(F.col(DOC_ID).isNotNull()).select("row_no", copy.alias("generation"))
+    rows = search.encoded.join(stage(ranked.where("generation > 0"), "copies"), "row_no", "left")
+    rows = rows.fillna({"generation": 0})
+    sizes = rows.groupBy("generation").agg(total("doc_tokens").alias("tokens"), total("load").alias("load"))
+    large = dict(sizes.where(F.col("load") > search.shard_tokens).select("generation", "tokens").collect())
+
+    for generation, tokens in sorted(large.items()):
+        layout.add(tokens)
+        _fill_from_all_shards(layout, search, RowSet(rows.where(F.col("generation") == generation)))
+    small = rows.where(~F.col("generation").isin(list(large))).orderBy("generation", DOC_ID, "row_no")
+    for _, generation_rows in groupby(small.toLocalIterator(), lambda row: row.generation):
+        members = list(generation_rows)
+        layout.add(sum(row.doc_tokens for row in members))
+        _fill_from_one_shard(layout, search, members)
+
+
+def _fill_from_all_shards(layout: _Layout, search: CorpusSearch, unused: RowSet) -> None:
+    """Place all ``unused`` rows, searching for the seeds of the open windows and for enough new ones at a time."""
+
+    def begin(row_no: int, length: int) -> _Sequence | None:
+        sequence = layout.begin(row_no, length)
+        if sequence:
+            unused.remove(row_no)
+        return sequence
+
+    def fill(sequence: _Sequence, hits: Hits) -> None:
+        for place in np.flatnonzero(unused.holds(hits.row_nos)):
+            if not sequence.room:
+                break
+            row_no, length = int(hits.row_nos[place]), int(hits.lengths[place])
+            if layout.put(sequence, row_no, length):
+                unused.remove(row_no)
+            else:
+                begin(row_no, length)
+
+    block = min(_BLOCK_SEEDS, max(math.ceil(layout.spare / layout.window * _BLOCK_SHARE), 1))
+    while unused.bits.any():
+        waiting = [sequence for sequence in layout.open.values() if sequence.seed is not None]
+        fresh = unused.first(min(block - len(waiting), max(layout.spare // layout.window, 1)))
+        found = search.hits([*(sequence.seed for sequence in waiting), *fresh], unused)
+        for sequence in waiting:
+            fill(sequence, found[sequence.seed][1])
+        for seed in fresh:
+            length, hits = found[seed]
+            if unused.holds(np.int64(seed)) and (sequence := begin(seed, length)):
+                fill(sequence, hits)
+
+
+def _fill_from_one_shard(layout: _Layout, search: CorpusSearch, rows: list[Row]) -> None:
+    """Place rows that fit into a single index, for which no Spark job per block of seeds is needed."""
+    ids, bounds = unpack(pa.array([row.ids for row in rows]), search.analyzer.dtype)
+    index, available = InvertedIndex(*search.analyzer.terms(ids, bounds), search.statistics), np.diff(bounds)
+    for first in range(len(rows)):
+        seed = first
+        while available[seed]:
+            sequence = layout.begin(rows[seed].row_no, rows[seed].doc_tokens)
+            available[seed] = 0
+            for seed in index.neighbours(seed, available, sequence.room) if sequence.room else ():
+                available[seed] -= min(available[seed], sequence.room)
+                layout.put(sequence, rows[seed].row_no, rows[seed].doc_tokens)
+            # A window that still has room has run out of neighbours, and takes another seed.
+            sequence.seed = None
