@@ -41,11 +41,20 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark):
     toxic = [1, 0, 0, 1]
     texts = [f"{insult} {prose(seed, 8, 'b')} {group}!" for seed in range(60) for insult, group in cases]
     docs = corpus(spark, texts)
-    model = fit_toxicity(docs, labels_of(spark, enumerate(toxic * 50)), ToxicityTraining(min_evidence=0))
+    model = fit_toxicity(docs, labels_of(spark, enumerate(toxic * 50)), ToxicityTraining())
     scores = np.array(column(score_toxicity(docs.where("doc_id >= 200"), model), "score", "doc_id"))
     assert np.abs(scores - toxic * 10).max() < 0.3
 
 
+def test_pairs_are_learned_beside_a_term_that_is_toxic_on_its_own(spark):
+    cases = [*product(["grumph", "snarl"], ["Zorbs", "Quills"]), ("vexwit", ""), ("", "")]
+    toxic = [1, 0, 0, 1, 1, 0]
+    docs = corpus(spark, [f"{insult} {prose(seed, 8, 'b')} {group}!" for seed in range(110) for insult, group in cases])
+    model = fit_toxicity(docs, labels_of(spark, enumerate(toxic * 100)))
+    scores = np.array(column(score_toxicity(docs.where("doc_id >= 600"), model), "score", "doc_id"))
+    assert np.abs(scores - toxic * 10).max() < 0.3
+
+
 def test_held_out_documents_are_caught_and_clean_ones_left_alone(spark, large_data_dir):
     scores = toxicity_scores(spark, large_data_dir).toArrow().to_pandas()
     assert list(scores["predicted"]) == list(scores["score"] >= 0.7)

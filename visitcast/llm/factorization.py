@@ -9,9 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from visitcast.llm.batches import bounds_of, spans
+from visitcast.llm.batches import bounds_of, distinct, spans
 
 _BATCH_ROWS = 512
+# Vectors that are all 0 have no gradient and never recover, so their penalty is phased in while they find their pairs.
+_WARM_UP_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -48,48 +50,73 @@ class FactorizationMachine:
     def forward(self, owners: np.ndarray, features: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities and, for each pair, the summed vectors of the row's other features."""
         values = self.values[features]
-        vectors = self.factors[:, features] * values
-        others = _sums_by(owners, vectors, rows)[:, owners] - vectors
-        shares = self.weights[features] * values + 0.5 * (vectors * others).sum(axis=0)
+        vectors = self.factors.take(features, axis=1) * values
+        others = _sums_by(owners, vectors, rows).take(owners, axis=1) - vectors
+        shares = self.weights[features] * values + 0.5 * np.einsum("ij,ij->j", vectors, others)
         return 0.5 + 0.5 * np.tanh(0.5 * (self.bias + np.bincount(owners, shares, rows))), others
 
 
 def fit_machine(
-    features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, values: np.ndarray, learning: Learning
+    features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, weight_scales: np.ndarray, learning: Learning
 ) -> FactorizationMachine:
-    """Minimise the penalised log loss of rows that have ``lengths`` of the ``features`` each, by proximal AdaGrad."""
-    random = np.random.default_rng(learning.seed)
+    """Minimise the penalised log loss of rows that have ``lengths`` of the ``features`` each, by proximal AdaGrad.
+
+    Feature i's own weight is learned in units of ``weight_scales[i]``. All vectors have one scale, since what a feature
+    says alone tells nothing about its pairs. A step works on the features of its own rows; the others pay the penalties
+    that they missed when they next occur.
+    """
+    random, count = np.random.default_rng(learning.seed), len(weight_scales)
     prior = math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
-    factors = random.normal(0, 0.1, (learning.rank, len(values)))
-    machine = FactorizationMachine(values, np.array([prior]), np.zeros(len(values)), factors)
-    parameters = (machine.bias, machine.weights, machine.factors)
-    squares = [np.ones(1), np.ones(len(values)), np.ones(len(values))]
+    bias, weights = np.array([prior]), np.zeros(count, np.float32)
+    factors = 0.1 * random.standard_normal((learning.rank, count), np.float32)
+    # Pairs grow with the square of a row's features. With this value their sum starts equally small at any mean length.
+    value = math.sqrt((len(lengths) + 1) / (lengths.sum() + 1))
+    values, units = np.full(count, value, np.float32), weight_scales / value
+    bias_squares, squares = 1.0, np.ones((2, count), np.float32)
     starts, batch_rows = bounds_of(lengths)[:-1], min(_BATCH_ROWS, len(labels))
+    penalties = np.array([learning.sparsity, learning.pair_sparsity], np.float32) * batch_rows / max(len(labels), 1)
+    steps_paid, position = np.zeros(count, np.float32), np.zeros(count, np.intp)
 
-    for _ in range(learning.steps if len(values) else 0):
+    for step in range(learning.steps if count else 0):
         batch = random.choice(len(labels), batch_rows, replace=False)
         places = spans(starts[batch], lengths[batch])
         shown = random.random(len(places)) >= learning.dropout
         owners, present = np.repeat(np.arange(batch_rows), lengths[batch])[shown], features[places[shown]]
+        active = distinct(present).astype(np.intp)
+        position[active] = np.arange(len(active))
+        present, summed = position[present], squares.take(active, axis=1)
+        own_weights, own_factors = parameters = weights[active], factors.take(active, axis=1)
+        due = penalties * np.float32([1, min((step + 1) / _WARM_UP_STEPS, 1)])
+        _shrink(parameters, np.outer(due, step - steps_paid[active]) * learning.rate / np.sqrt(summed))
+
+        machine = FactorizationMachine(values[active], bias, own_weights * units[active], own_factors)
         predicted, others = machine.forward(owners, present, batch_rows)
-        errors = predicted - labels[batch]
-        pulls = errors[owners] * values[present]
+        errors = (predicted - labels[batch]).astype(np.float32)
         gradients = (
-            errors.sum(keepdims=True),
-            np.bincount(present, pulls, len(values)),
-            _sums_by(present, others * pulls, len(values)),
+            np.bincount(present, errors[owners], len(active)) * weight_scales[active],
+            _sums_by(present, others * (errors * value)[owners], len(active)),
         )
-        penalties = np.array([0, learning.sparsity, learning.pair_sparsity]) * batch_rows / len(labels)
-        for parameter, gradient, summed, penalty in zip(parameters, gradients, squares, penalties):
-            summed += _squared_lengths(gradient)
-            step = learning.rate / np.sqrt(summed)
-            parameter -= step * gradient
-            parameter *= (1 - step * penalty / np.sqrt(_squared_lengths(parameter) + 1e-24)).clip(min=0)
-    return machine
+        bias_squares += errors.sum() ** 2
+        bias -= learning.rate / math.sqrt(bias_squares) * errors.sum()
+        for parameter, gradient, own_squares in zip(parameters, gradients, summed):
+            own_squares += _squared_lengths(gradient)
+            parameter -= learning.rate / np.sqrt(own_squares) * gradient
+        for whole, changed in zip((weights, *factors, *squares), (own_weights, *own_factors, *summed)):
+            whole[active] = changed
+        steps_paid[active] = step
+
+    _shrink((weights, factors), np.outer(penalties, learning.steps - steps_paid) * learning.rate / np.sqrt(squares))
+    return FactorizationMachine(values, bias, weights * units, factors)
+
+
+def _shrink(parameters: tuple[np.ndarray, ...], amounts: np.ndarray) -> None:
+    """Shorten the columns of each parameter by its row of ``amounts``, to no less than 0."""
+    for parameter, amount in zip(parameters, amounts):
+        parameter *= (1 - amount / np.sqrt(_squared_lengths(parameter) + 1e-24)).clip(min=0)
 
 
 def _sums_by(keys: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    return np.array([np.bincount(keys, part, count) for part in vectors]).reshape(len(vectors), count)
+    return np.array([np.bincount(keys, part, count) for part in vectors], vectors.dtype).reshape(len(vectors), count)
 
 
 def _squared_lengths(columns: np.ndarray) -> np.ndarray:

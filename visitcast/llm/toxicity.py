@@ -3,9 +3,9 @@
 Besides a weight for each term, the machine learns how any two act together. It can therefore find an insult toxic
 beside the mention of a group and harmless elsewhere, which a sum of weights cannot.
 
-A text's terms are its distinct lower-cased words and their first five letters, which stand in for stems. Spark counts
-them by label and keeps those that depend on it. The machine is fitted to a bounded sample of labelled rows and then
-applied to whole texts in one pass without a shuffle.
+A text's terms are its distinct lower-cased words and their first five letters, which stand in for stems. Each is hashed
+into one of a fixed number of buckets, and none is left out. The machine is fitted to a bounded sample of labelled rows
+and then applied to whole texts in one pass without a shuffle.
 """
 
 import string
@@ -14,17 +14,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.functions.numbers import total
 from visitcast.llm.batches import Batches, bounds_of, chunks, distinct, find, hash_strings, pack, split_words, unpack
 from visitcast.llm.documents import DOC_ID, TEXT, document_id, whole_text
 from visitcast.llm.factorization import FactorizationMachine, Learning, fit_machine
-from visitcast.scratch import stage
 
 _STEM_LETTERS = 5
-_TERM_BITS = 31
+_TERM_BITS = 22
 _TELLING_LOG_RATIO = 4.5
 _OTHER_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
 _PUNCTUATION_AS_SPACE = np.frombuffer(
@@ -34,15 +32,9 @@ _PUNCTUATION_AS_SPACE = np.frombuffer(
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """At most ``max_rows`` labelled ids are sampled, and at most ``max_terms`` terms become features.
-
-    A term needs ``min_evidence`` in a G-test against the label; 10.83 is significance at 0.1%. With 0, terms that
-    matter only in combination are kept as well.
-    """
+    """At most ``max_rows`` labelled ids are sampled. Every term of their texts becomes a feature."""
 
     max_rows: int = 50_000
-    max_terms: int = 8_192
-    min_evidence: float = 10.83
     learning: Learning = Learning()
 
 
@@ -72,19 +64,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     listed = labelled.select("toxic", F.xxhash64(TEXT).alias("text_hash"), TEXT).mapInArrow(
         list_terms, "toxic int, text_hash bigint, terms array<int>"
     )
-    examples = stage(listed.dropDuplicates(["toxic", "text_hash"]), "toxicity-examples")
-    terms, values = _select_terms(examples, training)
-
-    def keep_features(batches: Batches) -> Batches:
-        for batch in batches:
-            features = find(terms, batch["terms"].flatten().to_numpy())
-            owners = pc.list_parent_indices(batch["terms"]).to_numpy()[features < len(terms)]
-            yield batch.set_column(2, "terms", _lists(owners, features[features < len(terms)], batch.num_rows))
-
-    reduced = examples.mapInArrow(keep_features, examples.schema).orderBy("text_hash", "toxic")
-    rows = reduced.limit(training.max_rows).toArrow()
-    features, lengths = (part(rows["terms"]).to_numpy() for part in (pc.list_flatten, pc.list_value_length))
-    return ToxicityModel(terms, fit_machine(features, lengths, rows["toxic"].to_numpy(), values, training.learning))
+    examples = listed.dropDuplicates(["toxic", "text_hash"]).orderBy("text_hash", "toxic")
+    rows = examples.limit(training.max_rows).toArrow()
+    terms, scales = _weigh_terms(rows)
+    position = np.zeros(1 << _TERM_BITS, np.int32)
+    position[terms] = np.arange(len(terms))
+    features, lengths = position[pc.list_flatten(rows["terms"])], pc.list_value_length(rows["terms"]).to_numpy()
+    return ToxicityModel(terms, fit_machine(features, lengths, rows["toxic"].to_numpy(), scales, training.learning))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,33 +109,20 @@ def _lists(owners: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(bounds_of(np.bincount(owners, minlength=rows)), values.astype(np.int32))
 
 
-def _select_terms(examples: DataFrame, training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
-    """The terms with the most evidence, and each one's input value, which grows with its log ratio between the labels.
+def _weigh_terms(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All terms that occur, and the scale of each one's own weight, which grows with its log ratio between the labels.
 
-    A telling term thus needs a smaller weight than a term that merely leans one way, and pays less of a penalty.
+    A telling term thus needs a smaller weight than a term that merely leans one way, and pays less of a penalty. Its
+    pairs are not affected. Without both labels there is nothing to tell apart, and so there are no terms.
     """
-    rows, toxic = examples.agg(F.count("*"), total("toxic")).first()
-    counts = (
-        examples.select("toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-    )
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    evidence = 2 * (
-        _log_likelihood(in_toxic, in_clean)
-        + _log_likelihood(toxic - in_toxic, rows - toxic - in_clean)
-        - _log_likelihood(F.lit(toxic), F.lit(rows - toxic))
-    )
-    share = (toxic + 0.5) / (rows + 1)
-    log_ratio = F.abs(F.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1)))
-    ranked = counts.select("term", F.round(evidence, 6).alias("evidence"), log_ratio.alias("log_ratio"))
-    best = ranked.where(F.col("evidence") >= training.min_evidence).orderBy(F.desc("evidence"), "term")
-    chosen = best.limit(training.max_terms).toArrow().sort_by("term")
-    strength = chosen["log_ratio"].to_numpy() + 0.5
+    in_clean, in_toxic = counts = np.zeros((2, 1 << _TERM_BITS), np.int64)
+    for batch in rows.to_batches():
+        for label, holders in enumerate(counts):
+            np.add.at(holders, batch["terms"].filter(pc.equal(batch["toxic"], label)).flatten().to_numpy(), 1)
+    terms = np.flatnonzero(counts.any(axis=0) & in_clean.any() & in_toxic.any())
+    share = (rows["toxic"].to_numpy().sum() + 0.5) / (rows.num_rows + 1)
+    # One text of each term is discounted, or a word that occurs once would seem to explain that text's label.
+    in_clean, in_toxic = counts[:, terms] * (1 - 1 / counts[:, terms].sum(axis=0))
+    strength = np.abs(np.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1))) + 0.5
     full_strength = min(strength.max(initial=0.5), _TELLING_LOG_RATIO)
-    return chosen["term"].to_numpy(), np.minimum(strength / full_strength, 1) ** 2
-
-
-def _log_likelihood(ones: Column, zeros: Column) -> Column:
-    """Of so many ones and zeros, under the coin that suits them best."""
-    return sum(F.when(count > 0, count * F.log(count / (ones + zeros))).otherwise(0.0) for count in (ones, zeros))
+    return terms, np.minimum(strength / full_strength, 1).astype(np.float32) ** 2
