@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import export, latest, rows_of, table
+from tests.support import export, latest, rows_of, settings, table
 from visitcast.sources import folders
 from visitcast.sources.prediction_files import scored_file_path, write_predictions
 from visitcast.sources.runs import POINTER, latest_run, new_run, resolve_latest
@@ -125,6 +125,24 @@ def test_a_prediction_file_keeps_ids_as_exact_text(spark, tmp_path):
     assert file.read_text().startswith("fullVisitorId,PredictedLogRevenue\n")
 
 
+@pytest.mark.parametrize("odd_id", ["", "two\nlines"])
+def test_a_single_prediction_file_is_made_and_read_by_many_tasks(spark, tmp_path, odd_id):
+    rows = sorted([(odd_id, 0.5), *((str(number), number / 4) for number in range(2_000))])
+    visitors = table(spark, "fullVisitorId string, log_total_revenue double", rows).repartition(3)
+    small_tasks = {"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, small_tasks):
+        written = write_predictions(visitors, "log_total_revenue", f"{tmp_path}/p.csv", single_file=True)
+        assert written.rdd.getNumPartitions() > 1 and rows_of(written) == rows
+    _, *records = csv.reader((tmp_path / "p.csv").open(newline=""))
+    assert [(visitor, float(value)) for visitor, value in records] == rows
+
+
+def test_a_single_prediction_file_without_visitors_has_its_header(spark, tmp_path):
+    visitors = table(spark, "fullVisitorId string, log_total_revenue double", [])
+    assert write_predictions(visitors, "log_total_revenue", f"{tmp_path}/p.csv", single_file=True).isEmpty()
+    assert (tmp_path / "p.csv").read_text() == "fullVisitorId,PredictedLogRevenue\n"
+
+
 def test_a_scored_file_gets_a_name_that_no_earlier_one_has(spark, tmp_path):
     first = Path(scored_file_path(spark, str(tmp_path), "visitor", 1.4328149, 0.01))
     assert re.fullmatch(r"visitor_1\.43281_st_0\.01000_\d{8}_\d{6}\.csv", first.name)

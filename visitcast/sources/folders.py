@@ -1,7 +1,7 @@
 """The few folder operations that jobs need, on whichever file system a path names."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -55,6 +55,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def join_files(spark: SparkSession, sources: Iterable[str], target: str, header: str) -> None:
+    """Copy files that each start with ``header`` one after another into a new file, which has the header once."""
+    file_system, location = locate(spark, target)
+    with closing(file_system.create(location, False)) as joined:
+        joined.write(header.encode())
+        for source in sources:
+            source_system, source_location = locate(spark, source)
+            with closing(source_system.open(source_location)) as part:
+                part.seek(len(header.encode()))
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, joined, 1 << 20)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, location = locate(spark, source)
