@@ -1,6 +1,7 @@
 """Retrieval against brute-force BM25, and packed sequences as an exact round trip."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns, w
 from tests.support import table
 from visitcast.llm.batches import bounds_of
 from visitcast.llm.bm25 import Analyzer, CorpusStatistics, InvertedIndex, corpus_statistics
+from visitcast.llm.corpus_search import CorpusSearch, RowSet
 from visitcast.llm.packing import assemble_sequences, pack_by_retrieval
 from visitcast.llm.tokens import Vocabulary
 
@@ -100,6 +102,23 @@ def test_windows_take_the_best_unused_neighbours_of_all_shards(spark, vocabulary
         ready[0].pop(0)
 
 
+def test_a_search_does_not_spell_out_the_hits_of_all_its_seeds_at_once(spark, vocabulary):
+    count, analyzer = 1_500, Analyzer.of(vocabulary)
+    ids = np.random.default_rng(0).integers(1_000, 1_200, (count, 8)).astype("<u2")
+    rows = [(row_no, own.tobytes(), 8) for row_no, own in enumerate(ids)]
+    encoded = table(spark, "row_no bigint, ids binary, load bigint", rows)
+    search = CorpusSearch(encoded, analyzer, CorpusStatistics(np.ones(1 << 20, np.float32), 8), 10_000)
+    unused = RowSet(encoded)
+    tracemalloc.start()
+    try:
+        found = search.hits(range(count), unused)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 12 * count * count
+    assert found.lengths == dict.fromkeys(range(count), 8) and found.of(7).row_nos[0] == 7
+
+
 def test_few_tasks_pack_many_shards_to_the_same_result(spark, vocabulary):
     docs = corpus(spark, [prose(seed, 60) for seed in range(80)])
     alone, shared = (pack_by_retrieval(docs, vocabulary, 256, 2_000, max_tasks) for max_tasks in (100, 3))
