@@ -1,6 +1,7 @@
 """Retrieval against brute-force BM25, and packed sequences as an exact round trip."""
 
 import math
+import re
 import tracemalloc
 from collections import Counter, defaultdict
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns, with_ids
-from tests.support import table
+from tests.support import plan_of, settings, table
 from visitcast.llm.batches import bounds_of
 from visitcast.llm.bm25 import Analyzer, CorpusStatistics, InvertedIndex, corpus_statistics
 from visitcast.llm.corpus_search import CorpusSearch, RowSet
@@ -126,6 +127,19 @@ def test_few_tasks_pack_many_shards_to_the_same_result(spark, vocabulary):
     assert sorted(shared.collect()) == sorted(alone.collect())
 
 
+def test_ids_are_shuffled_once_although_their_places_outgrow_a_broadcast(spark, vocabulary, monkeypatch):
+    docs = corpus(spark, [prose(seed, 60) for seed in range(12)])
+    stream, plans = type(docs).toLocalIterator, []
+    monkeypatch.setattr(type(docs), "toLocalIterator", lambda rows: plans.append(plan_of(rows)) or stream(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        pieces = pack_by_retrieval(docs.union(docs.where("doc_id < 2")), vocabulary, 1_024, 2_000)
+        plans.append(plan_of(pieces))
+        assert pieces.where("start = 0").count() == 14
+    shuffles = re.findall(r"\) Exchange\nInput.*\bids#.*\nArguments: (\w+)", "".join(plans))
+    # Only the two copies are sorted by range.
+    assert shuffles == ["rangepartitioning", "hashpartitioning"]
+
+
 def test_every_id_lies_in_exactly_one_piece_and_windows_are_full(spark, vocabulary):
     texts = [*ODD_TEXTS, *(prose(seed, 3 * seed) for seed in range(50)), prose(0, 20_000)]
     rows = [*enumerate(texts), (None, "no id"), (None, "none either"), *[(99, prose(99, 40))] * 3]
