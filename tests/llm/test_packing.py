@@ -4,6 +4,7 @@ import math
 import re
 import tracemalloc
 from collections import Counter, defaultdict
+from importlib import import_module
 
 import numpy as np
 import pytest
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns, with_ids
 from tests.support import plan_of, settings, table
 from visitcast.llm.batches import bounds_of
-from visitcast.llm.bm25 import Analyzer, CorpusStatistics, InvertedIndex, corpus_statistics
+from visitcast.llm.bm25 import Analyzer, CorpusStatistics, InvertedIndex, QueryIndex, corpus_statistics
 from visitcast.llm.corpus_search import CorpusSearch, RowSet
 from visitcast.llm.packing import assemble_sequences, pack_by_retrieval
 from visitcast.llm.tokens import Vocabulary
+from visitcast.scratch import checkpoint
 
 TOPICS = ("bd", "fg", "kl", "mn")
 
@@ -120,6 +122,43 @@ def test_a_search_does_not_spell_out_the_hits_of_all_its_seeds_at_once(spark, vo
     assert found.lengths == dict.fromkeys(range(count), 8) and found.of(7).row_nos[0] == 7
 
 
+@pytest.mark.parametrize("matrix_terms", [0, 20, 2_048])
+def test_a_block_of_queries_scores_all_terms_in_and_outside_its_matrix(monkeypatch, matrix_terms):
+    monkeypatch.setattr("visitcast.llm.bm25._MATRIX_TERMS", matrix_terms)
+    monkeypatch.setattr("visitcast.llm.bm25._POSTINGS_AT_ONCE", 100)
+    documents = [np.random.default_rng(seed).zipf(1.3, 5 + seed) % 500 for seed in range(60)]
+    holders = np.bincount(np.concatenate(list(map(np.unique, documents))))
+    terms, bounds = np.concatenate(documents).astype(np.uint32) << 12, bounds_of(list(map(len, documents)))
+    statistics = CorpusStatistics(np.log1p((60 - holders + 0.5) / (holders + 0.5), dtype="f4"), bounds[-1] / 60)
+    scores = QueryIndex(terms[: bounds[25]], bounds[:26], statistics).scores(terms, bounds)
+    np.testing.assert_allclose(scores, brute_force_bm25(list(map(Counter, documents)))[:25], rtol=1e-5)
+
+
+def test_a_search_task_holds_far_less_than_the_index_of_a_shard(spark, vocabulary, monkeypatch):
+    ids = np.random.default_rng(0).integers(1_000, 40_000, (1_500, 2_000)).astype("<u2")
+    rows = [(row_no, own.tobytes(), len(own)) for row_no, own in enumerate(ids)]
+    encoded = checkpoint(table(spark, "row_no bigint, ids binary, load bigint", rows).coalesce(1))
+    apply, peaks = type(encoded).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def traced(frame, task, schema):
+        def run(batches):
+            # Arrow imports pandas on first use, which is no part of the search.
+            import_module("pandas")
+            tracemalloc.start()
+            yield from task(batches)
+            peaks.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+        return apply(frame, run, schema)
+
+    monkeypatch.setattr(type(encoded), "mapInArrow", traced)
+    statistics = CorpusStatistics(np.ones(1 << 20, np.float32), 2_000)
+    found = CorpusSearch(encoded, Analyzer.of(vocabulary), statistics, 3_000_000).hits([3, 1_400], RowSet(encoded))
+    assert [found.of(seed).row_nos[0] for seed in (3, 1_400)] == [3, 1_400]
+    assert sorted(found.of(3).row_nos) == list(range(1_500))
+    assert 0 < peaks.value < 40e6
+
+
 def test_few_tasks_pack_many_shards_to_the_same_result(spark, vocabulary):
     docs = corpus(spark, [prose(seed, 60) for seed in range(80)])
     alone, shared = (pack_by_retrieval(docs, vocabulary, 256, 2_000, max_tasks) for max_tasks in (100, 3))
