@@ -40,14 +40,28 @@ class PackedTrees(NamedTuple):
             for column, tested in zip(inputs, [None, *self.categories])
         ]
         cells = np.concatenate([column.to_numpy(zero_copy_only=False) for column in numbers], dtype=float)
-        rows = np.arange(len(inputs[0]))
-        first_cell = self.tested * len(rows)
+        columns, first_cell = cells.reshape(len(numbers), len(inputs[0])), self.tested * len(inputs[0])
         for model_no, tree_no, node, depth in self.trees:
+            leaf, rows = self._main_way(columns, node, depth)
             for _ in range(depth):
-                value = cells[first_cell[node] + rows]
-                goes_left = (value >= self.low[node]) & (value <= self.high[node])
-                node = self.children[2 * node + goes_left]
-            yield model_no, tree_no, self.values[node]
+                value = cells.take(first_cell.take(node) + rows)
+                goes_left = (value >= self.low.take(node)) & (value <= self.high.take(node))
+                node = self.children.take(2 * node + goes_left)
+            values = np.full(columns.shape[1], self.values[leaf])
+            values[rows] = self.values.take(node)
+            yield model_no, tree_no, values
+
+    def _main_way(self, columns: np.ndarray, node: int, depth: int) -> tuple[int, np.ndarray]:
+        """Follow the majority at every split, a column at a time. Returns its leaf and the rows that turn off."""
+        stays, count = np.ones(columns.shape[1], bool), columns.shape[1]
+        for _ in range(depth):
+            column = columns[self.tested[node]]
+            left = (column >= self.low[node]) & (column <= self.high[node]) & stays
+            lefts = np.count_nonzero(left)
+            goes_left = 2 * lefts > count
+            stays, count = (left, lefts) if goes_left else (stays ^ left, count - lefts)
+            node = self.children[2 * node + goes_left]
+        return node, np.flatnonzero(~stays)
 
 
 def pack_trees(nodes: pd.DataFrame, numbers: Collection[str], texts: Collection[str]) -> PackedTrees:
