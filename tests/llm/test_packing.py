@@ -225,3 +225,20 @@ def test_a_mass_of_equal_texts_is_spread_over_shards(spark, vocabulary):
 
 def test_an_empty_table_gives_no_pieces(spark, vocabulary):
     assert pack_by_retrieval(corpus(spark, []), vocabulary).isEmpty()
+
+
+def test_long_queries_are_indexed_in_little_memory_and_their_frequent_terms_as_bits():
+    chance = np.random.default_rng(0)
+    words = chance.permutation(1 << 20)[:4_000].astype(np.uint32) << 12
+    asks = chance.random((2_000, len(words))) < 0.3
+    terms, bounds = words[np.nonzero(asks)[1]], bounds_of(asks.sum(axis=1))
+    statistics = CorpusStatistics(np.full(1 << 20, 4, np.float32), 100)
+    tracemalloc.start()
+    try:
+        index = QueryIndex(terms, bounds, statistics)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * terms.nbytes and index.matrix.size == 0
+    scores = index.scores(words[:200], np.array([0, 100, 200]))
+    np.testing.assert_allclose(scores, 4 * asks[:, :200].reshape(-1, 2, 100).sum(axis=2), rtol=1e-5)
