@@ -242,3 +242,12 @@ def test_long_queries_are_indexed_in_little_memory_and_their_frequent_terms_as_b
     assert peak < 3 * terms.nbytes and index.matrix.size == 0
     scores = index.scores(words[:200], np.array([0, 100, 200]))
     np.testing.assert_allclose(scores, 4 * asks[:, :200].reshape(-1, 2, 100).sum(axis=2), rtol=1e-5)
+
+
+def test_only_tasks_build_a_tokenizer(vocabulary, monkeypatch):
+    tokens = vocabulary.tokenizer().get_vocab()
+    monkeypatch.delattr("visitcast.llm.tokens.Tokenizer")
+    loaded = Vocabulary.load("word_bpe_49k.json", end_id=2)
+    assert loaded.size == max(tokens.values()) + 1
+    word_ends = sorted(token_id for token, token_id in tokens.items() if token.endswith("</w>"))
+    assert np.flatnonzero(Analyzer.of(loaded).ends_word).tolist() == word_ends
